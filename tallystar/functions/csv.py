@@ -13,8 +13,9 @@ from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType
 from tallystar.schema import Field
 
 # Possessive quantifiers never backtrack, so a field of any length takes linear time and no stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_WELL_QUOTED = rf'\A[^"]*+(?:(?<![^,])"{_INSIDE_QUOTES}"(?![^,])[^"]*+)*+\z'
+_FIELD_AND_COMMA = rf'\G"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
 
 INTEGER = r"\A-?[0-9]++\z"
 DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -22,20 +23,20 @@ ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    """The fields of a line without their enclosing quotes; null if the quoting is broken. Text still needs ``unescape``."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted_fields)
 
 
-def unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def unescape(field: Column) -> Column:
+    """Make each doubled quote a single one."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def header_names(line: Column) -> Column:
     """The names in a header line, after any byte-order mark; null if it is empty or its quoting is broken."""
     bare = F.regexp_replace(line, "\\A\ufeff", "")
-    return F.when(bare != "", F.transform(split_fields(bare), unquote))
+    return F.when(bare != "", F.transform(split_fields(bare), unescape))
 
 
 def column_name(header: Column) -> Column:
@@ -44,12 +45,14 @@ def column_name(header: Column) -> Column:
 
 
 def typed_value(value: Column, field: Field, date_format: str | None = None) -> Column:
-    """Text as the field's type; null if it does not fit. Nothing is trimmed, and surplus decimal places are rounded.
+    """One of the ``split_fields`` as the declared type; null if it is empty or does not fit.
 
-    Dates are yyyy-MM-dd unless ``date_format`` gives another Spark datetime pattern.
+    Nothing is trimmed, and surplus decimal places are rounded. Dates are yyyy-MM-dd unless ``date_format`` gives
+    another Spark datetime pattern.
     """
     if isinstance(field.type, StringType):
-        return value if field.max_length is None else F.when(F.length(value) <= field.max_length, value)
+        text = unescape(value)
+        return F.when(F.length(text).between(1, field.max_length) if field.max_length else text != "", text)
     if isinstance(field.type, DateType) and date_format:
         return F.try_to_date(value, date_format)
     return F.when(value.rlike(_syntax(field)), value.try_cast(field.type))

@@ -34,15 +34,20 @@ def year_of_key(key: Column) -> Column:
     return (key / 10000).cast("int")
 
 
-def day_of_key(key: Column) -> Column:
-    """The day that a key spells as eight digits, yyyyMMdd; null for any other number, such as 0 or 20140231.
-
-    Counting months and days forward cannot fail, and an impossible month or day shows by landing in another month.
-    """
-    month = (key / 100).cast("int") % 100
-    first = F.add_months(F.expr("DATE'2000-01-01'"), (year_of_key(key) - 2000) * 12 + month - 1)
-    day = F.date_add(first, key % 100 - 1)
-    return F.when(key.between(10000101, 99991231) & (F.month(day) == month), day)
+def is_day_key(key: str) -> Column:
+    """Whether the named column spells a real day as eight digits, yyyyMMdd, as 0 and 20140231 do not."""
+    year, month_and_day = f"`{key}` DIV 10000", f"`{key}` % 10000"
+    return F.expr(
+        f"""`{key}` BETWEEN 10000101 AND 99991231
+        AND {month_and_day} BETWEEN 101 AND 1231 AND `{key}` % 100 BETWEEN 1 AND 31
+        AND {month_and_day} NOT IN (230, 231, 431, 631, 931, 1131)
+        AND ({month_and_day} != 229 OR {year} % IF({year} % 100 = 0, 400, 4) = 0)"""
+    )
+
+
+def day_of_key(key: str) -> Column:
+    """The day that the named column spells; null if it spells none."""
+    return F.when(is_day_key(key), F.expr(f"make_date(`{key}` DIV 10000, `{key}` DIV 100 % 100, `{key}` % 100)"))
 
 
 def month_start(day: Column) -> Column:

@@ -16,17 +16,20 @@ def ignoring_case_and_spacing(name: Column) -> Column:
     return single_spaced(F.lower(name))
 
 
-def decomposed(name: Column) -> Column:
-    """Unicode form NFD, in which an accent is always a mark after its letter. Spark has no such function."""
+def caseless(name: Column) -> Column:
+    """Case-folded, so that ß meets SS, and in Unicode form NFD, in which an accent is always a mark after its letter.
 
-    def normalize(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD")
+    Spark has a function for neither, so apply this to distinct names rather than to lines.
+    """
 
-    return F.pandas_udf(normalize, "string")(name)
+    def fold(names: pd.Series) -> pd.Series:
+        return names.str.casefold().str.normalize("NFD")
+
+    return F.pandas_udf(fold, "string")(name)
 
 
 def without_marks(name: Column) -> Column:
-    """A ``decomposed`` name without its accents."""
+    """A ``caseless`` name without its accents."""
     return F.regexp_replace(name, r"\p{M}", "")
 
 

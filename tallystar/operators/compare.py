@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.constraints import unique_violations
 from tallystar.operators.frames import stack, union_all
+from tallystar.operators.joins import lookup
+from tallystar.runtime import measured
 
 
 def copies_per_row(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,7 +26,7 @@ def bag_differences(baselines: Mapping[str, DataFrame], other: DataFrame) -> Dat
     copies = copies_per_row({**baselines, "_other": other})
     theirs = F.col("_other")
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         ours = F.col(f"`{name}`")
         figures = {
             "baseline_rows": ours,
@@ -40,24 +43,32 @@ def bag_differences(baselines: Mapping[str, DataFrame], other: DataFrame) -> Dat
 def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's size and, in ``duplicate_of``, the first other table with the same columns, types and rows.
 
-    Rows are compared in full rather than by fingerprint. Tables of one shape share a single shuffle.
+    Only tables of equal shape and size can be duplicates. They are compared row by row, in one shuffle for all of them.
     """
-    by_shape = defaultdict(dict)
-    for name in sorted(tables):
-        by_shape[frozenset(tables[name].dtypes)][name] = tables[name]
+    sizes = {name: tables[name].count() for name in sorted(tables)}
+    families = defaultdict(dict)
+    for name, size in sizes.items():
+        families[frozenset(tables[name].dtypes), size][name] = tables[name]
 
-    def summary(name: str, alike: Mapping[str, DataFrame]):
+    def summary(name: str, family: Iterable[str]) -> Column:
         copies = F.col(f"`{name}`")
-        twins = [F.when(F.count_if(copies != F.col(f"`{other}`")) == 0, other) for other in alike if other != name]
+        twins = [F.when(F.count_if(copies != F.col(f"`{other}`")) == 0, other) for other in family if other != name]
         return F.struct(
             F.lit(name).alias("table_name"),
-            F.lit(len(alike[name].columns)).alias("column_count"),
-            F.zeroifnull(F.sum(copies)).alias("row_count"),
-            F.count_if(copies > 0).alias("distinct_rows"),
+            F.lit(len(tables[name].columns)).alias("column_count"),
+            F.lit(sizes[name]).cast("bigint").alias("row_count"),
+            (sizes[name] - F.zeroifnull(F.sum(F.when(copies > 1, copies - 1)))).alias("distinct_rows"),
             F.coalesce(*twins, F.lit(None).cast("string")).alias("duplicate_of"),
         )
 
-    return union_all(
-        copies_per_row(alike).select(F.inline(F.array(*(summary(name, alike) for name in alike))))
-        for alike in by_shape.values()
-    ).orderBy("table_name")
+    def describe(family: Mapping[str, DataFrame]) -> DataFrame:
+        compared = family if len(family) > 1 else {name: _possible_repeats(df) for name, df in family.items()}
+        return copies_per_row(compared).select(F.inline(F.array(*(summary(name, family) for name in family))))
+
+    return union_all(map(describe, families.values())).orderBy("table_name")
+
+
+def _possible_repeats(df: DataFrame) -> DataFrame:
+    """The rows that share their hash with another. The rest are certainly unique, and only their hash is shuffled."""
+    hashed = df.withColumn("_hash", F.xxhash64("*"))
+    return lookup(hashed, measured(unique_violations(hashed, ["_hash"])), ["_hash"], "left_semi").drop("_hash")

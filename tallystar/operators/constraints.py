@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.nulls import any_null
 from tallystar.operators.frames import union_all
 from tallystar.schema import Table
 
@@ -68,10 +69,6 @@ def as_check(offenders: DataFrame, rule: str) -> DataFrame:
     return offenders.select(F.lit(rule).alias("rule"), F.expr("1L AS violations"))
 
 
-def _as_column_rules(counts: DataFrame, template: str) -> DataFrame:
-    return counts.select(F.format_string(template, "column_name").alias("rule"), "violations")
-
-
 def primary_key_rule(table: Table) -> str:
     return f"{table.name} primary key ({table.primary_key})"
 
@@ -80,7 +77,10 @@ def key_checks(df: DataFrame, table: Table) -> list[DataFrame]:
     """The table's not-null and primary-key rules, as checks for ``enforce``."""
     checks = []
     if table.not_null:
-        checks.append(_as_column_rules(null_counts(df, table.columns), f"{table.name} not null (%s)"))
+        # The filter reaches the scan, and Parquet statistics let it skip every row group that has no null.
+        rules = ", ".join(f"IF(`{name}` IS NULL, '{table.name} not null ({name})', NULL)" for name in table.columns)
+        incomplete = df.where(any_null(table.columns))
+        checks.append(incomplete.selectExpr(f"explode(array({rules})) AS rule", "1L AS violations").dropna())
     if table.primary_key:
         checks.append(as_check(primary_key_violations(df, table.primary_key), primary_key_rule(table)))
     return checks
@@ -96,7 +96,8 @@ def table_checks(df: DataFrame, table: Table) -> list[DataFrame]:
 
 def type_check(df: DataFrame, table: Table) -> DataFrame:
     """The table's types and lengths, as a check for ``enforce``."""
-    return _as_column_rules(misfit_counts(df, table), f"{table.name} type (%s)")
+    rule = F.format_string(f"{table.name} type (%s)", "column_name")
+    return misfit_counts(df, table).select(rule.alias("rule"), "violations")
 
 
 def link_check(df: DataFrame, table: Table, column: str, parent_df: DataFrame, parent: Table) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,19 +32,42 @@ def keys_with_several(df: DataFrame, key: str, columns: Sequence[str]) -> DataFr
     return conflicting_keys(df.select(key, F.struct(*columns).alias("_combination")), key, ["_combination"])
 
 
+def estimate_disagreement(df: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
+    """Roughly, the chance that two rows with the same ``determinant`` differ in the ``dependent``.
+
+    Within a key, each value is hashed to a point in a unit interval. Equal values coincide and unequal ones scatter with
+    variance 1/12, so one variance per key replaces counting its values. It is null if no key has two rows.
+    """
+    columns = list(dict.fromkeys([*determinants, *dependents]))
+    hashes = spread(df.select(*columns)).selectExpr(*(f"IF(`{c}` IS NULL, NULL, xxhash64(`{c}`)) `{c}`" for c in columns))
+    scatter = [F.expr(f"var_samp(hash(_key, `{c}`) / IF(`{c}` IS NULL, NULL, {2**32}D)) AS `{c}`") for c in dependents]
+    pooled = [F.expr(f"12 * sum(_others * `{c}`) / sum(IF(`{c}` IS NULL, NULL, _others)) AS `{c}`") for c in dependents]
+    return (
+        hashes.select("*", F.posexplode(F.array(*determinants)).alias("_number", "_key"))
+        .where("_key IS NOT NULL")
+        .groupBy("_number", "_key")
+        .agg((F.count("*") - 1).alias("_others"), *scatter)
+        .groupBy(F.get(F.lit(list(determinants)), "_number").alias("_determinant"))
+        .agg(*pooled)
+        .unpivot(["_determinant"], None, "dependent", "disagreement")
+        .withColumnRenamed("_determinant", "determinant")
+    )
+
+
 def measure_dependencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Test many ``(determinant, dependent)`` pairs in one scan, each on the rows where both columns are filled.
 
     Per pair: ``row_count``; ``key_count``, the determinant's distinct values; ``violating_keys``, those with several
     dependent values; ``rows_to_fix``, the rows that do not carry their key's most frequent value; and ``holds``.
     """
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    as_text = spread(df.selectExpr(*(f"CAST(`{name}` AS STRING) AS `{name}`" for name in columns)))
-    cases = ", ".join(f"{number}, `{key}`, `{value}`" for number, (key, value) in enumerate(pairs))
-    observed = as_text.selectExpr(f"stack({len(pairs)}, {cases}) AS (pair, key, value)").dropna()
+    # Two columns are counted together once, even if the dependency is tested in both directions.
+    couples = list(dict.fromkeys(tuple(sorted(pair)) for pair in pairs))
+    numbers = {pair: number for number, pair in enumerate(pairs)}
+    forward, backward = (_by_couple(numbers.get(couple[::step], "NULL") for couple in couples) for step in (1, -1))
     per_key = (
-        observed.groupBy("pair", "key", "value")
-        .count()
+        _joint_counts(df, couples)
+        .selectExpr(f"stack(2, {forward}, a, {backward}, b) AS (pair, key)", "count")
+        .dropna(subset=["pair"])
         .groupBy("pair", "key")
         .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
     )
@@ -55,10 +78,31 @@ def measure_dependencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
         "rows_to_fix": F.sum(F.col("rows") - F.col("agreeing")),
     }
     per_pair = per_key.groupBy("pair").agg(*(figure.alias(name) for name, figure in figures.items()))
-    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    numbered = [(number, *pair) for pair, number in numbers.items()]
     return (
         small_frame(df.sparkSession, numbered, "pair int, determinant string, dependent string")
         .join(per_pair, "pair", "left")
         .fillna(0, list(figures))
         .select("determinant", "dependent", *figures, (F.col("violating_keys") == 0).alias("holds"))
     )
+
+
+def _joint_counts(df: DataFrame, couples: Sequence[tuple[str, str]]) -> DataFrame:
+    """``(couple, a, b, count)`` for every two non-null values that the numbered couples of columns take together."""
+    columns = sorted({name for couple in couples for name in couple})
+    as_text = ", ".join(f"CAST(`{name}` AS STRING)" for name in columns)
+    first, second = (_by_couple(columns.index(couple[side]) for couple in couples) for side in (0, 1))
+    # Picking values by number keeps the generated code small enough to be compiled, however many couples there are.
+    return (
+        spread(df.select(*columns))
+        .selectExpr(f"array({as_text}) AS values")
+        .selectExpr("values", f"explode(sequence(0, {len(couples) - 1})) AS couple")
+        .selectExpr("couple", f"values[{first}] AS a", f"values[{second}] AS b")
+        .where("a IS NOT NULL AND b IS NOT NULL")
+        .groupBy("couple", "a", "b")
+        .count()
+    )
+
+
+def _by_couple(numbers: Iterable) -> str:
+    return f"CAST(array({', '.join(map(str, numbers))}) AS ARRAY<INT>)[couple]"

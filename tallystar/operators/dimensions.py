@@ -14,7 +14,7 @@ from tallystar.functions.nulls import any_null, ascending
 from tallystar.operators.constraints import enforce, table_checks
 from tallystar.operators.joins import Lookup, lookup_each
 from tallystar.operators.ordering import dense_keys
-from tallystar.runtime import measured, run_together
+from tallystar.runtime import checkpoint, measured, run_together
 from tallystar.schema import StarModel, Table
 
 
@@ -26,7 +26,7 @@ class Dimension(NamedTuple):
 
 
 def _combinations(lines: DataFrame, columns: list[str]) -> DataFrame:
-    return lines.groupBy(*columns).agg(F.count("*").alias("line_count"))
+    return checkpoint(lines.groupBy(*columns).agg(F.count("*").alias("line_count")))
 
 
 def natural_dimension(lines: DataFrame, table: Table, strict: bool = False) -> Dimension:
@@ -56,9 +56,8 @@ def number_members(combinations: DataFrame, table: Table, start: int = 1) -> Dat
 
 def surrogate_dimension(lines: DataFrame, table: Table) -> Dimension:
     """One numbered member per combination of attributes that occurs. Combinations with a null are left out."""
-    incomplete = any_null(table.attributes)
-    members = number_members(lines.where(~incomplete).select(*table.attributes).distinct(), table)
-    return Dimension(members, _combinations(lines.where(incomplete), table.attributes))
+    combinations = _combinations(lines, table.attributes)
+    return Dimension(number_members(combinations.dropna(), table), combinations.where(any_null(table.attributes)))
 
 
 def new_members(lines: DataFrame, members: DataFrame, fact: DataFrame, table: Table) -> DataFrame:

@@ -8,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import day_of_key
+from tallystar.functions.dates import day_of_key, is_day_key
 from tallystar.operators.joins import Lookup, lookup_each
 from tallystar.runtime import fits_broadcast
 from tallystar.schema import StarModel, Table
@@ -104,12 +104,12 @@ class Star:
         return replace(self, fact=self.fact.where(condition))
 
     def in_years(self, date: str, years: Collection[int]) -> Star:
-        key = F.col(self.model.date_keys[date])
-        wanted = _any_of([key.between(year * 10000 + 101, year * 10000 + 1231) for year in years])
+        key = self.model.date_keys[date]
+        wanted = _any_of([F.col(key).between(year * 10000 + 101, year * 10000 + 1231) for year in years])
         if date == self.model.partition_date and PARTITION_YEAR in self.fact.columns:
             wanted &= F.col(PARTITION_YEAR).isin(list(years))
         if not self.has_calendar:
-            wanted &= day_of_key(key).isNotNull()
+            wanted &= is_day_key(key)
         return self.where(wanted)
 
     def lines(self, *columns: str) -> DataFrame:
@@ -167,8 +167,9 @@ class Star:
         return self._with_days(rows, columns)
 
     def _with_days(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        days = [date for date in self.model.date_keys if date in columns]
-        if self.has_calendar or not days:
+        keys = {date: key for date, key in self.model.date_keys.items() if date in columns}
+        if self.has_calendar or not keys:
             return rows
-        rows = rows.withColumns({date: day_of_key(F.col(self.model.date_keys[date])) for date in days})
-        return rows if self.keep_unmatched else rows.dropna(subset=days)
+        if not self.keep_unmatched:
+            rows = rows.where(reduce(and_, map(is_day_key, keys.values())))
+        return rows.withColumns({date: day_of_key(key) for date, key in keys.items()})

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallystar.functions.money import ratio, total
+from tallystar.functions.money import TOTAL, ratio, total
 from tallystar.operators.frames import union_all
 from tallystar.retail import MONEY
 from tallystar.runtime import checkpoint
@@ -34,6 +34,25 @@ def against_overall(lines: DataFrame, by: str, causes: Sequence[str] = ("discoun
     )
 
 
+def discount_ceilings(lines: DataFrame, by: str) -> DataFrame:
+    """Per group, the cap on discounts that would have left the most profit had the lines above it not been sold.
+
+    ``best_ceiling`` is the highest such discount, and ``profit_gain``, ``lines_above`` and ``revenue_above`` tell what
+    the cap would have won and cost. The windows hold one row per discount level.
+    """
+    levels = lines.dropna(subset=[by, "discount", "sales", "profit"]).groupBy(by, "discount")
+    levels = levels.agg(F.count("*").alias("lines"), total("sales").alias("sales"), total("profit").alias("profit"))
+    above = Window.partitionBy(by).orderBy(F.desc("discount")).rowsBetween(Window.unboundedPreceding, -1)
+    effect = F.struct(
+        (-F.zeroifnull(F.sum("profit").over(above))).cast(TOTAL).alias("profit_gain"),
+        F.col("discount").alias("best_ceiling"),
+        F.zeroifnull(F.sum("lines").over(above)).alias("lines_above"),
+        F.zeroifnull(F.sum("sales").over(above)).cast(TOTAL).alias("revenue_above"),
+    )
+    groups = levels.withColumn("effect", effect).groupBy(by)
+    return groups.agg(total("profit").alias("profit"), F.max("effect").alias("best")).select(by, "profit", "best.*")
+
+
 def drill_down(lines: DataFrame, by: str, attributes: Sequence[str] = DRILL_ATTRIBUTES) -> DataFrame:
     """Narrow each group, one attribute per ``step``, to the value under which its remaining lines lose the most.
 

@@ -52,6 +52,11 @@ def loss_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.against_overall(read_order_lines(spark, data_dir), "sub_category")
 
 
+def discount_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discount cap that would have left each sub-category the most profit, and what it would have cost in sales."""
+    return losses.discount_ceilings(read_order_lines(spark, data_dir), "sub_category")
+
+
 def loss_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each sub-category loses money, narrowed down one dimension at a time."""
     return losses.drill_down(read_order_lines(spark, data_dir), "sub_category")

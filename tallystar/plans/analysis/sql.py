@@ -127,6 +127,16 @@ MEANS_AGAINST_OVERALL = """
            (SELECT avg(shipping_cost) FROM order_lines) AS overall_avg_shipping_cost
     FROM order_lines l GROUP BY 1"""
 
+DISCOUNT_CEILINGS = f"""
+    WITH lines AS {_filled("sub_category", "discount", "sales", "profit")}
+    SELECT sub_category, sum(l.profit)::DECIMAL(22, 4) AS profit,
+           sum(IF(discount > best_ceiling, -l.profit, 0))::DECIMAL(22, 4) AS profit_gain, best_ceiling,
+           count(*) FILTER (discount > best_ceiling) AS lines_above,
+           sum(IF(discount > best_ceiling, sales, 0))::DECIMAL(22, 4) AS revenue_above
+    FROM lines l JOIN (SELECT DISTINCT sub_category, discount AS best_ceiling FROM lines) USING (sub_category)
+    GROUP BY sub_category, best_ceiling
+    QUALIFY row_number() OVER (PARTITION BY sub_category ORDER BY profit_gain DESC, best_ceiling DESC) = 1"""
+
 # The fit in terms of correlations, and its quality from the residuals themselves.
 MARGIN_FITS = f"""
     WITH points AS (

@@ -81,7 +81,8 @@ def shipping_backlog(star: Star) -> DataFrame:
     A line opens on its order day and closes on its ship day, so the backlog is a running sum over the calendar and no
     line is repeated for the days it waits. Lines shipped before they were ordered are left out.
     """
-    lines = star.lines("ship_mode", "order_date", "ship_date", "sales").where("ship_date >= order_date")
+    in_order = star.where(F.col("ship_date_key") >= F.col("order_date_key"))
+    lines = in_order.lines("ship_mode", "order_date", "ship_date", "sales")
     events = "stack(2, order_date, 1, 0, sales, ship_date, 0, 1, -sales) AS (calendar_date, ordered, shipped, opened)"
     daily = (
         lines.selectExpr("ship_mode", events)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.csv import split_fields, typed_value, unquote
+from tallystar.functions.csv import split_fields, typed_value
 from tallystar.operators.constraints import enforce
 from tallystar.operators.joins import lookup
 from tallystar.plans.ingest.headers import file_layouts
 from tallystar.runtime import measured, spread
-from tallystar.schema import Table, text
+from tallystar.schema import Field, Table, text
 from tallystar.sources.csv_files import EXPORT_LINES
 from tallystar.sources.store import Draft, Snapshot, Store
 
@@ -21,22 +21,30 @@ REJECTED_LINES = Table(
 
 
 def split_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The data lines with ``_values``, the text of the declared columns in declared order, empty fields being null.
+    """The data lines with their ``_fields`` and, in ``_positions``, where each declared column stands among them.
 
     A line that cannot be split has a ``reason`` instead: ``header`` if its file has no usable header, ``shape`` if its
     quoting is broken or its field count is not the header's.
     """
     layouts = measured(file_layouts(lines, table))
-    with_fields = lookup(spread(lines.where("line_no != 1")), layouts, ["file_name"]).withColumn(
-        "fields", F.when(F.col("positions").isNotNull(), split_fields(F.col("line_text")))
+    fields = F.when(F.col("positions").isNotNull(), split_fields(F.col("line_text")))
+    well_formed = "array_size(_fields) = field_count"
+    # Filters are not pushed through a generator, so a line is split once however often its fields are tested.
+    return (
+        lookup(spread(lines.where("line_no != 1")), layouts, ["file_name"])
+        .withColumn("_fields", F.explode(F.array(fields)))
+        .selectExpr(
+            *EXPORT_LINES.columns,
+            f"CASE WHEN positions IS NULL THEN 'header' WHEN {well_formed} THEN NULL ELSE 'shape' END AS reason",
+            "_fields",
+            f"IF({well_formed}, positions, NULL) AS _positions",
+        )
     )
-    well_formed = F.array_size("fields") == F.col("field_count")
-    reason = F.when(F.col("positions").isNull(), "header").when(well_formed, None).otherwise("shape")
-    picked = F.transform("positions", lambda position: unquote(F.get("fields", position)))
-    values = F.when(well_formed, F.transform(picked, lambda value: F.when(value != "", value)))
-    # Filters are not pushed through a generator, so a line is split once however often its values are tested.
-    outcome = F.inline(F.array(F.struct(reason.alias("reason"), values.alias("_values"))))
-    return with_fields.select(*EXPORT_LINES.columns, outcome)
+
+
+def declared_fields(table: Table) -> dict[Field, Column]:
+    """The text of each declared column in the result of ``split_lines``."""
+    return {field: F.expr(f"get(_fields, get(_positions, {place}))") for place, field in enumerate(table.fields)}
 
 
 def parse_lines(lines: DataFrame, table: Table, date_format: str | None = None) -> DataFrame:
@@ -44,15 +52,16 @@ def parse_lines(lines: DataFrame, table: Table, date_format: str | None = None)
 
     Beyond those of ``split_lines``, the reason ``value`` comes with the first ``column_name`` that does not fit.
     """
-    values = {field.name: F.expr(f"_values[{position}]") for position, field in enumerate(table.fields)}
-    typed = {field.name: typed_value(values[field.name], field, date_format) for field in table.fields}
-    misfits = (f"WHEN _values[{i}] IS NOT NULL AND `{name}` IS NULL THEN '{name}'" for i, name in enumerate(values))
+    typed = {field.name: typed_value(value, field, date_format) for field, value in declared_fields(table).items()}
+    # The lambda also keeps this wide projection out of whole-stage code, where it would be too long to be compiled.
+    filled = F.expr("transform(_positions, position -> get(_fields, position) != '')")
+    misfits = " ".join(f"WHEN `{c}` IS NULL AND get(_filled, {i}) THEN '{c}'" for i, c in enumerate(table.columns))
     return (
         split_lines(lines, table)
-        .withColumns(typed)
-        .withColumn("column_name", F.expr(f"CASE {' '.join(misfits)} END"))
-        .withColumn("reason", F.when(F.col("column_name").isNotNull(), "value").otherwise(F.col("reason")))
-        .drop("_values")
+        .withColumns({**typed, "_filled": filled})
+        .withColumn("column_name", F.expr(f"explode(array(CASE {misfits} END))"))
+        .withColumn("reason", F.expr("IF(column_name IS NULL, reason, 'value')"))
+        .drop("_fields", "_positions", "_filled")
     )
 
 

@@ -8,26 +8,21 @@ from pyspark.sql.types import NumericType
 
 from tallystar.functions.csv import DECIMAL, misfit_kind, typed_value
 from tallystar.operators.frames import for_every_name
-from tallystar.plans.ingest.load import split_lines
+from tallystar.plans.ingest.load import declared_fields, split_lines
 from tallystar.schema import Table
 
 
-def _values_as_text(lines: DataFrame, table: Table) -> DataFrame:
-    well_formed = split_lines(lines, table).where("reason IS NULL")
-    return well_formed.selectExpr("file_name", "line_no", *(f"_values[{i}] `{c}`" for i, c in enumerate(table.columns)))
-
-
 def misfits_per_column(lines: DataFrame, table: Table) -> DataFrame:
     """Per declared column, how many values are ``too_long``, ``unparsable`` or ``out_of_range``."""
-    verdicts = []
-    for field in table.fields:
-        value = F.col(field.name)
-        is_misfit = value.isNotNull() & typed_value(value, field).isNull()
-        verdicts.append(F.when(is_misfit, misfit_kind(value, field)).alias(field.name))
+    verdicts = [
+        F.when((value != "") & typed_value(value, field).isNull(), misfit_kind(value, field))
+        for field, value in declared_fields(table).items()
+    ]
+    by_column = F.map_from_arrays(F.lit(table.columns), F.array(*verdicts))
     counts = (
-        _values_as_text(lines, table)
-        .select(F.explode(F.map_from_arrays(F.lit(table.columns), F.array(*verdicts))).alias("column_name", "kind"))
-        .dropna()
+        split_lines(lines, table)
+        .select(F.map_filter(by_column, lambda _, kind: kind.isNotNull()).alias("misfits"))
+        .select(F.explode_outer("misfits").alias("column_name", "kind"))
         .groupBy("column_name")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("too_long", "unparsable", "out_of_range")))
     )
@@ -40,12 +35,13 @@ def numeric_precision(lines: DataFrame, table: Table, guessed_from: int = 100) -
     ``misleading_files`` counts the files in which a tool that guesses types from the first ``guessed_from`` data lines
     would see only whole numbers, choose an integer type, and lose the fractions further down.
     """
-    numeric = [field.name for field in table.fields if isinstance(field.type, NumericType)]
+    numeric = {f.name: value for f, value in declared_fields(table).items() if isinstance(f.type, NumericType)}
     numbers = (
-        _values_as_text(lines, table)
-        .unpivot(["file_name", "line_no"], numeric, "column_name", "value")
+        split_lines(lines, table)
+        .withColumns(numeric)
+        .unpivot(["file_name", "line_no"], list(numeric), "column_name", "value")
         .where(F.col("value").rlike(DECIMAL))
-        .withColumn("integer_digits", F.length(F.regexp_extract("value", r"\A-?0*+([0-9]*+)", 1)))
+        .withColumn("integer_digits", F.length(F.ltrim(F.substring_index("value", ".", 1), F.lit("-0"))))
         .withColumn("fraction_digits", F.length(F.rtrim(F.split_part("value", F.lit("."), F.lit(2)), F.lit("0"))))
     )
     is_fractional = F.col("fraction_digits") > 0

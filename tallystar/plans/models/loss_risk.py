@@ -26,9 +26,9 @@ MAX_FREIGHT_SHARE = 2.0
 
 
 def line_features(star: Star) -> DataFrame:
-    """Every line with a real order date: its ``year``, the label ``is_loss``, and features that never touch profit."""
+    """Every line with its order ``year``, the label ``is_loss``, and features that never touch profit."""
     figures = ["sales", "discount", "shipping_cost", "profit"]
-    lines = star.with_unmatched().lines("row_id", "order_date", *CATEGORIES, *figures).dropna(subset=["order_date"])
+    lines = star.with_unmatched().lines("row_id", "order_date", *CATEGORIES, *figures)
     discount = F.col("discount").cast("double")
     share = F.least(F.abs(ratio(F.col("shipping_cost"), F.col("sales"))), F.lit(MAX_FREIGHT_SHARE))
     return lines.select(
@@ -75,8 +75,8 @@ def publish_loss_risk(star: Star, store: Store, year: int = 2014) -> Snapshot:
     Publishes the tables ``scores`` and ``errors``; the note ``model`` holds the model's path. With no earlier lines
     there is no model, and every line gets even odds.
     """
-    features = line_features(star)
-    history, latest = features.where(F.col("year") < year), line_features(star.in_years("order_date", [year]))
+    features = stage(line_features(star))
+    history, latest = features.where(F.col("year") < year), features.where(F.col("year") == year)
     draft = store.rebuild()
     if history.isEmpty():
         path, scored = None, latest.withColumn("loss_probability", F.lit(0.5))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import day_of_key
+from tallystar.functions.dates import is_day_key
 from tallystar.operators.constraints import orphans, primary_key_violations, rows_per_key
 from tallystar.operators.frames import stack
 from tallystar.operators.star import Star
@@ -28,7 +28,7 @@ def broken_links(star: Star) -> DataFrame:
     broken = {}
     for key, table in star.model.links.items():
         if table == star.model.calendar and not star.has_calendar:
-            broken[key] = rows_per_key(star.fact, [key]).where(day_of_key(F.col(key)).isNull())
+            broken[key] = rows_per_key(star.fact, [key]).where(~is_day_key(key))
         else:
             broken[key] = orphans(star.fact, key, star.read(table), table.primary_key)
     return stack({key: _keys_as_text(df) for key, df in broken.items()}, "link")

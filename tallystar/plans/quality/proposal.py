@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, NumericType
 
-from tallystar.operators.dependencies import measure_dependencies
+from tallystar.operators.dependencies import estimate_disagreement, measure_dependencies
 from tallystar.operators.frames import small_frame
 from tallystar.operators.profiling import column_cardinality
 
+# Pairs estimated to disagree more often than this are far from any dependency, and are not counted exactly.
+PLAUSIBLE_DISAGREEMENT = 0.5
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -73,12 +76,15 @@ def propose_star(df: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFr
     if grain and uniqueness[grain] >= thresholds.grain_uniqueness:
         places[grain] = _Place("fact", "fact", "grain")
 
-    ties = _measure_ties(df, unplaced(), dates, distinct)
-    strong = {pair: tie for pair, tie in ties.items() if tie.strength >= thresholds.strength}
-    for name in unplaced():
-        if uniqueness[name] >= thresholds.degenerate_uniqueness and any((name, date) in strong for date in dates):
+    rough = estimate_disagreement(df, unplaced(), unplaced() + dates).dropna().collect() if unplaced() else []
+    for name, other, disagreement in rough:
+        fixes_a_date = other in dates and disagreement <= 1 - thresholds.strength
+        if fixes_a_date and uniqueness[name] >= thresholds.degenerate_uniqueness:
             places[name] = _Place("fact", "degenerate", "key")
-    strong = {pair: tie for pair, tie in strong.items() if not places.keys() & set(pair)}
+
+    plausible = [(a, b) for a, b, disagreement in rough if a != b and disagreement < PLAUSIBLE_DISAGREEMENT]
+    ties = _measure_ties(df, sorted(pair for pair in plausible if not places.keys() & set(pair)))
+    strong = {pair: tie for pair, tie in ties.items() if tie.strength >= thresholds.strength}
     for columns in _tied_together(strong):
         places |= _dimension([name for name in df.columns if name in columns], ties, distinct, thresholds)
     places |= {name: measure for name in unplaced() if name in of_type(NumericType)}
@@ -96,18 +102,14 @@ def propose_star(df: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFr
     )
 
 
-def _measure_ties(
-    df: DataFrame, columns: list[str], dates: list[str], distinct: Mapping[str, int]
-) -> dict[tuple[str, str], _Tie]:
-    """How well each column predicts each other, against always guessing the commonest value.
+def _measure_ties(df: DataFrame, pairs: list[tuple[str, str]]) -> dict[tuple[str, str], _Tie]:
+    """How well the first column of each pair predicts the second, against always guessing its commonest value.
 
-    A column cannot determine one with far more values, so such pairs are not measured. A key's first row agrees with
-    itself and is no evidence.
+    A key's first row agrees with itself and is no evidence.
     """
-    pairs = [(a, b) for a, b in permutations(columns + dates, 2) if a in columns and 1.25 * distinct[a] >= distinct[b]]
     if not pairs:
         return {}
-    blind = [("_nothing", name) for name in columns + dates]
+    blind = sorted({("_nothing", dependent) for _, dependent in pairs})
     rows = measure_dependencies(df.withColumn("_nothing", F.lit("")), pairs + blind).collect()
     found = {(row.determinant, row.dependent): row for row in rows if row.row_count > row.key_count}
     error = {pair: row.rows_to_fix / (row.row_count - row.key_count) for pair, row in found.items()}

@@ -132,6 +132,12 @@ def match_misspelt_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.suggest_spellings(read_order_lines(spark, data_dir))
 
 
+def repair_misspelt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines with differences of case, spacing and Unicode form in their names repaired, ready for a build."""
+    lines = read_order_lines(spark, data_dir)
+    return spelling.repair_spellings(lines, spelling.suggest_spellings(lines, typos=False))
+
+
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns each candidate key determines, and how many rows stand against each dependency."""
     pairs = [(key, other) for key in CANDIDATE_KEYS for other in DESCRIPTIVE_COLUMNS if other != key]

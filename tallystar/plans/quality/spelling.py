@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions import text
+from tallystar.operators.constraints import unique_violations
 from tallystar.operators.joins import Lookup, lookup, lookup_each
-from tallystar.runtime import stage
+from tallystar.runtime import measured, stage
+
+Scopes = Mapping[str, Sequence[str]]
 
 # For each name column, the columns that must agree before two of its spellings are compared.
 NAME_SCOPES = {
@@ -41,11 +44,12 @@ def spelling_variants(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def suggest_spellings(lines: DataFrame, scopes: Mapping[str, Sequence[str]] = NAME_SCOPES) -> DataFrame:
+def suggest_spellings(lines: DataFrame, scopes: Scopes = NAME_SCOPES, typos: bool = True) -> DataFrame:
     """One row per misspelt name and ``scope``, with its ``suggestion`` and the kind of ``difference``.
 
     ``typing`` means case, spacing or Unicode form, and is safe to apply. ``typo`` means lost accents, a letter dropped
-    or added, or two letters swapped; there the more used name wins, and a person may want to look first.
+    or added, or two letters swapped; there the more used name wins, and a person may want to look first. Without
+    ``typos``, only the first kind is looked for.
 
     Names are never compared in pairs. Each looks up its best neighbour under the hashes of its possible edits.
     """
@@ -54,25 +58,21 @@ def suggest_spellings(lines: DataFrame, scopes: Mapping[str, Sequence[str]] = NA
         F.sum("line_count").alias("form_lines"),
         F.min_by("spelling", F.struct(_untidiness(), -F.col("line_count"), "spelling")).alias("best"),
     )
-    forms = stage(forms.withColumn("bare", text.without_marks(F.col("form"))))
-    typos = _typos(forms)
-    return (
-        spellings.join(forms, [*_SCOPE, "form"])
-        .join(typos, [*_SCOPE, "form"], "left")
-        .select(
-            *_SCOPE,
-            "spelling",
-            "line_count",
-            F.coalesce("target.best", "best").alias("suggestion"),
-            F.when(F.col("target").isNull(), "typing").otherwise("typo").alias("difference"),
+    forms = stage(forms)
+    meant = forms.select(*_SCOPE, "form", F.col("best").alias("suggestion"), F.lit("typing").alias("difference"))
+    if typos:
+        slips = _typos(forms).select(*_SCOPE, "form", F.col("target.best").alias("other"))
+        meant = meant.join(slips, [*_SCOPE, "form"], "left").withColumns(
+            {"suggestion": F.coalesce("other", "suggestion"), "difference": F.expr("nvl2(other, 'typo', difference)")}
         )
+    return (
+        spellings.join(meant, [*_SCOPE, "form"])
+        .select(*_SCOPE, "spelling", "line_count", "suggestion", "difference")
         .where("spelling != suggestion")
     )
 
 
-def repair_spellings(
-    lines: DataFrame, suggestions: DataFrame, scopes: Mapping[str, Sequence[str]] = NAME_SCOPES
-) -> DataFrame:
+def repair_spellings(lines: DataFrame, suggestions: DataFrame, scopes: Scopes = NAME_SCOPES) -> DataFrame:
     """The lines with the given rows of ``suggest_spellings`` applied. No line is lost or multiplied."""
     suggestions = stage(suggestions)
     scoped = lines.withColumns({f"_scope_{name}": _scope(columns) for name, columns in scopes.items()})
@@ -90,16 +90,18 @@ def _scope(columns: Sequence[str]) -> Column:
     return F.when(F.concat(F.lit(""), *columns).isNotNull(), F.concat_ws(" / ", *parts))
 
 
-def _spellings(lines: DataFrame, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The distinct spellings per scope with their lines and their ``form``, in which differences of typing vanish."""
+def _spellings(lines: DataFrame, scopes: Scopes) -> DataFrame:
+    """The spellings of scopes that have several, with their lines and their ``form``, which ignores how they were typed."""
     cases = [
         F.struct(F.lit(name).alias("column_name"), _scope(columns).alias("scope"), F.col(name).alias("spelling"))
         for name, columns in scopes.items()
     ]
-    counted = lines.select(F.inline(F.array(*cases))).dropna().groupBy(*_SCOPE, "spelling")
-    # Upper case first, so that a name typed in capitals meets its own ß.
-    form = text.decomposed(text.ignoring_case_and_spacing(F.upper("spelling")))
-    return counted.agg(F.count("*").alias("line_count")).withColumn("form", form)
+    spellings = lines.select(F.inline(F.array(*cases))).dropna()
+    counted = stage(spellings.groupBy(*_SCOPE, "spelling").agg(F.count("*").alias("line_count")))
+    # Nearly every id has a single spelling, and then there is nothing to compare.
+    contested = measured(unique_violations(counted, _SCOPE).select(*_SCOPE))
+    form = text.caseless(text.single_spaced(F.col("spelling")))
+    return lookup(counted, contested, _SCOPE, "left_semi").withColumn("form", form)
 
 
 def _untidiness() -> Column:
@@ -117,6 +119,7 @@ def _untidiness() -> Column:
 def _typos(forms: DataFrame) -> DataFrame:
     """For each form that looks like a slip of the hand, the ``target`` form that was meant."""
     bare = F.col("bare")
+    forms = forms.withColumn("bare", text.without_marks(F.col("form")))
     whole, shortened = F.array(F.xxhash64(bare)), text.with_a_letter_dropped(bare)
     itself = F.struct("form_lines", F.length("form").alias("length"), "form", "best")
 

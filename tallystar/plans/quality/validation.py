@@ -11,7 +11,8 @@ from pyspark.sql.types import DecimalType
 
 from tallystar.functions.nulls import any_null
 from tallystar.operators.frames import stack
-from tallystar.retail import DECIMAL_COLUMNS, RETAIL
+from tallystar.retail import DECIMAL_COLUMNS, ORDER_LINES, RETAIL
+from tallystar.sources.store import Store
 
 
 class ValidationError(ValueError):
@@ -66,6 +67,11 @@ def validate(tables: Mapping[str, DataFrame], expected: Expectations = Expectati
     return report.withColumn("passed", F.expr(" AND ".join(conditions)))
 
 
+def publish_checks(lines: DataFrame, store: Store, expected: Expectations = Expectations()) -> DataFrame:
+    """Publish the ``validate`` report of the raw table as ``checks``, and read it back."""
+    return store.publish({"checks": validate({ORDER_LINES.name: lines}, expected)}).read("checks")
+
+
 def require_passed(report: DataFrame) -> None:
     """Stop later jobs: raise a ``ValidationError`` showing every table of a ``validate`` report that failed."""
     if failed := report.where("NOT passed").drop("passed").collect():

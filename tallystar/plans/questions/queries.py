@@ -7,6 +7,7 @@ from tallystar.plans.questions import answers, report
 from tallystar.plans.warehouse.build import publish_star
 from tallystar.plans.warehouse.screening import screen
 from tallystar.retail import RETAIL
+from tallystar.runtime import stage
 from tallystar.sources.store import Store
 from tallystar.sources.tables import read_mart, read_order_lines
 
@@ -137,4 +138,4 @@ def star_flat_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a star and compare its answers with those of the lines it holds and those of all raw lines."""
     screening = screen(read_order_lines(spark, data_dir), RETAIL)
     star = publish_star(screening, Store.scratch(spark, "star"))
-    return report.compare_answers({"loadable": screening.loadable, "all": screening.lines}, star)
+    return report.compare_answers({"loadable": stage(screening.loadable), "all": screening.lines}, star)

@@ -9,7 +9,7 @@ from tallystar.operators.ordering import dense_keys
 from tallystar.operators.profiling import describe_columns
 from tallystar.plans.warehouse import build, feed
 from tallystar.plans.warehouse.history import dimension_history
-from tallystar.plans.warehouse.screening import screen
+from tallystar.plans.warehouse.screening import cost_per_reason, screen
 from tallystar.retail import CUSTOMER, FACT, LINE_FEED, LOCATION, ORDER_LINES, PRODUCT, RETAIL, SHIPPING
 from tallystar.schema import Table
 from tallystar.sources.sinks import insert_into, replace_table
@@ -23,6 +23,11 @@ def build_star_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact.select(*FACT.columns)
 
 
+def quarantine_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and the revenue that a build sets aside, by reason, to show which repair pays most."""
+    return cost_per_reason(screen(read_order_lines(spark, data_dir), RETAIL).set_aside)
+
+
 def sink_rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the mart from its own lines, which drops orphans and unused members, and report the new table sizes."""
     lines, store = read_mart(spark, data_dir).with_unmatched().lines(*ORDER_LINES.columns), Store.scratch(spark, "star")

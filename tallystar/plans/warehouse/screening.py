@@ -12,6 +12,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.money import total
 from tallystar.functions.nulls import any_null
 from tallystar.operators.constraints import as_check, primary_key_rule, unique_violations
 from tallystar.operators.dependencies import conflicting_keys
@@ -67,3 +68,18 @@ def screen(lines: DataFrame, model: StarModel) -> Screening:
         offenders[table] = conflicting_keys(versions, table.primary_key, table.attributes)
     staged = run_together(lines.sparkSession, [partial(stage, keys) for keys in offenders.values()])
     return Screening(lines, model, dict(zip(offenders, staged, strict=True)))
+
+
+def cost_per_reason(set_aside: DataFrame) -> DataFrame:
+    """The lines and the revenue that each reason keeps out of the star, and what repairing it alone would bring back."""
+    is_sole_reason = F.size("reasons") == 1
+    return (
+        set_aside.withColumn("reason", F.explode("reasons"))
+        .groupBy("reason")
+        .agg(
+            F.count("*").alias("line_count"),
+            total("sales").alias("revenue"),
+            F.count_if(is_sole_reason).alias("recoverable_lines"),
+            total(F.when(is_sole_reason, F.col("sales"))).alias("recoverable_revenue"),
+        )
+    )

@@ -1,7 +1,9 @@
 """What building and maintaining the star gives, in DuckDB SQL."""
 
 from tallystar.functions.dates import DAY_NAMES, MONTH_NAMES
+from tallystar.plans.quality.sql import CUSTOMER_CONFLICTS
 from tallystar.plans.sql import LINE_COLUMNS, MART_LINES, MERGED_LINES, loadable, union
+from tallystar.retail import ORDER_LINES
 
 _PRODUCT = "product_id, product_name, category, sub_category"
 _LOCATION = "market, country, state, city, region"
@@ -66,6 +68,21 @@ LOADABLE_FACT = _fact(loadable("order_lines"))
 
 NULL_SAFE_KEYS = f"SELECT row_id, product_key, location_key, shipping_key, sales FROM ({_fact('order_lines')})"
 
+_FAULTS = {f"null {name}": f"{name} IS NULL" for name in ORDER_LINES.columns} | {
+    "repeated row_id": "row_id IN (SELECT row_id FROM order_lines GROUP BY 1 HAVING count(*) > 1)",
+    "conflicting customer_id": f"customer_id IN (SELECT customer_id FROM ({CUSTOMER_CONFLICTS}))",
+}
+
+COST_PER_REASON = f"""
+    WITH judged AS (
+        SELECT sales, list_distinct([{", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in _FAULTS.items())}]) AS faults
+        FROM order_lines
+    )
+    SELECT reason, count(*) AS line_count, sum(sales)::DECIMAL(22, 4) AS revenue,
+           count(*) FILTER (len(faults) = 1) AS recoverable_lines,
+           (sum(sales) FILTER (len(faults) = 1))::DECIMAL(22, 4) AS recoverable_revenue
+    FROM (SELECT *, unnest(faults) AS reason FROM judged) GROUP BY 1"""
+
 REBUILT_MART_SIZES = star_sizes(loadable(MART_LINES))
 
 INSERTED_FACT = "SELECT * FROM mart_fact"

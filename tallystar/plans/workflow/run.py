@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tallystar.operators.star import Flat
 from tallystar.plans.ingest.load import load_csv
 from tallystar.plans.quality.diagnostics import diagnose
-from tallystar.plans.quality.validation import Expectations, require_passed, validate
+from tallystar.plans.quality.validation import Expectations, publish_checks, require_passed
 from tallystar.plans.questions.report import publish_answers
 from tallystar.plans.warehouse.build import Progress, build_star
 from tallystar.retail import ORDER_LINES, RETAIL
@@ -42,9 +42,9 @@ def csv_to_answers(
 
     raw = run("raw", lambda store: load_csv(csv_lines, ORDER_LINES, store, strict, date_format))
     lines = raw.read(ORDER_LINES.name)
-    checked = run("validation", lambda store: store.publish({"checks": validate({ORDER_LINES.name: lines}, expected)}))
+    report = run("validation", lambda store: publish_checks(lines, store, expected))
     if strict:
-        require_passed(checked.read("checks"))
+        require_passed(report)
 
     # These three only read the raw table, so they share the cluster.
     *_, star = run_together(

@@ -19,6 +19,7 @@ from tallystar.sources.files import Files
 Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 12
+MIN_BYTES_PER_HEAVY_TASK = 128 * 1024
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -82,14 +83,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan smaller than one file split out to all cores, ahead of work that is heavy per row.
+    """Deal a small scan out to more cores, ahead of work that is heavy per row.
 
-    Larger inputs are already read by many tasks and are left alone.
+    An input large enough to occupy the cluster by its file splits is left alone.
     """
-    spark = df.sparkSession
-    if estimated_bytes(df) > spark._jconf.filesMaxPartitionBytes():
-        return df
-    return df.repartition(spark.sparkContext.defaultParallelism)
+    spark, size = df.sparkSession, estimated_bytes(df)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_HEAVY_TASK)
+    splits = 1 + size // spark._jconf.filesOpenCostInBytes()
+    return df.repartition(tasks) if tasks >= 2 * splits else df
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

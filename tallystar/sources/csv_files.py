@@ -20,8 +20,14 @@ _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"
 
 
 def read_csv_folder(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
-    """The numbered lines of the CSV files in a folder. ``encoding`` is UTF-8, ISO-8859-1 or US-ASCII."""
-    return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder), encoding))
+    """The numbered lines of the CSV files in a folder. ``encoding`` is UTF-8, ISO-8859-1 or US-ASCII.
+
+    A folder without CSV files is an error, since loading it would replace a table by nothing.
+    """
+    raw = spark.read.options(**_TEXT_OPTIONS).text(folder)
+    if raw.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no CSV lines")
+    return number_lines(_with_origin(raw, encoding))
 
 
 def stream_csv_folder(

@@ -29,7 +29,9 @@ LEDGER = Table(
 )
 
 
-def load_arriving_files(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def load_arriving_files(
+    lines: DataFrame, store: Store, every: str | None = None, date_format: str | None = None
+) -> StreamingQuery:
     """Append whole files to the raw table, its quarantine and the ledger.
 
     ``lines`` comes from ``stream_csv_folder``, or is a stream of lines that are numbered already.
@@ -37,7 +39,7 @@ def load_arriving_files(lines: DataFrame, store: Store, every: str | None = None
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         numbered = stage(batch) if "line_no" in batch.columns else number_lines(batch)
-        draft.append(LEDGER.name, _ledger(numbered, append_lines(draft, numbered, ORDER_LINES)))
+        draft.append(LEDGER.name, _ledger(numbered, append_lines(draft, numbered, ORDER_LINES, date_format)))
 
     create_missing(store, [ORDER_LINES, REJECTED_LINES, LEDGER])
     return publish_batches(lines, store, apply_batch, every=every)

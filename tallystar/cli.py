@@ -35,6 +35,7 @@ ARGUMENTS = {
     "target": {"help": "folder that holds the warehouse"},
     "stage": {"help": "a subfolder of the target, such as raw, star or star_answers"},
     "table": {"help": "a table of that stage"},
+    "statement": {"help": "a query on order_lines, fact_sales, dim_customer and so on"},
     "name": {"help": "the name of a query"},
     "data_dir": {"help": "folder of input tables"},
     "--strict": {"action": "store_true", "help": "fail on any bad line or failed check instead of going on"},
@@ -68,6 +69,13 @@ def _expectations(args: Namespace) -> Expectations:
     return Expectations(args.first_year, args.last_year, args.rows)
 
 
+def _saved(result: DataFrame, args: Namespace) -> DataFrame:
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return result.sparkSession.read.parquet(args.output)
+
+
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """load, validate, answer, diagnose, build the star and answer again"""
     lines, target = read_csv_folder(spark, args.csv_folder, args.encoding), Store(spark, args.target)
@@ -131,6 +139,13 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     return _stage(spark, args, args.stage).read(args.table)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """run a Spark SQL query on the raw table and the tables of the star"""
+    for stage in ("raw", "star"):
+        _stage(spark, args, stage).current().create_views()
+    return _saved(spark.sql(args.statement), args)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """list the folders of a stage that its newest version no longer needs"""
     for folder in _stage(spark, args, args.stage).unused_folders():
@@ -139,11 +154,7 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """run a named query on a folder of input tables"""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if not args.output:
-        return result
-    result.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+    return _saved(named_queries()[args.name](spark, args.data_dir), args)
 
 
 _CSV = ("csv_folder", "target", "--encoding", "--date-format")
@@ -160,6 +171,7 @@ COMMANDS = {
     "answer": (_answer, "target", "--on"),
     "dashboard": (_dashboard, "target", "--years", "--regions", "--segments"),
     "show": (_show, "target", "stage", "table"),
+    "sql": (_sql, "target", "statement", "--output"),
     "unused": (_unused, "target", "stage"),
     "query": (_query, "name", "data_dir", "--output"),
 }

@@ -23,7 +23,7 @@ ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line without their enclosing quotes; null if the quoting is broken. Text still needs ``unescape``."""
+    """A line's fields without their enclosing quotes; null if the quoting is broken. Text still needs ``unescape``."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted_fields)
 

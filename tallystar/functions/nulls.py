@@ -1,4 +1,4 @@
-"""Null tests and null-aware ordering over several columns."""
+"""Null tests, and hashing and ordering that mind nulls."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def any_null(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
+def hash_or_null(column: str) -> Column:
+    """A 64-bit hash of the value. Unlike Spark's own hashes, that of a null is null."""
+    return F.expr(f"IF(`{column}` IS NULL, NULL, xxhash64(`{column}`))")
+
+
 def ascending(*columns: str) -> list[Column]:
     """Sort keys that put text in code-point order and nulls last."""
     return [F.asc_nulls_last(name) for name in columns]

@@ -35,14 +35,20 @@ def without_marks(name: Column) -> Column:
 
 def with_a_letter_dropped(name: Column) -> Column:
     """Hashes of every name that lacks one letter of this one. Digits tell articles apart, so none is dropped."""
-    return _edits(name, r"\A\p{L}", lambda rest: F.substr(rest, F.lit(2)))
+    return _edits(name, r"\A\p{L}", "")
 
 
 def with_two_letters_swapped(name: Column) -> Column:
     """Hashes of every name in which two neighbouring letters of this one have changed places."""
-    return _edits(name, r"\A\p{L}{2}", lambda rest: F.concat(F.reverse(F.left(rest, F.lit(2))), F.substr(rest, F.lit(3))))
+    return _edits(name, r"\A(\p{L})(\p{L})", "$2$1")
 
 
-def _edits(name: Column, where: str, edit) -> Column:
-    places = F.filter(F.sequence(F.lit(0), F.length(name)), lambda kept: F.substr(name, kept + 1).rlike(where))
-    return F.transform(places, lambda kept: F.xxhash64(F.concat(F.left(name, kept), edit(F.substr(name, kept + 1)))))
+def _edits(name: Column, pattern: str, replacement: str) -> Column:
+    """Hashes of the name with the pattern replaced, once for each place at which it matches."""
+
+    def edited(kept: Column) -> Column:
+        rest = F.regexp_replace(F.substr(name, kept + 1), pattern, replacement)
+        return F.xxhash64(F.concat(F.left(name, kept), rest))
+
+    places = F.filter(F.sequence(F.lit(0), F.length(name)), lambda kept: F.substr(name, kept + 1).rlike(pattern))
+    return F.transform(places, edited)

@@ -5,7 +5,7 @@ Pairing is quadratic in the size of a basket, so three exact reductions come fir
 * An item in fewer baskets than the minimum can be in no frequent pair.
 * Each item sits out of its largest baskets, one fewer than the minimum. A frequent pair still meets in its smallest
   common basket (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006), and the baskets sat out are then checked by
-  lookup. A giant basket thus pairs only the items that are in enough even larger baskets, and the largest pair none.
+  lookup. A giant basket thus pairs only those of its items that are in enough even larger baskets.
 * What remains of a basket is cut into blocks, so that its pairs are spread over tasks.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.joins import Lookup, lookup, lookup_each
 from tallystar.operators.ordering import top_per_group
-from tallystar.runtime import stage
+from tallystar.runtime import checkpoint, stage
 
 # Up to this many items, pairing a basket directly is cheaper than the lookups that sitting it out would need.
 SMALL_BASKET = 16
@@ -32,13 +32,13 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
     """
     contents = stage(df.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
     sizes = stage(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    contents_sized = lookup(contents, sizes.where("size > 1"), ["basket"], "inner")
-    in_large = lookup(contents, sizes.where(F.col("size") > SMALL_BASKET), ["basket"], "inner")
+    shared = stage(lookup(contents, sizes.where("size > 1"), ["basket"], "inner"))
+    in_large = shared.where(F.col("size") > SMALL_BASKET)
     items = stage(_frequent_items(contents, in_large, min_baskets))
 
-    entrants = lookup(contents_sized, items, ["item"], "inner")
-    entrants = entrants.where(~F.array_contains(F.col("sat_out.basket"), F.col("basket")))
-    met = stage(_count_meetings(entrants.select("basket", "item", "size")))
+    entrants = lookup(shared, items, ["item"], "inner").where("NOT array_contains(sat_out.basket, basket)")
+    meetings = _count_meetings(checkpoint(entrants.withColumn("sat_out", F.size("sat_out"))))
+    met = checkpoint(meetings.where(F.col("met") + F.col("could_have_missed") >= min_baskets))
 
     sides = [Lookup(items.toDF(f"item_{s}", f"baskets_{s}", f"sat_out_{s}"), [f"item_{s}"], "inner") for s in "ab"]
     pairs = _add_baskets_sat_out(lookup_each(met, sides), in_large, min_baskets)
@@ -55,14 +55,19 @@ def _frequent_items(contents: DataFrame, in_large: DataFrame, min_baskets: int)
 
 
 def _count_meetings(entrants: DataFrame) -> DataFrame:
-    """``(item_a, item_b, met)``: the baskets in which neither item sits out."""
+    """Per pair: the baskets in which it has ``met``, and the most it ``could_have_missed`` by an item sitting out."""
     blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-    hosts = entrants.select("basket", F.pmod(F.xxhash64("item"), blocks).alias("block"), F.col("item").alias("item_a"))
-    guests = entrants.select(
-        "basket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("item").alias("item_b")
+    hosts = entrants.select("basket", F.pmod(F.xxhash64("item"), blocks), "item", "sat_out")
+    guests = entrants.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), "item", "sat_out")
+    # A broadcast would leave the pairing to the few tasks that read the hosts.
+    return (
+        hosts.toDF("basket", "block", "item_a", "sat_out_a")
+        .hint("merge")
+        .join(guests.toDF("basket", "block", "item_b", "sat_out_b"), ["basket", "block"])
+        .where("item_a < item_b")
+        .groupBy("item_a", "item_b", F.least("sat_out_a", "sat_out_b").alias("could_have_missed"))
+        .agg(F.count("*").alias("met"))
     )
-    meetings = hosts.hint("merge").join(guests, ["basket", "block"]).where("item_a < item_b")
-    return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
 
 
 def _add_baskets_sat_out(pairs: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
@@ -74,12 +79,9 @@ def _add_baskets_sat_out(pairs: DataFrame, in_large: DataFrame, min_baskets: int
     first_a, first_b = F.get("sat_out_a", 0), F.get("sat_out_b", 0)
     a_is_earlier = first_b.isNull() | (first_a <= first_b)
     pair = ["item_a", "item_b", "baskets_a", "baskets_b", "met"]
-    hopeful = pairs.select(
-        *pair,
-        F.when(a_is_earlier, F.col("sat_out_a.basket")).otherwise(F.col("sat_out_b.basket")).alias("missed"),
-        F.when(a_is_earlier, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-    ).where(F.col("met") + F.least(F.size("sat_out_a"), F.size("sat_out_b")) >= min_baskets)
-    probes = hopeful.select(*pair, "item", F.explode_outer("missed").alias("basket"))
+    missed = F.when(a_is_earlier, F.col("sat_out_a.basket")).otherwise(F.col("sat_out_b.basket"))
+    other_item = F.when(a_is_earlier, F.col("item_b")).otherwise(F.col("item_a"))
+    probes = pairs.select(*pair, other_item.alias("item"), F.explode_outer(missed).alias("basket"))
     return (
         probes.join(in_large, ["basket", "item"], "left")
         .groupBy(*pair)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.nulls import hash_or_null
 from tallystar.operators.frames import small_frame
 from tallystar.runtime import spread
 
@@ -35,11 +36,11 @@ def keys_with_several(df: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 def estimate_disagreement(df: DataFrame, determinants: Sequence[str], dependents: Sequence[str]) -> DataFrame:
     """Roughly, the chance that two rows with the same ``determinant`` differ in the ``dependent``.
 
-    Within a key, each value is hashed to a point in a unit interval. Equal values coincide and unequal ones scatter with
-    variance 1/12, so one variance per key replaces counting its values. It is null if no key has two rows.
+    Within a key, each value is hashed to a point in a unit interval. Equal values coincide and unequal ones scatter
+    with variance 1/12, so one variance per key replaces counting its values. It is null if no key has two rows.
     """
     columns = list(dict.fromkeys([*determinants, *dependents]))
-    hashes = spread(df.select(*columns)).selectExpr(*(f"IF(`{c}` IS NULL, NULL, xxhash64(`{c}`)) `{c}`" for c in columns))
+    hashes = spread(df.select(*columns)).select(*(hash_or_null(name).alias(name) for name in columns))
     scatter = [F.expr(f"var_samp(hash(_key, `{c}`) / IF(`{c}` IS NULL, NULL, {2**32}D)) AS `{c}`") for c in dependents]
     pooled = [F.expr(f"12 * sum(_others * `{c}`) / sum(IF(`{c}` IS NULL, NULL, _others)) AS `{c}`") for c in dependents]
     return (

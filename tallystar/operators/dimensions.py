@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from tallystar.functions.nulls import any_null, ascending
 from tallystar.operators.constraints import enforce, table_checks
 from tallystar.operators.joins import Lookup, lookup_each
 from tallystar.operators.ordering import dense_keys
-from tallystar.runtime import checkpoint, measured, run_together
+from tallystar.runtime import checkpoint, estimated_bytes, measured, run_together
 from tallystar.schema import StarModel, Table
 
 
@@ -77,24 +77,26 @@ def one_key_per_member(members: DataFrame, table: Table) -> DataFrame:
     return members.groupBy(*table.attributes).agg(F.min(table.primary_key).alias(table.primary_key))
 
 
-def with_keys(lines: DataFrame, dimensions: Mapping[Table, DataFrame], null_safe: bool = False) -> DataFrame:
-    """Add each dimension's surrogate key. A missed lookup leaves a null key; it never drops the line."""
-    return lookup_each(lines, [Lookup(df, table.attributes, "left", null_safe) for table, df in dimensions.items()])
+def own_dimensions(lines: DataFrame, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    """Surrogate dimensions made of these very lines. Null is a value here, so a null-safe lookup finds every line."""
 
+    def members(table: Table) -> DataFrame:
+        return measured(number_members(lines.select(*table.attributes).distinct(), table))
+
+    return dict(zip(tables, run_together(lines.sparkSession, [partial(members, t) for t in tables]), strict=True))
 
-def to_fact(
-    lines: DataFrame, dimensions: Mapping[Table, DataFrame], model: StarModel, null_safe: bool = False
-) -> DataFrame:
-    """One fact row per line. Date keys are computed, so the calendar needs no join."""
-    date_keys = {key: date_key(F.col(date)) for date, key in model.date_keys.items()}
-    return model.fact.conform(with_keys(lines, dimensions, null_safe).withColumns(date_keys))
 
+def with_keys(lines: DataFrame, dimensions: Mapping[Table, DataFrame], null_safe: bool = False) -> DataFrame:
+    """Replace each dimension's attributes by its key. A missed lookup leaves a null key; it never drops the line.
 
-def self_keyed(lines: DataFrame, model: StarModel) -> DataFrame:
-    """The fact of ``lines`` against dimensions made of those very lines. Null is a value, so every line finds its keys."""
+    Small dimensions go first, so that the lines are narrow by the time a large one makes them shuffle.
+    """
+    tables = sorted(dimensions, key=lambda table: estimated_bytes(dimensions[table]))
+    return lookup_each(lines, [Lookup(dimensions[t], t.attributes, null_safe=null_safe, replaces=True) for t in tables])
 
-    def members(table: Table) -> DataFrame:
-        return measured(number_members(lines.select(*table.attributes).distinct(), table))
 
-    dimensions = run_together(lines.sparkSession, [partial(members, table) for table in model.surrogate])
-    return to_fact(lines, dict(zip(model.surrogate, dimensions, strict=True)), model, null_safe=True)
+def to_fact(lines: DataFrame, dimensions: Mapping[Table, DataFrame], model: StarModel) -> DataFrame:
+    """One fact row per line. Date keys are computed, so the calendar needs no join."""
+    dated = lines.withColumns({key: date_key(F.col(date)) for date, key in model.date_keys.items()})
+    needed = {*model.fact.columns, *(name for table in dimensions for name in table.attributes)}
+    return model.fact.conform(with_keys(dated.select(*(name for name in dated.columns if name in needed)), dimensions))

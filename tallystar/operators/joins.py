@@ -25,13 +25,15 @@ _SALT = "_salt"
 class Lookup(NamedTuple):
     """A table and the columns, named and typed alike on both sides, to join on.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, null matches null.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, null matches null. With
+    ``replaces``, the table's columns take the place of those joined on.
     """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
     null_safe: bool = False
+    replaces: bool = False
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -47,6 +49,8 @@ def lookup_each(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     joined = rows
     for step in lookups:
         joined = _join(joined, step) if fits_broadcast(step.table) else _salted(joined, step, _hot_keys(rows, step.on))
+        if step.replaces:
+            joined = joined.drop(*step.on)
     return joined
 
 

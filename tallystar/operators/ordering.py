@@ -86,7 +86,9 @@ def running(
     for name, source, shift, _ in neighbours:
         is_edge = shift(_POSITION).over(inside).isNull()
         results.append(F.when(is_edge, F.col(f"_carried_{name}")).otherwise(shift(source).over(inside)).alias(name))
-    return ranged.join(F.broadcast(carried), [_GROUP, _RANGE], "left").select(*df.columns, *results)
+    # The window insists on a shuffle. Sending each range to a task of its own keeps it even, and one block per task.
+    by_range = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    return by_range.join(F.broadcast(carried), [_GROUP, _RANGE], "left").select(*df.columns, *results)
 
 
 def top_per_group(

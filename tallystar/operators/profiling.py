@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
 from tallystar.functions.money import TOTAL
+from tallystar.functions.nulls import hash_or_null
 from tallystar.operators.frames import small_frame
 from tallystar.schema import Table
 
 # A distinct-count sketch has 2**14 buckets: at most 16 KiB, with a standard error below 1%.
 SKETCH_BITS = 14
 
+# Conversion errors are worked out in whole units of the last decimal place, of which this many make one.
+_UNITS = 10**TOTAL.scale
+
 
 def compare_schema(df: DataFrame, table: Table) -> DataFrame:
     """Each column's position and stored type beside its declared type. A column that either side lacks fails."""
@@ -58,7 +62,7 @@ def distinct_sketch(column: str) -> Column:
 
     Values are hashed first because the sketch takes only a few types and would skip empty strings.
     """
-    return F.expr(f"hll_sketch_agg(IF(`{column}` IS NULL, NULL, xxhash64(`{column}`)), {SKETCH_BITS})")
+    return F.hll_sketch_agg(hash_or_null(column), SKETCH_BITS)
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
@@ -74,33 +78,33 @@ def type_loss(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     One row per ``column_name`` and ``target_type`` with ``rows_changed``, ``total_abs_error`` and ``net_error``.
     """
-    errors, summaries = [], []
     for name in columns:
         kind = df.schema[name].dataType
-        if not isinstance(kind, DecimalType) or kind.precision > 15 or kind.scale > TOTAL.scale:
-            raise TypeError(f"{name} must be a decimal of at most 15 digits and {TOTAL.scale} places")
-        for target, error in _conversion_errors(name, 10**kind.scale).items():
-            units, unit = f"`{name} {target}`", Decimal(1).scaleb(-kind.scale)
-            errors.append(f"{error} AS {units}")
-            summaries.append(
-                f"struct('{name}' AS column_name, '{target}' AS target_type, count_if({units} != 0) AS rows_changed,"
-                f" CAST(ifnull(sum(abs({units})), 0) * {unit} AS {TOTAL.simpleString()}) AS total_abs_error,"
-                f" CAST(ifnull(sum({units}), 0) * {unit} AS {TOTAL.simpleString()}) AS net_error)"
-            )
-    in_units = df.selectExpr(*(f"CAST(`{c}` * {10 ** df.schema[c].dataType.scale} AS BIGINT) AS `{c}`" for c in columns))
-    return in_units.selectExpr(*errors).selectExpr(f"inline(array({', '.join(summaries)}))")
-
-
-def _conversion_errors(name: str, one: int) -> dict[str, str]:
-    """Converted minus original, for a column counted in its smallest decimal place, of which ``one`` make a whole.
-
-    A float has 24 significant bits, so multiplying it by ``one`` in double precision is exact.
-    """
-    value = f"`{name}`"
-    fraction, sign = f"({value} % {one})", f"IF({value} < 0, -1, 1)"
-    through_float = f"floor(CAST(CAST(abs({value}) / {one} AS FLOAT) AS DOUBLE) * {one} + 0.5D)"
+        if not isinstance(kind, DecimalType) or kind.scale > TOTAL.scale or kind.precision - kind.scale > 11:
+            raise TypeError(f"{name} must be a decimal of at most 11 digits before the point and {TOTAL.scale} after")
+
+    def as_amount(units: str) -> str:
+        return f"CAST(ifnull(sum({units}), 0) * {Decimal(1) / _UNITS} AS {TOTAL.simpleString()})"
+
+    errors = {(name, target): error for name in columns for target, error in _conversion_errors(f"`{name}`").items()}
+    summaries = [
+        f"struct('{name}' AS column_name, '{target}' AS target_type, count_if(error_{n} != 0) AS rows_changed,"
+        f" {as_amount(f'abs(error_{n})')} AS total_abs_error, {as_amount(f'error_{n}')} AS net_error)"
+        for n, (name, target) in enumerate(errors)
+    ]
+    return (
+        df.selectExpr(*(f"CAST(`{name}` * {_UNITS} AS BIGINT) AS `{name}`" for name in columns))
+        .selectExpr(*(f"{error} AS error_{n}" for n, error in enumerate(errors.values())))
+        .selectExpr(f"inline(array({', '.join(summaries)}))")
+    )
+
+
+def _conversion_errors(units: str) -> dict[str, str]:
+    """Converted minus original, per type. A float has 24 significant bits, so scaling it as a double is exact."""
+    fraction, sign = f"({units} % {_UNITS})", f"IF({units} < 0, -1, 1)"
+    through_float = f"floor(CAST(CAST(abs({units}) / {_UNITS} AS FLOAT) AS DOUBLE) * {_UNITS} + 0.5D)"
     return {
         "int_truncated": f"-{fraction}",
-        "int_rounded": f"IF(2 * abs({fraction}) >= {one}, {sign} * {one}, 0) - {fraction}",
-        "float": f"{sign} * {through_float} - {value}",
+        "int_rounded": f"IF(2 * abs({fraction}) >= {_UNITS}, {sign} * {_UNITS}, 0) - {fraction}",
+        "float": f"{sign} * {through_float} - {units}",
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_start
@@ -31,7 +31,7 @@ def order_summaries(lines: DataFrame) -> DataFrame:
 def estimate_counts(summaries: DataFrame) -> DataFrame:
     """Distinct orders and customers per year and market, per year, per market and overall, from summaries alone."""
 
-    def estimate(sketches: str):
+    def estimate(sketches: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketches))
 
     return (

@@ -27,7 +27,8 @@ MONTHLY_CHANGE = f"""
         FROM {_filled("country", "order_date", "sales")} GROUP BY ALL
     ),
     spans AS (
-        SELECT country, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+        SELECT country,
+               unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
         FROM sold GROUP BY 1
     ),
     months AS (SELECT country, month_start, coalesce(revenue, 0) AS revenue FROM spans NATURAL LEFT JOIN sold)
@@ -37,7 +38,8 @@ MONTHLY_CHANGE = f"""
 
 RUNNING_TOTALS = """
     SELECT row_id, customer_id, order_date_key, row_number() OVER w AS line_number,
-           (sum(sales) OVER w)::DECIMAL(22, 4) AS running_revenue, (sum(profit) OVER w)::DECIMAL(22, 4) AS running_profit
+           (sum(sales) OVER w)::DECIMAL(22, 4) AS running_revenue,
+           (sum(profit) OVER w)::DECIMAL(22, 4) AS running_profit
     FROM mart_fact WINDOW w AS (PARTITION BY customer_id ORDER BY order_date_key, row_id)"""
 
 ORDER_GAPS = f"""

@@ -11,7 +11,7 @@ from tallystar.operators.calendar import fill_periods
 
 
 def monthly_change(lines: DataFrame, by: str) -> DataFrame:
-    """Each group's revenue against the calendar month before. A month without sales counts as zero and is not skipped."""
+    """Each group's revenue against the calendar month before. A month without sales counts as zero."""
     monthly = (
         lines.dropna(subset=[by, "order_date", "sales"])
         .groupBy(by, month_start(F.col("order_date")).alias("month_start"))

@@ -64,7 +64,11 @@ def evaluate(
 
 
 def evaluate_levels(
-    star: Star, measures: Sequence[str], levels: Levels, slicers: Slicers = Slicers(), date_role: DateRole = "order_date"
+    star: Star,
+    measures: Sequence[str],
+    levels: Levels,
+    slicers: Slicers = Slicers(),
+    date_role: DateRole = "order_date",
 ) -> DataFrame:
     """``evaluate`` for several named levels of detail at once, told apart by a column ``level``."""
     if unknown := set(measures) - {*SUMS, *DISTINCT_COUNTS, *RATIOS}:

@@ -108,7 +108,8 @@ FROM declared LEFT JOIN cells USING (column_name) GROUP BY 1"""
 NUMERIC_PRECISION = rf"""{_PARSED},
 digits AS (
     SELECT column_name, file_name, line_no,
-           length(ltrim(split_part(value, '.', 1), '-0')) AS whole, length(rtrim(split_part(value, '.', 2), '0')) AS part
+           length(ltrim(split_part(value, '.', 1), '-0')) AS whole,
+           length(rtrim(split_part(value, '.', 2), '0')) AS part
     FROM cells WHERE regexp_full_match(value, '-?\d+(\.\d+)?')
 )
 SELECT column_name, count(line_no) AS numbers, count(*) FILTER (part > 0) AS fractional,

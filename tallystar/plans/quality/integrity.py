@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallystar.functions.dates import is_day_key
 from tallystar.operators.constraints import orphans, primary_key_violations, rows_per_key
@@ -24,7 +23,7 @@ def broken_primary_keys(lines: DataFrame, model: StarModel) -> DataFrame:
 
 
 def broken_links(star: Star) -> DataFrame:
-    """The fact keys that refer to nothing, per ``link``. Without a stored calendar, a date key must spell a real day."""
+    """The fact keys that refer to nothing, per ``link``. Without a calendar, a date key must spell a real day."""
     broken = {}
     for key, table in star.model.links.items():
         if table == star.model.calendar and not star.has_calendar:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import permutations
 from math import prod
 from typing import NamedTuple
 
@@ -54,6 +53,13 @@ class _Place(NamedTuple):
     role: str
 
 
+_GRAIN = _Place("fact", "fact", "grain")
+_MEASURE = _Place("fact", "fact", "measure")
+_DEGENERATE = _Place("fact", "degenerate", "key")
+_DATE = _Place("dim_date", "calendar", "key")
+_JUNK = _Place("dim_junk", "junk", "attribute")
+
+
 def propose_star(df: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One row per column: the table it should go to, the kind of that table, its role there, and the evidence.
 
@@ -66,28 +72,28 @@ def propose_star(df: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFr
     def of_type(kind: type) -> list[str]:
         return [field.name for field in df.schema if isinstance(field.dataType, kind)]
 
-    measure, dates = _Place("fact", "fact", "measure"), of_type(DateType)
-    places = dict.fromkeys(of_type(FractionalType), measure) | dict.fromkeys(dates, _Place("dim_date", "calendar", "key"))
+    dates = of_type(DateType)
+    places = dict.fromkeys(of_type(FractionalType), _MEASURE) | dict.fromkeys(dates, _DATE)
 
     def unplaced() -> list[str]:
         return [name for name in df.columns if name not in places]
 
     grain = max(unplaced(), key=uniqueness.get, default=None)
     if grain and uniqueness[grain] >= thresholds.grain_uniqueness:
-        places[grain] = _Place("fact", "fact", "grain")
+        places[grain] = _GRAIN
 
     rough = estimate_disagreement(df, unplaced(), unplaced() + dates).dropna().collect() if unplaced() else []
     for name, other, disagreement in rough:
         fixes_a_date = other in dates and disagreement <= 1 - thresholds.strength
         if fixes_a_date and uniqueness[name] >= thresholds.degenerate_uniqueness:
-            places[name] = _Place("fact", "degenerate", "key")
+            places[name] = _DEGENERATE
 
     plausible = [(a, b) for a, b, disagreement in rough if a != b and disagreement < PLAUSIBLE_DISAGREEMENT]
     ties = _measure_ties(df, sorted(pair for pair in plausible if not places.keys() & set(pair)))
     strong = {pair: tie for pair, tie in ties.items() if tie.strength >= thresholds.strength}
     for columns in _tied_together(strong):
         places |= _dimension([name for name in df.columns if name in columns], ties, distinct, thresholds)
-    places |= {name: measure for name in unplaced() if name in of_type(NumericType)}
+    places |= {name: _MEASURE for name in unplaced() if name in of_type(NumericType)}
     places |= _leftovers(unplaced(), distinct, thresholds)
 
     def evidence(name: str) -> tuple:
@@ -149,5 +155,5 @@ def _leftovers(columns: list[str], distinct: Mapping[str, int], thresholds: Thre
     for name in sorted(columns, key=distinct.get):
         sizes.append(max(distinct[name], 1))
         is_junk = prod(sizes) <= thresholds.junk_rows
-        places[name] = _Place("dim_junk", "junk", "attribute") if is_junk else _Place(f"dim_{name}", "natural_key", "key")
+        places[name] = _JUNK if is_junk else _Place(f"dim_{name}", "natural_key", "key")
     return places

@@ -60,8 +60,8 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_value_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct discounts of each imported table. Nothing but 0 and 1 means the decimals were lost."""
-    discount = F.col("discount").cast("decimal(14,4)")
-    domains = {name: profiling.value_domain(df.select(discount), "discount") for name, df in _stored(spark, data_dir).items()}
+    tables, discount = _stored(spark, data_dir), F.col("discount").cast("decimal(14,4)")
+    domains = {name: profiling.value_domain(df.select(discount), "discount") for name, df in tables.items()}
     return stack(domains, "table_name").orderBy(*ascending("table_name", "discount"))
 
 

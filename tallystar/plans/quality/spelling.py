@@ -91,7 +91,7 @@ def _scope(columns: Sequence[str]) -> Column:
 
 
 def _spellings(lines: DataFrame, scopes: Scopes) -> DataFrame:
-    """The spellings of scopes that have several, with their lines and their ``form``, which ignores how they were typed."""
+    """The spellings of scopes that have several, with their lines and a ``form`` that ignores how they were typed."""
     cases = [
         F.struct(F.lit(name).alias("column_name"), _scope(columns).alias("scope"), F.col(name).alias("spelling"))
         for name, columns in scopes.items()

@@ -31,7 +31,8 @@ def _is_duplicate(table: str, other: str) -> str:
         rows = f"SELECT ({', '.join(ORDER_LINES.columns)})::VARCHAR FROM {name}"
         return f"(SELECT column_name || data_type FROM ({_stored_types(name)}) UNION ALL {rows})"
 
-    return " AND ".join(f"NOT EXISTS ({content(a)} EXCEPT ALL {content(b)})" for a, b in ((table, other), (other, table)))
+    ours, theirs = content(table), content(other)
+    return f"NOT EXISTS ({ours} EXCEPT ALL {theirs}) AND NOT EXISTS ({theirs} EXCEPT ALL {ours})"
 
 
 ROW_COUNTS = _per_import("count(*) AS row_count")
@@ -110,7 +111,8 @@ REIMPORT_DAMAGE = """
            coalesce(t.discount > 0.5, false) <> coalesce(o.discount > 0.5, false) AS filter_flipped
     FROM ids JOIN trial_import t USING (row_id) JOIN order_lines o USING (row_id) WHERE tried = 1 AND reloaded = 1
     UNION ALL
-    SELECT row_id, IF(reloaded = 0, 'missing', 'repeated'), NULL, NULL, NULL FROM ids WHERE tried > 1 OR reloaded <> 1"""
+    SELECT row_id, IF(reloaded = 0, 'missing', 'repeated'), NULL, NULL, NULL
+    FROM ids WHERE tried > 1 OR reloaded <> 1"""
 
 COLUMN_DESCRIPTIONS = union(
     f"""SELECT {position} AS ordinal_position, '{field.name}' AS column_name,

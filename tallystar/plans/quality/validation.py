@@ -45,7 +45,7 @@ def decimals(lines: DataFrame) -> list[Column]:
 
 
 def period(expected: Expectations) -> list[Column]:
-    """Aggregates: the ``first_date`` and ``last_date`` of an order, and ``period_ok`` if their years are as expected."""
+    """Aggregates: the ``first_date`` and ``last_date`` of an order, and ``period_ok`` if in the expected years."""
     first, last = F.min("order_date"), F.max("order_date")
     is_complete = F.year(first).eqNullSafe(expected.first_year) & F.year(last).eqNullSafe(expected.last_year)
     return [first.alias("first_date"), last.alias("last_date"), is_complete.alias("period_ok")]

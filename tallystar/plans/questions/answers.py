@@ -10,7 +10,7 @@ from collections.abc import Callable
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_start
@@ -20,11 +20,11 @@ from tallystar.operators.star import LineSource
 from tallystar.retail import PROPORTION
 
 
-def _revenue():
+def _revenue() -> Column:
     return to_cents(F.sum("sales")).alias("revenue")
 
 
-def _profit():
+def _profit() -> Column:
     return to_cents(F.sum("profit")).alias("profit")
 
 
@@ -85,7 +85,8 @@ def losing_subcategories(source: LineSource) -> DataFrame:
 
 def segment_order_value(source: LineSource) -> DataFrame:
     """The mean value of an order, not of a line, per customer segment."""
-    orders = source.lines("segment", "order_id", "sales").groupBy("segment", "order_id").agg(total("sales").alias("value"))
+    order = ["segment", "order_id"]
+    orders = source.lines(*order, "sales").groupBy(*order).agg(total("sales").alias("value"))
     mean_value = rounded_ratio(total("value"), F.count("value"), 4)
     return (
         orders.groupBy("segment")

@@ -18,7 +18,11 @@ _QUESTIONS = {
         f"""SELECT order_id, customer_name, {_REVENUE}, count(*) AS line_count FROM lines
             GROUP BY ALL ORDER BY 3 DESC NULLS FIRST, 1, 2 LIMIT 10""",
     ),
-    "order_count": ("order_count", [], "SELECT count(order_id) AS order_count FROM (SELECT DISTINCT order_id FROM lines)"),
+    "order_count": (
+        "order_count",
+        [],
+        "SELECT count(order_id) AS order_count FROM (SELECT DISTINCT order_id FROM lines)",
+    ),
     "discounted_losses": (
         "profit",
         ["product_name"],

@@ -1,6 +1,7 @@
 """The full rebuild of a star: dimensions, then the fact, then every rule, and only then publication.
 
-The wide lines are scanned but never shuffled as long as the dimensions fit a broadcast. The raw table is left alone.
+The lines are shuffled only for a dimension, or a list of offending keys, that is too large to broadcast. The raw table
+is left alone.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tallystar.operators.dimensions import number_members, to_fact
 from tallystar.operators.frames import for_every_name, stack
 from tallystar.operators.star import PARTITION_YEAR, Star
 from tallystar.plans.warehouse.screening import Screening, screen
-from tallystar.runtime import run_together, stage
+from tallystar.runtime import run_together, stage, temporary_stages
 from tallystar.schema import StarModel, Table
 from tallystar.sources.store import Draft, Snapshot, Store
 
@@ -27,6 +28,7 @@ QUARANTINED_LINES = "quarantined_lines"
 Progress = Callable[[str], None]
 
 
+@temporary_stages()
 def build_star(
     lines: DataFrame, model: StarModel, store: Store, strict: bool = False, progress: Progress | None = None
 ) -> Star:

@@ -19,7 +19,7 @@ from tallystar.operators.frames import latest_per_key
 from tallystar.operators.star import PARTITION_YEAR, Star
 from tallystar.plans.warehouse.build import laid_out, open_star, partition_year
 from tallystar.retail import FACT, LINE_FEED, ORDER_LINES, RETAIL
-from tallystar.runtime import measured, run_together, stage
+from tallystar.runtime import measured, run_together, stage, temporary_stages
 from tallystar.schema import Table
 from tallystar.sources.store import Draft, Store
 
@@ -38,7 +38,8 @@ def is_incomplete() -> Column:
 def quarantine_incomplete(draft: Draft, feed: DataFrame) -> None:
     """Add the incomplete messages that are not in the draft's quarantine yet."""
     known = draft.read(QUARANTINED_MESSAGES.name).select("message_id")
-    draft.append(QUARANTINED_MESSAGES.name, feed.where(is_incomplete()).distinct().join(known, "message_id", "left_anti"))
+    incomplete = feed.where(is_incomplete()).distinct()
+    draft.append(QUARANTINED_MESSAGES.name, incomplete.join(known, "message_id", "left_anti"))
 
 
 def newer_than(messages: DataFrame, applied: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ def newer_than(messages: DataFrame, applied: DataFrame) -> DataFrame:
     return messages.join(earlier, is_superseded, "left_anti")
 
 
+@temporary_stages()
 def merge_feed(feed: DataFrame, store: Store) -> Star:
     """Insert, replace and remove the lines that the feed names, and publish fact and dimensions together.
 

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.nulls import ascending
 from tallystar.operators.calendar import build_calendar
-from tallystar.operators.dimensions import Dimension, natural_dimension, self_keyed, surrogate_dimension
+from tallystar.operators.dimensions import (
+    Dimension,
+    natural_dimension,
+    own_dimensions,
+    surrogate_dimension,
+    to_fact,
+    with_keys,
+)
 from tallystar.operators.ordering import dense_keys
 from tallystar.operators.profiling import describe_columns
 from tallystar.plans.warehouse import build, feed
@@ -85,12 +92,15 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a build: the fact that the loadable lines would give, with nothing published."""
-    return self_keyed(screen(read_order_lines(spark, data_dir), RETAIL).loadable, RETAIL)
+    lines = screen(read_order_lines(spark, data_dir), RETAIL).loadable
+    return to_fact(lines, own_dimensions(lines, RETAIL.surrogate), RETAIL)
 
 
 def fact_null_safe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surrogate keys for every raw line, with null matching null so that lines with missing attributes still load."""
-    fact = self_keyed(read_order_lines(spark, data_dir), RETAIL)
+    attributes = [name for table in RETAIL.surrogate for name in table.attributes]
+    lines = read_order_lines(spark, data_dir).select("row_id", "sales", *attributes)
+    fact = with_keys(lines, own_dimensions(lines, RETAIL.surrogate), null_safe=True)
     return fact.select("row_id", "product_key", "location_key", "shipping_key", "sales")
 
 

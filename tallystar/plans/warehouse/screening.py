@@ -17,7 +17,7 @@ from tallystar.functions.nulls import any_null
 from tallystar.operators.constraints import as_check, primary_key_rule, unique_violations
 from tallystar.operators.dependencies import conflicting_keys
 from tallystar.operators.joins import Lookup, lookup_each
-from tallystar.runtime import run_together, stage
+from tallystar.runtime import fits_broadcast, run_together, stage
 from tallystar.schema import StarModel, Table
 
 
@@ -30,23 +30,27 @@ class Screening:
     bad_keys: dict[Table, DataFrame]
 
     @cached_property
+    def _marked(self) -> DataFrame:
+        """The lines with ``_is_loadable`` and, in a column named after each table, the fault of its key."""
+        marks = []
+        for table, keys in self.bad_keys.items():
+            fault = "repeated" if table == self.model.fact else "conflicting"
+            marks.append(Lookup(keys.withColumn(table.name, F.lit(f"{fault} {table.primary_key}")), keys.columns))
+        is_loadable = ~any_null(self.lines.columns) & F.coalesce(*(table.name for table in self.bad_keys)).isNull()
+        marked = lookup_each(self.lines, marks).withColumn("_is_loadable", is_loadable)
+        # With too many offenders to broadcast, the lines have to be shuffled. That is done once, not for every use.
+        return marked if all(fits_broadcast(mark.table) for mark in marks) else stage(marked)
+
+    @property
     def loadable(self) -> DataFrame:
-        exclusions = [Lookup(keys, keys.columns, "left_anti") for keys in self.bad_keys.values()]
-        return lookup_each(self.lines.where(~any_null(self.lines.columns)), exclusions).select(*self.lines.columns)
+        return self._marked.where("_is_loadable").select(*self.lines.columns)
 
-    @cached_property
+    @property
     def set_aside(self) -> DataFrame:
         """The other lines with their ``reasons``, such as ``null ship_date`` or ``repeated row_id``."""
-        columns = self.lines.columns
-        reasons = [f"IF(`{name}` IS NULL, 'null {name}', NULL)" for name in columns]
-        marks, is_bad = [], any_null(columns)
-        for table, keys in self.bad_keys.items():
-            fault, mark = "repeated" if table == self.model.fact else "conflicting", f"_{table.name}"
-            marks.append(Lookup(keys.withColumn(mark, F.lit(f"{fault} {table.primary_key}")), keys.columns))
-            reasons.append(mark)
-            is_bad |= F.col(mark).isNotNull()
-        marked = lookup_each(self.lines, marks).where(is_bad)
-        return marked.select(*columns, F.expr(f"array_compact(array({', '.join(reasons)})) AS reasons"))
+        nulls = [f"IF(`{name}` IS NULL, 'null {name}', NULL)" for name in self.lines.columns]
+        reasons = F.array_compact(F.expr(f"array({', '.join([*nulls, *(table.name for table in self.bad_keys)])})"))
+        return self._marked.where("NOT _is_loadable").select(*self.lines.columns, reasons.alias("reasons"))
 
     @property
     def not_null_rule(self) -> str:
@@ -59,7 +63,7 @@ class Screening:
 
 
 def screen(lines: DataFrame, model: StarModel) -> Screening:
-    """Find the offending keys. Only key columns are shuffled, and the few offenders are staged to be broadcast."""
+    """Find the offending keys. Only key columns are shuffled, and the offenders are staged to learn their size."""
     lines = model.source.conform(lines)
     row_key = model.fact.primary_key
     offenders = {model.fact: unique_violations(lines, [row_key]).select(row_key)}
@@ -71,7 +75,7 @@ def screen(lines: DataFrame, model: StarModel) -> Screening:
 
 
 def cost_per_reason(set_aside: DataFrame) -> DataFrame:
-    """The lines and the revenue that each reason keeps out of the star, and what repairing it alone would bring back."""
+    """The lines and the revenue that each reason keeps out of the star, and what repairing it alone would recover."""
     is_sole_reason = F.size("reasons") == 1
     return (
         set_aside.withColumn("reason", F.explode("reasons"))

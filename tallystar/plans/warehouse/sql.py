@@ -72,11 +72,11 @@ _FAULTS = {f"null {name}": f"{name} IS NULL" for name in ORDER_LINES.columns} |
     "repeated row_id": "row_id IN (SELECT row_id FROM order_lines GROUP BY 1 HAVING count(*) > 1)",
     "conflicting customer_id": f"customer_id IN (SELECT customer_id FROM ({CUSTOMER_CONFLICTS}))",
 }
+_FAULTS_FOUND = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in _FAULTS.items())
 
 COST_PER_REASON = f"""
     WITH judged AS (
-        SELECT sales, list_distinct([{", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in _FAULTS.items())}]) AS faults
-        FROM order_lines
+        SELECT sales, list_distinct([{_FAULTS_FOUND}]) AS faults FROM order_lines
     )
     SELECT reason, count(*) AS line_count, sum(sales)::DECIMAL(22, 4) AS revenue,
            count(*) FILTER (len(faults) = 1) AS recoverable_lines,

@@ -6,21 +6,25 @@ Intermediate results go to the folder named by ``spark.checkpoint.dir``, so they
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.sources.files import Files
+from tallystar.sources.files import ScratchFolder
 
 Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 12
 MIN_BYTES_PER_HEAVY_TASK = 128 * 1024
 
+_temporary: ContextVar[list[ScratchFolder]] = ContextVar("temporary_stages")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -47,16 +51,29 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch Parquet table that lasts until the application ends.
+    """Compute ``df`` once into a scratch Parquet table, which lasts until the application or ``temporary_stages`` ends.
 
     Unlike a checkpoint, the result can be read column by column and has a measured size, which decides whether a join
     may broadcast it.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "stage")
-    df.write.parquet(folder)
-    Files(spark, folder).remove_at_exit()
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = ScratchFolder(spark, _shared_root(spark))
+    _temporary.get([]).append(folder)
+    df.write.parquet(folder.path, mode="append")
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so that scratch tables do not pile up."""
+    folders: list[ScratchFolder] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -99,5 +116,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Results come back in order. If any action fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

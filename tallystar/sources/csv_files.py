@@ -33,7 +33,7 @@ def read_csv_folder(spark: SparkSession, folder: str, encoding: str = "UTF-8") -
 def stream_csv_folder(
     spark: SparkSession, folder: str, encoding: str = "UTF-8", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of CSV files as they land in a folder. Each batch holds whole files and still needs ``number_lines``."""
+    """The lines of CSV files as they land in a folder. A batch holds whole files and still needs ``number_lines``."""
     reader = spark.readStream.options(**_TEXT_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -41,7 +41,7 @@ def stream_csv_folder(
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Number lines, given in the order they were read: their place in their split, after the lines of earlier splits."""
+    """Number lines that are in the order they were read: by their place in a split, after those of earlier splits."""
     placed = stage(lines.withColumn("position", F.monotonically_increasing_id()))
     split = ["file_name", "split_start"]
     splits = placed.groupBy(*split).agg(F.max("position").alias("last"), F.count("*").alias("size"))

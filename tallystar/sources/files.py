@@ -47,9 +47,22 @@ class Files:
         if self._system.exists(final) or not self._system.rename(unfinished, final):
             raise FileExistsError(final.toString())
 
-    def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends. Only for scratch folders that this run has just made."""
-        self._system.deleteOnExit(self._folder)
-
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(self._folder, pattern)) or []
+
+
+class ScratchFolder(Files):
+    """A folder that this run makes under a name of its own, and removes when the application ends at the latest.
+
+    It is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/stage-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)

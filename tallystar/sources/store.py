@@ -57,6 +57,11 @@ class Snapshot:
             raise NotPublishedError(f"{self.store.root} has no published table {name}")
         return self._open(self.tables[name])
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _open(self, entry: _Entry) -> DataFrame:
         spark, schema = self.store.spark, StructType.fromJson(entry.schema)
         folders = sorted(f"{self.store.root}/{folder}" for folder in entry.folders)

@@ -25,11 +25,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def table_names(spark: SparkSession, data_dir: str) -> list[str]:
-    """The sorted names of all tables in a data folder."""
-    return [name.removesuffix(".parquet") for name in Files(spark, data_dir).names("*.parquet")]
-
-
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under the types it was stored with, for checks on those types."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -20,7 +20,12 @@ from tallystar.streaming.runner import create_missing, first_sightings, publish_
 KEYS = [table.primary_key for table in RETAIL.surrogate]
 
 # Both tables keep the whole message, so that one held back can be loaded once its dimensions have caught up.
-_FIELDS = (*LINE_FEED.fields, *FACT.pick(*KEYS), Field("customer_known", BooleanType()), Field("resolved", BooleanType()))
+_FIELDS = (
+    *LINE_FEED.fields,
+    *FACT.pick(*KEYS),
+    Field("customer_known", BooleanType()),
+    Field("resolved", BooleanType()),
+)
 RESOLVED = Table("resolved_messages", _FIELDS)
 UNRESOLVED = Table("unresolved_messages", _FIELDS)
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.runtime import temporary_stages
 from tallystar.schema import Field, Table
 from tallystar.sources.store import Draft, Store
 
@@ -61,7 +62,8 @@ def publish_batches(
             # Stateful operators commit only when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(batch, draft)
+        with temporary_stages():
+            apply_batch(batch, draft)
         draft.publish(batch_id=batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)

@@ -98,7 +98,8 @@ def write_csv_files(folder: Path, rows: list[dict]) -> str:
     """Numbered lines, given in order, as real files."""
     folder.mkdir(exist_ok=True)
     for name in {row["file_name"] for row in rows}:
-        (folder / name).write_bytes("".join(f"{row['line_text']}\n" for row in rows if row["file_name"] == name).encode())
+        content = "".join(f"{row['line_text']}\n" for row in rows if row["file_name"] == name)
+        (folder / name).write_bytes(content.encode())
     return str(folder)
 
 
@@ -123,7 +124,7 @@ _BAD_DATE_KEYS = [0, -20140101, 1010101, 20130229, 20140231, 20141301, 20140100,
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """Small tables full of nulls, copies, ties, extreme values and broken links, with a customer on a third of the rows."""
+    """Small tables full of nulls, copies, ties, extreme values and broken links, with one dominant customer."""
     rng = random.Random(seed)
     lines = _awkward_lines(rng, range(1, 701))
     trial = [_with_guessed_types(row) for row in rng.sample(lines, 90) + _awkward_lines(rng, range(900, 905))]
@@ -210,8 +211,8 @@ def _awkward_feed(rng: random.Random, known: list[dict]) -> list[dict]:
         if rng.random() < 0.2:
             state[rng.choice(["customer_id", "customer_name", "segment", "product_name", "city", "ship_mode"])] = "New"
         state.update({name: None for name in state if rng.random() < 0.01}, row_id=2**33 + rng.randrange(640, 760))
-        minute = rng.randrange(6) * 700
-        messages.append(message(message_id, **state, minute=minute, is_cancelled=rng.random() < 0.2, delay=rng.choice(delays)))
+        minute, is_cancelled, delay = rng.randrange(6) * 700, rng.random() < 0.2, rng.choice(delays)
+        messages.append(message(message_id, **state, minute=minute, is_cancelled=is_cancelled, delay=delay))
     return messages + rng.choices(messages, k=40)
 
 
@@ -228,11 +229,12 @@ def _awkward_files(rng: random.Random) -> list[dict]:
         "order_id": ["📦" * 20, "x" * 21, '"' + '""' * 20 + '"', '"' + '""' * 21 + '"', '""', " A "],
         "order_date": ["2012-02-29", "2013-02-29", "0000-01-01", "2014-3-1", "2014-03-01 ", "2014-03-01T00"],
         "product_name": ['"' + 'long, ""text"" ' * 3000 + '"', 'a"b', '"a"b', '"open', ' "a"', "back\\slash"],
-        "sales": ["99999999.99994", "99999999.99995", "-0.00005", "0" * 50 + "1.5" + "0" * 50, "9" * 50, "1e3", '"12,5"'],
+        "sales": ["99999999.99994", "99999999.99995", "-0.00005", "0" * 50 + "1.5" + "0" * 50, "9" * 50],
+        "profit": ["1e3", '"12,5"'],
         "quantity": ["-2147483648", "2147483648", " 1", "n/a"],
         "discount": ["9.99994", "9.99995", ".5", "5.", "20%", '"0.25"'],
     }
-    odd = [{name: value} for name, values in odd_values.items() for value in values]
+    odd = [{"customer_id": "V", name: value} for name, values in odd_values.items() for value in values]
     files = {
         "plain.csv": [HEADER, *(_quoted(row.values()) for row in _awkward_lines(rng, range(1, 121)))],
         "shuffled.csv": [
@@ -242,7 +244,7 @@ def _awkward_files(rng: random.Random) -> list[dict]:
                 for row in _awkward_lines(rng, range(200, 240))
             ),
         ],
-        "values.csv": [HEADER, *(csv_line(**{"row_id": 300 + n, "customer_id": "V"} | row) for n, row in enumerate(odd))],
+        "values.csv": [HEADER, *(csv_line(**{"row_id": 300 + n} | row) for n, row in enumerate(odd))],
         "shapes.csv": [HEADER, "", HEADER, csv_line(400) + ",", csv_line(401)[:40], csv_line(402) + ',"x', "," * 22],
         "late_fraction.csv": [HEADER, *[csv_line(500, discount=0)] * 99, csv_line(501), csv_line(502, sales="1.25")],
         "lacks_a_column.csv": [HEADER.replace("Sales", "Sale"), csv_line(600)],

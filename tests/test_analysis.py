@@ -36,7 +36,8 @@ def test_order_count_estimates_are_close(spark, data_dir):
 
 
 def test_quantiles_are_real_order_values_of_the_right_rank(spark, data_dir):
-    orders, quantiles = fetch(data_dir, sql.ORDER_VALUES), queries.approx_order_value_quantiles(spark, data_dir).collect()
+    orders = fetch(data_dir, sql.ORDER_VALUES)
+    quantiles = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in quantiles) == sorted({(s, pct) for s, _ in orders for pct in (25, 50, 75, 90, 99)})
     for segment, pct, order_count, value in quantiles:
         values = sorted(revenue for of, revenue in orders if of == segment)
@@ -51,7 +52,8 @@ def test_the_regression_recovers_a_known_rule_and_declines_hopeless_groups(spark
         # Tripling a line changes none of its shares, though it would change how they round as doubles.
         scales = [Decimal("0.3") if n % 2 else Decimal("0.1") for n in range(size)]
         return [
-            line(n, sub_category=name, sales=100 * s, discount=discount(n) / 10, shipping_cost=freight(n) * s, profit=rule(n) * s)
+            line(n, sub_category=name, discount=discount(n) / 10)
+            | {"sales": 100 * s, "shipping_cost": freight(n) * s, "profit": rule(n) * s}
             for n, s in enumerate(scales)
         ]
 

@@ -47,7 +47,8 @@ def test_open_slicers_keep_every_row_and_a_refresh_replaces_the_page(spark, stor
 
 
 def test_the_year_slicer_keeps_the_prior_year_and_no_earlier_one_stands_in(spark, tmp_path):
-    facts = [line(year, sales=sales) | {"order_date_key": year * 10000 + 601} for year, sales in ((2011, 8), (2012, 10), (2014, 30))]
+    sales = {20110601: 8, 20120601: 10, 20140601: 30}
+    facts = [line(key, sales=amount) | {"order_date_key": key} for key, amount in sales.items()]
     star = read_mart(spark, write_folder(tmp_path, mart_fact=facts))
     growth = year_over_year(star, [], slicers=Slicers(years=[2012, 2014]))
     assert sorted(growth.collect()) == [(2012, 10, 8, 25.0), (2014, 30, None, None)]

@@ -32,7 +32,8 @@ def exactly_rounded(numerator: Decimal, denominator: Decimal) -> Decimal | None:
 @example([(Decimal(n), Decimal(d)) for n, d in [(1, 20001), (1, 20000), (-1, 20000), (1, -20000), (5, 0)]])
 @example([(Decimal(10**12), Decimal("20000000000000000.0001"))])
 def test_a_ratio_is_rounded_once(spark, pairs):
-    quotients = small_frame(spark, pairs, "n decimal(22,4), d decimal(22,4)").select(rounded_ratio(F.col("n"), F.col("d"), 4))
+    fractions = small_frame(spark, pairs, "n decimal(22,4), d decimal(22,4)")
+    quotients = fractions.select(rounded_ratio(F.col("n"), F.col("d"), 4))
     assert [row[0] for row in quotients.collect()] == [exactly_rounded(*pair) for pair in pairs]
 
 

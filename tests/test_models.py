@@ -49,14 +49,15 @@ def test_the_forecast_is_closer_than_last_year(spark, sample_dir):
 
 
 def test_the_forecast_continues_growth_and_season_and_ignores_the_future(spark):
+    sizes = {"West": 1, "East": 3}
     rows = [
         line(0, market=market, order_date=f"{year}-{month:02d}-01", sales=size * month * level)
-        for market, size in (("West", 1), ("East", 3))
+        for market, size in sizes.items()
         for year, level in ((2011, 100), (2012, 150), (2013, 225), (2014, 1))
         for month in range(1, 13)
     ]
     forecast = forecast_revenue(Flat(frame(spark, [*rows, line(0, market="Newcomer")]))).collect()
-    expected = {(market, month): size * month * 337.5 for market, size in (("West", 1), ("East", 3)) for month in range(1, 13)}
+    expected = {(market, month): size * month * 337.5 for market, size in sizes.items() for month in range(1, 13)}
     assert {(row.market, row.month_start.month): row.forecast for row in forecast} == pytest.approx(expected)
 
 

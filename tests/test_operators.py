@@ -27,7 +27,8 @@ def largest_share(df) -> float:
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, as_if_large, how, null_safe):
     keys = [1] * 100 + [None] * 100 + [2] * 60 + list(range(3, 40))
     names = {key: f"name {key}" for key in [None, *range(1, 50, 2)]}
-    rows, table = small_frame(spark, enumerate(keys), "id int, key int"), small_frame(spark, names.items(), "key int, name string")
+    rows = small_frame(spark, enumerate(keys), "id int, key int")
+    table = small_frame(spark, names.items(), "key int, name string")
     joined = lookup_each(rows, [Lookup(table, ["key"], how, null_safe)])
 
     found = {n: names[key] for n, key in enumerate(keys) if key in names and (null_safe or key is not None)}

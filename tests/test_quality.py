@@ -1,6 +1,7 @@
 """Validation, diagnostics and the search for misspellings. The misspelt names are made up for the tests."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -72,9 +73,10 @@ def test_extra_and_absent_columns_fail_the_schema_check(spark):
 
 
 def tables_of(proposal) -> set:
-    rows = proposal.collect()
-    places = {(row.table_name, row.table_kind) for row in rows}
-    return {(place[1], frozenset(r.column_name for r in rows if (r.table_name, r.table_kind) == place)) for place in places}
+    tables = defaultdict(set)
+    for row in proposal.collect():
+        tables[row.table_name, row.table_kind].add(row.column_name)
+    return {(kind, frozenset(columns)) for (_, kind), columns in tables.items()}
 
 
 def test_the_proposal_arrives_at_the_retail_model(spark, sample_dir):
@@ -96,7 +98,8 @@ def test_the_proposal_goes_by_the_data_and_not_by_column_names(spark):
     rng = random.Random(5)
     shops = [rng.randrange(40) for _ in range(2000)]
     rows = [(f"t{n}", shop, f"town {shop % 9}", rng.choice("xy"), None, rng.random()) for n, shop in enumerate(shops)]
-    assert tables_of(propose_star(small_frame(spark, rows, "a string, b int, c string, d string, e string, f double"))) == {
+    tickets = small_frame(spark, rows, "a string, b int, c string, d string, e string, f double")
+    assert tables_of(propose_star(tickets)) == {
         ("fact", frozenset("af")),
         ("natural_key", frozenset("bc")),
         ("junk", frozenset("de")),
@@ -137,7 +140,8 @@ def test_misspellings_are_matched_within_their_scope_and_can_be_repaired(spark):
 
 
 def test_repairing_the_sample_merges_members_and_touches_nothing_else(spark, sample_dir):
-    before, after = read_order_lines(spark, sample_dir).collect(), queries.repair_misspelt_lines(spark, sample_dir).collect()
+    before = read_order_lines(spark, sample_dir).collect()
+    after = queries.repair_misspelt_lines(spark, sample_dir).collect()
 
     def distinct(rows, columns) -> set:
         return {tuple(row[name] for name in columns) for row in rows}

@@ -2,16 +2,17 @@
 
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tallystar.operators.constraints import ConstraintError
 from tallystar.operators.frames import small_frame
 from tallystar.retail import CUSTOMER, ORDER_LINES
-from tallystar.runtime import run_together, stage
+from tallystar.runtime import run_together, stage, temporary_stages
 from tallystar.sources.sinks import insert_into, replace_table
 from tallystar.sources.store import NotPublishedError
-from tests.made_up import GUESSED_TYPES
+from tests.made_up import GUESSED_TYPES, frame, line
 
 
 def test_readers_see_a_draft_only_once_it_is_published(spark, store):
@@ -65,8 +66,7 @@ def test_replacing_a_table_replaces_its_types(store):
 )
 def test_an_insert_that_breaks_a_rule_changes_nothing(spark, store, row, rule):
     table = replace(CUSTOMER, unique=("customer_name",))
-    by_name = small_frame(spark, [("Household", "Ana", "C1")], "segment string, customer_name string, customer_id string")
-    replace_table(store, table, by_name)
+    replace_table(store, table, frame(spark, [line(1)]))
     with pytest.raises(ConstraintError) as refusal:
         insert_into(store, table, small_frame(spark, [row], "a string, b string, c string"), by_position=True)
     assert refusal.value.violations == {rule: 1}
@@ -83,6 +83,17 @@ def test_staged_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_temporary_stages_go_when_their_block_ends_and_others_stay(spark):
+    def exists(df) -> bool:
+        return Path(urlparse(df.inputFiles()[0]).path).exists()
+
+    lasting = stage(spark.range(3))
+    with temporary_stages():
+        (passing,) = run_together(spark, [lambda: stage(lasting)])
+        assert exists(passing)
+    assert exists(lasting) and not exists(passing)
+
+
 def test_a_failed_action_is_raised_after_the_others_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

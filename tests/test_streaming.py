@@ -44,7 +44,7 @@ def run_with_stops(spark, monkeypatch):
                 return publish(draft, **notes)
             if after_publishing:
                 publish(draft, **notes)
-            raise RuntimeError("stopped for the test")
+            raise RuntimeError("forced stop")
 
         return publish_or_die
 
@@ -52,7 +52,7 @@ def run_with_stops(spark, monkeypatch):
         with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
             for part in (0, 1):
                 deliver(part)
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="forced stop"):
                     patch.setattr(Draft, "publish", dying(part, after_publishing=part == 1))
                     start().awaitTermination()
             deliver(2)

@@ -76,8 +76,9 @@ def test_refused_failed_and_stopped_builds_leave_the_earlier_star(spark, store,
     build_star(frame(spark, [line(1)]), RETAIL, store, strict=True)
     earlier = content(store)
 
+    dirty = frame(spark, [line(1), line(1), line(2, segment="Other"), line(3, city=None)])
     with pytest.raises(ConstraintError) as refusal:
-        build_star(frame(spark, [line(1), line(1), line(2, segment="Other"), line(3, city=None)]), RETAIL, store, strict=True)
+        build_star(dirty, RETAIL, store, strict=True)
     assert refusal.value.violations == {
         "dim_customer primary key (customer_id)": 1,
         "fact_sales primary key (row_id)": 1,
@@ -97,19 +98,20 @@ def test_refused_failed_and_stopped_builds_leave_the_earlier_star(spark, store,
 
 
 def test_another_model_builds_with_the_same_code(spark, store):
-    trips = Table("trips", (Field("trip", LongType()), Field("day", DateType()), text("stop"), Field("riders", LongType())))
+    trips = Table("trips", (Field("trip", LongType()), Field("day", DateType()), text("stop"), text("note")))
     stops = Table("dim_stop", (Field("stop_key", LongType()), text("stop")), True, "stop_key", ("stop",))
-    fact_fields = (*trips.pick("trip", "riders"), Field("day_key", IntegerType()), *stops.pick("stop_key"))
-    model = StarModel(trips, Table("fact_trips", fact_fields, True, "trip"), (), (stops,), CALENDAR, {"day": "day_key"}, "day")
-    rows = [(1, date(999, 12, 31), "Quay", 3), (2, date(1000, 1, 2), "Hill", 0)]
+    fact_fields = (*trips.pick("trip", "note"), Field("day_key", IntegerType()), *stops.pick("stop_key"))
+    fact = Table("fact_trips", fact_fields, True, "trip")
+    model = StarModel(trips, fact, (), (stops,), CALENDAR, {"day": "day_key"}, "day")
+    rows = [(1, date(999, 12, 31), "Quay", "late"), (2, date(1000, 1, 2), "Hill", "")]
     star = build_star(small_frame(spark, rows, trips.schema), model, store)
     assert sorted(star.lines(*trips.columns).collect()) == rows
     assert store.read(CALENDAR.name).count() == 3
 
 
 def test_dimensions_report_what_they_leave_out(spark):
-    rows = [line(1), line(2, segment="Other"), line(3, customer_id="C2"), line(4, customer_id="C2", segment=None, state=None)]
-    lines = frame(spark, rows)
+    incomplete = line(4, customer_id="C2", segment=None, state=None)
+    lines = frame(spark, [line(1), line(2, segment="Other"), line(3, customer_id="C2"), incomplete])
     customers = natural_dimension(lines, CUSTOMER)
     assert customers.members.collect() == [("C2", "Ana", "Household")]
     assert sorted(customers.left_out.collect()) == [("C1", "Ana", "Household", 1), ("C1", "Ana", "Other", 1)]
@@ -119,7 +121,8 @@ def test_dimensions_report_what_they_leave_out(spark):
 
 
 def test_merging_the_sample_feed(spark, sample_dir):
-    assert_matches(queries.merge_feed_into_star(spark, sample_dir).drop(*KEYS), sample_dir, sql.MERGED_FACT_WITHOUT_KEYS)
+    merged = queries.merge_feed_into_star(spark, sample_dir)
+    assert_matches(merged.drop(*KEYS), sample_dir, sql.MERGED_FACT_WITHOUT_KEYS)
 
 
 def test_a_merge_keeps_old_keys_takes_unused_ones_and_can_be_repeated(spark, store, awkward_dir):
@@ -144,7 +147,8 @@ def test_a_merge_keeps_old_keys_takes_unused_ones_and_can_be_repeated(spark, sto
 
 
 def test_merges_one_after_another_into_a_built_star(spark, store, monkeypatch):
-    build_star(frame(spark, [line(1, order_date="2012-01-01"), line(2, order_date="2013-01-01"), line(3)]), RETAIL, store)
+    lines = frame(spark, [line(1, order_date="2012-01-01"), line(2, order_date="2013-01-01"), line(3)])
+    build_star(lines, RETAIL, store)
     files_of_2012 = {path for path in store.read(FACT.name).inputFiles() if "=2012/" in path}
     moved = message(1, 2, minute=5, order_date="2015-01-01", ship_date="2015-01-09", customer_id="C2")
     first = frame(spark, [moved, message(2, 3, minute=5, is_cancelled=True)], LINE_FEED)

@@ -49,6 +49,8 @@ def test_the_stages_as_separate_commands(store, tmp_path, capsys):
     run("merge", tmp_path / "feed.parquet", store.root)
     assert "123.0000" in run("dashboard", store.root, "--years", 2014, "--segments", "Household")
     assert "cut off" in run("show", store.root, "raw", "rejected_lines")
+    ship_months = "SELECT month_name FROM fact_sales JOIN dim_date ON date_key = ship_date_key"
+    assert "Março" in run("sql", store.root, ship_months)
 
 
 def test_named_queries_are_listed_and_run(spark, sample_dir, tmp_path, capsys):

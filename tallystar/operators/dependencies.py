@@ -37,17 +37,18 @@ def estimate_disagreement(df: DataFrame, determinants: Sequence[str], dependents
     """Roughly, the chance that two rows with the same ``determinant`` differ in the ``dependent``.
 
     Within a key, each value is hashed to a point in a unit interval. Equal values coincide and unequal ones scatter
-    with variance 1/12, so one variance per key replaces counting its values. It is null if no key has two rows.
+    with variance 1/12, so one variance per key replaces counting its values. Keys weigh by the logarithm of their rows,
+    so that one huge key cannot outvote the rest. The result is null if no key has two rows.
     """
     columns = list(dict.fromkeys([*determinants, *dependents]))
     hashes = spread(df.select(*columns)).select(*(hash_or_null(name).alias(name) for name in columns))
     scatter = [F.expr(f"var_samp(hash(_key, `{c}`) / IF(`{c}` IS NULL, NULL, {2**32}D)) AS `{c}`") for c in dependents]
-    pooled = [F.expr(f"12 * sum(_others * `{c}`) / sum(IF(`{c}` IS NULL, NULL, _others)) AS `{c}`") for c in dependents]
+    pooled = [F.expr(f"12 * sum(_weight * `{c}`) / sum(IF(`{c}` IS NULL, NULL, _weight)) AS `{c}`") for c in dependents]
     return (
         hashes.select("*", F.posexplode(F.array(*determinants)).alias("_number", "_key"))
         .where("_key IS NOT NULL")
         .groupBy("_number", "_key")
-        .agg((F.count("*") - 1).alias("_others"), *scatter)
+        .agg(F.log(F.count("*")).alias("_weight"), *scatter)
         .groupBy(F.get(F.lit(list(determinants)), "_number").alias("_determinant"))
         .agg(*pooled)
         .unpivot(["_determinant"], None, "dependent", "disagreement")

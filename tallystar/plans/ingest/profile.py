@@ -41,8 +41,8 @@ def numeric_precision(lines: DataFrame, table: Table, guessed_from: int = 100) -
         .withColumns(numeric)
         .unpivot(["file_name", "line_no"], list(numeric), "column_name", "value")
         .where(F.col("value").rlike(DECIMAL))
-        .withColumn("integer_digits", F.length(F.ltrim(F.substring_index("value", ".", 1), F.lit("-0"))))
-        .withColumn("fraction_digits", F.length(F.rtrim(F.split_part("value", F.lit("."), F.lit(2)), F.lit("0"))))
+        .withColumn("integer_digits", F.expr("length(trim(LEADING '-0' FROM split_part(value, '.', 1)))"))
+        .withColumn("fraction_digits", F.expr("length(trim(TRAILING '0' FROM split_part(value, '.', 2)))"))
     )
     is_fractional = F.col("fraction_digits") > 0
     per_file = numbers.groupBy("column_name", "file_name").agg(

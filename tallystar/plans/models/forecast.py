@@ -1,12 +1,15 @@
 """Next year's monthly revenue per market.
 
 One market's month is noisy, but growth and seasons are much the same everywhere. So both are learned from all markets
-together, and each market gets its share of the result.
+together, and each market gets its share of the result. Spark adds up the lines; only one total per calendar month is
+collected for the fit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from statistics import fmean, median
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import TOTAL, ratio, total
@@ -15,6 +18,13 @@ from tallystar.runtime import checkpoint
 
 # A short or ragged history is not trusted to show revenue more than halving or doubling every year.
 GROWTH_LIMITS = (0.5, 2.0)
+# Growth is not compounded further back than this, so that a stray ancient date cannot overflow it.
+MAX_YEARS_OF_GROWTH = 20
+# A month further than this factor from the same month's usual level is taken for a one-off, such as a bulk order.
+ONE_OFF_FACTOR = 1.5
+
+# Revenue by (years before the forecast year, month).
+History = dict[tuple[int, int], float]
 
 
 def forecast_revenue(source: LineSource, year: int = 2014, by: str = "market") -> DataFrame:
@@ -24,38 +34,64 @@ def forecast_revenue(source: LineSource, year: int = 2014, by: str = "market") -
     """
     monthly = checkpoint(
         source.subtotals([by, "order_date"], sales=F.col("sales"))
-        .groupBy(by, F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .dropna()
+        .groupBy(by, (year - F.year("order_date")).alias("age"), F.month("order_date").alias("month"))
         .agg(total("sales").alias("revenue"))
     )
-    history = monthly.where(F.col("year") < year)
-    expected = checkpoint(_expected_totals(history, year))
-    shares = history.groupBy(by).agg(total("revenue").alias("earned"))
-    shares = shares.select(by, ratio(F.col("earned"), history.agg(total("revenue")).scalar()).alias("share"))
+    earlier = monthly.where("age > 0")
+    totals = earlier.groupBy("age", "month").sum("revenue").collect()
+    expected = _expected_totals({(age, month): float(revenue) for age, month, revenue in sorted(totals)})
+
+    share = F.zeroifnull(ratio(F.sum("revenue"), F.lit(sum(revenue for *_, revenue in totals))))
+    forecasts = (
+        earlier.groupBy(by)
+        .agg(share.alias("share"))
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumn("forecast", F.col("share") * F.get(F.lit(expected), F.col("month") - 1))
+    )
     actual = monthly.groupBy(by, "month").agg(
-        total(F.when(F.col("year") == year, F.col("revenue"))).alias("revenue"),
-        total(F.when(F.col("year") == year - 1, F.col("revenue"))).alias("prior_revenue"),
+        total(F.when(F.col("age") == 0, F.col("revenue"))).alias("revenue"),
+        total(F.when(F.col("age") == 1, F.col("revenue"))).alias("prior_revenue"),
     )
-    # A month of the year that was never seen gets the mean of the others.
-    forecast = F.col("share") * F.coalesce("expected", expected.agg(F.avg("expected")).scalar())
-    return (
-        shares.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .join(actual, [by, "month"], "left")
-        .join(expected, "month", "left")
-        .select(
-            by,
-            F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start"),
-            *(F.zeroifnull(name).cast(TOTAL).alias(name) for name in ("revenue", "prior_revenue")),
-            F.zeroifnull(forecast).alias("forecast"),
-        )
+    return forecasts.join(actual, [by, "month"], "left").select(
+        by,
+        F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start"),
+        *(F.zeroifnull(name).cast(TOTAL).alias(name) for name in ("revenue", "prior_revenue")),
+        "forecast",
     )
 
 
-def _expected_totals(history: DataFrame, year: int) -> DataFrame:
-    """``(month, expected)``: every earlier year's total for the month, grown forward to ``year`` and pooled."""
-    totals = history.groupBy("year", "month").agg(F.sum("revenue").cast("double").alias("revenue"))
-    year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
-    pairs = totals.withColumn("before", F.sum("revenue").over(year_before)).dropna()
-    growth = pairs.agg(F.try_divide(F.sum("revenue"), F.sum("before"))).first()[0]
-    growth = 1.0 if growth is None else min(max(growth, GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
-    size_of_year = F.pow(F.lit(growth), F.col("year") - year)
-    return totals.groupBy("month").agg(F.try_divide(F.sum("revenue"), F.sum(size_of_year)).alias("expected"))
+def _expected_totals(history: History) -> list[float]:
+    """January to December: the month's earlier totals, grown forward and pooled. An unseen month gets the mean."""
+    history = _without_one_offs(history)
+    steps = _year_on_year(history)
+    growth = _clipped(sum(now for now, _ in steps) / sum(before for _, before in steps), *GROWTH_LIMITS) if steps else 1
+    expected = {}
+    for month in {month for _, month in history}:
+        ages = [age for age, of in history if of == month]
+        expected[month] = sum(history[age, month] for age in ages) / sum(_level(growth, age) for age in ages)
+    return [expected.get(month, fmean(expected.values() or [0.0])) for month in range(1, 13)]
+
+
+def _without_one_offs(history: History) -> History:
+    """Pull each total back towards the median of its month, going by median growth, which a few spikes cannot move."""
+    growth = _clipped(median([now / before for now, before in _year_on_year(history)] or [1]), *GROWTH_LIMITS)
+    grown = {(age, month): revenue / _level(growth, age) for (age, month), revenue in history.items()}
+    usual = {month: median(value for (_, of), value in grown.items() if of == month) for month in {m for _, m in grown}}
+    limits = {month: (value / ONE_OFF_FACTOR, value * ONE_OFF_FACTOR) for month, value in usual.items()}
+    return {(age, month): _clipped(grown[age, month], *limits[month]) * _level(growth, age) for age, month in grown}
+
+
+def _year_on_year(history: History) -> list[tuple[float, float]]:
+    """Each total with that of a year before, where there is a positive one."""
+    steps = [(revenue, history.get((age + 1, month), 0)) for (age, month), revenue in history.items()]
+    return [(now, before) for now, before in steps if before > 0]
+
+
+def _level(growth: float, age: int) -> float:
+    """The size of an earlier year relative to the forecast year."""
+    return growth ** -min(age, MAX_YEARS_OF_GROWTH)
+
+
+def _clipped(value: float, one_end: float, other_end: float) -> float:
+    return median([value, one_end, other_end])

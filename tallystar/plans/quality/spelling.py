@@ -130,7 +130,7 @@ def _typos(forms: DataFrame) -> DataFrame:
 
     # A form is offered as it is and less a letter. It seeks those that it equals as it is or after one edit.
     meeting = [*_SCOPE, "is_shortened", "hash"]
-    offers = under(whole, shortened).groupBy(*meeting).agg(F.max("own").alias("target"))
+    offers = stage(under(whole, shortened).groupBy(*meeting).agg(F.max("own").alias("target")))
     seekers = under(F.concat(whole, shortened, text.with_two_letters_swapped(bare)), whole)
     nearest = lookup(seekers, offers, meeting, "inner").groupBy(*_SCOPE, "own").agg(F.max("target").alias("target"))
     rarity = F.when(F.col("column_name").isin(*PLACE_COLUMNS), PLACE_TYPO_RARITY).otherwise(1)

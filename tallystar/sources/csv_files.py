@@ -12,11 +12,13 @@ from pyspark.sql.types import LongType
 from tallystar.operators.joins import lookup
 from tallystar.runtime import stage
 from tallystar.schema import Field, Table, text
+from tallystar.sources.files import ANY_FILE_AGE, FILES_PER_BATCH
 
 # Line 1 of each file is its header.
 EXPORT_LINES = Table("export_lines", (text("file_name"), Field("line_no", LongType()), text("line_text")))
 
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
+CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
+_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": CSV_FILES}
 
 
 def read_csv_folder(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
@@ -24,19 +26,16 @@ def read_csv_folder(spark: SparkSession, folder: str, encoding: str = "UTF-8") -
 
     A folder without CSV files is an error, since loading it would replace a table by nothing.
     """
-    raw = spark.read.options(**_TEXT_OPTIONS).text(folder)
-    if raw.isEmpty():
-        raise FileNotFoundError(f"{folder} holds no CSV lines")
-    return number_lines(_with_origin(raw, encoding))
+    if Files(spark, folder).last_name(CSV_FILES) is None:
+        raise FileNotFoundError(f"{folder} holds no CSV files")
+    return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder), encoding))
 
 
 def stream_csv_folder(
-    spark: SparkSession, folder: str, encoding: str = "UTF-8", files_per_batch: int | None = None
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of CSV files as they land in a folder. A batch holds whole files and still needs ``number_lines``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return _with_origin(reader.text(folder), encoding)
 
 
@@ -58,5 +57,5 @@ def _with_origin(raw: DataFrame, encoding: str) -> DataFrame:
     return raw.select(
         file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.rtrim(line, F.lit("\r")).alias("line_text"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )

@@ -6,6 +6,11 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A stream works off a backlog in batches of this many files, so that a stop never loses more than one batch's work.
+FILES_PER_BATCH = 2000
+# By default a file stream silently skips a file dated a week before the newest, as a copied or late export may be.
+ANY_FILE_AGE = "36500d"
+
 
 class Files:
     """One folder, which need not exist yet."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.operators.star import Star
 from tallystar.retail import CUSTOMER, FACT, LOCATION, ORDER_LINES, PRODUCT, RETAIL, SHIPPING
 from tallystar.schema import Table
-from tallystar.sources.files import Files
+from tallystar.sources.files import ANY_FILE_AGE, FILES_PER_BATCH, Files
 
 # The names under which the tables of an exported star lie in a data folder. It comes without a calendar.
 MART_NAMES = {
@@ -49,10 +49,12 @@ def read_mart(spark: SparkSession, data_dir: str) -> Star:
     return Star(RETAIL, read(FACT), read, has_calendar=False)
 
 
-def stream_declared(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at ``path`` as a stream under the declared types."""
+def stream_declared(
+    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files at ``path`` as a stream under the declared types. ``None`` takes all waiting files at once."""
     if Files(spark, path).is_file():
         # A file stream takes a folder or a glob, so a lone file is written as a glob that matches only itself.
         path = f"{dirname(path)}/{{{basename(path)}}}"
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", ANY_FILE_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)

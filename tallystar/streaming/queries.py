@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.retail import LINE_FEED
-from tallystar.schema import Table
 from tallystar.sources.csv_files import EXPORT_LINES
 from tallystar.sources.store import Store
 from tallystar.sources.tables import read_mart, stream_declared, table_path
 from tallystar.streaming import csv_load, lookup, monitors, revenue
 
 
-def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return stream_declared(spark, table_path(data_dir, table.name), table)
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_declared(spark, table_path(data_dir, LINE_FEED.name), LINE_FEED)
 
 
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported files as a stream and return the ledger."""
     store = Store.scratch(spark, "raw")
-    csv_load.load_arriving_files(_stream(spark, data_dir, EXPORT_LINES), store).awaitTermination()
+    # One CSV file's lines may lie in several Parquet files, so a batch takes all that are waiting.
+    lines = stream_declared(spark, table_path(data_dir, EXPORT_LINES.name), EXPORT_LINES, files_per_batch=None)
+    csv_load.load_arriving_files(lines, store).awaitTermination()
     return store.read(csv_load.LEDGER.name)
 
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look the feed's lines up in the mart's dimensions and return the keys of resolved and held-back messages."""
     store = Store.scratch(spark, "lookups")
-    feed = _stream(spark, data_dir, LINE_FEED)
-    lookup.look_up_arriving_lines(feed, read_mart(spark, data_dir), store).awaitTermination()
+    lookup.look_up_arriving_lines(_feed(spark, data_dir), read_mart(spark, data_dir), store).awaitTermination()
     tables = store.current()
     messages = tables.read(lookup.RESOLVED.name).union(tables.read(lookup.UNRESOLVED.name))
     return messages.select("message_id", "row_id", *lookup.KEYS, "customer_known", "resolved")
@@ -34,20 +34,19 @@ def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to the mart's monthly revenue and profit."""
     store = Store.scratch(spark, "monthly-revenue")
-    feed = _stream(spark, data_dir, LINE_FEED)
-    revenue.keep_monthly_revenue(feed, read_mart(spark, data_dir), store).awaitTermination()
+    revenue.keep_monthly_revenue(_feed(spark, data_dir), read_mart(spark, data_dir), store).awaitTermination()
     return store.read(revenue.MONTHLY_REVENUE)
 
 
 def stream_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load checks on the feed, day by day."""
     store = Store.scratch(spark, "feed-checks")
-    monitors.check_feed_daily(_stream(spark, data_dir, LINE_FEED), store).awaitTermination()
+    monitors.check_feed_daily(_feed(spark, data_dir), store).awaitTermination()
     return store.read(monitors.DAILY_CHECKS)
 
 
 def stream_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every order whose messages disagree."""
     store = Store.scratch(spark, "order-alerts")
-    monitors.alert_on_order_conflicts(_stream(spark, data_dir, LINE_FEED), store).awaitTermination()
+    monitors.alert_on_order_conflicts(_feed(spark, data_dir), store).awaitTermination()
     return store.read(monitors.ORDER_ALERTS)

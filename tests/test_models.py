@@ -61,6 +61,13 @@ def test_the_forecast_continues_growth_and_season_and_ignores_the_future(spark):
     assert {(row.market, row.month_start.month): row.forecast for row in forecast} == pytest.approx(expected)
 
 
+def test_a_bulk_order_and_an_ancient_date_do_not_carry_the_forecast_away(spark):
+    rows = [line(0, order_date=f"{year}-{month:02d}-01") for year in (2011, 2012, 2013) for month in range(1, 13)]
+    rows += [line(0, order_date="2013-05-05", sales=1_000_000), line(0, order_date="0001-01-01")]
+    forecast = forecast_revenue(Flat(frame(spark, rows))).collect()
+    assert [row.forecast for row in forecast] == pytest.approx([100] * 12, rel=0.25)
+
+
 def test_clusters_are_tight_and_settled(spark, sample_dir):
     customers = queries.customer_clusters(spark, sample_dir)
     assert_matches(customers.drop("cluster"), sample_dir, sql.CUSTOMER_PROFILES)

@@ -1,6 +1,8 @@
 """The streams: their final results, and that batching, arrival order and stops do not change them."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -17,7 +19,7 @@ from tallystar.sources.tables import read_mart, stream_declared
 from tallystar.streaming import csv_load, lookup, monitors, queries, revenue, sql
 from tests.conftest import configured
 from tests.duck import assert_matches
-from tests.made_up import awkward_tables, write_csv_files, write_folder, write_table
+from tests.made_up import HEADER, awkward_tables, csv_line, numbered, write_csv_files, write_folder, write_table
 
 STATEMENTS = {
     queries.stream_csv_load: sql.FILE_LEDGER,
@@ -85,6 +87,14 @@ def test_csv_files_are_loaded_exactly_once(spark, store, tmp_path, run_with_stop
     assert_matches(store.read(REJECTED_LINES.name), data_dir, ingest_sql.REJECTED_LINES)
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_still_loaded(spark, store, tmp_path):
+    for name, modified in (("new.csv", time.time()), ("old.csv", 86400)):
+        landing = write_csv_files(tmp_path / "landing", numbered({name: [HEADER, csv_line(1)]}))
+        os.utime(Path(landing, name), (modified, modified))
+        csv_load.load_arriving_files(stream_csv_folder(spark, landing), store).awaitTermination()
+    assert store.read(ORDER_LINES.name).count() == 2
+
+
 def test_each_message_is_resolved_or_held_back_once(spark, store, awkward_dir, feed_with_stops):
     feed_with_stops(lambda feed: lookup.look_up_arriving_lines(feed, read_mart(spark, awkward_dir), store))
     for table, resolved in ((lookup.RESOLVED, True), (lookup.UNRESOLVED, False)):

@@ -38,6 +38,11 @@ def with_a_letter_dropped(name: Column) -> Column:
     return _edits(name, r"\A\p{L}", "")
 
 
+def with_a_letter_hidden(name: Column) -> Column:
+    """Hashes of this name with each letter in turn blanked out. Names that differ in one letter share one of them."""
+    return _edits(name, r"\A\p{L}", "?")
+
+
 def with_two_letters_swapped(name: Column) -> Column:
     """Hashes of every name in which two neighbouring letters of this one have changed places."""
     return _edits(name, r"\A(\p{L})(\p{L})", "$2$1")

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.joins import Lookup, lookup, lookup_each
 from tallystar.operators.ordering import top_per_group
-from tallystar.runtime import checkpoint, stage
+from tallystar.runtime import checkpoint, shuffle_partitions, stage
 
 # Up to this many items, pairing a basket directly is cheaper than the lookups that sitting it out would need.
 SMALL_BASKET = 16
-# The number of items that one task pairs with the rest of their basket.
+# The number of items that one task pairs with the rest of their basket, as long as there are tasks to spare.
 BLOCK_SIZE = 64
 
 
@@ -41,7 +41,7 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
     met = checkpoint(meetings.where(F.col("met") + F.col("could_have_missed") >= min_baskets))
 
     sides = [Lookup(items.toDF(f"item_{s}", f"baskets_{s}", f"sat_out_{s}"), [f"item_{s}"], "inner") for s in "ab"]
-    pairs = _add_baskets_sat_out(lookup_each(met, sides), in_large, min_baskets)
+    pairs = _add_baskets_sat_out(checkpoint(lookup_each(met, sides)), in_large, min_baskets)
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b") / max(sizes.count(), 1)
     return pairs.withColumn("lift", F.col("pair_baskets") / expected)
 
@@ -56,7 +56,7 @@ def _frequent_items(contents: DataFrame, in_large: DataFrame, min_baskets: int)
 
 def _count_meetings(entrants: DataFrame) -> DataFrame:
     """Per pair: the baskets in which it has ``met``, and the most it ``could_have_missed`` by an item sitting out."""
-    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
+    blocks = F.least(F.ceil(F.col("size") / BLOCK_SIZE), F.lit(4 * shuffle_partitions(entrants.sparkSession)))
     hosts = entrants.select("basket", F.pmod(F.xxhash64("item"), blocks), "item", "sat_out")
     guests = entrants.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), "item", "sat_out")
     # A broadcast would leave the pairing to the few tasks that read the hosts.
@@ -83,7 +83,7 @@ def _add_baskets_sat_out(pairs: DataFrame, in_large: DataFrame, min_baskets: int
     other_item = F.when(a_is_earlier, F.col("item_b")).otherwise(F.col("item_a"))
     probes = pairs.select(*pair, other_item.alias("item"), F.explode_outer(missed).alias("basket"))
     return (
-        probes.join(in_large, ["basket", "item"], "left")
+        lookup(probes, in_large, ["basket", "item"])
         .groupBy(*pair)
         .agg((F.col("met") + F.count("size")).alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)

@@ -28,6 +28,7 @@ PLACE_COLUMNS = ("country", "state", "city")
 PLACE_TYPO_RARITY = 10
 
 _SCOPE = ["column_name", "scope"]
+_FORM = [*_SCOPE, "form"]
 
 
 def spelling_variants(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -47,27 +48,23 @@ def spelling_variants(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 def suggest_spellings(lines: DataFrame, scopes: Scopes = NAME_SCOPES, typos: bool = True) -> DataFrame:
     """One row per misspelt name and ``scope``, with its ``suggestion`` and the kind of ``difference``.
 
-    ``typing`` means case, spacing or Unicode form, and is safe to apply. ``typo`` means lost accents, a letter dropped
-    or added, or two letters swapped; there the more used name wins, and a person may want to look first. Without
-    ``typos``, only the first kind is looked for.
-
-    Names are never compared in pairs. Each looks up its best neighbour under the hashes of its possible edits.
+    ``typing`` means case, spacing or Unicode form, and is safe to apply. ``typo`` means lost accents, one letter
+    dropped, added or mistyped, or two swapped; there the more used name wins, and a person may want to look first.
+    Without ``typos``, only the first kind is looked for.
     """
     spellings = stage(_spellings(lines, scopes))
-    forms = spellings.groupBy(*_SCOPE, "form").agg(
-        F.sum("line_count").alias("form_lines"),
-        F.min_by("spelling", F.struct(_untidiness(), -F.col("line_count"), "spelling")).alias("best"),
-    )
-    forms = stage(forms)
-    meant = forms.select(*_SCOPE, "form", F.col("best").alias("suggestion"), F.lit("typing").alias("difference"))
-    if typos:
-        slips = _typos(forms).select(*_SCOPE, "form", F.col("target.best").alias("other"))
-        meant = meant.join(slips, [*_SCOPE, "form"], "left").withColumns(
-            {"suggestion": F.coalesce("other", "suggestion"), "difference": F.expr("nvl2(other, 'typo', difference)")}
-        )
+    best = F.min_by("spelling", F.struct(_untidiness(), -F.col("line_count"), "spelling"))
+    forms = stage(spellings.groupBy(*_FORM).agg(F.sum("line_count").alias("form_lines"), best.alias("best")))
+    meant = forms.join(_typos(forms), _FORM, "left") if typos else forms.withColumn("meant", F.lit(None))
     return (
-        spellings.join(meant, [*_SCOPE, "form"])
-        .select(*_SCOPE, "spelling", "line_count", "suggestion", "difference")
+        spellings.join(meant, _FORM)
+        .select(
+            *_SCOPE,
+            "spelling",
+            "line_count",
+            F.coalesce("meant", "best").alias("suggestion"),
+            F.when(F.col("meant").isNull(), "typing").otherwise("typo").alias("difference"),
+        )
         .where("spelling != suggestion")
     )
 
@@ -117,25 +114,38 @@ def _untidiness() -> Column:
 
 
 def _typos(forms: DataFrame) -> DataFrame:
-    """For each form that looks like a slip of the hand, the ``target`` form that was meant."""
-    bare = F.col("bare")
-    forms = forms.withColumn("bare", text.without_marks(F.col("form")))
-    whole, shortened = F.array(F.xxhash64(bare)), text.with_a_letter_dropped(bare)
-    itself = F.struct("form_lines", F.length("form").alias("length"), "form", "best")
-
-    def under(whole_names: Column, shortened_names: Column) -> DataFrame:
-        hashes = F.explode(F.create_map(F.lit(False), whole_names, F.lit(True), shortened_names))
-        listed = forms.select(*_SCOPE, itself.alias("own"), hashes.alias("is_shortened", "hashes"))
-        return listed.select(*_SCOPE, "is_shortened", F.explode("hashes").alias("hash"), "own")
-
-    # A form is offered as it is and less a letter. It seeks those that it equals as it is or after one edit.
-    meeting = [*_SCOPE, "is_shortened", "hash"]
-    offers = stage(under(whole, shortened).groupBy(*meeting).agg(F.max("own").alias("target")))
-    seekers = under(F.concat(whole, shortened, text.with_two_letters_swapped(bare)), whole)
-    nearest = lookup(seekers, offers, meeting, "inner").groupBy(*_SCOPE, "own").agg(F.max("target").alias("target"))
+    """For each form that looks like a slip of the hand, the spelling that was ``meant``."""
+    own, target = F.col("own"), F.col("target")
     rarity = F.when(F.col("column_name").isin(*PLACE_COLUMNS), PLACE_TYPO_RARITY).otherwise(1)
-    is_typo = (F.col("target") > F.col("own")) & (F.col("target.form_lines") >= F.col("own.form_lines") * rarity)
-    typos = stage(nearest.where(is_typo).select(*_SCOPE, "own.form", "target"))
+    typos = stage(_best_neighbours(forms).where((target > own) & (target["form_lines"] >= own["form_lines"] * rarity)))
     # A form whose target is itself a typo is two edits from any trusted name, and is left alone.
-    redirected = typos.select(*_SCOPE, F.col("form").alias("meant"))
-    return typos.withColumn("meant", F.col("target.form")).join(redirected, [*_SCOPE, "meant"], "left_anti")
+    direct = typos.join(typos.select(*_SCOPE, own.alias("target")), [*_SCOPE, "target"], "left_anti")
+    return direct.select(*_SCOPE, "own.form", target["best"].alias("meant"))
+
+
+def _best_neighbours(forms: DataFrame) -> DataFrame:
+    """Each form (``own``) with the most used form within one edit of it (``target``), which may be itself.
+
+    Forms are never compared in pairs. Each is filed under the hashes of its edits, only the best one per hash is kept,
+    and each looks up the hashes under which a neighbour would be filed.
+    """
+    name = F.col("bare")
+    ranked = forms.select(
+        *_SCOPE,
+        text.without_marks(F.col("form")).alias("bare"),
+        F.struct("form_lines", F.length("form").alias("length"), "form", "best").alias("own"),
+    )
+
+    def filed(full: Column, shortened: Column) -> DataFrame:
+        by_kind = F.explode(F.create_map(F.lit("full"), full, F.lit("shortened"), shortened)).alias("kind", "hashes")
+        return ranked.select(*_SCOPE, "own", by_kind).withColumn("hash", F.explode("hashes")).drop("hashes")
+
+    itself, less_a_letter = F.array(F.xxhash64(name)), text.with_a_letter_dropped(name)
+    # Neighbouring places often differ in just one letter, so that is not taken for a typo.
+    blanked = F.when(F.col("column_name").isin(*PLACE_COLUMNS), F.array()).otherwise(text.with_a_letter_hidden(name))
+    offered = filed(full=F.concat(itself, blanked), shortened=less_a_letter)
+    sought = filed(full=F.concat(itself, blanked, less_a_letter, text.with_two_letters_swapped(name)), shortened=itself)
+
+    slot = [*_SCOPE, "kind", "hash"]
+    best = stage(offered.groupBy(*slot).agg(F.max("own").alias("target")))
+    return lookup(sought, best, slot, "inner").groupBy(*_SCOPE, "own").agg(F.max("target").alias("target"))

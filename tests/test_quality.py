@@ -110,6 +110,7 @@ def test_misspellings_are_matched_within_their_scope_and_can_be_repaired(spark):
     typed = [
         *[("C1", "Joana Simões")] * 3,
         *[("C1", name) for name in ("Joana Simoes", "Jona Simões", "Joanna Simões", "Jaona Simões", "Rui Matos", None)],
+        ("C1", "Joana Sinões"),
         *[("C2", "rUI  mATOS")] * 5,
         ("C2", "Rui Matos"),
         ("C3", "Rui Mato"),
@@ -118,7 +119,7 @@ def test_misspellings_are_matched_within_their_scope_and_can_be_repaired(spark):
     rows = [line(0, customer_id=customer, customer_name=name) for customer, name in typed]
     products = ["Crème Größe 2", "Crème Größe 2", "CRÈME GRÖSSE 2", "Cre\u0300me Größe 2", "Crème Größe 21"]
     rows += [line(0, customer_id="C4", product_id="P2", product_name=name) for name in products]
-    rows += [line(0, customer_id="C4", city=city) for city in ["Prto", "Braga", "Braga", "Brag", ""]]
+    rows += [line(0, customer_id="C4", city=city) for city in ["Prto", "Porta", "Braga", "Braga", "Brag", ""]]
     rows += [line(0, customer_id="C4", city="Prto", state="South")]
     lines = frame(spark, rows)
 
@@ -128,6 +129,7 @@ def test_misspellings_are_matched_within_their_scope_and_can_be_repaired(spark):
         ("Cre\u0300me Größe 2", "Crème Größe 2", "typing"),
         ("Jaona Simões", "Joana Simões", "typo"),
         ("Joana Simoes", "Joana Simões", "typo"),
+        ("Joana Sinões", "Joana Simões", "typo"),
         ("Joanna Simões", "Joana Simões", "typo"),
         ("Jona Simões", "Joana Simões", "typo"),
         ("Prto", "Porto", "typo"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from tallystar.operators.constraints import ConstraintError
 from tallystar.operators.star import Flat, Star
 from tallystar.plans.dashboard.measures import Slicers
 from tallystar.plans.dashboard.pages import refresh_executive_page
+from tallystar.plans.ingest.headers import CsvFormat
 from tallystar.plans.ingest.load import REJECTED_LINES, load_csv
 from tallystar.plans.quality.diagnostics import diagnose
 from tallystar.plans.quality.validation import Expectations, ValidationError, publish_checks, require_passed
@@ -27,12 +29,17 @@ from tallystar.retail import LINE_FEED, ORDER_LINES, RETAIL
 from tallystar.session import build_session
 from tallystar.sources.csv_files import read_csv_folder, stream_csv_folder
 from tallystar.sources.store import NotPublishedError, Store
+from tallystar.sources.tables import stream_declared
 from tallystar.streaming.csv_load import load_arriving_files
+from tallystar.streaming.lookup import look_up_arriving_lines
+from tallystar.streaming.monitors import alert_on_order_conflicts, check_feed_daily
+from tallystar.streaming.revenue import keep_monthly_revenue
 
 ARGUMENTS = {
     "csv_folder": {"help": "folder of exported CSV files"},
     "feed": {"help": "Parquet file or folder of change messages"},
     "target": {"help": "folder that holds the warehouse"},
+    "stream": {"choices": ["feed_checks", "order_alerts", "lookups", "monthly_revenue"], "help": "the stage to keep"},
     "stage": {"help": "a subfolder of the target, such as raw, star or star_answers"},
     "table": {"help": "a table of that stage"},
     "statement": {"help": "a query on order_lines, fact_sales, dim_customer and so on"},
@@ -41,6 +48,7 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on any bad line or failed check instead of going on"},
     "--encoding": {"default": "UTF-8", "help": "UTF-8 (the default), ISO-8859-1 or US-ASCII"},
     "--date-format": {"help": "a Spark datetime pattern, if dates are not yyyy-MM-dd"},
+    "--rename": {"nargs": 2, "action": "append", "metavar": ("HEADER", "COLUMN"), "help": "may be given repeatedly"},
     "--first-year": {"type": int, "default": Expectations.first_year, "help": "year of the first order"},
     "--last-year": {"type": int, "default": Expectations.last_year, "help": "year of the last order"},
     "--rows": {"type": int, "help": "number of rows that the raw table must have"},
@@ -65,6 +73,21 @@ def _star(spark: SparkSession, args: Namespace) -> Star:
     return open_star(_stage(spark, args, "star").current(), RETAIL)
 
 
+def _star_as_first_seen(spark: SparkSession, args: Namespace, store: Store) -> Star:
+    """The version of the star from which the stream into ``store`` began, whatever has been merged since."""
+    stars = _stage(spark, args, "star")
+    if version := store.current().notes.get("star_version"):
+        return open_star(stars.at(version), RETAIL)
+    newest = stars.current()
+    star = open_star(newest, RETAIL)
+    store.revise().publish(star_version=newest.version)
+    return star
+
+
+def _csv_format(args: Namespace) -> CsvFormat:
+    return CsvFormat(args.date_format, dict(args.rename or []))
+
+
 def _expectations(args: Namespace) -> Expectations:
     return Expectations(args.first_year, args.last_year, args.rows)
 
@@ -79,21 +102,21 @@ def _saved(result: DataFrame, args: Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """load, validate, answer, diagnose, build the star and answer again"""
     lines, target = read_csv_folder(spark, args.csv_folder, args.encoding), Store(spark, args.target)
-    csv_to_answers(lines, target, _expectations(args), args.strict, args.date_format, lambda done: print(done, "done"))
+    csv_to_answers(lines, target, _expectations(args), args.strict, _csv_format(args))
     return control_totals(target.child("star_answers").current())
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """replace the raw table by the content of CSV files"""
     lines = read_csv_folder(spark, args.csv_folder, args.encoding)
-    raw = load_csv(lines, ORDER_LINES, _stage(spark, args, "raw"), args.strict, args.date_format)
+    raw = load_csv(lines, ORDER_LINES, _stage(spark, args, "raw"), args.strict, _csv_format(args))
     return raw.read(REJECTED_LINES.name).groupBy("reason", "column_name").count()
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """append CSV files to the raw table as they land"""
     lines = stream_csv_folder(spark, args.csv_folder, args.encoding)
-    load_arriving_files(lines, _stage(spark, args, "raw"), args.every, args.date_format).awaitTermination()
+    load_arriving_files(lines, _stage(spark, args, "raw"), args.every, _csv_format(args)).awaitTermination()
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -122,6 +145,20 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     return table_sizes(store.current(), RETAIL)
 
 
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """keep a table current as change messages arrive"""
+    feed, store = stream_declared(spark, args.feed, LINE_FEED), _stage(spark, args, args.stream)
+    if args.stream == "feed_checks":
+        query = check_feed_daily(feed, store, every=args.every)
+    elif args.stream == "order_alerts":
+        query = alert_on_order_conflicts(feed, store, args.every)
+    elif args.stream == "lookups":
+        query = look_up_arriving_lines(feed, _star(spark, args), store, args.every)
+    else:
+        query = keep_monthly_revenue(feed, _star_as_first_seen(spark, args, store), store, args.every)
+    query.awaitTermination()
+
+
 def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     """publish the answers to the eleven questions"""
     source = Flat(_raw(spark, args)) if args.on == "flat" else _star(spark, args)
@@ -157,7 +194,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return _saved(named_queries()[args.name](spark, args.data_dir), args)
 
 
-_CSV = ("csv_folder", "target", "--encoding", "--date-format")
+_CSV = ("csv_folder", "target", "--encoding", "--date-format", "--rename")
 _EXPECTED = ("--first-year", "--last-year", "--rows")
 
 COMMANDS = {
@@ -168,6 +205,7 @@ COMMANDS = {
     "diagnose": (_diagnose, "target"),
     "build": (_build, "target", "--strict"),
     "merge": (_merge, "feed", "target"),
+    "follow": (_follow, "feed", "target", "stream", "--every"),
     "answer": (_answer, "target", "--on"),
     "dashboard": (_dashboard, "target", "--years", "--regions", "--segments"),
     "show": (_show, "target", "stage", "table"),
@@ -210,6 +248,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "query" and args.name not in named_queries():
         parser.error(f"there is no query {args.name}; 'tallystar queries' lists them")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(tallystar.__name__).setLevel(logging.INFO)
     try:
         result = args.job(build_session(), args)
     except (ConstraintError, ValidationError, NotPublishedError, FileNotFoundError) as refusal:

@@ -18,6 +18,8 @@ from tallystar.runtime import fits_broadcast, shuffle_partitions
 # At most this many keys are salted, each this many ways. Milder skew is left to adaptive execution.
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 2000
+# The share of keys counted to spot the hot ones. It decides only where rows meet; every row is joined either way.
+PROBED_SHARE = 0.01
 
 _SALT = "_salt"
 
@@ -48,7 +50,8 @@ def lookup_each(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     """
     joined = rows
     for step in lookups:
-        joined = _join(joined, step) if fits_broadcast(step.table) else _salted(joined, step, _hot_keys(rows, step.on))
+        hot_keys = [] if fits_broadcast(step.table) else _hot_keys(rows, step.on)
+        joined = _salted(joined, step, hot_keys) if hot_keys else _join(joined, step)
         if step.replaces:
             joined = joined.drop(*step.on)
     return joined
@@ -63,9 +66,10 @@ def _join(rows: DataFrame, step: Lookup) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that could fill half a shuffle partition or more, from a summary of bounded size."""
+    """Hashes of the keys that would fill half a shuffle partition or more. Their share bounds their number."""
     most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    return rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], 1 / most).first()[0]
+    counts = rows.select(*on).sample(PROBED_SHARE, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
+    return [row.key for row in counts.where(F.col("count") * most >= counts.agg(F.sum("count")).scalar()).collect()]
 
 
 def _salted(rows: DataFrame, step: Lookup, hot_keys: list[int]) -> DataFrame:

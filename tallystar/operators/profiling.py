@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
@@ -16,6 +16,7 @@ from tallystar.schema import Table
 
 # A distinct-count sketch has 2**14 buckets: at most 16 KiB, with a standard error below 1%.
 SKETCH_BITS = 14
+MERGE_BRANCHES = 512
 
 # Conversion errors are worked out in whole units of the last decimal place, of which this many make one.
 _UNITS = 10**TOTAL.scale
@@ -57,20 +58,35 @@ def grain(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("distinct_keys"))
 
 
-def distinct_sketch(column: str) -> Column:
-    """A mergeable summary of a column's distinct non-null values.
+def sketch_distinct(
+    df: DataFrame, by: Sequence[str], counts: Mapping[str, str], sketches: Mapping[str, str]
+) -> DataFrame:
+    """Per group, exact ``counts`` of non-null values and mergeable ``sketches`` of the distinct ones.
 
-    Values are hashed first because the sketch takes only a few types and would skip empty strings.
+    Both map a new column to the column it describes. Values are hashed first, because a sketch takes only a few types
+    and would skip empty strings. Every input split yields its own sketches, so they are merged in two steps.
     """
-    return F.hll_sketch_agg(hash_or_null(column), SKETCH_BITS)
+    partial = (
+        df.withColumn("_branch", F.spark_partition_id() % MERGE_BRANCHES)
+        .groupBy(*by, "_branch")
+        .agg(
+            *(F.count(column).alias(name) for name, column in counts.items()),
+            *(F.hll_sketch_agg(hash_or_null(column), SKETCH_BITS).alias(name) for name, column in sketches.items()),
+        )
+    )
+    return partial.groupBy(*by).agg(
+        *(F.expr(f"ifnull(sum(`{name}`), 0) AS `{name}`") for name in counts),
+        *(F.expr(f"hll_union_agg(`{name}`) AS `{name}`") for name in sketches),
+    )
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """``(column_name, filled_rows, distinct_values)`` from one pass that shuffles only sketches."""
-    filled = F.expr(f"array({', '.join(f'count(`{name}`)' for name in df.columns)})")
-    distinct = F.array(*(F.hll_sketch_estimate(distinct_sketch(name)) for name in df.columns))
-    summary = df.agg(F.arrays_zip(F.lit(df.columns), filled, distinct).alias("columns"))
-    return summary.select(F.inline("columns")).toDF("column_name", "filled_rows", "distinct_values")
+    counts = {f"filled_{n}": name for n, name in enumerate(df.columns)}
+    sketches = {f"sketch_{n}": name for n, name in enumerate(df.columns)}
+    rows = ", ".join(f"'{name}', filled_{n}, hll_sketch_estimate(sketch_{n})" for n, name in enumerate(df.columns))
+    stacked = f"stack({len(counts)}, {rows}) AS (column_name, filled_rows, distinct_values)"
+    return sketch_distinct(df, [], counts, sketches).selectExpr(stacked)
 
 
 def type_loss(df: DataFrame, columns: Sequence[str]) -> DataFrame:

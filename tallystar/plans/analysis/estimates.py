@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_start
 from tallystar.functions.money import total
-from tallystar.operators.profiling import distinct_sketch
+from tallystar.operators.profiling import sketch_distinct
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
@@ -17,15 +17,9 @@ QUANTILE_ACCURACY = 2000
 
 def order_summaries(lines: DataFrame) -> DataFrame:
     """Per month and market: the line count, and sketches of bounded size of its orders and its customers."""
-    return (
-        lines.dropna(subset=["order_date", "market"])
-        .groupBy(month_start(F.col("order_date")).alias("month_start"), "market")
-        .agg(
-            F.count("*").alias("line_count"),
-            distinct_sketch("order_id").alias("orders"),
-            distinct_sketch("customer_id").alias("customers"),
-        )
-    )
+    dated = lines.dropna(subset=["order_date", "market"]).withColumn("month_start", month_start(F.col("order_date")))
+    sketches = {"orders": "order_id", "customers": "customer_id"}
+    return sketch_distinct(dated, ["month_start", "market"], {"line_count": "*"}, sketches)
 
 
 def estimate_counts(summaries: DataFrame) -> DataFrame:

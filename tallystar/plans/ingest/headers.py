@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +12,30 @@ from tallystar.functions.csv import column_name, header_names
 from tallystar.schema import Table
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class CsvFormat:
+    """How some files differ from the usual export.
+
+    Attributes:
+        date_format: a Spark datetime pattern, if dates are not yyyy-MM-dd.
+        renames: header name -> declared column, for headers that say it in other words.
+    """
+
+    date_format: str | None = None
+    renames: Mapping[str, str] = field(default_factory=dict)
+
+
+def _headers(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Per file, the ``headers`` as written and their column ``names``; both null if the header cannot be read."""
+
+    def name_of(header: Column) -> Column:
+        name = column_name(header)
+        return F.coalesce(*(F.when(name == column_name(F.lit(h)), to) for h, to in csv_format.renames.items()), name)
+
     return (
         lines.where("line_no = 1")
         .select("file_name", header_names(F.col("line_text")).alias("headers"))
-        .withColumn("names", F.transform("headers", column_name))
+        .withColumn("names", F.transform("headers", name_of))
     )
 
 
@@ -22,11 +43,11 @@ def _occurrences(name: Column) -> Column:
     return F.size("names") - F.size(F.array_remove("names", name))
 
 
-def header_fields(lines: DataFrame, table: Table) -> DataFrame:
+def header_fields(lines: DataFrame, table: Table, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """One row per header field: the column it names, whether that is declared, and whether another field names it."""
     name = F.get("names", "position")
     return (
-        _headers(lines)
+        _headers(lines, csv_format)
         .select("file_name", "names", F.posexplode("headers").alias("position", "header"))
         .select(
             "file_name",
@@ -39,7 +60,7 @@ def header_fields(lines: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def file_conformance(lines: DataFrame, table: Table) -> DataFrame:
+def file_conformance(lines: DataFrame, table: Table, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """One row per file: the declared columns it lacks or repeats, and the other columns that a load would drop."""
     declared = F.lit(table.columns)
     lists = {
@@ -50,18 +71,18 @@ def file_conformance(lines: DataFrame, table: Table) -> DataFrame:
     return (
         lines.groupBy("file_name")
         .agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
-        .join(_headers(lines), "file_name", "left")
+        .join(_headers(lines, csv_format), "file_name", "left")
         .withColumn("names", F.coalesce("names", F.array()))
         .select("file_name", "data_lines", *(F.array_join(F.sort_array(v), ",").alias(k) for k, v in lists.items()))
         .withColumn("usable", F.expr("missing_columns = '' AND repeated_columns = ''"))
     )
 
 
-def file_layouts(lines: DataFrame, table: Table) -> DataFrame:
+def file_layouts(lines: DataFrame, table: Table, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """For each file that names every declared column exactly once: its ``field_count`` and their ``positions``."""
     declared = F.lit(table.columns)
     positions = F.transform(declared, lambda name: F.when(_occurrences(name) == 1, F.array_position("names", name) - 1))
-    layouts = _headers(lines).select("file_name", F.size("names").alias("field_count"), positions.alias("found"))
+    layouts = _headers(lines, csv_format).withColumns({"field_count": F.size("names"), "found": positions})
     complete = F.when(F.forall("found", F.isnotnull), F.array(F.col("found").cast("array<int>")))
     # Exploding drops the other files. A filter would be pushed down and parse the header again for every column.
     return layouts.select("file_name", "field_count", F.explode(complete).alias("positions"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.csv import split_fields, typed_value
 from tallystar.operators.constraints import enforce
 from tallystar.operators.joins import lookup
-from tallystar.plans.ingest.headers import file_layouts
+from tallystar.plans.ingest.headers import CsvFormat, file_layouts
 from tallystar.runtime import measured, spread
 from tallystar.schema import Field, Table, text
 from tallystar.sources.csv_files import EXPORT_LINES
@@ -20,13 +20,13 @@ REJECTED_LINES = Table(
 )
 
 
-def split_lines(lines: DataFrame, table: Table) -> DataFrame:
+def split_lines(lines: DataFrame, table: Table, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """The data lines with their ``_fields`` and, in ``_positions``, where each declared column stands among them.
 
     A line that cannot be split has a ``reason`` instead: ``header`` if its file has no usable header, ``shape`` if its
     quoting is broken or its field count is not the header's.
     """
-    layouts = measured(file_layouts(lines, table))
+    layouts = measured(file_layouts(lines, table, csv_format))
     fields = F.when(F.col("positions").isNotNull(), split_fields(F.col("line_text")))
     well_formed = "array_size(_fields) = field_count"
     # Filters are not pushed through a generator, so a line is split once however often its fields are tested.
@@ -47,17 +47,17 @@ def declared_fields(table: Table) -> dict[Field, Column]:
     return {field: F.expr(f"get(_fields, get(_positions, {place}))") for place, field in enumerate(table.fields)}
 
 
-def parse_lines(lines: DataFrame, table: Table, date_format: str | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, table: Table, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """The data lines with the table's typed columns and, for a line that cannot load, its ``reason``.
 
     Beyond those of ``split_lines``, the reason ``value`` comes with the first ``column_name`` that does not fit.
     """
-    typed = {field.name: typed_value(value, field, date_format) for field, value in declared_fields(table).items()}
+    typed = {f.name: typed_value(value, f, csv_format.date_format) for f, value in declared_fields(table).items()}
     # The lambda also keeps this wide projection out of whole-stage code, where it would be too long to be compiled.
     filled = F.expr("transform(_positions, position -> get(_fields, position) != '')")
     misfits = " ".join(f"WHEN `{c}` IS NULL AND get(_filled, {i}) THEN '{c}'" for i, c in enumerate(table.columns))
     return (
-        split_lines(lines, table)
+        split_lines(lines, table, csv_format)
         .withColumns({**typed, "_filled": filled})
         .withColumn("column_name", F.expr(f"explode(array(CASE {misfits} END))"))
         .withColumn("reason", F.expr("IF(column_name IS NULL, reason, 'value')"))
@@ -65,26 +65,26 @@ def parse_lines(lines: DataFrame, table: Table, date_format: str | None = None)
     )
 
 
-def accepted_lines(lines: DataFrame, table: Table, date_format: str | None = None) -> DataFrame:
+def accepted_lines(lines: DataFrame, table: Table, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """The typed rows that a load would accept, each with the file and line it came from."""
-    return parse_lines(lines, table, date_format).where("reason IS NULL").select("file_name", "line_no", *table.columns)
+    return parse_lines(lines, table, csv_format).where("reason IS NULL").select("file_name", "line_no", *table.columns)
 
 
-def rejected_lines(lines: DataFrame, table: Table, date_format: str | None = None) -> DataFrame:
+def rejected_lines(lines: DataFrame, table: Table, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """The lines that a load would refuse, each with its place and reason."""
-    return parse_lines(lines, table, date_format).where("reason IS NOT NULL").select(*REJECTED_LINES.columns)
+    return parse_lines(lines, table, csv_format).where("reason IS NOT NULL").select(*REJECTED_LINES.columns)
 
 
-def append_lines(draft: Draft, lines: DataFrame, table: Table, date_format: str | None = None) -> DataFrame:
+def append_lines(draft: Draft, lines: DataFrame, table: Table, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """Parse the lines once, add each to the table or to the quarantine of a draft, and return them as written."""
     is_rejected = F.col("reason").isNotNull()
-    parsed = parse_lines(lines, table, date_format).withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    parsed = parse_lines(lines, table, csv_format).withColumn("line_text", F.when(is_rejected, F.col("line_text")))
     destination = F.when(is_rejected, REJECTED_LINES.name).otherwise(table.name)
     return draft.append_routed(parsed, destination, [table.name, REJECTED_LINES.name])
 
 
 def load_csv(
-    lines: DataFrame, table: Table, store: Store, strict: bool = False, date_format: str | None = None
+    lines: DataFrame, table: Table, store: Store, strict: bool = False, csv_format: CsvFormat = CsvFormat()
 ) -> Snapshot:
     """Replace the table, whatever types it had, and its quarantine by the content of the CSV lines.
 
@@ -93,7 +93,7 @@ def load_csv(
     draft = store.revise()
     draft.create(table)
     draft.create(REJECTED_LINES)
-    append_lines(draft, lines, table, date_format)
+    append_lines(draft, lines, table, csv_format)
     if strict:
         rule = "concat_ws(' ', 'lines rejected for', reason, column_name) AS rule"
         enforce([draft.read(REJECTED_LINES.name).selectExpr(rule, "1L AS violations")])

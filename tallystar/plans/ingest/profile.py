@@ -8,19 +8,20 @@ from pyspark.sql.types import NumericType
 
 from tallystar.functions.csv import DECIMAL, misfit_kind, typed_value
 from tallystar.operators.frames import for_every_name
+from tallystar.plans.ingest.headers import CsvFormat
 from tallystar.plans.ingest.load import declared_fields, split_lines
 from tallystar.schema import Table
 
 
-def misfits_per_column(lines: DataFrame, table: Table) -> DataFrame:
+def misfits_per_column(lines: DataFrame, table: Table, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """Per declared column, how many values are ``too_long``, ``unparsable`` or ``out_of_range``."""
     verdicts = [
-        F.when((value != "") & typed_value(value, field).isNull(), misfit_kind(value, field))
+        F.when((value != "") & typed_value(value, field, csv_format.date_format).isNull(), misfit_kind(value, field))
         for field, value in declared_fields(table).items()
     ]
     by_column = F.map_from_arrays(F.lit(table.columns), F.array(*verdicts))
     counts = (
-        split_lines(lines, table)
+        split_lines(lines, table, csv_format)
         .select(F.map_filter(by_column, lambda _, kind: kind.isNotNull()).alias("misfits"))
         .select(F.explode_outer("misfits").alias("column_name", "kind"))
         .groupBy("column_name")
@@ -29,7 +30,9 @@ def misfits_per_column(lines: DataFrame, table: Table) -> DataFrame:
     return for_every_name(counts, "column_name", table.columns)
 
 
-def numeric_precision(lines: DataFrame, table: Table, guessed_from: int = 100) -> DataFrame:
+def numeric_precision(
+    lines: DataFrame, table: Table, guessed_from: int = 100, csv_format: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Per numeric column, the digits its numbers need on each side of the point.
 
     ``misleading_files`` counts the files in which a tool that guesses types from the first ``guessed_from`` data lines
@@ -37,7 +40,7 @@ def numeric_precision(lines: DataFrame, table: Table, guessed_from: int = 100) -
     """
     numeric = {f.name: value for f, value in declared_fields(table).items() if isinstance(f.type, NumericType)}
     numbers = (
-        split_lines(lines, table)
+        split_lines(lines, table, csv_format)
         .withColumns(numeric)
         .unpivot(["file_name", "line_no"], list(numeric), "column_name", "value")
         .where(F.col("value").rlike(DECIMAL))

@@ -75,7 +75,7 @@ def repair_spellings(lines: DataFrame, suggestions: DataFrame, scopes: Scopes =
     scoped = lines.withColumns({f"_scope_{name}": _scope(columns) for name, columns in scopes.items()})
     lookups = []
     for name in scopes:
-        own = suggestions.where(F.col("column_name") == name).select("scope", "spelling", "suggestion")
+        own = measured(suggestions.where(F.col("column_name") == name).select("scope", "spelling", "suggestion"))
         lookups.append(Lookup(own.toDF(f"_scope_{name}", name, f"_better_{name}"), [f"_scope_{name}", name]))
     repaired = {name: F.coalesce(f"_better_{name}", name) for name in scopes}
     return lookup_each(scoped, lookups).withColumns(repaired).select(*lines.columns)

@@ -7,7 +7,7 @@ is left alone.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +56,8 @@ def publish_star(screening: Screening, store: Store, progress: Progress | None =
 
 def open_star(snapshot: Snapshot, model: StarModel) -> Star:
     """The star held by one version of a store."""
-    has_calendar = model.calendar.name in snapshot.tables
-    return Star(model, snapshot.read(model.fact.name), lambda table: snapshot.read(table.name), has_calendar)
+    read = cache(lambda table: snapshot.read(table.name))
+    return Star(model, read(model.fact), read, has_calendar=model.calendar.name in snapshot.tables)
 
 
 def copy_star(star: Star, store: Store) -> Star:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallystar.operators.star import Flat
+from tallystar.plans.ingest.headers import CsvFormat
 from tallystar.plans.ingest.load import load_csv
 from tallystar.plans.quality.diagnostics import diagnose
 from tallystar.plans.quality.validation import Expectations, publish_checks, require_passed
@@ -26,7 +27,7 @@ def csv_to_answers(
     target: Store,
     expected: Expectations = Expectations(),
     strict: bool = False,
-    date_format: str | None = None,
+    csv_format: CsvFormat = CsvFormat(),
     progress: Progress | None = None,
 ) -> None:
     """Run all ``STAGES``, each into ``target.child(stage)``, telling ``progress`` of each one that is finished.
@@ -40,7 +41,7 @@ def csv_to_answers(
             progress(stage)
         return result
 
-    raw = run("raw", lambda store: load_csv(csv_lines, ORDER_LINES, store, strict, date_format))
+    raw = run("raw", lambda store: load_csv(csv_lines, ORDER_LINES, store, strict, csv_format))
     lines = raw.read(ORDER_LINES.name)
     report = run("validation", lambda store: publish_checks(lines, store, expected))
     if strict:

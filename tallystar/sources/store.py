@@ -12,6 +12,7 @@ Nothing under the target is ever overwritten or removed; ``Store.unused_folders`
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -29,6 +30,8 @@ from tallystar.sources.files import Files
 
 _MANIFESTS = "_published"
 
+log = logging.getLogger(__name__)
+
 
 class NotPublishedError(LookupError):
     """The table asked for has not been published."""
@@ -124,6 +127,7 @@ class Draft(Snapshot):
         notes = self.notes | notes
         manifest = {"tables": {name: asdict(entry) for name, entry in self.tables.items()}, "notes": notes}
         self.store.manifests.create_text(f"{self.version:010d}.json", json.dumps(manifest))
+        log.info("Published version %d of %s: %s", self.version, self.store.root, ", ".join(sorted(self.tables)))
         return Snapshot(self.store, self.version, dict(self.tables), notes)
 
     def _save(self, name: str, df: DataFrame, partition_by: str | None) -> list[str]:
@@ -159,11 +163,13 @@ class Store:
     def current(self) -> Snapshot:
         """The newest version; version 0, without tables, if nothing has been published."""
         newest = self.manifests.last_name("[0-9]*.json")
-        if newest is None:
-            return Snapshot(self)
-        manifest = json.loads(self.manifests.read_text(newest))
+        return Snapshot(self) if newest is None else self.at(int(newest.removesuffix(".json")))
+
+    def at(self, version: int) -> Snapshot:
+        """An earlier version, as long as its folders have not been retired."""
+        manifest = json.loads(self.manifests.read_text(f"{version:010d}.json"))
         tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
-        return Snapshot(self, int(newest.removesuffix(".json")), tables, manifest["notes"])
+        return Snapshot(self, version, tables, manifest["notes"])
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest version. To read several that belong together, take ``current`` first."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from posixpath import basename, dirname
+from functools import cache
+from posixpath import basename, dirname, join
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,7 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_mart(spark: SparkSession, data_dir: str) -> Star:
     """The exported star. Its tables were copied one by one, so some fact keys may match nothing."""
 
+    @cache
     def read(table: Table) -> DataFrame:
         return read_declared(spark, data_dir, table, MART_NAMES[table.name])
 
@@ -55,6 +57,6 @@ def stream_declared(
     """The Parquet files at ``path`` as a stream under the declared types. ``None`` takes all waiting files at once."""
     if Files(spark, path).is_file():
         # A file stream takes a folder or a glob, so a lone file is written as a glob that matches only itself.
-        path = f"{dirname(path)}/{{{basename(path)}}}"
+        path = join(dirname(path), f"{{{basename(path)}}}")
     reader = spark.readStream.schema(table.schema).option("maxFileAge", ANY_FILE_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)

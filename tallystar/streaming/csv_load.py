@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
 from tallystar.functions.money import TOTAL, total
+from tallystar.plans.ingest.headers import CsvFormat
 from tallystar.plans.ingest.load import REJECTED_LINES, append_lines
 from tallystar.retail import ORDER_LINES
 from tallystar.runtime import stage
@@ -30,7 +31,7 @@ LEDGER = Table(
 
 
 def load_arriving_files(
-    lines: DataFrame, store: Store, every: str | None = None, date_format: str | None = None
+    lines: DataFrame, store: Store, every: str | None = None, csv_format: CsvFormat = CsvFormat()
 ) -> StreamingQuery:
     """Append whole files to the raw table, its quarantine and the ledger.
 
@@ -39,7 +40,7 @@ def load_arriving_files(
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         numbered = stage(batch) if "line_no" in batch.columns else number_lines(batch)
-        draft.append(LEDGER.name, _ledger(numbered, append_lines(draft, numbered, ORDER_LINES, date_format)))
+        draft.append(LEDGER.name, _ledger(numbered, append_lines(draft, numbered, ORDER_LINES, csv_format)))
 
     create_missing(store, [ORDER_LINES, REJECTED_LINES, LEDGER])
     return publish_batches(lines, store, apply_batch, every=every)

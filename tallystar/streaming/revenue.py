@@ -28,7 +28,7 @@ from tallystar.retail import LINE_FEED
 from tallystar.runtime import run_together, stage
 from tallystar.schema import Table
 from tallystar.sources.store import Draft, Store
-from tallystar.streaming.runner import create_missing, publish_batches
+from tallystar.streaming.runner import publish_batches
 
 MONTHLY_REVENUE = "monthly_revenue"
 
@@ -42,9 +42,12 @@ def keep_monthly_revenue(feed: DataFrame, star: Star, store: Store, every: str |
     ``star`` is the starting point, and must be the same version of it whenever the query is resumed.
     """
     original = star.lines("row_id", "order_date", "sales", "profit")
-    if MONTHLY_REVENUE not in store.current().tables:
-        store.publish({MONTHLY_REVENUE: _by_month(_contributions(original, 1))})
-    create_missing(store, [LINE_STATES, QUARANTINED_MESSAGES])
+    draft = store.revise()
+    if MONTHLY_REVENUE not in draft.tables:
+        draft.write(MONTHLY_REVENUE, _by_month(_contributions(original, 1)))
+        draft.create(LINE_STATES)
+        draft.create(QUARANTINED_MESSAGES)
+        draft.publish()
     return publish_batches(feed, store, partial(_apply_batch, original), every=every)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from tallystar.operators.constraints import ConstraintError
 from tallystar.plans.ingest import queries, sql
+from tallystar.plans.ingest.headers import CsvFormat
 from tallystar.plans.ingest.load import REJECTED_LINES, accepted_lines, load_csv, rejected_lines
 from tallystar.retail import ORDER_LINES
 from tallystar.sources.csv_files import EXPORT_LINES, read_csv_folder
@@ -63,10 +64,11 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert sorted(lines) == sorted(tuple(row.values()) for row in numbered(files))
 
 
-def test_another_encoding_and_date_format(spark, tmp_path):
-    text = f"{HEADER}\n{csv_line(1, city='Évora', order_date='31/12/2014', ship_date='02/01/2015')}\n{csv_line(2)}"
-    (tmp_path / "a.csv").write_bytes(text.encode("latin-1"))
-    (row,) = accepted_lines(read_csv_folder(spark, str(tmp_path), "ISO-8859-1"), ORDER_LINES, "dd/MM/yyyy").collect()
+def test_another_encoding_date_format_and_header_name(spark, tmp_path):
+    local = csv_line(1, city="Évora", order_date="31/12/2014", ship_date="02/01/2015")
+    (tmp_path / "a.csv").write_bytes(f"{HEADER.replace('City', 'MUNICÍPIO')}\n{local}\n{csv_line(2)}".encode("latin-1"))
+    csv_format = CsvFormat("dd/MM/yyyy", renames={"Município": "city"})
+    (row,) = accepted_lines(read_csv_folder(spark, str(tmp_path), "ISO-8859-1"), ORDER_LINES, csv_format).collect()
     assert (row.city, row.ship_date, row.discount) == ("Évora", date(2015, 1, 2), Decimal("0.1"))
 
 

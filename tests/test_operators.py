@@ -25,7 +25,7 @@ def largest_share(df) -> float:
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, as_if_large, how, null_safe):
-    keys = [1] * 100 + [None] * 100 + [2] * 60 + list(range(3, 40))
+    keys = [1] * 1000 + [None] * 1000 + [2] * 600 + list(range(3, 40))
     names = {key: f"name {key}" for key in [None, *range(1, 50, 2)]}
     rows = small_frame(spark, enumerate(keys), "id int, key int")
     table = small_frame(spark, names.items(), "key int, name string")

@@ -38,7 +38,8 @@ def test_the_stages_as_separate_commands(store, tmp_path, capsys):
         return "".join(capsys.readouterr())
 
     folder = write_csv_files(tmp_path / "csv", numbered({"a.csv": [HEADER, csv_line(1), csv_line(2), "cut off"]}))
-    write_table(tmp_path / "feed.parquet", [message(1, 2, sales=23)], LINE_FEED)
+    feed = tmp_path / "feed"
+    write_table(feed / "1.parquet", [message(1, 2, sales=23)], LINE_FEED)
 
     assert "no published table order_lines" in run("build", store.root, status=1)
     assert "lines rejected for shape: 1" in run("load", folder, store.root, "--strict", status=1)
@@ -46,8 +47,12 @@ def test_the_stages_as_separate_commands(store, tmp_path, capsys):
     assert "period_ok=False" in run("validate", store.root, status=1)
     run("validate", store.root, "--first-year", 2014, "--rows", 2)
     run("build", store.root, "--strict")
-    run("merge", tmp_path / "feed.parquet", store.root)
-    assert "123.0000" in run("dashboard", store.root, "--years", 2014, "--segments", "Household")
+    run("follow", feed, store.root, "monthly_revenue")
+    write_table(feed / "2.parquet", [message(2, 1, sales=300)], LINE_FEED)
+    run("merge", feed, store.root)
+    run("follow", feed, store.root, "monthly_revenue")
+    assert "323.0000" in run("show", store.root, "monthly_revenue", "monthly_revenue")
+    assert "323.0000" in run("dashboard", store.root, "--years", 2014, "--segments", "Household")
     assert "cut off" in run("show", store.root, "raw", "rejected_lines")
     ship_months = "SELECT month_name FROM fact_sales JOIN dim_date ON date_key = ship_date_key"
     assert "Março" in run("sql", store.root, ship_months)

@@ -16,7 +16,7 @@ import tallystar
 from tallystar.operators.constraints import ConstraintError
 from tallystar.operators.star import Flat, Star
 from tallystar.plans.dashboard.measures import Slicers
-from tallystar.plans.dashboard.pages import refresh_executive_page
+from tallystar.plans.dashboard.pages import geography_page, product_page, refresh_executive_page
 from tallystar.plans.ingest.headers import CsvFormat
 from tallystar.plans.ingest.load import REJECTED_LINES, load_csv
 from tallystar.plans.quality.diagnostics import diagnose
@@ -53,6 +53,7 @@ ARGUMENTS = {
     "--last-year": {"type": int, "default": Expectations.last_year, "help": "year of the last order"},
     "--rows": {"type": int, "help": "number of rows that the raw table must have"},
     "--on": {"choices": ["flat", "star"], "default": "star", "help": "where to take the answers from"},
+    "--page": {"choices": ["executive", "product", "geography"], "default": "executive"},
     "--years": {"type": int, "nargs": "+"},
     "--regions": {"nargs": "+"},
     "--segments": {"nargs": "+"},
@@ -166,9 +167,13 @@ def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
-    """refresh the tables behind the executive page"""
-    slicers = Slicers(args.years, args.regions, args.segments)
-    return refresh_executive_page(_star(spark, args), _stage(spark, args, "dashboard"), slicers).read("kpi")
+    """refresh the tables behind a dashboard page"""
+    star, slicers = _star(spark, args), Slicers(args.years, args.regions, args.segments)
+    store = _stage(spark, args, f"{args.page}_page")
+    if args.page == "executive":
+        return refresh_executive_page(star, store, slicers).read("kpi")
+    page = product_page if args.page == "product" else geography_page
+    return store.publish({"figures": page(star, slicers)}).read("figures").where("level = 'total'")
 
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -207,7 +212,7 @@ COMMANDS = {
     "merge": (_merge, "feed", "target"),
     "follow": (_follow, "feed", "target", "stream", "--every"),
     "answer": (_answer, "target", "--on"),
-    "dashboard": (_dashboard, "target", "--years", "--regions", "--segments"),
+    "dashboard": (_dashboard, "target", "--page", "--years", "--regions", "--segments"),
     "show": (_show, "target", "stage", "table"),
     "sql": (_sql, "target", "statement", "--output"),
     "unused": (_unused, "target", "stage"),
@@ -227,6 +232,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def build_parser() -> ArgumentParser:
+    """A parser with one subcommand per entry of ``COMMANDS``."""
     parser = ArgumentParser(prog="tallystar", description=tallystar.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, *arguments) in COMMANDS.items():

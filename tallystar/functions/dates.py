@@ -31,6 +31,7 @@ def date_key(day: Column) -> Column:
 
 
 def year_of_key(key: Column) -> Column:
+    """The leading digits of a date key, whether or not it spells a real day."""
     return (key / 10000).cast("int")
 
 
@@ -51,6 +52,7 @@ def day_of_key(key: str) -> Column:
 
 
 def month_start(day: Column) -> Column:
+    """The first day of the day's month."""
     return F.trunc(day, "month")
 
 

@@ -17,6 +17,7 @@ def total(amount: Column | str) -> Column:
 
 
 def to_cents(amount: Column | str) -> Column:
+    """The amount rounded to two places, as reports show it."""
     return F.round(amount, 2).cast(DecimalType(22, 2))
 
 
@@ -38,4 +39,5 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """``ratio`` times a hundred."""
     return ratio(part * 100, whole)

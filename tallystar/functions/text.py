@@ -13,6 +13,7 @@ def single_spaced(name: Column) -> Column:
 
 
 def ignoring_case_and_spacing(name: Column) -> Column:
+    """In lower case and ``single_spaced``. Accents and Unicode form still count."""
     return single_spaced(F.lower(name))
 
 

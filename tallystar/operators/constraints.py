@@ -45,6 +45,7 @@ def misfit_counts(df: DataFrame, table: Table) -> DataFrame:
 
 
 def rows_per_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(*columns, row_count)`` for every combination that occurs."""
     return df.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
@@ -70,6 +71,7 @@ def as_check(offenders: DataFrame, rule: str) -> DataFrame:
 
 
 def primary_key_rule(table: Table) -> str:
+    """The name under which a ``ConstraintError`` reports the table's primary key."""
     return f"{table.name} primary key ({table.primary_key})"
 
 

@@ -68,7 +68,7 @@ def _join(rows: DataFrame, step: Lookup) -> DataFrame:
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that would fill half a shuffle partition or more. Their share bounds their number."""
     most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    counts = rows.select(*on).sample(PROBED_SHARE, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
+    counts = rows.select(*on).sample(fraction=PROBED_SHARE, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
     return [row.key for row in counts.where(F.col("count") * most >= counts.agg(F.sum("count")).scalar()).collect()]
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import CALENDAR_ATTRIBUTES
 from tallystar.functions.money import TOTAL, percent, ratio, total
-from tallystar.operators.frames import for_every_name
 from tallystar.operators.levels import Levels, level_columns, totals_by_level
 from tallystar.operators.star import Star
 
@@ -57,10 +56,14 @@ def evaluate(
 
     ``date_role`` is the date that the calendar attributes and the year slicer refer to.
     """
-    result = evaluate_levels(star, measures, {"all": by}, slicers, date_role)
-    if not by:
-        result = for_every_name(result, "level", ["all"], [name for name in measures if name in DISTINCT_COUNTS])
-    return result.drop("level")
+    result = evaluate_levels(star, measures, {"all": by}, slicers, date_role).drop("level")
+    return result if by else always_one_row(result)
+
+
+def always_one_row(grand_total: DataFrame) -> DataFrame:
+    """A grand total that shows even when no line is kept, with counts of 0 and other measures null."""
+    row = grand_total.agg(*(F.max(name).alias(name) for name in grand_total.columns))
+    return row.withColumns({name: F.zeroifnull(name) for name in row.columns if name in DISTINCT_COUNTS})
 
 
 def evaluate_levels(

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import TOTAL
 from tallystar.operators.calendar import fill_periods
-from tallystar.operators.frames import for_every_name, stack
+from tallystar.operators.frames import stack
 from tallystar.operators.levels import level_columns
 from tallystar.operators.star import Star
-from tallystar.plans.dashboard.measures import HEADLINE_MEASURES, Slicers, evaluate_levels
+from tallystar.plans.dashboard.measures import HEADLINE_MEASURES, Slicers, always_one_row, evaluate_levels
 from tallystar.runtime import checkpoint
 from tallystar.sources.store import Snapshot, Store
 
@@ -30,11 +30,11 @@ SLICED_ATTRIBUTES = ("year", "region", "segment")
 
 def refresh_executive_page(star: Star, store: Store, slicers: Slicers = Slicers()) -> Snapshot:
     """Replace the page's tables, one per tile, from a single pass over the fact. ``is_loss`` marks what to show red."""
-    label = F.coalesce(*level_columns(EXECUTIVE_TILES), F.expr("IF(level = 'kpi', 'all', NULL)"))
+    label = F.coalesce(*level_columns(EXECUTIVE_TILES))
     figures = evaluate_levels(star, HEADLINE_MEASURES, EXECUTIVE_TILES, slicers)
     figures = checkpoint(figures.select("level", label.alias("label"), *HEADLINE_MEASURES))
     tiles = {tile: figures.where(F.col("level") == tile).drop("level") for tile in EXECUTIVE_TILES}
-    tiles["kpi"] = for_every_name(tiles["kpi"], "label", ["all"], ["order_count"])
+    tiles["kpi"] = always_one_row(tiles["kpi"]).withColumn("label", F.lit("all"))
     is_loss = (F.col("profit") < 0).eqNullSafe(True)
     return store.publish({tile: df.withColumn("is_loss", is_loss) for tile, df in tiles.items()})
 

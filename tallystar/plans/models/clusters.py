@@ -14,6 +14,7 @@ from tallystar.runtime import checkpoint, run_together, stage
 
 
 def customer_profiles(fact: DataFrame) -> DataFrame:
+    """Per customer: distinct orders, mean discount per line, and the share of lines sold at a loss."""
     return fact.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         (F.sum("discount") / F.count("*")).cast("double").alias("avg_discount"),

@@ -53,6 +53,7 @@ def train(history: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
+    """The lines with their ``loss_probability``."""
     return model.transform(lines).select(*lines.columns, vector_to_array("probability")[1].alias("loss_probability"))
 
 

@@ -31,6 +31,7 @@ def loadable(lines: str) -> str:
 
 
 def union(statements) -> str:
+    """All rows of all statements."""
     return " UNION ALL ".join(f"({statement})" for statement in statements)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import total
 from tallystar.functions.nulls import any_null
 from tallystar.operators.constraints import as_check, primary_key_rule, unique_violations
-from tallystar.operators.dependencies import conflicting_keys
+from tallystar.operators.dependencies import conflict_counts
 from tallystar.operators.joins import Lookup, lookup_each
 from tallystar.runtime import fits_broadcast, run_together, stage
 from tallystar.schema import StarModel, Table
@@ -68,8 +68,8 @@ def screen(lines: DataFrame, model: StarModel) -> Screening:
     row_key = model.fact.primary_key
     offenders = {model.fact: unique_violations(lines, [row_key]).select(row_key)}
     for table in model.natural:
-        versions = lines.select(*table.columns).dropna(subset=[table.primary_key]).distinct()
-        offenders[table] = conflicting_keys(versions, table.primary_key, table.attributes)
+        conflicts = conflict_counts(lines, table.primary_key, {name: name for name in table.attributes})
+        offenders[table] = conflicts.select(table.primary_key).dropna()
     staged = run_together(lines.sparkSession, [partial(stage, keys) for keys in offenders.values()])
     return Screening(lines, model, dict(zip(offenders, staged, strict=True)))
 

@@ -56,15 +56,18 @@ class Snapshot:
     notes: dict = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
-        if name not in self.tables:
-            raise NotPublishedError(f"{self.store.root} has no published table {name}")
-        return self._open(self.tables[name])
+        return self._open(self._entry(name))
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
+    def _entry(self, name: str) -> _Entry:
+        if name not in self.tables:
+            raise NotPublishedError(f"{self.store.root} has no published table {name}")
+        return self.tables[name]
+
     def _open(self, entry: _Entry) -> DataFrame:
         spark, schema = self.store.spark, StructType.fromJson(entry.schema)
         folders = sorted(f"{self.store.root}/{folder}" for folder in entry.folders)
@@ -101,7 +104,7 @@ class Draft(Snapshot):
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table, under its stored types."""
-        entry = self.tables[name]
+        entry = self._entry(name)
         schema = StructType.fromJson(entry.schema).toNullable()
         self._extend(name, self._save(name, df.select(schema.names).to(schema), entry.partition_by))
 
@@ -117,7 +120,7 @@ class Draft(Snapshot):
 
     def forget_partitions(self, name: str, values: Collection[int]) -> None:
         """Leave some partitions of a table out of this version. Their files stay for readers of earlier versions."""
-        entry = self.tables[name]
+        entry = self._entry(name)
         gone = {f"{entry.partition_by}={value}" for value in values}
         kept = [folder for folder in entry.folders if basename(folder) not in gone]
         self.tables[name] = _Entry(entry.schema, kept, entry.partition_by)
@@ -139,7 +142,7 @@ class Draft(Snapshot):
         return [f"{folder}/{partition}" for partition in Files(self.store.spark, path).names(f"{partition_by}=*")]
 
     def _extend(self, name: str, folders: list[str]) -> None:
-        entry = self.tables[name]
+        entry = self._entry(name)
         self.tables[name] = _Entry(entry.schema, entry.folders + folders, entry.partition_by)
 
 

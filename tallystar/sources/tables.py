@@ -23,6 +23,7 @@ MART_NAMES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table of a data folder lies."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -34,6 +34,8 @@ MONTHLY_REVENUE = "monthly_revenue"
 
 # One row per applied message. A cancellation has no order date, so it contributes to no month.
 LINE_STATES = Table("line_states", LINE_FEED.pick("row_id", *RECENCY, "order_date", "sales", "profit"))
+# Once in this many batches the states are rewritten without the superseded ones, which also merges their small files.
+COMPACT_EVERY = 50
 
 
 def keep_monthly_revenue(feed: DataFrame, star: Star, store: Store, every: str | None = None) -> StreamingQuery:
@@ -68,12 +70,19 @@ def _apply_batch(original: DataFrame, batch: DataFrame, draft: Draft) -> None:
         batch.sparkSession,
         [
             partial(draft.write, MONTHLY_REVENUE, _by_month(months)),
-            partial(draft.append, LINE_STATES.name, applied),
+            partial(_remember, draft, states, applied),
             partial(quarantine_incomplete, draft, batch),
         ],
     )
 
 
+def _remember(draft: Draft, states: DataFrame, applied: DataFrame) -> None:
+    if draft.version % COMPACT_EVERY:
+        draft.append(LINE_STATES.name, applied)
+    else:
+        draft.write(LINE_STATES.name, latest_per_key(states.unionByName(applied), "row_id", RECENCY))
+
+
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:
     return lines.dropna(subset=["order_date"]).select(
         month_start(F.col("order_date")).alias("month_start"),

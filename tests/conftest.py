@@ -1,16 +1,13 @@
 """Fixtures: one Spark session, the sample data folders, and made-up folders with the rows that break things."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tallystar.session import build_session
 from tallystar.sources.store import Store
 from tests.made_up import awkward_tables, write_folder
-
-# Makes tiny tables take the routes of huge ones: no broadcasts, and shuffles that keep all their partitions.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.settings import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        # Any join that Spark could only plan as a cartesian product fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
         # Thousands of tiny stages never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -28,18 +27,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture
 def as_if_large(spark):
     with configured(spark, AS_IF_LARGE):

@@ -14,9 +14,9 @@ from tallystar.retail import ORDER_LINES
 from tallystar.sources.csv_files import EXPORT_LINES, read_csv_folder
 from tallystar.sources.sinks import replace_table
 from tallystar.sources.tables import read_declared
-from tests.conftest import configured
 from tests.duck import assert_matches
 from tests.made_up import GUESSED_TYPES, HEADER, csv_line, frame, line, numbered
+from tests.settings import configured
 
 STATEMENTS = {
     queries.load_raw_from_csv: sql.LOADED_LINES,

@@ -17,9 +17,9 @@ from tallystar.sources.csv_files import stream_csv_folder
 from tallystar.sources.store import Draft
 from tallystar.sources.tables import read_mart, stream_declared
 from tallystar.streaming import csv_load, lookup, monitors, queries, revenue, sql
-from tests.conftest import configured
 from tests.duck import assert_matches
 from tests.made_up import HEADER, awkward_tables, csv_line, numbered, write_csv_files, write_folder, write_table
+from tests.settings import configured
 
 STATEMENTS = {
     queries.stream_csv_load: sql.FILE_LEDGER,
@@ -103,7 +103,8 @@ def test_each_message_is_resolved_or_held_back_once(spark, store, awkward_dir, f
         assert_matches(keys, awkward_dir, f"SELECT * FROM ({sql.MESSAGE_KEYS}) WHERE resolved = {resolved}")
 
 
-def test_monthly_revenue_follows_the_latest_state_of_each_line(spark, store, awkward_dir, feed_with_stops):
+def test_monthly_revenue_follows_the_latest_state_of_each_line(spark, store, awkward_dir, feed_with_stops, monkeypatch):
+    monkeypatch.setattr(revenue, "COMPACT_EVERY", 3)
     feed_with_stops(lambda feed: revenue.keep_monthly_revenue(feed, read_mart(spark, awkward_dir), store))
     assert_matches(store.read(revenue.MONTHLY_REVENUE), awkward_dir, sql.CURRENT_MONTHS)
     incomplete = f"SELECT DISTINCT * FROM line_feed WHERE NOT is_cancelled AND NOT ({IS_COMPLETE})"

@@ -53,6 +53,7 @@ def test_the_stages_as_separate_commands(store, tmp_path, capsys):
     run("follow", feed, store.root, "monthly_revenue")
     assert "323.0000" in run("show", store.root, "monthly_revenue", "monthly_revenue")
     assert "323.0000" in run("dashboard", store.root, "--years", 2014, "--segments", "Household")
+    assert "323.0000" in run("dashboard", store.root, "--page", "product", "--regions", "Heartland")
     assert "cut off" in run("show", store.root, "raw", "rejected_lines")
     ship_months = "SELECT month_name FROM fact_sales JOIN dim_date ON date_key = ship_date_key"
     assert "Março" in run("sql", store.root, ship_months)

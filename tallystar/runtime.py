@@ -102,11 +102,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small scan out to more cores, ahead of work that is heavy per row.
 
-    An input large enough to occupy the cluster by its file splits is left alone.
+    A Parquet row group cannot be split, so an input is only sure to give one task per full-sized split. One that is
+    large enough to occupy the cluster even so is left alone.
     """
     spark, size = df.sparkSession, estimated_bytes(df)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_HEAVY_TASK)
-    splits = 1 + size // spark._jconf.filesOpenCostInBytes()
+    splits = 1 + size // spark._jconf.filesMaxPartitionBytes()
     return df.repartition(tasks) if tasks >= 2 * splits else df
 
 

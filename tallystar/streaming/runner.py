@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.runtime import temporary_stages
 from tallystar.schema import Field, Table
+from tallystar.sources.files import Files
 from tallystar.sources.store import Draft, Store
 
 STATE_SETTINGS = {
@@ -53,8 +54,11 @@ def publish_batches(
     """Start, or resume, applying each batch to a draft of the store and publishing it.
 
     The query ends once it has caught up, unless ``every`` gives an interval such as ``"1 minute"``. Its checkpoint lies
-    in the store, so the two cannot get out of step.
+    in the store, so that the two are moved or retired together.
     """
+    checkpoint = f"{store.root}/_checkpoint"
+    if "batch_id" in store.current().notes and not Files(store.spark, checkpoint).names("offsets"):
+        raise FileNotFoundError(f"{checkpoint} is gone; without it, new batches would be taken for replays and skipped")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         draft = Store(batch.sparkSession, store.root).revise()
@@ -69,7 +73,7 @@ def publish_batches(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _defaults(stream.sparkSession, STATE_SETTINGS):
-        return writer.start(checkpointLocation=f"{store.root}/_checkpoint")
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def first_sightings(stream: DataFrame, key: list[str] | None = None) -> DataFrame:

@@ -95,6 +95,12 @@ def test_a_file_that_lands_with_an_old_timestamp_is_still_loaded(spark, store, t
     assert store.read(ORDER_LINES.name).count() == 2
 
 
+def test_a_store_that_has_lost_its_checkpoint_is_refused(spark, store, tmp_path):
+    store.revise().publish(batch_id=3)
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        csv_load.load_arriving_files(stream_csv_folder(spark, str(tmp_path)), store)
+
+
 def test_each_message_is_resolved_or_held_back_once(spark, store, awkward_dir, feed_with_stops):
     feed_with_stops(lambda feed: lookup.look_up_arriving_lines(feed, read_mart(spark, awkward_dir), store))
     for table, resolved in ((lookup.RESOLVED, True), (lookup.UNRESOLVED, False)):

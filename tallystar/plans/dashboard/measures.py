@@ -92,8 +92,8 @@ def year_over_year(
 ) -> DataFrame:
     """``revenue`` beside ``prior_revenue``, that of the same period a year earlier, and the growth in ``yoy_pct``.
 
-    A period gets a row if it has either figure. The year slicer chooses the periods shown but does not hide their
-    prior year, and a year without sales is never stood in for by an earlier one.
+    The year slicer does not hide the prior year: a chosen year shows every period that has either figure. With the
+    slicer open, the periods with sales of their own are shown. An earlier year never stands in for one without sales.
     """
     years = slicers.years
     with_prior = None if years is None else sorted({*years, *(year - 1 for year in years)})
@@ -104,7 +104,7 @@ def year_over_year(
     entries = f"stack(2, {period}, revenue, NULL, {a_year_on}, NULL, revenue) AS ({period}, revenue, prior_revenue)"
     both = revenue.select(*by, F.expr(entries)).groupBy(*by, period)
     both = both.agg(total("revenue").alias("revenue"), total("prior_revenue").alias("prior_revenue"))
-    shown = both if years is None else both.where(year.isin(list(years)))
+    shown = both.dropna(subset=["revenue"]) if years is None else both.where(year.isin(list(years)))
     return shown.withColumn("yoy_pct", percent(F.col("revenue") - F.col("prior_revenue"), F.col("prior_revenue")))
 
 

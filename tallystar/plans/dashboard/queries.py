@@ -87,7 +87,7 @@ def measure_prior_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth over the year before, for every country and year with sales."""
-    return year_over_year(read_mart(spark, data_dir), ["country"]).dropna(subset=["revenue"])
+    return year_over_year(read_mart(spark, data_dir), ["country"])
 
 
 def daily_shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

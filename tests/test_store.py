@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tallystar.operators.constraints import ConstraintError
 from tallystar.operators.frames import small_frame
 from tallystar.retail import CUSTOMER, ORDER_LINES
-from tallystar.runtime import run_together, stage, temporary_stages
+from tallystar.runtime import run_together, scratch_folder, spread, stage, temporary_stages
 from tallystar.sources.sinks import insert_into, replace_table
 from tallystar.sources.store import NotPublishedError
 from tests.made_up import GUESSED_TYPES, frame, line
@@ -83,6 +84,20 @@ def test_staged_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
+def test_a_file_of_one_row_group_is_spread_and_a_large_input_is_not(spark):
+    one_file = stage(spark.range(0, 200_000, 1, 1).selectExpr("md5(CAST(id AS STRING)) AS text"))
+    busy_tasks = spread(one_file).selectExpr("spark_partition_id()").distinct().count()
+    assert busy_tasks >= min(spark.sparkContext.defaultParallelism, 8)
+    large = spark.range(10**12)
+    assert spread(large) is large
+
+
 def test_temporary_stages_go_when_their_block_ends_and_others_stay(spark):
     def exists(df) -> bool:
         return Path(urlparse(df.inputFiles()[0]).path).exists()

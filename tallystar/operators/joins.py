@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.frames import column, unused_name
 from tallystar.runtime import fits_broadcast, shuffle_partitions
 
 # At most this many keys are salted, each this many ways. Milder skew is left to adaptive execution.
@@ -21,8 +22,6 @@ MAX_SALTS = 2000
 # The share of keys counted to spot the hot ones. It decides only where rows meet; every row is joined either way.
 PROBED_SHARE = 0.01
 
-_SALT = "_salt"
-
 
 class Lookup(NamedTuple):
     """A table and the columns, named and typed alike on both sides, to join on.
@@ -75,8 +74,10 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
 def _salted(rows: DataFrame, step: Lookup, hot_keys: list[int]) -> DataFrame:
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     is_hot = F.xxhash64(*step.on).isin(hot_keys)
+    hashable = [column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition number separates exact copies. Unlike a random salt, it is the same when a lost task runs again.
-    salt = F.when(is_hot, F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    repeated = step._replace(table=step.table.withColumn(_SALT, every_salt), on=[*step.on, _SALT])
-    return _join(rows.withColumn(_SALT, salt), repeated).drop(_SALT)
+    name = unused_name("_salt", rows, step.table)
+    repeated = step._replace(table=step.table.withColumn(name, every_salt), on=[*step.on, name])
+    return _join(rows.withColumn(name, salt), repeated).drop(name)

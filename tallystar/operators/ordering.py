@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.runtime import checkpoint
+from tallystar.runtime import checkpoint, shuffle_partitions
 
 _RANGE, _POSITION, _GROUP = "_range", "_position", "_group"
 
@@ -87,7 +87,7 @@ def running(
         is_edge = shift(_POSITION).over(inside).isNull()
         results.append(F.when(is_edge, F.col(f"_carried_{name}")).otherwise(shift(source).over(inside)).alias(name))
     # The window insists on a shuffle. Sending each range to a task of its own keeps it even, and one block per task.
-    by_range = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    by_range = ranged.repartitionById(shuffle_partitions(df.sparkSession), _RANGE)
     return by_range.join(F.broadcast(carried), [_GROUP, _RANGE], "left").select(*df.columns, *results)
 
 

@@ -10,10 +10,14 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from io import BytesIO
+from pathlib import Path
 from typing import TypeVar
 from uuid import uuid4
+from weakref import WeakSet
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources.files import ScratchFolder
@@ -24,6 +28,7 @@ MAX_PARALLEL_ACTIONS = 12
 MIN_BYTES_PER_HEAVY_TASK = 128 * 1024
 
 _temporary: ContextVar[list[ScratchFolder]] = ContextVar("temporary_stages")
+_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -42,6 +47,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package on executors where it is not installed. It is sent once per application."""
+    package = Path(__file__).parent
+    # A package that is no folder came as an archive through ``--py-files``, and so the executors have it.
+    if spark.sparkContext in _supplied or not package.is_dir():
+        return
+    content = BytesIO()
+    with ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder, name = ScratchFolder(spark, _shared_root(spark)), f"{package.name}-{uuid4().hex}.zip"
+    folder.create_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
+    _supplied.add(spark.sparkContext)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and cut its lineage."""
     context = df.sparkSession.sparkContext

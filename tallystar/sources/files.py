@@ -21,6 +21,11 @@ class Files:
         self._folder = self._path(folder)
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full name, with its file system."""
+        return self._system.makeQualified(self._folder).toString()
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._system.isFile(self._folder)
@@ -42,11 +47,14 @@ class Files:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
+        self.create_bytes(name, content.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         unfinished, final = self._path(self._folder, f"_{uuid4().hex}"), self._path(self._folder, name)
         stream = self._system.create(unfinished, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(unfinished, final):

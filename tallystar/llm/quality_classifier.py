@@ -84,7 +84,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: KernelRidge = Kern
 
         upper = summed(rows, add_equations, (settings.features + 1,) * 2)
         gram = (upper + np.triu(upper, 1).T)[:-1, :-1]
-        inverse = np.linalg.inv(gram + settings.penalty * np.eye(settings.features))
+        # Not ``inv``: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark does at its start.
+        inverse = np.linalg.pinv(gram + settings.penalty * np.eye(settings.features), hermitian=True)
         weights = inverse @ upper[:-1, -1]
 
         def left_out_score(values, targets):

@@ -20,12 +20,13 @@ from tallystar.llm.corpus import for_workers, summed
 from tallystar.llm.words import Words, lower_words
 
 _PASSAGES_PER_STEP = 1024
+_PASSAGES_PER_DENSE_BLOCK = 64
 _SLICES = 128
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Passages are two ``stride`` words long and overlap by one. Words are hashed into ``buckets``.
+    """A passage starts every ``stride`` words and is twice that long. Words are hashed into ``buckets``.
 
     The SVD keeps ``rank`` directions. It works with ``oversampling`` more, and refines them ``power_steps`` times.
     """
@@ -68,8 +69,10 @@ class Passages(NamedTuple):
         return vectors
 
 
-def passages_of(words: Words, hashes: np.ndarray, space: LatentSpace) -> Iterator[Passages]:
-    """All passages of a batch of texts, in bounded portions. Every word lies in at least one."""
+def passages_of(
+    words: Words, hashes: np.ndarray, space: LatentSpace, portion: int = _PASSAGES_PER_STEP
+) -> Iterator[Passages]:
+    """All passages of a batch of texts, a ``portion`` at a time. Every word lies in at least one."""
     sizes = np.diff(words.bounds)
     half_counts = np.where(sizes > 0, np.maximum(-(-sizes // space.stride), 2), 0)
     half_bounds = np.concatenate([[0], np.cumsum(half_counts)])
@@ -78,8 +81,8 @@ def passages_of(words: Words, hashes: np.ndarray, space: LatentSpace) -> Iterato
     first = ranges(half_bounds[:-1], np.maximum(half_counts - 1, 0))
     texts = owners(half_bounds)[first]
     starts = (first - half_bounds[texts]) * space.stride
-    for start in range(0, len(first), _PASSAGES_PER_STEP):
-        some = slice(start, start + _PASSAGES_PER_STEP)
+    for start in range(0, len(first), portion):
+        some = slice(start, start + portion)
         low, high = first[some][[0, -1]]
         yield Passages(texts[some], starts[some], first[some] - low, halves[low : high + 2])
 
@@ -131,14 +134,13 @@ def _times_gram(texts: DataFrame, idf: np.ndarray, basis: np.ndarray, space: Lat
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         basis, total = shared.value, np.zeros_like(shared.value)
-        for batch, passages in _all_passages(batches, space):
+        for batch, passages in _all_passages(batches, space, _PASSAGES_PER_DENSE_BLOCK):
             buckets, rows, counts = passages.terms(space)
-            values = counts * idf[buckets]
+            values, used = counts * idf[buckets], buckets[run_starts(buckets)]
             scales = np.sqrt(batch["weight"].to_numpy()[passages.texts] / np.bincount(rows, values**2))
-            values = (values * scales[rows]).astype(np.float32)[:, None]
-            by_row, by_bucket = np.argsort(rows, kind="stable"), run_starts(buckets)
-            projected = np.add.reduceat(values[by_row] * basis[buckets[by_row]], run_starts(rows[by_row]))
-            total[buckets[by_bucket]] += np.add.reduceat(values * projected[rows], by_bucket)
+            block = np.zeros((len(scales), len(used)), np.float32)
+            block[rows, np.searchsorted(used, buckets)] = values * scales[rows]
+            total[used] += block.T @ (block @ basis[used])
         for number, part in enumerate(np.array_split(total, _SLICES)):
             yield pa.record_batch({"slice": [number], "values": [part.tobytes()]})
 
@@ -152,8 +154,10 @@ def _times_gram(texts: DataFrame, idf: np.ndarray, basis: np.ndarray, space: Lat
     return np.frombuffer(b"".join(values for _, values in slices), np.float32).reshape(basis.shape)
 
 
-def _all_passages(batches: Iterator[pa.RecordBatch], space: LatentSpace) -> Iterator[tuple[pa.RecordBatch, Passages]]:
+def _all_passages(
+    batches: Iterator[pa.RecordBatch], space: LatentSpace, portion: int = _PASSAGES_PER_STEP
+) -> Iterator[tuple[pa.RecordBatch, Passages]]:
     for batch in small_batches(batches):
         words = lower_words(batch["text"])
-        for passages in passages_of(words, words.hashes(), space):
+        for passages in passages_of(words, words.hashes(), space, portion):
             yield batch, passages

@@ -30,8 +30,8 @@ class KernelRidge:
     """``bandwidth`` is the kernel's width in standard deviations of the statistics, and ``penalty`` the ridge."""
 
     features: int = 256
-    bandwidth: float = 4.0
-    penalty: float = 0.1
+    bandwidth: float = 8.0
+    penalty: float = 0.01
     seed: int = 0
 
 

@@ -75,8 +75,8 @@ class WeakSupervision:
     max_labelled: int = 20_000
     max_examples: int = 40_000
     max_terms: int = 1000
-    error_cost: float = 2.0
-    min_gain: float = 2.5
+    error_cost: float = 4.0
+    min_gain: float = 2.0
 
 
 class Voters(NamedTuple):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched
@@ -18,6 +19,11 @@ CACHE_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 120
 _PIECES_PER_CALL = 4096
 
+# The kinds of the characters of one or two bytes. Nothing is assumed about longer ones.
+_VISIBLE, _LETTER = 1, 2
+_KINDS = np.array([_VISIBLE * (not c.isspace()) + _LETTER * c.isalpha() for c in map(chr, range(0x800))], np.uint8)
+_KINDS_OF_BYTES = np.pad(_KINDS[:0x80], (0, 0x80))
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
@@ -28,24 +34,26 @@ def encoder_for(definition: str) -> Encoder:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, as little-endian 32-bit integers.
 
-    A byte-level tokenizer always starts a new token at a space that follows a visible character. Texts are cut there,
-    and each distinct piece is encoded only once, which is many times faster. Other tokenizers get whole texts.
+    A byte-level tokenizer always starts a new token where white space follows a visible character, and where
+    punctuation follows a letter. Texts are cut there, and each distinct piece is encoded only once, which is many times
+    faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_at_spaces(self._tokenizer)
+        self._openers = _openers(self._tokenizer)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. No text may be null."""
-        if not self._may_cut:
+        if not self._openers.any():
             return list(self._encode_each(texts.to_pylist()))
         data, offsets = utf8(texts)
-        is_cut = _spaces_after_words(data)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = _kinds(data)[:-1] & self._openers.take(data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -70,21 +78,26 @@ class Encoder:
                 yield np.array(encoding.ids, ID_TYPE).tobytes()
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+def _openers(tokenizer: Tokenizer) -> np.ndarray:
+    """Per byte, the kind of character after which it is sure to start a token. All zero if that is not known."""
+    openers = np.zeros(0x100, np.uint8)
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+    if (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-    )
-
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces that follow a character from ``!`` to ``~`` or from U+00C0 to U+07FF, which are never blank."""
-    is_visible = (data > ord(" ")) & (data <= ord("~"))
-    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & (data[1:] == ord(" "))
-    return is_cut
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+    ):
+        openers[list(string.whitespace.encode())] = _VISIBLE
+        openers[list(string.punctuation.encode())] = _LETTER
+        openers[[byte for token in added for byte in token.content.encode()]] = 0
+    return openers
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """For each byte, the kind of the character that ends with it."""
+    kinds = _KINDS_OF_BYTES.take(data)
+    leads = np.flatnonzero((data >= 0xC2) & (data <= 0xDF))
+    kinds[leads + 1] = _KINDS[(data[leads].astype(np.intp) & 0x1F) << 6 | data[leads + 1] & 0x3F]
+    return kinds

@@ -29,7 +29,7 @@ from tallystar.llm.tokens import ID_TYPE, encoder_for
 from tallystar.runtime import stage
 
 # The leftovers of this many partitions are merged in one task, which leaves one short sequence.
-PARTITIONS_PER_MERGE = 32
+PARTITIONS_PER_MERGE = 8
 
 _TEXT_BYTES_PER_STEP = 2**21
 _SEQUENCE_BITS = 32

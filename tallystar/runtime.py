@@ -48,7 +48,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this package on executors where it is not installed. It is sent once per application."""
+    """Let Python workers import this package where it is not installed. It is sent once per application."""
     package = Path(__file__).parent
     # A package that is no folder came as an archive through ``--py-files``, and so the executors have it.
     if spark.sparkContext in _supplied or not package.is_dir():
@@ -123,13 +123,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small scan out to more cores, ahead of work that is heavy per row.
 
-    A Parquet row group cannot be split, so an input is only sure to give one task per full-sized split. One that is
-    large enough to occupy the cluster even so is left alone.
+    A Parquet row group cannot be split, so an input is only sure to give one task per file or full-sized split. One
+    that occupies the cluster even so is left alone.
     """
     spark, size = df.sparkSession, estimated_bytes(df)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_HEAVY_TASK)
     splits = 1 + size // spark._jconf.filesMaxPartitionBytes()
-    return df.repartition(tasks) if tasks >= 2 * splits else df
+    return df.repartition(tasks) if tasks >= 2 * splits and tasks >= 2 * len(df.inputFiles()) else df
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

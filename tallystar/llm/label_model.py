@@ -20,7 +20,7 @@ _PRIOR_LABELS = np.array([9.0, 1.0])
 
 
 class LabelModel(NamedTuple):
-    """``rates[label, voter, parent's vote, vote]`` is the chance of a vote. The first voter has no parent.
+    """``rates[label, voter, parent's vote, vote]`` is the chance of a vote. An independent voter is its own parent.
 
     ``accuracies`` is the chance of label 1 when a voter fires, and ``correlations`` the correlation of every two voters
     that remains once the label is known.
@@ -62,14 +62,17 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     singles, totals = pairs[:, voters, voters].sum(axis=2), weights.sum(axis=1)
 
     expected = np.einsum("yia,yjb,y->yijab", singles, singles, 1 / np.maximum(totals, 1e-9))
-    parents = _strongest_tree((pairs * np.log((pairs + 1e-9) / (expected + 1e-9))).sum(axis=(0, 3, 4)))
+    gains = (pairs * np.log((pairs + 1e-9) / (expected + 1e-9))).sum(axis=(0, 3, 4))
+    parents = _strongest_tree(gains)
+    # A dependency costs two more rates, and is kept only if the Bayesian information criterion says that it pays.
+    parents = np.where(gains[parents, voters] > np.log1p(totals.sum()), parents, voters)
     covariances = (pairs - expected)[..., 1, 1].sum(axis=0)
     spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-9))
 
     # A rate under a rarely seen vote of the parent falls back on the voter's own rate.
     own_rates = _shares(singles + _PRIOR_COUNTS[:, None])
     rates = _shares(pairs[:, parents, voters] + 2 * own_rates[:, :, None])
-    rates[:, 0] = own_rates[:, 0, None]
+    rates = np.where((parents == voters)[:, None, None], own_rates[:, :, None], rates)
     priors = _shares(totals + _PRIOR_LABELS)
     accuracies = _shares(own_rates[..., 1].T * priors)[:, 1]
     return LabelModel(priors, parents, rates, accuracies, covariances / np.outer(spreads, spreads))

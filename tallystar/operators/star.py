@@ -42,7 +42,7 @@ class LineSource(Protocol):
         """Rows on which summing the ``amounts`` by the columns ``by``, or anything coarser, gives the lines' totals."""
 
     def contenders(self, columns: Sequence[str], highest: str, n: int) -> DataFrame:
-        """Lines that include every line which ranks, or ties, among the ``n`` with the ``highest`` figure."""
+        """Lines that include all which rank or tie among the ``n`` with the ``highest`` figure, and all without one."""
 
 
 def _any_of(conditions: list[Column]) -> Column:
@@ -132,8 +132,9 @@ class Star:
         # If n of the highest fact rows find their dimensions, nothing below the last of them has to be shuffled.
         trial = self.fact.select(*self._fact_columns(columns)).orderBy(F.desc(highest)).limit(n * _TRIAL_FACTOR)
         best = self._joined(trial, columns).orderBy(F.desc(highest)).limit(n)
-        found, lowest = best.agg(F.count("*"), F.min(highest)).first()
-        return (self.where(F.col(highest) >= lowest) if found == n else self).lines(*columns)
+        found, lowest = best.agg(F.count(highest), F.min(highest)).first()
+        may_rank = F.col(highest).isNull() | (F.col(highest) >= lowest)
+        return (self.where(may_rank) if found == n else self).lines(*columns)
 
     def _fact_columns(self, columns: Sequence[str]) -> list[str]:
         """The columns of the fact that lead to the wanted ones and to the sliced attributes."""

@@ -1,97 +1,111 @@
-"""Next year's monthly revenue per market.
+"""Next year's monthly revenue per market, as its level times its growth times the season.
 
-One market's month is noisy, but growth and seasons are much the same everywhere. So both are learned from all markets
-together, and each market gets its share of the result. Spark adds up the lines; only one total per calendar month is
-collected for the fit.
+Each market has a growth rate and a season of its own. They are drawn towards those of all markets as far as the market's
+own history is noisy, so a small market borrows from the large ones and a steady one is left alone. Everything is a median
+of logarithms, so a bulk order or a stray date moves nothing and no figure has to be clipped.
 """
 
 from __future__ import annotations
 
-from statistics import fmean, median
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import TOTAL, ratio, total
+from tallystar.functions.money import TOTAL, total
 from tallystar.operators.star import LineSource
-from tallystar.runtime import checkpoint
-
-# A short or ragged history is not trusted to show revenue more than halving or doubling every year.
-GROWTH_LIMITS = (0.5, 2.0)
-# Growth is not compounded further back than this, so that a stray ancient date cannot overflow it.
-MAX_YEARS_OF_GROWTH = 20
-# A month further than this factor from the same month's usual level is taken for a one-off, such as a bulk order.
-ONE_OFF_FACTOR = 1.5
+from tallystar.runtime import stage
 
-# Revenue by (years before the forecast year, month).
-History = dict[tuple[int, int], float]
+# For normal noise: the interquartile range in standard deviations, and how much more a median varies than a mean.
+_QUARTILE_SPAN, _MEDIAN_VARIANCE = 1.349, 1.571
+_NO_NOISE = 1e-9
 
 
 def forecast_revenue(source: LineSource, year: int = 2014, by: str = "market") -> DataFrame:
     """The twelve months of ``year`` for each group with earlier lines: actual, prior-year and ``forecast`` revenue.
 
-    Only lines ordered before ``year`` influence the forecast.
+    Only lines ordered before ``year`` influence the forecast. Where they give no finite one, it is the prior year.
     """
-    monthly = checkpoint(
+    monthly = stage(
         source.subtotals([by, "order_date"], sales=F.col("sales"))
         .dropna()
-        .groupBy(by, (year - F.year("order_date")).alias("age"), F.month("order_date").alias("month"))
-        .agg(total("sales").alias("revenue"))
+        .groupBy(F.col(by).alias("group"), year - F.year("order_date"), F.month("order_date"))
+        .agg(total("sales"))
+        .toDF("group", "age", "month", "revenue")
     )
     earlier = monthly.where("age > 0")
-    totals = earlier.groupBy("age", "month").sum("revenue").collect()
-    expected = _expected_totals({(age, month): float(revenue) for age, month, revenue in sorted(totals)})
-
-    share = F.zeroifnull(ratio(F.sum("revenue"), F.lit(sum(revenue for *_, revenue in totals))))
-    forecasts = (
-        earlier.groupBy(by)
-        .agg(share.alias("share"))
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .withColumn("forecast", F.col("share") * F.get(F.lit(expected), F.col("month") - 1))
-    )
-    actual = monthly.groupBy(by, "month").agg(
+    months = earlier.select("group").distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    actual = monthly.groupBy("group", "month").agg(
         total(F.when(F.col("age") == 0, F.col("revenue"))).alias("revenue"),
         total(F.when(F.col("age") == 1, F.col("revenue"))).alias("prior_revenue"),
     )
-    return forecasts.join(actual, [by, "month"], "left").select(
-        by,
+    joined = _predict(months, _history(earlier.where("revenue > 0"))).join(actual, ["group", "month"], "left")
+    return joined.select(
+        F.col("group").alias(by),
         F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start"),
         *(F.zeroifnull(name).cast(TOTAL).alias(name) for name in ("revenue", "prior_revenue")),
-        "forecast",
+        F.expr("IF(forecast < double('inf'), forecast, double(zeroifnull(prior_revenue))) AS forecast"),
     )
 
 
-def _expected_totals(history: History) -> list[float]:
-    """January to December: the month's earlier totals, grown forward and pooled. An unseen month gets the mean."""
-    history = _without_one_offs(history)
-    steps = _year_on_year(history)
-    growth = _clipped(sum(now for now, _ in steps) / sum(before for _, before in steps), *GROWTH_LIMITS) if steps else 1
-    expected = {}
-    for month in {month for _, month in history}:
-        ages = [age for age, of in history if of == month]
-        expected[month] = sum(history[age, month] for age in ages) / sum(_level(growth, age) for age in ages)
-    return [expected.get(month, fmean(expected.values() or [0.0])) for month in range(1, 13)]
-
-
-def _without_one_offs(history: History) -> History:
-    """Pull each total back towards the median of its month, going by median growth, which a few spikes cannot move."""
-    growth = _clipped(median([now / before for now, before in _year_on_year(history)] or [1]), *GROWTH_LIMITS)
-    grown = {(age, month): revenue / _level(growth, age) for (age, month), revenue in history.items()}
-    usual = {month: median(value for (_, of), value in grown.items() if of == month) for month in {m for _, m in grown}}
-    limits = {month: (value / ONE_OFF_FACTOR, value * ONE_OFF_FACTOR) for month, value in usual.items()}
-    return {(age, month): _clipped(grown[age, month], *limits[month]) * _level(growth, age) for age, month in grown}
-
-
-def _year_on_year(history: History) -> list[tuple[float, float]]:
-    """Each total with that of a year before, where there is a positive one."""
-    steps = [(revenue, history.get((age + 1, month), 0)) for (age, month), revenue in history.items()]
-    return [(now, before) for now, before in steps if before > 0]
-
+def _history(earlier: DataFrame) -> DataFrame:
+    """Each month's ``log_revenue``, and how many years and months with any sales it lies back."""
+    periods = sorted((age, -month) for age, month in earlier.select("age", "month").distinct().collect())
+    years = F.lit(sorted({age for age, _ in periods})).cast("array<int>")
+    months = F.lit([12 * age + back for age, back in periods]).cast("array<int>")
+    return earlier.select(
+        "group",
+        "month",
+        F.log("revenue").alias("log_revenue"),
+        F.array_position(years, F.col("age")).alias("years_back"),
+        F.array_position(months, F.expr("12 * age - month")).alias("months_back"),
+    )
 
-def _level(growth: float, age: int) -> float:
-    """The size of an earlier year relative to the forecast year."""
-    return growth ** -min(age, MAX_YEARS_OF_GROWTH)
 
+def _trends(history: DataFrame) -> DataFrame:
+    """Per group, the yearly log ``growth`` and the ``noise``, the variance of a month's log revenue.
 
-def _clipped(value: float, one_end: float, other_end: float) -> float:
-    return median([value, one_end, other_end])
+    How far the groups' true rates differ is estimated as by DerSimonian and Laird, "Meta-Analysis in Clinical Trials".
+    """
+    years = Window.partitionBy("group", "month").orderBy("years_back")
+    slopes = [
+        (F.col("log_revenue") - F.lead("log_revenue", gap).over(years))
+        / (F.lead("years_back", gap).over(years) - F.col("years_back"))
+        for gap in (1, 2)
+    ]
+    steps = history.select("group", F.array(*slopes).alias("steps")).select("group", F.explode("steps").alias("step"))
+    scatter = ((F.percentile("step", 0.75) - F.percentile("step", 0.25)) / _QUARTILE_SPAN) ** 2
+    figures = F.median("step").alias("rate"), scatter.alias("scatter"), F.count("step").alias("steps")
+    own = stage(steps.groupBy("group").agg(*figures))
+
+    # Two steps of the usual scatter are added, or a group with a single step would look free of noise.
+    usual = own.agg(F.zeroifnull(F.percentile_approx("scatter", 0.5))).first()[0]
+    own = own.withColumn("noise", (F.zeroifnull("scatter") * F.col("steps") + 2 * usual) / (F.col("steps") + 2))
+    weight, rate = F.col("steps") / (_MEDIAN_VARIANCE * F.col("noise") + _NO_NOISE), F.zeroifnull("rate")
+    mean = F.try_divide(F.sum(weight * rate), F.sum(weight))
+    excess = F.sum(weight * rate**2) - mean * F.sum(weight * rate) - (F.count("rate") - 1)
+    between = F.greatest(F.try_divide(excess, F.sum(weight) - F.try_divide(F.sum(weight**2), F.sum(weight))), F.lit(0))
+    pooled, variety = own.agg(F.zeroifnull(mean), between).first()
+    trust = variety * weight / (variety * weight + 1)
+    return own.select("group", (pooled + trust * (rate - pooled)).alias("growth"), "noise")
+
+
+def _predict(months: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``forecast`` for each ``(group, month)``. A window here holds one group's months at most."""
+    group = Window.partitionBy("group")
+    grown = history.join(_trends(history), "group").withColumn("grown", F.expr("log_revenue + growth * years_back"))
+    grown = stage(grown.withColumn("usual", F.median("grown").over(group)))
+    yearly = grown.groupBy("month", "years_back").agg(F.expr("ln(try_divide(sum(exp(grown)), sum(exp(usual)))) AS lift"))
+    shared = dict(yearly.groupBy("month").agg(F.median("lift")).collect())
+    season = F.lit([shared.get(month) or 0.0 for month in range(1, 13)])[F.col("month") - 1]
+
+    adjusted = grown.withColumn("adjusted", F.col("grown") - season)
+    # A group that sells only now and then is expected to go on doing so.
+    level = F.median("adjusted") + F.log(F.count("*") / F.max("months_back"))
+    levels = adjusted.groupBy("group").agg(level.alias("level"))
+    residues = adjusted.withColumn("residue", F.col("adjusted") - F.median("adjusted").over(group))
+    chance = _MEDIAN_VARIANCE * F.max("noise") / F.count("*")
+    own = residues.groupBy("group", "month").agg(F.median("residue").alias("residue"), chance.alias("chance"))
+    trust = F.greatest(1 - F.try_divide("chance", F.median(F.col("residue") ** 2).over(group)), F.lit(0))
+    own = own.select("group", "month", (trust * F.col("residue")).alias("own_season"))
+
+    known = months.join(levels, "group", "left").join(own, ["group", "month"], "left")
+    return known.select("group", "month", F.exp(F.col("level") + season + F.zeroifnull("own_season")).alias("forecast"))

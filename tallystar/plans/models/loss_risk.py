@@ -21,16 +21,19 @@ from tallystar.sources.store import Snapshot, Store
 CATEGORIES = ["sub_category", "market", "ship_mode"]
 FIGURES = ["discount", "freight_share", "freight_share_of_list_price"]
 
-# Freight above twice the sales is a certain loss, and a line without sales has no finite share.
+# Freight above twice the sales is a certain loss.
 MAX_FREIGHT_SHARE = 2.0
 
 
-def line_features(star: Star) -> DataFrame:
-    """Every line with its order ``year``, the label ``is_loss``, and features that never touch profit."""
+def line_features(star: Star, max_freight_share: float = MAX_FREIGHT_SHARE) -> DataFrame:
+    """Every line with its order ``year``, the label ``is_loss``, and features that never touch profit.
+
+    Freight counts as at most ``max_freight_share`` times the sales, which is also the share of a line without sales.
+    """
     figures = ["sales", "discount", "shipping_cost", "profit"]
     lines = star.with_unmatched().lines("row_id", "order_date", *CATEGORIES, *figures)
     discount = F.col("discount").cast("double")
-    share = F.least(F.abs(ratio(F.col("shipping_cost"), F.col("sales"))), F.lit(MAX_FREIGHT_SHARE))
+    share = F.least(F.abs(ratio(F.col("shipping_cost"), F.col("sales"))), F.lit(max_freight_share))
     return lines.select(
         "row_id",
         F.year("order_date").alias("year"),
@@ -70,13 +73,15 @@ def errors(scored: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def publish_loss_risk(star: Star, store: Store, year: int = 2014) -> Snapshot:
+def publish_loss_risk(
+    star: Star, store: Store, year: int = 2014, max_freight_share: float = MAX_FREIGHT_SHARE
+) -> Snapshot:
     """Learn from the years before ``year``, save the model, and score that year's lines with the saved model.
 
     Publishes the tables ``scores`` and ``errors``; the note ``model`` holds the model's path. With no earlier lines
     there is no model, and every line gets even odds.
     """
-    features = stage(line_features(star))
+    features = stage(line_features(star, max_freight_share))
     history, latest = features.where(F.col("year") < year), features.where(F.col("year") == year)
     draft = store.rebuild()
     if history.isEmpty():

@@ -1,13 +1,14 @@
 """Proposing a star for a flat table from nothing but its types and its data.
 
-Spark measures every column and every plausible dependency on the whole table. The proposal is then drawn from those
-figures, one row per column or pair of columns.
+Spark measures every column and every pair of descriptive columns on the whole table. The proposal is then drawn from
+those figures, one row per column or pair of columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import permutations
 from math import prod
 from typing import NamedTuple
 
@@ -19,9 +20,6 @@ from tallystar.operators.dependencies import estimate_disagreement, measure_depe
 from tallystar.operators.frames import small_frame
 from tallystar.operators.profiling import column_cardinality
 
-# Pairs estimated to disagree more often than this are far from any dependency, and are not counted exactly.
-PLAUSIBLE_DISAGREEMENT = 0.5
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -82,14 +80,13 @@ def propose_star(df: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFr
     if grain and uniqueness[grain] >= thresholds.grain_uniqueness:
         places[grain] = _GRAIN
 
-    rough = estimate_disagreement(df, unplaced(), unplaced() + dates).dropna().collect() if unplaced() else []
-    for name, other, disagreement in rough:
-        fixes_a_date = other in dates and disagreement <= 1 - thresholds.strength
+    rough = estimate_disagreement(df, unplaced(), dates).dropna().collect() if unplaced() and dates else []
+    for name, _, disagreement in rough:
+        fixes_a_date = disagreement <= 1 - thresholds.strength
         if fixes_a_date and uniqueness[name] >= thresholds.degenerate_uniqueness:
             places[name] = _DEGENERATE
 
-    plausible = [(a, b) for a, b, disagreement in rough if a != b and disagreement < PLAUSIBLE_DISAGREEMENT]
-    ties = _measure_ties(df, sorted(pair for pair in plausible if not places.keys() & set(pair)))
+    ties = _measure_ties(df, sorted(permutations(unplaced(), 2)))
     strong = {pair: tie for pair, tie in ties.items() if tie.strength >= thresholds.strength}
     for columns in _tied_together(strong):
         places |= _dimension([name for name in df.columns if name in columns], ties, distinct, thresholds)

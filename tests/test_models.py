@@ -61,6 +61,21 @@ def test_the_forecast_continues_growth_and_season_and_ignores_the_future(spark):
     assert {(row.market, row.month_start.month): row.forecast for row in forecast} == pytest.approx(expected)
 
 
+def test_each_market_keeps_its_own_trend_and_season_however_steep(spark):
+    def sales(market: str, year: int, month: int) -> float:
+        return 100 * 3 ** (year - 2011) * month if market == "Rising" else 8000 * 0.5 ** (year - 2011) * (13 - month)
+
+    cells = [(market, month) for market in ("Rising", "Falling") for month in range(1, 13)]
+    rows = [
+        line(0, market=market, order_date=f"{year}-{month:02d}-01", sales=sales(market, year, month))
+        for market, month in cells
+        for year in (2011, 2012, 2013)
+    ]
+    forecast = forecast_revenue(Flat(frame(spark, rows))).collect()
+    expected = {(market, month): sales(market, 2014, month) for market, month in cells}
+    assert {(row.market, row.month_start.month): row.forecast for row in forecast} == pytest.approx(expected)
+
+
 def test_a_bulk_order_and_an_ancient_date_do_not_carry_the_forecast_away(spark):
     rows = [line(0, order_date=f"{year}-{month:02d}-01") for year in (2011, 2012, 2013) for month in range(1, 13)]
     rows += [line(0, order_date="2013-05-05", sales=1_000_000), line(0, order_date="0001-01-01")]

@@ -1,9 +1,11 @@
 """The business questions, on the raw table and on the star."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.operators.star import Flat
 from tallystar.plans.questions import answers, queries, sql
@@ -11,6 +13,7 @@ from tallystar.plans.questions.report import publish_answers
 from tallystar.sources.tables import read_mart
 from tests.duck import assert_matches
 from tests.made_up import frame, line, write_folder
+from tests.settings import AS_IF_LARGE, configured
 
 STATEMENTS = {
     queries.flat_top_lines: sql.FLAT_TOP_LINES,
@@ -126,3 +129,12 @@ def test_a_star_question_filters_first_and_joins_only_what_it_needs(spark, sampl
     assert "GreaterThan(discount,0.5000)" in losses and "mart_product" in losses and "mart_customer" not in losses
     assert "Join" not in plan_of(queries.star_order_count(spark, sample_dir))
     assert "GreaterThanOrEqual(sales," in plan_of(queries.star_top_lines(spark, sample_dir))
+
+
+def test_the_top_lines_are_the_same_with_and_without_broadcasts_null_sales_included(spark, sample_dir):
+    mart = read_mart(spark, sample_dir)
+    star = replace(mart, fact=mart.fact.withColumn("sales", F.expr("IF(pmod(hash(row_id), 3000) = 0, NULL, sales)")))
+    small = answers.top_lines(star).collect()
+    with configured(spark, AS_IF_LARGE):
+        assert answers.top_lines(star).collect() == small
+    assert {row.sales is None for row in small} == {True, False}

@@ -1,17 +1,19 @@
 """Items that share baskets, counted exactly, without pairing up everything in a large basket.
 
-Pairing is quadratic in the size of a basket, so three exact reductions come first:
+Pairing is quadratic in the size of a basket, so four exact reductions come first:
 
 * An item in fewer baskets than the minimum can be in no frequent pair.
 * Each item sits out of its largest baskets, one fewer than the minimum. A frequent pair still meets in its smallest
   common basket (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006), and the baskets sat out are then checked by
   lookup. A giant basket thus pairs only those of its items that are in enough even larger baskets.
+* Each item carries its baskets as a small bitmap of their hashes. Two bitmaps bound how many baskets their items can
+  share, so a pair that cannot reach the minimum is dropped as it is formed, or at the latest before it is stored.
 * What remains of a basket is cut into blocks, so that its pairs are spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import Lookup, lookup, lookup_each
@@ -23,6 +25,8 @@ SMALL_BASKET = 16
 # The number of items that one task pairs with the rest of their basket, as long as there are tasks to spare.
 BLOCK_SIZE = 64
 
+_BITMAP_WORDS = 4
+
 
 def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
     """Pairs of different items found together in at least ``min_baskets`` baskets.
@@ -37,9 +41,9 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
     items = stage(_frequent_items(contents, in_large, min_baskets))
 
     entrants = lookup(shared, items, ["item"], "inner").where("NOT array_contains(sat_out.basket, basket)")
-    meetings = _count_meetings(checkpoint(entrants.withColumn("sat_out", F.size("sat_out"))))
-    met = checkpoint(meetings.where(F.col("met") + F.col("could_have_missed") >= min_baskets))
+    met = checkpoint(_hopeful_pairs(stage(entrants.select("basket", "item", "sketch")), min_baskets))
 
+    items = items.drop("sketch")
     sides = [Lookup(items.toDF(f"item_{s}", f"baskets_{s}", f"sat_out_{s}"), [f"item_{s}"], "inner") for s in "ab"]
     pairs = _add_baskets_sat_out(checkpoint(lookup_each(met, sides)), in_large, min_baskets)
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b") / max(sizes.count(), 1)
@@ -47,26 +51,58 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
 
 
 def _frequent_items(contents: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
-    """``(item, baskets, sat_out)``, where ``sat_out`` lists the item's largest baskets as ``(size, basket)``."""
-    counts = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    """``(item, baskets, sat_out, sketch)``, where ``sat_out`` lists the item's largest baskets as ``(size, basket)``.
+
+    The sketch has the bitmaps of the baskets ``seen`` and ``skipped``, how many were skipped, and how many baskets
+    ``clash`` with the bit of another.
+    """
+    counts = contents.groupBy("item").agg(F.count("*").alias("baskets"), _bitmap().alias("seen"))
     largest = top_per_group(in_large, ["item"], [F.desc("size"), F.desc("basket")], min_baskets - 1)
-    lists = largest.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("size", "basket"))).alias("sat_out"))
-    return counts.join(lists, "item", "left").withColumn("sat_out", F.coalesce("sat_out", F.array()))
+    sat_out = F.sort_array(F.collect_list(F.struct("size", "basket"))).alias("sat_out")
+    lists = largest.groupBy("item").agg(sat_out, _bitmap().alias("skipped"))
+    items = counts.where(F.col("baskets") >= min_baskets).join(lists, "item", "left")
+    sketch = F.struct(
+        "seen",
+        "skipped",
+        F.size("sat_out").alias("skips"),
+        (F.col("baskets") - sum(F.bit_count(F.col("seen")[word]) for word in range(_BITMAP_WORDS))).alias("clash"),
+    )
+    items = items.withColumn("sat_out", F.coalesce("sat_out", F.array()))
+    return items.select("item", "baskets", "sat_out", sketch.alias("sketch"))
+
+
+def _bitmap() -> Column:
+    """Aggregate: a bit for every basket, in an array of longs."""
+    bit = f"pmod(hash(basket), {64 * _BITMAP_WORDS})"
+    words = (f"bit_or(IF({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0))" for word in range(_BITMAP_WORDS))
+    return F.array(*map(F.expr, words))
+
+
+def _hopeful_pairs(entrants: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that may still reach the minimum, with the number of baskets in which they have ``met``."""
+    blocks = F.least(F.ceil(F.col("count") / BLOCK_SIZE), F.lit(4 * shuffle_partitions(entrants.sparkSession)))
+    turnout = entrants.groupBy("basket").count().where("count > 1").select("basket", blocks.alias("blocks"))
+    entrants = stage(lookup(entrants, stage(turnout), ["basket"], "inner"))
+    hosts = entrants.select("basket", F.pmod(F.xxhash64("item"), "blocks"), "item", "sketch")
+    guests = entrants.select("basket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "item", "sketch")
+
+    def bits(of_word: str) -> str:
+        return " + ".join(f"bit_count({of_word.format(word)})" for word in range(_BITMAP_WORDS))
 
+    def may_miss(one: str, other: str) -> str:
+        return f"{one}.skips - zeroifnull({bits(f'{one}.skipped[{{0}}] & ~{other}.seen[{{0}}]')})"
 
-def _count_meetings(entrants: DataFrame) -> DataFrame:
-    """Per pair: the baskets in which it has ``met``, and the most it ``could_have_missed`` by an item sitting out."""
-    blocks = F.least(F.ceil(F.col("size") / BLOCK_SIZE), F.lit(4 * shuffle_partitions(entrants.sparkSession)))
-    hosts = entrants.select("basket", F.pmod(F.xxhash64("item"), blocks), "item", "sat_out")
-    guests = entrants.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), "item", "sat_out")
+    most_shared = f"{bits('a.seen[{0}] & b.seen[{0}]')} + least(a.clash, b.clash)"
+    most_missed = f"least(a.skips, b.skips, greatest({may_miss('a', 'b')}, {may_miss('b', 'a')}))"
     # A broadcast would leave the pairing to the few tasks that read the hosts.
     return (
-        hosts.toDF("basket", "block", "item_a", "sat_out_a")
+        hosts.toDF("basket", "block", "item_a", "a")
         .hint("merge")
-        .join(guests.toDF("basket", "block", "item_b", "sat_out_b"), ["basket", "block"])
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b", F.least("sat_out_a", "sat_out_b").alias("could_have_missed"))
-        .agg(F.count("*").alias("met"))
+        .join(guests.toDF("basket", "block", "item_b", "b"), ["basket", "block"])
+        .where(f"item_a < item_b AND {most_shared} >= {min_baskets}")
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("met"), F.expr(f"max({most_missed}) AS most_missed"))
+        .where(F.col("met") + F.col("most_missed") >= min_baskets)
     )
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.nulls import hash_or_null
 from tallystar.operators.frames import small_frame
-from tallystar.runtime import spread
+from tallystar.runtime import shuffle_partitions, spread, stage
 
 
 def conflict_counts(df: DataFrame, key: str, counts: Mapping[str, str]) -> DataFrame:
@@ -57,22 +57,12 @@ def estimate_disagreement(df: DataFrame, determinants: Sequence[str], dependents
 
 
 def measure_dependencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Test many ``(determinant, dependent)`` pairs in one scan, each on the rows where both columns are filled.
+    """Test many ``(determinant, dependent)`` pairs at once, each on the rows where both columns are filled.
 
     Per pair: ``row_count``; ``key_count``, the determinant's distinct values; ``violating_keys``, those with several
     dependent values; ``rows_to_fix``, the rows that do not carry their key's most frequent value; and ``holds``.
     """
-    # Two columns are counted together once, even if the dependency is tested in both directions.
-    couples = list(dict.fromkeys(tuple(sorted(pair)) for pair in pairs))
-    numbers = {pair: number for number, pair in enumerate(pairs)}
-    forward, backward = (_by_couple(numbers.get(couple[::step], "NULL") for couple in couples) for step in (1, -1))
-    per_key = (
-        _joint_counts(df, couples)
-        .selectExpr(f"stack(2, {forward}, a, {backward}, b) AS (pair, key)", "count")
-        .dropna(subset=["pair"])
-        .groupBy("pair", "key")
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
-    )
+    per_key = _agreement_per_key(df, pairs)
     figures = {
         "row_count": F.sum("rows"),
         "key_count": F.count("*"),
@@ -80,7 +70,7 @@ def measure_dependencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
         "rows_to_fix": F.sum(F.col("rows") - F.col("agreeing")),
     }
     per_pair = per_key.groupBy("pair").agg(*(figure.alias(name) for name, figure in figures.items()))
-    numbered = [(number, *pair) for pair, number in numbers.items()]
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
     return (
         small_frame(df.sparkSession, numbered, "pair int, determinant string, dependent string")
         .join(per_pair, "pair", "left")
@@ -89,22 +79,32 @@ def measure_dependencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
     )
 
 
-def _joint_counts(df: DataFrame, couples: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(couple, a, b, count)`` for every two non-null values that the numbered couples of columns take together."""
-    columns = sorted({name for couple in couples for name in couple})
-    as_text = ", ".join(f"CAST(`{name}` AS STRING)" for name in columns)
-    first, second = (_by_couple(columns.index(couple[side]) for couple in couples) for side in (0, 1))
-    # Picking values by number keeps the generated code small enough to be compiled, however many couples there are.
-    return (
-        spread(df.select(*columns))
-        .selectExpr(f"array({as_text}) AS values")
-        .selectExpr("values", f"explode(sequence(0, {len(couples) - 1})) AS couple")
-        .selectExpr("couple", f"values[{first}] AS a", f"values[{second}] AS b")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("couple", "a", "b")
-        .count()
-    )
+def _agreement_per_key(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """For each numbered ``pair`` and value of its determinant: the ``rows``, and those ``agreeing`` with the most.
 
-
-def _by_couple(numbers: Iterable) -> str:
-    return f"CAST(array({', '.join(map(str, numbers))}) AS ARRAY<INT>)[couple]"
+    A row is shuffled once per determinant, and taken apart into its dependents only where it arrives. Keys too frequent
+    for that are taken apart and counted where they are read, which is also where counting shrinks them most.
+    """
+    columns, determinants = sorted({name for pair in pairs for name in pair}), sorted({key for key, _ in pairs})
+    values = F.array(*(F.col(name).cast("string") for name in columns))
+    keys = F.array(*(F.col("values")[columns.index(name)] for name in determinants))
+    # Picking values by number keeps the generated code small enough to be compiled, however many pairs there are.
+    pairs_of = F.lit([[number for number, pair in enumerate(pairs) if pair[0] == name] for name in determinants])
+    dependent_of = F.lit([columns.index(dependent) for _, dependent in pairs])
+    key = ["determinant", "key"]
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.select(values.alias("values")).select(F.posexplode(keys).alias(*key), "values").dropna()
+
+    def agreement(rows: DataFrame) -> DataFrame:
+        tested = rows.withColumn("pair", F.explode(pairs_of[F.col("determinant")]))
+        counts = tested.select(*key, "pair", F.col("values")[dependent_of[F.col("pair")]].alias("value")).dropna()
+        counts = counts.groupBy(counts.columns).count().groupBy(*key, "pair")
+        return counts.agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
+
+    sizes = df.select(F.posexplode(F.array(*(F.col(name).cast("string") for name in determinants))).alias(*key))
+    # A crowded key would fill half a partition, so no determinant has more of them than twice the partitions.
+    is_crowded = F.col("count") * 2 * shuffle_partitions(df.sparkSession) > df.count()
+    crowded = F.broadcast(stage(sizes.dropna().groupBy(*key).count().where(is_crowded)))
+    ordinary = keyed(df).join(crowded, key, "left_anti").repartition(shuffle_partitions(df.sparkSession), *key)
+    return agreement(ordinary).union(agreement(keyed(df).join(crowded, key, "left_semi")))

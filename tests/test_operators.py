@@ -2,19 +2,20 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallystar.functions.nulls import ascending
-from tallystar.operators import cooccurrence
+from tallystar.operators import cooccurrence, sieve
 from tallystar.operators.compare import table_inventory
 from tallystar.operators.components import connected_components
 from tallystar.operators.frames import small_frame
 from tallystar.operators.joins import Lookup, lookup, lookup_each
 from tallystar.operators.levels import totals_by_level
 from tallystar.operators.ordering import dense_keys, running
+from tallystar.runtime import checkpoint
 
 
 def largest_share(df) -> float:
@@ -139,3 +140,24 @@ def test_duplicate_tables_need_the_same_rows_equally_often(spark):
     inventory = table_inventory(tables).collect()
     duplicates = defaultdict(lambda: None, a="b", b="a", reordered="a")
     assert inventory == [(name, 2, 3, 2, duplicates[name]) for name in sorted(tables)]
+
+
+@pytest.mark.parametrize("words", [1, sieve.MAX_WORDS])
+def test_sieved_joins_are_exact_however_full_the_bitmap_is(spark, as_if_large, monkeypatch, words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    rows = spark.range(300).selectExpr("id", "CAST(nullif(id % 100, 1) AS INT) AS key")
+    keys = spark.range(0, 100, 3).toDF("key")
+    listed = {n for n in range(300) if n % 100 % 3 == 0}
+    assert {row.id for row in sieve.keep_listed(rows, keys, ["key"]).collect()} == listed
+    assert sorted(row.id for row in sieve.drop_listed(rows, keys, ["key"]).collect()) == sorted({*range(300)} - listed)
+
+
+def test_hopeless_pairs_of_large_baskets_that_barely_overlap_are_never_stored(spark, monkeypatch):
+    side, stored = 31, []
+    # The items are the points of a plane and the baskets its lines in three directions, so two meet once at most.
+    rows = [(slope * side + (y + slope * x) % side, x * side + y) for slope, x, y in product(range(3), *[range(side)] * 2)]
+    rows += [(basket, item) for basket in (0, 40, 80) for item in (-1, -2)]
+    monkeypatch.setattr(cooccurrence, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    pairs = cooccurrence.frequent_pairs(small_frame(spark, rows, "basket int, item int"), "basket", "item", 3).collect()
+    assert (-2, -1, 3) in [row[:3] for row in pairs] and len(pairs) <= 3
+    assert max(df.count() for df in stored) < 20

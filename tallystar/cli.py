@@ -13,6 +13,7 @@ from pkgutil import walk_packages
 from pyspark.sql import DataFrame, SparkSession
 
 import tallystar
+from tallystar import plans, streaming
 from tallystar.operators.constraints import ConstraintError
 from tallystar.operators.star import Flat, Star
 from tallystar.plans.dashboard.measures import Slicers
@@ -20,17 +21,27 @@ from tallystar.plans.dashboard.pages import geography_page, product_page, refres
 from tallystar.plans.ingest.headers import CsvFormat
 from tallystar.plans.ingest.load import REJECTED_LINES, load_csv
 from tallystar.plans.quality.diagnostics import diagnose
-from tallystar.plans.quality.validation import Expectations, ValidationError, publish_checks, require_passed
+from tallystar.plans.quality.inventory import audit_layer
+from tallystar.plans.quality.validation import (
+    CHECKS,
+    Expectations,
+    ValidationError,
+    publish_checks,
+    require_passed,
+    require_valid,
+)
 from tallystar.plans.questions.report import control_totals, publish_answers
-from tallystar.plans.warehouse.build import build_star, open_star, table_sizes
+from tallystar.plans.warehouse.build import build_star, fold_changes, open_star, table_sizes
+from tallystar.plans.warehouse.catalog import register_star
 from tallystar.plans.warehouse.feed import merge_feed
+from tallystar.plans.warehouse.recovery import RECOVERED_LINES, recover_lines
 from tallystar.plans.workflow.run import csv_to_answers
 from tallystar.retail import LINE_FEED, ORDER_LINES, RETAIL
 from tallystar.session import build_session
-from tallystar.sources.csv_files import read_csv_folder, stream_csv_folder
+from tallystar.sources.csv_files import read_csv_folder
 from tallystar.sources.store import NotPublishedError, Store
 from tallystar.sources.tables import stream_declared
-from tallystar.streaming.csv_load import load_arriving_files
+from tallystar.streaming.csv_load import watch_csv_folder
 from tallystar.streaming.lookup import look_up_arriving_lines
 from tallystar.streaming.monitors import alert_on_order_conflicts, check_feed_daily
 from tallystar.streaming.revenue import keep_monthly_revenue
@@ -39,6 +50,7 @@ ARGUMENTS = {
     "csv_folder": {"help": "folder of exported CSV files"},
     "feed": {"help": "Parquet file or folder of change messages"},
     "target": {"help": "folder that holds the warehouse"},
+    "place": {"help": "a catalog schema, or the path of a folder of Parquet tables"},
     "stream": {"choices": ["feed_checks", "order_alerts", "lookups", "monthly_revenue"], "help": "the stage to keep"},
     "stage": {"help": "a subfolder of the target, such as raw, star or star_answers"},
     "table": {"help": "a table of that stage"},
@@ -53,6 +65,8 @@ ARGUMENTS = {
     "--last-year": {"type": int, "default": Expectations.last_year, "help": "year of the last order"},
     "--rows": {"type": int, "help": "number of rows that the raw table must have"},
     "--on": {"choices": ["flat", "star"], "default": "star", "help": "where to take the answers from"},
+    "--source": {"choices": ["raw", "repaired"], "default": "raw", "help": "the stage to take the lines from"},
+    "--schema": {"help": "a catalog schema, such as dw, whose views are to show the star afterwards"},
     "--page": {"choices": ["executive", "product", "geography"], "default": "executive"},
     "--years": {"type": int, "nargs": "+"},
     "--regions": {"nargs": "+"},
@@ -74,17 +88,6 @@ def _star(spark: SparkSession, args: Namespace) -> Star:
     return open_star(_stage(spark, args, "star").current(), RETAIL)
 
 
-def _star_as_first_seen(spark: SparkSession, args: Namespace, store: Store) -> Star:
-    """The version of the star from which the stream into ``store`` began, whatever has been merged since."""
-    stars = _stage(spark, args, "star")
-    if version := store.current().notes.get("star_version"):
-        return open_star(stars.at(version), RETAIL)
-    newest = stars.current()
-    star = open_star(newest, RETAIL)
-    store.revise().publish(star_version=newest.version)
-    return star
-
-
 def _csv_format(args: Namespace) -> CsvFormat:
     return CsvFormat(args.date_format, dict(args.rename or []))
 
@@ -100,6 +103,12 @@ def _saved(result: DataFrame, args: Namespace) -> DataFrame:
     return result.sparkSession.read.parquet(args.output)
 
 
+def _offered(store: Store, args: Namespace) -> DataFrame:
+    if args.schema:
+        register_star(store, RETAIL, args.schema)
+    return table_sizes(store.current(), RETAIL)
+
+
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """load, validate, answer, diagnose, build the star and answer again"""
     lines, target = read_csv_folder(spark, args.csv_folder, args.encoding), Store(spark, args.target)
@@ -116,15 +125,27 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """append CSV files to the raw table as they land"""
-    lines = stream_csv_folder(spark, args.csv_folder, args.encoding)
-    load_arriving_files(lines, _stage(spark, args, "raw"), args.every, _csv_format(args)).awaitTermination()
+    store = _stage(spark, args, "raw")
+    watch_csv_folder(args.csv_folder, store, args.every, _csv_format(args), args.encoding).awaitTermination()
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """check the raw table, and exit with 1 if it fails"""
-    report = publish_checks(_raw(spark, args), _stage(spark, args, "validation"), _expectations(args))
-    require_passed(report)
-    return report
+    """check the raw table and look for strays beside it, and exit with 1 on a failure"""
+    reports = publish_checks(_stage(spark, args, "raw"), _stage(spark, args, "validation"), _expectations(args))
+    require_valid(reports)
+    return reports.read(CHECKS)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """list the tables of any raw layer, and exit with 1 if one is a stray import"""
+    inventory = audit_layer(args.place, _stage(spark, args, "audit"), row_count=args.rows)
+    require_passed(inventory)
+    return inventory
+
+
+def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """repair what needs no judgement in a copy of the raw table"""
+    return recover_lines(_raw(spark, args), _stage(spark, args, "repaired")).read(RECOVERED_LINES)
 
 
 def _diagnose(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,8 +156,15 @@ def _diagnose(spark: SparkSession, args: Namespace) -> DataFrame:
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """rebuild the star from the raw table"""
     store = _stage(spark, args, "star")
-    build_star(_raw(spark, args), RETAIL, store, args.strict)
-    return table_sizes(store.current(), RETAIL)
+    build_star(_stage(spark, args, args.source).read(ORDER_LINES.name), RETAIL, store, args.strict)
+    return _offered(store, args)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """fold the changes of earlier merges into the files of the fact"""
+    store = _stage(spark, args, "star")
+    fold_changes(store, RETAIL)
+    return _offered(store, args)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -156,7 +184,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     elif args.stream == "lookups":
         query = look_up_arriving_lines(feed, _star(spark, args), store, args.every)
     else:
-        query = keep_monthly_revenue(feed, _star_as_first_seen(spark, args, store), store, args.every)
+        query = keep_monthly_revenue(feed, _star(spark, args), store, args.every)
     query.awaitTermination()
 
 
@@ -208,8 +236,11 @@ COMMANDS = {
     "watch": (_watch, *_CSV, "--every"),
     "validate": (_validate, "target", *_EXPECTED),
     "diagnose": (_diagnose, "target"),
-    "build": (_build, "target", "--strict"),
+    "audit": (_audit, "place", "target", "--rows"),
+    "recover": (_recover, "target"),
+    "build": (_build, "target", "--source", "--strict", "--schema"),
     "merge": (_merge, "feed", "target"),
+    "compact": (_compact, "target", "--schema"),
     "follow": (_follow, "feed", "target", "stream", "--every"),
     "answer": (_answer, "target", "--on"),
     "dashboard": (_dashboard, "target", "--page", "--years", "--regions", "--segments"),
@@ -221,8 +252,8 @@ COMMANDS = {
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every ``queries`` module, each of the form ``(spark, data_dir)``."""
-    found = walk_packages(tallystar.__path__, f"{tallystar.__name__}.")
+    """The public functions of the warehouse's ``queries`` modules, each of the form ``(spark, data_dir)``."""
+    found = [entry for part in (plans, streaming) for entry in walk_packages(part.__path__, f"{part.__name__}.")]
     return {
         name: function
         for module in (import_module(entry.name) for entry in found if entry.name.endswith(".queries"))

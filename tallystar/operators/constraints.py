@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, TimestampNTZType, TimestampType
 
 from tallystar.functions.nulls import any_null
 from tallystar.operators.frames import union_all
-from tallystar.schema import Table
+from tallystar.runtime import stage
+from tallystar.schema import Field, Table
 
 
 class ConstraintError(ValueError):
@@ -33,15 +35,19 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _count_per_column(df, {name: f"`{name}` IS NULL" for name in columns})
 
 
-def misfit_counts(df: DataFrame, table: Table) -> DataFrame:
-    """``(column_name, violations)``: the values that cannot take their declared type or exceed their length."""
-    conditions = {}
-    for field in table.fields:
-        fits = f"try_cast(`{field.name}` AS {field.type.simpleString()}) IS NOT NULL"
-        if field.max_length is not None:
-            fits += f" AND length(`{field.name}`) <= {field.max_length}"
-        conditions[field.name] = f"`{field.name}` IS NOT NULL AND NOT ({fits})"
-    return _count_per_column(df, conditions)
+def is_misfit(df: DataFrame, field: Field) -> Column:
+    """Whether a value is too long for its declared field, cannot take its type, or would be changed by taking it."""
+    value, source = F.col(field.name), df.schema[field.name].dataType
+    typed = value.try_cast(field.type)
+    fits = typed.isNotNull()
+    if field.max_length is not None:
+        fits &= F.length(typed) <= field.max_length
+    if source != field.type and isinstance(field.type, (IntegralType, DecimalType)):
+        # Through text, a float counts with the digits it shows and not with its binary tail.
+        fits &= value.cast("string").try_cast("decimal(38,18)").eqNullSafe(typed.try_cast("decimal(38,18)"))
+    if isinstance(field.type, DateType) and isinstance(source, (TimestampType, TimestampNTZType)):
+        fits &= typed.cast(source) == value
+    return value.isNotNull() & ~fits
 
 
 def rows_per_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,14 +71,27 @@ def orphans(df: DataFrame, column: str, parent: DataFrame, parent_key: str) -> D
     return rows_per_key(df.dropna(subset=[column]), [column]).join(known, column, "left_anti")
 
 
+def dangling_keys(df: DataFrame, parents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each foreign key, its distinct values that the one column of its parent lacks. ``df`` is scanned once."""
+    if not parents:
+        return {}
+    used = stage(df.groupingSets([[name] for name in parents], *parents).agg(F.count("*").alias("row_count")))
+    return {name: used.select(name).dropna().join(keys.toDF(name), name, "left_anti") for name, keys in parents.items()}
+
+
 def as_check(offenders: DataFrame, rule: str) -> DataFrame:
     """A check for ``enforce`` in which each row of ``offenders`` breaks the named rule once."""
     return offenders.select(F.lit(rule).alias("rule"), F.expr("1L AS violations"))
 
 
+def rule_name(table: Table, kind: str, *columns: str) -> str:
+    """The name under which a ``ConstraintError`` reports a rule."""
+    return f"{table.name} {kind} ({', '.join(columns)})"
+
+
 def primary_key_rule(table: Table) -> str:
-    """The name under which a ``ConstraintError`` reports the table's primary key."""
-    return f"{table.name} primary key ({table.primary_key})"
+    """The ``rule_name`` of the table's primary key."""
+    return rule_name(table, "primary key", table.primary_key)
 
 
 def key_checks(df: DataFrame, table: Table) -> list[DataFrame]:
@@ -92,19 +111,13 @@ def table_checks(df: DataFrame, table: Table) -> list[DataFrame]:
     """The table's not-null, primary-key and unique rules, as checks for ``enforce``."""
     checks = key_checks(df, table)
     if columns := table.unique:
-        checks.append(as_check(unique_violations(df, columns), f"{table.name} unique ({', '.join(columns)})"))
+        checks.append(as_check(unique_violations(df, columns), rule_name(table, "unique", *columns)))
     return checks
 
 
-def type_check(df: DataFrame, table: Table) -> DataFrame:
-    """The table's types and lengths, as a check for ``enforce``."""
-    rule = F.format_string(f"{table.name} type (%s)", "column_name")
-    return misfit_counts(df, table).select(rule.alias("rule"), "violations")
-
-
-def link_check(df: DataFrame, table: Table, column: str, parent_df: DataFrame, parent: Table) -> DataFrame:
-    """One foreign key, as a check for ``enforce``."""
-    return as_check(orphans(df, column, parent_df, parent.primary_key), f"{table.name} foreign key ({column})")
+def link_checks(df: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The foreign keys of ``dangling_keys``, as checks for ``enforce``."""
+    return [as_check(keys, rule_name(table, "foreign key", name)) for name, keys in dangling_keys(df, parents).items()]
 
 
 def enforce(checks: Iterable[DataFrame]) -> None:

@@ -14,6 +14,7 @@ from tallystar.functions.nulls import any_null, ascending
 from tallystar.operators.constraints import enforce, table_checks
 from tallystar.operators.joins import Lookup, lookup_each
 from tallystar.operators.ordering import dense_keys
+from tallystar.operators.sieve import named_by
 from tallystar.runtime import checkpoint, estimated_bytes, measured, run_together
 from tallystar.schema import StarModel, Table
 
@@ -72,9 +73,13 @@ def new_members(lines: DataFrame, members: DataFrame, fact: DataFrame, table: Ta
     return number_members(unseen, table, 1 if highest is None else highest + 1)
 
 
-def one_key_per_member(members: DataFrame, table: Table) -> DataFrame:
-    """Keep the lowest key of a combination listed twice, so that a dimension made elsewhere cannot multiply lines."""
-    return members.groupBy(*table.attributes).agg(F.min(table.primary_key).alias(table.primary_key))
+def members_for(lines: DataFrame, members: DataFrame, table: Table) -> DataFrame:
+    """What a few lines need of a stored dimension, found without shuffling the rest of it.
+
+    A combination that is listed twice keeps its lowest key, so that a dimension made elsewhere cannot multiply lines.
+    """
+    lowest_key = F.min(table.primary_key).alias(table.primary_key)
+    return measured(named_by(lines, members, table.attributes).groupBy(*table.attributes).agg(lowest_key))
 
 
 def own_dimensions(lines: DataFrame, tables: Sequence[Table]) -> dict[Table, DataFrame]:

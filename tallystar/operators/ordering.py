@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.runtime import checkpoint, shuffle_partitions
+from tallystar.operators.joins import lookup
+from tallystar.runtime import checkpoint, shuffle_partitions, stage
 
 _RANGE, _POSITION, _GROUP = "_range", "_position", "_group"
 
@@ -97,3 +98,12 @@ def top_per_group(
     """The first ``n`` rows of each group with their rank. Spark keeps ``n`` per task before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return df.withColumn(name, rank).where(F.col(name) <= n)
+
+
+def medians(df: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+    """``(*group_by, size, median)``, exact for groups of any size. Neither groups nor values may be null."""
+    counted = stage(df.groupBy(*group_by, value).count())
+    sizes = stage(counted.groupBy(*group_by).agg(F.sum("count").alias("size")))
+    placed = lookup(running(counted, group_by, [value], totals={"_up_to": "count"}), sizes, group_by, "inner")
+    low, high = (F.min(F.when(F.expr(f"2 * _up_to {test} size"), F.col(value))) for test in (">=", ">"))
+    return placed.groupBy(*group_by, "size").agg(((low + high) / 2).alias("median"))

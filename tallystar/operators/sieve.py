@@ -7,13 +7,15 @@ merely sends more rows to the join, so no result depends on its size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup
-from tallystar.runtime import fits_broadcast, measured, stage
+from tallystar.operators.joins import Lookup, lookup, lookup_each
+from tallystar.runtime import fits_broadcast, measured, run_together, stage
 
 BITS_PER_KEY = 32
 MAX_WORDS = 2**21
@@ -55,6 +57,23 @@ def drop_listed(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return rows.where(~is_suspect).unionByName(lookup(rows.where(is_suspect), keys, on, "left_anti"))
 
 
+def named_by(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A part of ``table`` that serves to look up a few ``rows``: all of it if it is small, else what they may name."""
+    return table if fits_broadcast(table) else stage(table.where(may_be_listed(rows.select(*on))))
+
+
+def flag_listed(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a boolean column per named list, which is a staged table of distinct keys under the types of ``rows``."""
+    marks = [Lookup(keys.withColumn(name, F.lit(True)), keys.columns) for name, keys in lists.items()]
+    if all(fits_broadcast(mark.table) for mark in marks):
+        flagged = lookup_each(rows, marks)
+    else:
+        is_suspect = reduce(or_, run_together(rows.sparkSession, [partial(may_be_listed, df) for df in lists.values()]))
+        suspects = stage(lookup_each(stage(rows.where(is_suspect)), marks))
+        flagged = rows.where(~is_suspect).unionByName(suspects, allowMissingColumns=True)
+    return flagged.select(*rows.columns, *(F.col(name).isNotNull().alias(name) for name in lists))
+
+
 def _typed_like(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Equal values of different types hash differently."""
     return measured(keys.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on)))

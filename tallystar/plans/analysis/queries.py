@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.plans.analysis import customers, estimates, losses, products, trends
+from tallystar.plans.analysis import customers, estimates, losses, outliers, products, trends
 from tallystar.sources.store import Store
 from tallystar.sources.tables import read_mart, read_order_lines
 
@@ -77,3 +77,13 @@ def approx_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of order values in each segment."""
     return estimates.order_value_quantiles(read_order_lines(spark, data_dir))
+
+
+def revenue_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sub-category's yearly change in revenue, split into products gained and lost, volume and price."""
+    return trends.growth_bridge(read_mart(spark, data_dir))
+
+
+def margin_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products, customers and countries whose margin lies far from that of their peers."""
+    return outliers.unusual_margins(read_mart(spark, data_dir))

@@ -1,7 +1,8 @@
 """The deeper analyses, in DuckDB SQL and by the most direct method."""
 
 from tallystar.plans.analysis.losses import DRILL_ATTRIBUTES
-from tallystar.plans.sql import union
+from tallystar.plans.analysis.outliers import PEERS
+from tallystar.plans.sql import MART_LINES, rounded_ratio, union
 
 _REVENUE = "sum(sales)::DECIMAL(22, 4) AS revenue"
 
@@ -168,3 +169,39 @@ EXACT_ORDER_COUNTS = f"""
     GROUP BY CUBE (year, market) HAVING count(*) > 0"""
 
 ORDER_VALUES = f"SELECT segment, {_REVENUE} FROM {_filled('segment', 'order_id', 'sales')} GROUP BY segment, order_id"
+
+GROWTH_BRIDGE = f"""
+    WITH yearly AS (
+        SELECT sub_category, product_id, year(order_date)::INT AS year, sum(sales)::DECIMAL(22, 4) AS sales,
+               sum(quantity)::BIGINT AS units
+        FROM {MART_LINES} WHERE order_date IS NOT NULL GROUP BY ALL
+    ), paired AS (
+        SELECT coalesce(n.sub_category, p.sub_category) AS sub_category, coalesce(n.year, p.year + 1) AS year,
+               coalesce(n.sales, 0) AS now, coalesce(p.sales, 0) AS earlier,
+               coalesce(n.units > 0 AND p.units > 0, false) AS goes_on,
+               {rounded_ratio("p.sales * (n.units - p.units)", "p.units", 4)} AS volume
+        FROM yearly n FULL JOIN yearly p ON n.year = p.year + 1
+         AND n.sub_category IS NOT DISTINCT FROM p.sub_category AND n.product_id IS NOT DISTINCT FROM p.product_id
+    )
+    SELECT sub_category, year, sum(earlier)::DECIMAL(22, 4) AS prior_revenue,
+           sum(IF(goes_on, 0, now))::DECIMAL(22, 4) AS gained_revenue,
+           sum(IF(goes_on, 0, earlier))::DECIMAL(22, 4) AS lost_revenue,
+           sum(IF(goes_on, volume, 0))::DECIMAL(22, 4) AS volume_effect,
+           sum(IF(goes_on, now - earlier - volume, 0))::DECIMAL(22, 4) AS price_effect,
+           sum(now)::DECIMAL(22, 4) AS revenue
+    FROM paired WHERE year IN (SELECT year FROM yearly) AND year - 1 IN (SELECT year FROM yearly) GROUP BY ALL"""
+
+_MEMBER_MARGINS = union(
+    f"""SELECT '{dimension}' AS dimension, {group} AS peer_group, {member} AS member, {_REVENUE},
+               sum(profit)::DECIMAL(22, 4) AS profit,
+               {rounded_ratio("100 * sum(profit)", "sum(sales)", 2)} AS margin_pct
+        FROM {MART_LINES} WHERE {group} IS NOT NULL GROUP BY 1, 2, 3 HAVING sum(sales) > 0"""
+    for dimension, (group, member) in PEERS.items()
+)
+UNUSUAL_MARGINS = f"""
+    WITH centred AS (
+        SELECT *, count(*) OVER peers AS peer_count, median(margin_pct::DECIMAL(22, 4)) OVER peers AS median_pct
+        FROM ({_MEMBER_MARGINS}) WINDOW peers AS (PARTITION BY dimension, peer_group)
+    )
+    SELECT *, median(abs(margin_pct - median_pct)::DECIMAL(22, 4)) OVER (PARTITION BY dimension, peer_group) AS spread
+    FROM centred QUALIFY spread > 0 AND abs(margin_pct - median_pct) > 5 * spread"""

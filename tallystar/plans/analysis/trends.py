@@ -1,13 +1,16 @@
-"""How revenue moves from month to month."""
+"""How revenue moves from month to month and from year to year."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import month_start
-from tallystar.functions.money import TOTAL, percent, total
+from tallystar.functions.dates import is_day_key, month_start, year_of_key
+from tallystar.functions.money import TOTAL, percent, rounded_ratio, total
 from tallystar.operators.calendar import fill_periods
+from tallystar.operators.star import Star
+from tallystar.retail import PRODUCT
+from tallystar.runtime import stage
 
 
 def monthly_change(lines: DataFrame, by: str) -> DataFrame:
@@ -23,3 +26,39 @@ def monthly_change(lines: DataFrame, by: str) -> DataFrame:
         .withColumn("revenue_change", (F.col("revenue") - F.col("previous_revenue")).cast(TOTAL))
         .withColumn("change_pct", percent(F.col("revenue_change"), F.col("previous_revenue")))
     )
+
+
+def growth_bridge(star: Star) -> DataFrame:
+    """Split each sub-category's change in revenue from one year to the next into its four causes.
+
+    Products sold in only one of the two years are gained or lost. For the others, the change in units at the old price
+    is the volume effect and the rest is the price effect. Lines of unknown products form a null sub-category.
+    """
+    dated = star.fact.where(is_day_key("order_date_key")).withColumn("year", year_of_key(F.col("order_date_key")))
+    amounts = total("sales").alias("sales"), F.sum("quantity").alias("units")
+    yearly = stage(dated.groupBy("product_key", "year").agg(*amounts))
+    years = {year for (year,) in yearly.select("year").distinct().collect()}
+
+    # A product's year counts twice: as itself, and as the year before the next.
+    roles = yearly.join(star.read(PRODUCT), "product_key", "left").withColumn("age", F.explode(F.lit([0, 1])))
+    roles = roles.withColumn("year", (F.col("year") + F.col("age")).cast("int"))
+    sums = [
+        F.sum(F.when(F.col("age") == age, F.col(name)).otherwise(0)).alias(prefix + name)
+        for age, prefix in enumerate(["", "prior_"])
+        for name in ("sales", "units")
+    ]
+    compared = roles.where(F.col("year").isin([year for year in years if year - 1 in years]))
+    products = compared.groupBy("sub_category", "product_id", "year").agg(*sums)
+
+    sales, prior_sales, goes_on = F.col("sales"), F.col("prior_sales"), F.expr("units > 0 AND prior_units > 0")
+    volume = rounded_ratio(prior_sales * F.expr("units - prior_units"), F.col("prior_units"), 4)
+    causes = {
+        "prior_revenue": prior_sales,
+        "gained_revenue": F.when(~goes_on, sales),
+        "lost_revenue": F.when(~goes_on, prior_sales),
+        "volume_effect": F.when(goes_on, volume),
+        "price_effect": F.when(goes_on, sales - prior_sales - volume),
+        "revenue": sales,
+    }
+    totals = [total(F.zeroifnull(amount)).alias(name) for name, amount in causes.items()]
+    return products.groupBy("sub_category", "year").agg(*totals)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.csv import column_name, header_names
 from tallystar.schema import Table
+from tallystar.sources.csv_files import is_header
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ def _headers(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
         return F.coalesce(*(F.when(name == column_name(F.lit(h)), to) for h, to in csv_format.renames.items()), name)
 
     return (
-        lines.where("line_no = 1")
+        lines.where(is_header(lines))
         .select("file_name", header_names(F.col("line_text")).alias("headers"))
         .withColumn("names", F.transform("headers", name_of))
     )

@@ -11,7 +11,7 @@ from tallystar.operators.joins import lookup
 from tallystar.plans.ingest.headers import CsvFormat, file_layouts
 from tallystar.runtime import measured, spread
 from tallystar.schema import Field, Table, text
-from tallystar.sources.csv_files import EXPORT_LINES
+from tallystar.sources.csv_files import EXPORT_LINES, is_header
 from tallystar.sources.store import Draft, Snapshot, Store
 
 REJECTED_LINES = Table(
@@ -24,18 +24,19 @@ def split_lines(lines: DataFrame, table: Table, csv_format: CsvFormat = CsvForma
     """The data lines with their ``_fields`` and, in ``_positions``, where each declared column stands among them.
 
     A line that cannot be split has a ``reason`` instead: ``header`` if its file has no usable header, ``shape`` if its
-    quoting is broken or its field count is not the header's.
+    quoting is broken or its field count is not the header's. A file that Spark cannot open is a ``hidden file``.
     """
     layouts = measured(file_layouts(lines, table, csv_format))
     fields = F.when(F.col("positions").isNotNull(), split_fields(F.col("line_text")))
     well_formed = "array_size(_fields) = field_count"
+    no_layout = "IF(line_no = 0 AND line_text IS NULL, 'hidden file', 'header')"
     # Filters are not pushed through a generator, so a line is split once however often its fields are tested.
     return (
-        lookup(spread(lines.where("line_no != 1")), layouts, ["file_name"])
+        lookup(spread(lines.where(~is_header(lines))), layouts, ["file_name"])
         .withColumn("_fields", F.explode(F.array(fields)))
         .selectExpr(
             *EXPORT_LINES.columns,
-            f"CASE WHEN positions IS NULL THEN 'header' WHEN {well_formed} THEN NULL ELSE 'shape' END AS reason",
+            f"CASE WHEN positions IS NULL THEN {no_layout} WHEN {well_formed} THEN NULL ELSE 'shape' END AS reason",
             "_fields",
             f"IF({well_formed}, positions, NULL) AS _positions",
         )

@@ -38,8 +38,9 @@ def validate_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each imported table."""
-    return _check_imports(spark, data_dir, validation.volume(validation.Expectations()))
+    """The number of rows in each imported table, and whether it has all those of the raw table."""
+    expected = validation.Expectations(row_count=read_order_lines(spark, data_dir).count())
+    return _check_imports(spark, data_dir, validation.volume(expected)).withColumnRenamed("volume_ok", "passed")
 
 
 def check_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,9 @@ def check_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each imported table that lack either date."""
-    return _check_imports(spark, data_dir, validation.missing_dates())
+    """The number of rows in each imported table that lack either date, and whether there are none."""
+    counts = _check_imports(spark, data_dir, validation.missing_dates())
+    return counts.withColumn("passed", F.col("rows_missing_dates") == 0)
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ NAME_SCOPES = {
 PLACE_COLUMNS = ("country", "state", "city")
 PLACE_TYPO_RARITY = 10
 
+# A spelling needs this many times the support of its rival to win despite one more sign of careless typing.
+UNTIDINESS_ODDS = 4
+# The same for a name that is a letter shorter, since letters are more often dropped than added.
+SHORTNESS_ODDS = 2
+# The same for a name with a word of its own, where its rival's word also occurs in one other member.
+FAMILIARITY_ODDS = 10
+
 _SCOPE = ["column_name", "scope"]
 _FORM = [*_SCOPE, "form"]
 
@@ -48,14 +56,18 @@ def spelling_variants(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 def suggest_spellings(lines: DataFrame, scopes: Scopes = NAME_SCOPES, typos: bool = True) -> DataFrame:
     """One row per misspelt name and ``scope``, with its ``suggestion`` and the kind of ``difference``.
 
-    ``typing`` means case, spacing or Unicode form, and is safe to apply. ``typo`` means lost accents, one letter
-    dropped, added or mistyped, or two swapped; there the more used name wins, and a person may want to look first.
-    Without ``typos``, only the first kind is looked for.
+    ``typing`` means case, spacing or Unicode form: the names surely mean the same member. The spelling that more
+    customers use wins, and tidiness decides only where that is close. ``typo`` means lost accents, one letter dropped,
+    added or mistyped, or two swapped. There it also counts whose words other members use, and a person may want to look
+    first. Without ``typos``, only the first kind is looked for.
     """
-    spellings = stage(_spellings(lines, scopes))
-    best = F.min_by("spelling", F.struct(_untidiness(), -F.col("line_count"), "spelling"))
-    forms = stage(spellings.groupBy(*_FORM).agg(F.sum("line_count").alias("form_lines"), best.alias("best")))
-    meant = forms.join(_typos(forms), _FORM, "left") if typos else forms.withColumn("meant", F.lit(None))
+    counted = stage(_count_spellings(lines, scopes))
+    spellings = stage(_contested(counted))
+    doubt = F.round(log(UNTIDINESS_ODDS) * _untidiness() - F.log("support"), 6)
+    best = F.min_by("spelling", F.struct(doubt, _untidiness(), "spelling")).alias("best")
+    usage = F.sum("line_count").alias("form_lines"), F.max("support").alias("form_support")
+    forms = stage(spellings.groupBy(*_FORM).agg(*usage, best))
+    meant = forms.join(_typos(forms, counted), _FORM, "left") if typos else forms.withColumn("meant", F.lit(None))
     return (
         spellings.join(meant, _FORM)
         .select(
@@ -87,14 +99,23 @@ def _scope(columns: Sequence[str]) -> Column:
     return F.when(F.concat(F.lit(""), *columns).isNotNull(), F.concat_ws(" / ", *parts))
 
 
-def _spellings(lines: DataFrame, scopes: Scopes) -> DataFrame:
-    """The spellings of scopes that have several, with their lines and a ``form`` that ignores how they were typed."""
+def _count_spellings(lines: DataFrame, scopes: Scopes) -> DataFrame:
+    """Every spelling with its lines and its ``support``.
+
+    A stored mistake is repeated on every order, so each customer counts in full and further lines only by their log.
+    """
     cases = [
         F.struct(F.lit(name).alias("column_name"), _scope(columns).alias("scope"), F.col(name).alias("spelling"))
         for name, columns in scopes.items()
     ]
-    spellings = lines.select(F.inline(F.array(*cases))).dropna()
-    counted = stage(spellings.groupBy(*_SCOPE, "spelling").agg(F.count("*").alias("line_count")))
+    spellings = lines.select("customer_id", F.inline(F.array(*cases))).dropna(subset=["scope", "spelling"])
+    customers = F.least(F.greatest(F.approx_count_distinct("customer_id", 0.2), F.lit(1)), F.count("*"))
+    support = customers * (1 + F.log2(F.count("*") / customers))
+    return spellings.groupBy(*_SCOPE, "spelling").agg(F.count("*").alias("line_count"), support.alias("support"))
+
+
+def _contested(counted: DataFrame) -> DataFrame:
+    """The spellings of scopes that have several, with a ``form`` that ignores how they were typed."""
     # Nearly every id has a single spelling, and then there is nothing to compare.
     contested = measured(unique_violations(counted, _SCOPE).select(*_SCOPE))
     form = text.caseless(text.single_spaced(F.col("spelling")))
@@ -102,7 +123,7 @@ def _spellings(lines: DataFrame, scopes: Scopes) -> DataFrame:
 
 
 def _untidiness() -> Column:
-    """Signs of careless typing. They outweigh frequency, because a stored mistake is repeated on every order."""
+    """The number of signs of careless typing."""
     spelling = F.col("spelling")
     signs = [
         spelling != text.single_spaced(spelling),
@@ -113,18 +134,34 @@ def _untidiness() -> Column:
     return sum(sign.cast("int") for sign in signs)
 
 
-def _typos(forms: DataFrame) -> DataFrame:
+def _typos(forms: DataFrame, counted: DataFrame) -> DataFrame:
     """For each form that looks like a slip of the hand, the spelling that was ``meant``."""
     own, target = F.col("own"), F.col("target")
-    rarity = F.when(F.col("column_name").isin(*PLACE_COLUMNS), PLACE_TYPO_RARITY).otherwise(1)
-    typos = stage(_best_neighbours(forms).where((target > own) & (target["form_lines"] >= own["form_lines"] * rarity)))
+    rarity = F.when(F.col("column_name").isin(*PLACE_COLUMNS), PLACE_TYPO_RARITY).otherwise(0)
+    neighbours = _best_neighbours(stage(_with_credit(forms, counted)))
+    typos = stage(neighbours.where((target > own) & (target["form_lines"] >= own["form_lines"] * rarity)))
     # A form whose target is itself a typo is two edits from any trusted name, and is left alone.
     direct = typos.join(typos.select(*_SCOPE, own.alias("target")), [*_SCOPE, "target"], "left_anti")
     return direct.select(*_SCOPE, "own.form", target["best"].alias("meant"))
 
 
+def _with_credit(forms: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add how believable each form is. A word that many other customers or products have is hardly a slip."""
+
+    def words(name: str) -> Column:
+        return F.explode_outer(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}]+"), 0)).alias("word")
+
+    word = ["column_name", "word"]
+    uses = stage(counted.select(*_SCOPE, words("spelling")).groupBy(*word).agg(F.count_distinct("scope").alias("uses")))
+    # The words that two close names share cancel out. Having any other user counts for more than having many.
+    familiarity = F.zeroifnull(F.sum(F.log(1 + FAMILIARITY_ODDS * (F.col("uses") - 1))))
+    evidence = familiarity + F.log("form_support") + log(SHORTNESS_ODDS) * F.length("form")
+    credit = F.when(F.col("column_name").isin(*PLACE_COLUMNS), F.col("form_lines")).otherwise(F.round(evidence, 6))
+    return lookup(forms.select("*", words("best")), uses, word).groupBy(forms.columns).agg(credit.alias("credit"))
+
+
 def _best_neighbours(forms: DataFrame) -> DataFrame:
-    """Each form (``own``) with the most used form within one edit of it (``target``), which may be itself.
+    """Each form (``own``) with the most believable form within one edit of it (``target``), which may be itself.
 
     Forms are never compared in pairs. Each is filed under the hashes of its edits, only the best one per hash is kept,
     and each looks up the hashes under which a neighbour would be filed.
@@ -133,7 +170,7 @@ def _best_neighbours(forms: DataFrame) -> DataFrame:
     ranked = forms.select(
         *_SCOPE,
         text.without_marks(F.col("form")).alias("bare"),
-        F.struct("form_lines", F.length("form").alias("length"), "form", "best").alias("own"),
+        F.struct("credit", "form_lines", "form", "best").alias("own"),
     )
 
     def filed(full: Column, shortened: Column) -> DataFrame:

@@ -10,7 +10,8 @@ def _per_import(figures: str) -> str:
     return union(f"SELECT '{name}' AS table_name, {figures} FROM {name}" for name in IMPORTS)
 
 
-def _stored_types(table: str) -> str:
+def stored_types(table: str) -> str:
+    """A table's columns with their types, as Spark names them."""
     return f"""
         SELECT ordinal_position::INT AS ordinal_position, column_name,
                replace(replace(lower(data_type), 'varchar', 'string'), 'integer', 'int') AS data_type
@@ -29,26 +30,27 @@ def _conflicts(key: str, **counts: str) -> str:
 def _is_duplicate(table: str, other: str) -> str:
     def content(name: str) -> str:
         rows = f"SELECT ({', '.join(ORDER_LINES.columns)})::VARCHAR FROM {name}"
-        return f"(SELECT column_name || data_type FROM ({_stored_types(name)}) UNION ALL {rows})"
+        return f"(SELECT column_name || data_type FROM ({stored_types(name)}) UNION ALL {rows})"
 
     ours, theirs = content(table), content(other)
     return f"NOT EXISTS ({ours} EXCEPT ALL {theirs}) AND NOT EXISTS ({theirs} EXCEPT ALL {ours})"
 
 
-ROW_COUNTS = _per_import("count(*) AS row_count")
+ROW_COUNTS = _per_import("count(*) AS row_count, row_count = (SELECT count(*) FROM order_lines) AS passed")
 
 DATE_RANGES = _per_import("""
     min(order_date) AS first_date, max(order_date) AS last_date,
     coalesce(year(first_date) = 2011 AND year(last_date) = 2014, false) AS period_ok""")
 
-MISSING_DATES = _per_import("count(*) - count(ship_date - order_date) AS rows_missing_dates")
+MISSING_DATES = _per_import("""
+    count(*) - count(ship_date - order_date) AS rows_missing_dates, rows_missing_dates = 0 AS passed""")
 
-_DECLARED = ", ".join(f"('{field.name}', '{field.type.simpleString()}')" for field in ORDER_LINES.fields)
+DECLARED_TYPES = ", ".join(f"('{field.name}', '{field.type.simpleString()}')" for field in ORDER_LINES.fields)
 
 STORED_AND_DECLARED_TYPES = union(
     f"""SELECT '{name}' AS table_name, ordinal_position, column_name, data_type, declared_type,
                data_type = declared_type AS passed
-        FROM ({_stored_types(name)}) JOIN (VALUES {_DECLARED}) AS d(column_name, declared_type) USING (column_name)"""
+        FROM ({stored_types(name)}) JOIN (VALUES {DECLARED_TYPES}) AS d(column_name, declared_type) USING (column_name)"""
     for name in IMPORTS
 )
 
@@ -74,7 +76,7 @@ DISCOUNT_DOMAINS = (
 
 TABLE_INVENTORY = (
     union(
-        f"""SELECT '{name}' AS table_name, (SELECT count(*)::INT FROM ({_stored_types(name)})) AS column_count,
+        f"""SELECT '{name}' AS table_name, (SELECT count(*)::INT FROM ({stored_types(name)})) AS column_count,
                    (SELECT count(*) FROM {name}) AS row_count,
                    (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows,
                    CASE {" ".join(f"WHEN {_is_duplicate(name, o)} THEN '{o}'" for o in sorted({*RAW_LAYER} - {name}))}

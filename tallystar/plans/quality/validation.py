@@ -11,8 +11,12 @@ from pyspark.sql.types import DecimalType
 
 from tallystar.functions.nulls import any_null
 from tallystar.operators.frames import stack
+from tallystar.plans.quality.inventory import INVENTORY, layer_reports
 from tallystar.retail import DECIMAL_COLUMNS, ORDER_LINES, RETAIL
-from tallystar.sources.store import Store
+from tallystar.sources.catalog import tables_in
+from tallystar.sources.store import Snapshot, Store
+
+CHECKS = "checks"
 
 
 class ValidationError(ValueError):
@@ -67,12 +71,19 @@ def validate(tables: Mapping[str, DataFrame], expected: Expectations = Expectati
     return report.withColumn("passed", F.expr(" AND ".join(conditions)))
 
 
-def publish_checks(lines: DataFrame, store: Store, expected: Expectations = Expectations()) -> DataFrame:
-    """Publish the ``validate`` report of the raw table as ``checks``, and read it back."""
-    return store.publish({"checks": validate({ORDER_LINES.name: lines}, expected)}).read("checks")
+def publish_checks(raw: Store, store: Store, expected: Expectations = Expectations()) -> Snapshot:
+    """Publish the raw table's ``checks``, an ``inventory`` of all tables found in ``raw``, and their ``discounts``."""
+    checks = validate({ORDER_LINES.name: raw.read(ORDER_LINES.name)}, expected)
+    return store.publish({CHECKS: checks} | layer_reports(tables_in(raw.spark, raw.root), row_count=expected.row_count))
+
+
+def require_valid(reports: Snapshot) -> None:
+    """Raise a ``ValidationError`` if ``publish_checks`` found a failed check or a stray table."""
+    for name in (CHECKS, INVENTORY):
+        require_passed(reports.read(name))
 
 
 def require_passed(report: DataFrame) -> None:
-    """Stop later jobs: raise a ``ValidationError`` showing every table of a ``validate`` report that failed."""
+    """Stop later jobs: raise a ``ValidationError`` showing every table of a report that has not ``passed``."""
     if failed := report.where("NOT passed").drop("passed").collect():
         raise ValidationError("; ".join(", ".join(f"{k}={v}" for k, v in row.asDict().items()) for row in failed))

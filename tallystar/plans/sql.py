@@ -1,6 +1,7 @@
 """Pieces shared by the DuckDB statements that state the queries' results independently of Spark."""
 
 from tallystar.retail import ORDER_LINES
+from tallystar.schema import Table
 
 LINE_COLUMNS = ", ".join(ORDER_LINES.columns)
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in ORDER_LINES.columns)
@@ -18,6 +19,12 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     return f"(({units})::DECIMAL(30, 0) * {10**-places:.{places}f})::DECIMAL(22, {places})"
 
 
+def within_lengths(table: Table) -> str:
+    """Whether no text of a row is longer than the table declares."""
+    limited = [field for field in table.fields if field.max_length]
+    return " AND ".join(f"coalesce(length({field.name}), 0) <= {field.max_length}" for field in limited)
+
+
 def loadable(lines: str) -> str:
     """The lines of a table that may enter a star."""
     return f"""(

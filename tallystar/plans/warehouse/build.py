@@ -1,7 +1,6 @@
 """The full rebuild of a star: dimensions, then the fact, then every rule, and only then publication.
 
-The lines are shuffled only for a dimension, or a list of offending keys, that is too large to broadcast. The raw table
-is left alone.
+Good lines are shuffled only for a dimension that is too large to broadcast. The raw table is left alone.
 """
 
 from __future__ import annotations
@@ -12,15 +11,16 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import year_of_key
+from tallystar.functions.dates import day_of_key, year_of_key
 from tallystar.operators.calendar import build_calendar
-from tallystar.operators.constraints import enforce, link_check, table_checks
+from tallystar.operators.constraints import enforce, link_checks, table_checks
 from tallystar.operators.dimensions import number_members, to_fact
 from tallystar.operators.frames import for_every_name, stack
 from tallystar.operators.star import PARTITION_YEAR, Star
 from tallystar.plans.warehouse.screening import Screening, screen
 from tallystar.runtime import run_together, stage, temporary_stages
 from tallystar.schema import StarModel, Table
+from tallystar.sources.sinks import insert_into
 from tallystar.sources.store import Draft, Snapshot, Store
 
 QUARANTINED_LINES = "quarantined_lines"
@@ -70,6 +70,37 @@ def copy_star(star: Star, store: Store) -> Star:
     return open_star(draft.publish(), model)
 
 
+def append_facts(
+    rows: DataFrame, model: StarModel, store: Store, strict: bool = False, batch: int | None = None
+) -> Star:
+    """Add keyed rows to the fact of a stored star with a calendar, under its primary key and all its foreign keys.
+
+    Rows that break a rule go to ``sinks.refused_rows`` under ``batch``. With ``strict`` they refuse the whole batch.
+    """
+    arrange = partial(laid_out, model=model)
+    insert_into(store, model.fact, rows, links=model.links, strict=strict, batch=batch, arrange=arrange)
+    return open_star(store.current(), model)
+
+
+def copy_dimensions(star: Star, store: Store) -> Star:
+    """Publish a star's dimensions with an empty fact, and a calendar for all the days that its date keys spell."""
+    model = star.model
+    days = star.fact.select(*(day_of_key(key).alias(date) for date, key in model.date_keys.items()))
+
+    def read(table: Table) -> DataFrame:
+        return build_calendar(days, days.columns) if table == model.calendar else star.read(table)
+
+    return copy_star(Star(model, star.fact.limit(0), read), store)
+
+
+def fold_changes(store: Store, model: StarModel) -> None:
+    """Rewrite the fact with the changes that merges have laid beside it, so that readers no longer have to apply them."""
+    draft = store.revise()
+    if draft.is_patched(model.fact.name):
+        draft.write(model.fact.name, laid_out(draft.read(model.fact.name), model), PARTITION_YEAR)
+        draft.publish()
+
+
 def table_sizes(snapshot: Snapshot, model: StarModel) -> DataFrame:
     """``(table_name, row_count)`` for the fact and every dimension."""
     tables = {table.name: snapshot.read(table.name).select() for table in model.tables}
@@ -94,7 +125,8 @@ def star_checks(star: Star) -> list[DataFrame]:
     model = star.model
     stored = {table: star.fact if table == model.fact else star.read(table) for table in model.tables}
     checks = [check for table, df in stored.items() for check in table_checks(df, table)]
-    return checks + [link_check(star.fact, model.fact, key, stored[to], to) for key, to in model.links.items()]
+    parents = {key: stored[to].select(to.primary_key) for key, to in model.links.items()}
+    return checks + link_checks(star.fact, model.fact, parents)
 
 
 def _write_dimensions(draft: Draft, screening: Screening) -> None:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tallystar.functions.nulls import any_null
 from tallystar.operators.calendar import build_calendar
 from tallystar.operators.constraints import enforce, key_checks
-from tallystar.operators.dimensions import new_members, one_key_per_member, to_fact
+from tallystar.operators.dimensions import members_for, new_members, to_fact
 from tallystar.operators.frames import latest_per_key
-from tallystar.operators.star import PARTITION_YEAR, Star
-from tallystar.plans.warehouse.build import laid_out, open_star, partition_year
+from tallystar.operators.star import Star
+from tallystar.plans.warehouse.build import laid_out, open_star
 from tallystar.retail import FACT, LINE_FEED, ORDER_LINES, RETAIL
-from tallystar.runtime import measured, run_together, stage, temporary_stages
+from tallystar.runtime import run_together, stage, temporary_stages
 from tallystar.schema import Table
 from tallystar.sources.store import Draft, Store
 
@@ -53,8 +53,8 @@ def newer_than(messages: DataFrame, applied: DataFrame) -> DataFrame:
 def merge_feed(feed: DataFrame, store: Store) -> Star:
     """Insert, replace and remove the lines that the feed names, and publish fact and dimensions together.
 
-    Dimensions only gain rows: a known customer keeps the name and segment they have. Only the years of the fact that
-    hold a changed line are rewritten.
+    Dimensions only gain rows: a known customer keeps the name and segment they have. No file of the fact is rewritten:
+    the changed lines are stored beside it, until ``build.fold_changes`` is run.
     """
     draft = store.revise()
     star = open_star(store.current(), RETAIL)
@@ -74,8 +74,13 @@ def merge_feed(feed: DataFrame, store: Store) -> Star:
             partial(quarantine_incomplete, draft, feed),
         ],
     )
-    _rewrite_fact(draft, star, changes, lines)
-    enforce(check for table in (*dimensions, FACT) for check in key_checks(draft.read(table.name), table))
+    keys = {table: members_for(lines, draft.read(table.name), table) for table in RETAIL.surrogate}
+    incoming = stage(to_fact(lines, keys, RETAIL))
+    # A patch hides the stored rows with its keys, so the fact's keys are unique if those of the incoming rows are.
+    changed = {table: draft.read(table.name) for table in dimensions} | {FACT: incoming}
+    enforce(check for table, rows in changed.items() for check in key_checks(rows, table))
+    draft.patch(FACT.name, FACT.primary_key, laid_out(incoming, RETAIL), removed=changes.where("is_cancelled"))
+    draft.tidy()
     return open_star(draft.publish(), RETAIL)
 
 
@@ -103,17 +108,3 @@ def _grow_dimension(draft: Draft, star: Star, lines: DataFrame, table: Table) ->
         draft.append(table.name, newest.join(members, table.primary_key, "left_anti"))
     else:
         draft.append(table.name, new_members(lines, members, star.fact, table))
-
-
-def _rewrite_fact(draft: Draft, star: Star, changes: DataFrame, lines: DataFrame) -> None:
-    changed_ids = changes.select("row_id")
-    keys = {table: measured(one_key_per_member(draft.read(table.name), table)) for table in RETAIL.surrogate}
-    incoming = to_fact(lines, keys, RETAIL)
-
-    left_years = star.fact.join(changed_ids, "row_id", "left_semi").select(PARTITION_YEAR)
-    entered_years = incoming.select(partition_year(RETAIL))
-    years = [year for (year,) in left_years.union(entered_years).distinct().collect()]
-
-    untouched = star.fact.where(F.col(PARTITION_YEAR).isin(years)).join(changed_ids, "row_id", "left_anti")
-    draft.forget_partitions(FACT.name, years)
-    draft.append(FACT.name, laid_out(FACT.conform(untouched).union(incoming), RETAIL))

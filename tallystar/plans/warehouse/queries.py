@@ -16,10 +16,11 @@ from tallystar.operators.ordering import dense_keys
 from tallystar.operators.profiling import describe_columns
 from tallystar.plans.warehouse import build, feed
 from tallystar.plans.warehouse.history import dimension_history
+from tallystar.plans.warehouse.recovery import RECOVERED_LINES, recover_lines
 from tallystar.plans.warehouse.screening import cost_per_reason, screen
 from tallystar.retail import CUSTOMER, FACT, LINE_FEED, LOCATION, ORDER_LINES, PRODUCT, RETAIL, SHIPPING
 from tallystar.schema import Table
-from tallystar.sources.sinks import insert_into, replace_table
+from tallystar.sources.sinks import replace_table
 from tallystar.sources.store import Store
 from tallystar.sources.tables import read_declared, read_mart, read_order_lines
 
@@ -38,20 +39,26 @@ def quarantine_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the mart from its own lines, which drops orphans and unused members, and report the new table sizes."""
     lines, store = read_mart(spark, data_dir).with_unmatched().lines(*ORDER_LINES.columns), Store.scratch(spark, "star")
-    build.build_star(replace_table(store.child("raw"), ORDER_LINES, lines), RETAIL, store)
+    build.build_star(replace_table(store.child("raw"), ORDER_LINES.without_lengths(), lines), RETAIL, store)
     return build.table_sizes(store.current(), RETAIL)
 
 
 def sink_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw lines under their declared types and describe the stored columns."""
-    return describe_columns(replace_table(Store.scratch(spark, "raw"), ORDER_LINES, read_order_lines(spark, data_dir)))
+    """Store the raw lines under their declared types, setting aside over-long text, and describe the stored columns."""
+    lines = read_order_lines(spark, data_dir)
+    return describe_columns(replace_table(Store.scratch(spark, "raw"), ORDER_LINES, lines, strict=False))
 
 
 def sink_insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create an empty fact table, insert the mart's rows under its types and rules, and read it back."""
-    store = Store.scratch(spark, "fact")
-    replace_table(store, FACT)
-    return insert_into(store, FACT, read_mart(spark, data_dir).fact)
+    """Insert the mart's rows into an empty fact under all its rules, quarantining orphans, and read it back."""
+    mart, store = read_mart(spark, data_dir), Store.scratch(spark, "star")
+    build.copy_dimensions(mart, store)
+    return build.append_facts(mart.fact, RETAIL, store).fact.select(*FACT.columns)
+
+
+def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw table with agreed values filled in and copies merged, and return the lines that this wins back."""
+    return recover_lines(read_order_lines(spark, data_dir), Store.scratch(spark, "repaired")).read(RECOVERED_LINES)
 
 
 def _published(spark: SparkSession, table: Table, dimension: Dimension) -> DataFrame:
@@ -107,7 +114,7 @@ def fact_null_safe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_to_flat_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart as one wide table of order lines, keeping rows whose keys match nothing, and read it back."""
     lines = read_mart(spark, data_dir).with_unmatched().lines(*ORDER_LINES.columns)
-    return replace_table(Store.scratch(spark, "extract"), ORDER_LINES, lines)
+    return replace_table(Store.scratch(spark, "extract"), ORDER_LINES.without_lengths(), lines)
 
 
 def merge_feed_into_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from tallystar.functions.money import total
 from tallystar.functions.nulls import any_null
 from tallystar.operators.constraints import as_check, primary_key_rule, unique_violations
 from tallystar.operators.dependencies import conflict_counts
-from tallystar.operators.joins import Lookup, lookup_each
-from tallystar.runtime import fits_broadcast, run_together, stage
+from tallystar.operators.sieve import flag_listed
+from tallystar.runtime import run_together, stage
 from tallystar.schema import StarModel, Table
 
 
@@ -31,15 +31,10 @@ class Screening:
 
     @cached_property
     def _marked(self) -> DataFrame:
-        """The lines with ``_is_loadable`` and, in a column named after each table, the fault of its key."""
-        marks = []
-        for table, keys in self.bad_keys.items():
-            fault = "repeated" if table == self.model.fact else "conflicting"
-            marks.append(Lookup(keys.withColumn(table.name, F.lit(f"{fault} {table.primary_key}")), keys.columns))
-        is_loadable = ~any_null(self.lines.columns) & F.coalesce(*(table.name for table in self.bad_keys)).isNull()
-        marked = lookup_each(self.lines, marks).withColumn("_is_loadable", is_loadable)
-        # With too many offenders to broadcast, the lines have to be shuffled. That is done once, not for every use.
-        return marked if all(fits_broadcast(mark.table) for mark in marks) else stage(marked)
+        """The lines with ``_is_loadable`` and, in a column named after each table, whether its key is at fault."""
+        flagged = flag_listed(self.lines, {table.name: keys for table, keys in self.bad_keys.items()})
+        has_bad_key = F.expr(" OR ".join(table.name for table in self.bad_keys))
+        return flagged.withColumn("_is_loadable", ~any_null(self.lines.columns) & ~has_bad_key)
 
     @property
     def loadable(self) -> DataFrame:
@@ -48,8 +43,11 @@ class Screening:
     @property
     def set_aside(self) -> DataFrame:
         """The other lines with their ``reasons``, such as ``null ship_date`` or ``repeated row_id``."""
-        nulls = [f"IF(`{name}` IS NULL, 'null {name}', NULL)" for name in self.lines.columns]
-        reasons = F.array_compact(F.expr(f"array({', '.join([*nulls, *(table.name for table in self.bad_keys)])})"))
+        faults = [f"IF(`{name}` IS NULL, 'null {name}', NULL)" for name in self.lines.columns]
+        for table in self.bad_keys:
+            fault = "repeated" if table == self.model.fact else "conflicting"
+            faults.append(f"IF({table.name}, '{fault} {table.primary_key}', NULL)")
+        reasons = F.array_compact(F.expr(f"array({', '.join(faults)})"))
         return self._marked.where("NOT _is_loadable").select(*self.lines.columns, reasons.alias("reasons"))
 
     @property

@@ -1,9 +1,10 @@
 """What building and maintaining the star gives, in DuckDB SQL."""
 
 from tallystar.functions.dates import DAY_NAMES, MONTH_NAMES
-from tallystar.plans.quality.sql import CUSTOMER_CONFLICTS
-from tallystar.plans.sql import LINE_COLUMNS, MART_LINES, MERGED_LINES, loadable, union
-from tallystar.retail import ORDER_LINES
+from tallystar.plans.quality.sql import COLUMN_DESCRIPTIONS, CUSTOMER_CONFLICTS
+from tallystar.plans.sql import LINE_COLUMNS, MART_LINES, MERGED_LINES, day_of, loadable, union, within_lengths
+from tallystar.plans.warehouse.recovery import DETERMINED
+from tallystar.retail import FACT, ORDER_LINES
 
 _PRODUCT = "product_id, product_name, category, sub_category"
 _LOCATION = "market, country, state, city, region"
@@ -85,7 +86,36 @@ COST_PER_REASON = f"""
 
 REBUILT_MART_SIZES = star_sizes(loadable(MART_LINES))
 
-INSERTED_FACT = "SELECT * FROM mart_fact"
+STORED_COLUMNS = f"""
+    WITH order_lines AS (SELECT * FROM main.order_lines WHERE {within_lengths(ORDER_LINES)}) {COLUMN_DESCRIPTIONS}"""
+
+# For each column of the mart's fact that can break a rule of a new star, whether it does.
+FACT_FAULTS = {
+    "order_id": "length(order_id) > 20",
+    "order_date_key": f"{day_of('order_date_key')} IS NULL",
+    "ship_date_key": f"{day_of('ship_date_key')} IS NULL",
+    "customer_id": "length(customer_id) > 20 OR customer_id NOT IN (SELECT customer_id FROM mart_customer)",
+    "product_key": "product_key NOT IN (SELECT product_key FROM mart_product)",
+    "location_key": "location_key NOT IN (SELECT location_key FROM mart_location)",
+    "shipping_key": "shipping_key NOT IN (SELECT shipping_key FROM mart_shipping)",
+}
+INSERTED_FACT = f"SELECT {', '.join(FACT.columns)} FROM mart_fact WHERE NOT ({' OR '.join(FACT_FAULTS.values())})"
+
+_AGREED = {
+    name: f"(SELECT min(o.{name}) FROM order_lines o WHERE o.{key} = l.{key} HAVING count(DISTINCT o.{name}) = 1)"
+    for key, names in DETERMINED.items()
+    for name in names
+}
+RECOVERED_LINES = f"""
+    WITH filled AS (
+        SELECT l.* REPLACE ({", ".join(f"coalesce(l.{name}, {value}) AS {name}" for name, value in _AGREED.items())}),
+               {" + ".join(f"(l.{name} IS NULL)::INT" for name in _AGREED)} AS nulls_before
+        FROM order_lines l
+    ), repaired AS MATERIALIZED (
+        SELECT {LINE_COLUMNS}, count(*) AS source_lines, sum(nulls_before)::BIGINT AS filled_values
+        FROM filled GROUP BY ALL
+    )
+    SELECT * FROM {loadable("repaired")} WHERE row_id NOT IN (SELECT row_id FROM {loadable("order_lines")})"""
 
 FLAT_EXTRACT = f"SELECT {LINE_COLUMNS} FROM {MART_LINES}"
 

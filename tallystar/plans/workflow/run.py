@@ -12,7 +12,7 @@ from tallystar.operators.star import Flat
 from tallystar.plans.ingest.headers import CsvFormat
 from tallystar.plans.ingest.load import load_csv
 from tallystar.plans.quality.diagnostics import diagnose
-from tallystar.plans.quality.validation import Expectations, publish_checks, require_passed
+from tallystar.plans.quality.validation import Expectations, publish_checks, require_valid
 from tallystar.plans.questions.report import publish_answers
 from tallystar.plans.warehouse.build import Progress, build_star
 from tallystar.retail import ORDER_LINES, RETAIL
@@ -43,9 +43,9 @@ def csv_to_answers(
 
     raw = run("raw", lambda store: load_csv(csv_lines, ORDER_LINES, store, strict, csv_format))
     lines = raw.read(ORDER_LINES.name)
-    report = run("validation", lambda store: publish_checks(lines, store, expected))
+    reports = run("validation", lambda store: publish_checks(raw.store, store, expected))
     if strict:
-        require_passed(report)
+        require_valid(reports)
 
     # These three only read the raw table, so they share the cluster.
     *_, star = run_together(

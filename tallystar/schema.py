@@ -7,7 +7,7 @@ on the way in, and no later cast brings them back.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType, StructField, StructType
@@ -55,11 +55,18 @@ class Table:
         by_name = {field.name: field for field in self.fields}
         return tuple(by_name[name] for name in names)
 
+    def without_lengths(self) -> Table:
+        """The same table, taking text of any length."""
+        return replace(self, fields=tuple(replace(field, max_length=None) for field in self.fields))
+
+    def require_columns(self, df: DataFrame) -> None:
+        """Raise a ``ValueError`` that names the declared columns which ``df`` lacks."""
+        if missing := sorted(set(self.columns) - set(df.columns)):
+            raise ValueError(f"{self.name} needs the columns {', '.join(missing)}")
+
     def conform(self, df: DataFrame) -> DataFrame:
         """The declared columns of ``df`` in declared order and types. Others are dropped; a missing one is an error."""
-        missing = sorted(set(self.columns) - set(df.columns))
-        if missing:
-            raise ValueError(f"{self.name} needs the columns {', '.join(missing)}")
+        self.require_columns(df)
         return df.selectExpr(*(f"CAST(`{f.name}` AS {f.type.simpleString()}) AS `{f.name}`" for f in self.fields))
 
 

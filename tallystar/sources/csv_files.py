@@ -1,34 +1,48 @@
 """CSV files as a table of numbered text lines, the form in which every load reads them.
 
-Large files are split among tasks like any other text, so no file has to fit in one. A record may not span lines.
+A folder is read with all its subfolders, and a file is known by its path within it. Large files are split among tasks
+like any other text, so no file has to fit in one. A record may not span lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from itertools import count, takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tallystar.operators.frames import small_frame
 from tallystar.operators.joins import lookup
 from tallystar.runtime import stage
 from tallystar.schema import Field, Table, text
 from tallystar.sources.files import ANY_FILE_AGE, FILES_PER_BATCH, Files
 
-# Line 1 of each file is its header.
+# Line 1 of each file is its header. A file that cannot be read is a single line 0 without text.
 EXPORT_LINES = Table("export_lines", (text("file_name"), Field("line_no", LongType()), text("line_text")))
 
-CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": CSV_FILES}
+_SUFFIX = ".[cC][sS][vV]{,.[gG][zZ],.[bB][zZ]2}"
+# The starts of the names that Spark may take for its own bookkeeping and pass over.
+_MAYBE_HIDDEN = "[_.]*"
+_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{_SUFFIX}", "recursiveFileLookup": "true"}
+_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
+_IS_HEADER = "is_header"
 
 
 def read_csv_folder(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
-    """The numbered lines of the CSV files in a folder. ``encoding`` is UTF-8, ISO-8859-1 or US-ASCII.
+    """The numbered lines of the CSV files in a folder, and its ``hidden_files``, which a load then reports.
 
-    A folder without CSV files is an error, since loading it would replace a table by nothing.
+    ``encoding`` is UTF-8, ISO-8859-1 or US-ASCII. A folder without CSV files is an error, since loading it would
+    replace a table by nothing.
     """
-    if Files(spark, folder).last_name(CSV_FILES) is None:
+    files = Files(spark, folder)
+    if not any(files.has(f"{level}*{_SUFFIX}") for level in _levels(files)):
         raise FileNotFoundError(f"{folder} holds no CSV files")
-    return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder), encoding))
+    lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder), files, encoding)
+    # Spark cuts files into splits anew for every plan, by the cluster's size at that time. This fixes the cuts.
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+    return with_hidden(number_lines(fixed), hidden_files(spark, folder))
 
 
 def stream_csv_folder(
@@ -36,26 +50,64 @@ def stream_csv_folder(
 ) -> DataFrame:
     """The lines of CSV files as they land in a folder. A batch holds whole files and still needs ``number_lines``."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _with_origin(reader.text(folder), encoding)
+    return _with_origin(reader.text(folder), Files(spark, folder), encoding)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A line 0 for each CSV file that Spark cannot open because a name on its path starts with ``_`` or ``.``."""
+    files, paths = Files(spark, folder), set()
+    for depth, level in enumerate(_levels(files)):
+        paths.update(files.paths(f"{level}{_MAYBE_HIDDEN}{_SUFFIX}"))
+        for above in range(depth):
+            paths.update(files.paths(f"{'*/' * above}{_MAYBE_HIDDEN}{'/*' * (depth - above)}{_SUFFIX}"))
+    hidden = [(path, 0, None) for path in sorted(paths) if re.search(r"(^|/)(\.|_[^=/]*(/|$))", path)]
+    return small_frame(spark, hidden, EXPORT_LINES.schema)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Number lines that are in the order they were read: by their place in a split, after those of earlier splits."""
-    placed = stage(lines.withColumn("position", F.monotonically_increasing_id()))
+    """Number lines by their place in a split, after those of earlier splits. The splits must be the same in every scan.
+
+    A first scan keeps only the size and the first line of each split, so the text is neither copied nor shuffled.
+    """
+    placed = lines.withColumn("position", F.monotonically_increasing_id())
     split = ["file_name", "split_start"]
-    splits = placed.groupBy(*split).agg(F.max("position").alias("last"), F.count("*").alias("size"))
+    figures = F.max("position").alias("last"), F.count("*").alias("size"), F.min_by("line_text", "position").alias("top")
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = stage(splits.select(*split, (lines_so_far - F.col("last")).alias("shift")))
-    line_no = F.col("position") + F.col("shift")
-    return lookup(placed, shifts, split, "inner").select("file_name", line_no.alias("line_no"), "line_text")
+    splits = stage(placed.groupBy(*split).agg(*figures).withColumn("shift", lines_so_far - F.col("last")))
+
+    headers = splits.where("split_start = 0").selectExpr("file_name", "1L AS line_no", "top AS line_text")
+    shifted = lookup(placed, splits.select(*split, "shift"), split, "inner")
+    return with_headers(headers, shifted.selectExpr("file_name", "position + shift AS line_no", "line_text"))
+
+
+def with_headers(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Headers from one source and data lines from another, marked so that asking for one kind does not scan both."""
+    data = lines.where("line_no != 1")
+    return headers.withColumn(_IS_HEADER, F.lit(True)).unionByName(data.withColumn(_IS_HEADER, F.lit(False)))
+
+
+def with_hidden(numbered: DataFrame, hidden: DataFrame) -> DataFrame:
+    """The result of ``number_lines`` together with some ``hidden_files``."""
+    return numbered.unionByName(hidden.withColumn(_IS_HEADER, F.lit(False)))
+
+
+def is_header(lines: DataFrame) -> Column:
+    """Whether a line is the first of its file."""
+    return F.col(_IS_HEADER) if _IS_HEADER in lines.columns else F.col("line_no") == 1
+
+
+def _levels(files: Files) -> list[str]:
+    """The glob prefix of each depth at which the folder holds anything."""
+    return list(takewhile(lambda level: files.has(f"{level}*"), ("*/" * depth for depth in count())))
 
 
-def _with_origin(raw: DataFrame, encoding: str) -> DataFrame:
+def _with_origin(raw: DataFrame, folder: Files, encoding: str) -> DataFrame:
     line = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
-    # File names arrive percent-encoded, with a plus sign standing for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    depth = re.sub(_SCHEME_AND_HOST, "", folder.uri).rstrip("/").count("/")
+    path = F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/", "")
     return raw.select(
-        file_name.alias("file_name"),
+        # Paths arrive percent-encoded, with a plus sign standing for itself.
+        F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )

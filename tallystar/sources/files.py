@@ -34,6 +34,19 @@ class Files:
         """The sorted names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The files that match a glob pattern of several levels, by their paths within the folder."""
+        found = (status.getPath().toString() for status in self._matches(pattern) if status.isFile())
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
+
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches. A plain name is looked up without listing the folder."""
+        return len(self._matches(pattern)) > 0
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._folder).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""
         matches = self._matches(pattern)

@@ -1,34 +1,124 @@
-"""Declared tables in a store: created with their types first, filled afterwards, and checked on the way in."""
+"""Declared tables in a store: created with their types first, filled afterwards, and checked on the way in.
+
+Every offered row is tested against the table's types, lengths, not-null, key and unique rules, and its foreign keys. In
+strict mode one bad row refuses the whole batch with a ``ConstraintError`` that names each broken rule, and nothing
+changes. Otherwise the good rows are added and the others go to the table's quarantine, ``refused_rows(table)``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from tallystar.operators.constraints import dangling_keys, enforce, is_misfit, rows_per_key, rule_name
+from tallystar.operators.sieve import flag_listed, named_by
+from tallystar.runtime import run_together, stage, temporary_stages
+from tallystar.schema import Field, Table, text
+from tallystar.sources.store import Draft, Store
+
+
+class _Rule(NamedTuple):
+    kind: str
+    columns: tuple[str, ...]
 
-from tallystar.operators.constraints import enforce, table_checks, type_check
-from tallystar.schema import Table
-from tallystar.sources.store import Store
+    @property
+    def flag(self) -> str:
+        """The working column that tells whether a row breaks the rule."""
+        return "_".join(["_breaks", *self.kind.split(), *self.columns])
 
 
-def replace_table(store: Store, table: Table, rows: DataFrame | None = None) -> DataFrame:
+def refused_rows(table: Table) -> Table:
+    """A table's quarantine: each refused row with its ``batch`` and, in ``broken_rules``, the columns at fault.
+
+    Where a value did not fit its type, ``offered`` holds the row as it came, in JSON.
+    """
+    fields = (Field("batch", IntegerType()), *table.fields, text("broken_rules"), text("offered"))
+    return Table(f"{table.name}_refused", fields)
+
+
+def replace_table(store: Store, table: Table, rows: DataFrame | None = None, strict: bool = True) -> DataFrame:
     """Replace any table of that name, whatever its types, by the declared one: empty, or holding ``rows``."""
     draft = store.revise()
     draft.create(table)
+    draft.tables.pop(refused_rows(table).name, None)
     if rows is not None:
-        draft.append(table.name, table.conform(rows))
-        enforce(table_checks(draft.read(table.name), table))
+        with temporary_stages():
+            draft.append(table.name, _admit(draft, table, rows, {}, strict, draft.version))
     return draft.publish().read(table.name)
 
 
-def insert_into(store: Store, table: Table, rows: DataFrame, by_position: bool = False) -> DataFrame:
-    """Add rows to an existing table and return its new content.
+def insert_into(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    by_position: bool = False,
+    links: Mapping[str, Table] | None = None,
+    strict: bool = True,
+    batch: int | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Add rows to an existing table and return its new content. Stored rows are never changed.
 
-    Columns are matched by name unless ``by_position`` is set. A value that does not fit its type or length, or a rule
-    broken by old and new rows together, raises a ``ConstraintError`` and leaves the table as it was.
+    Columns are matched by name unless ``by_position`` is set. ``links`` maps each foreign key to the table of the same
+    store that it refers to. ``batch`` labels the quarantined rows, and is the store's version unless it is given.
+    ``arrange`` lays the accepted rows out for storage, and must add the partition column if the table has one.
     """
-    rows = rows.toDF(*table.columns) if by_position else rows
-    typed = table.conform(rows)
-    enforce([type_check(rows, table)])
     draft = store.revise()
-    draft.append(table.name, typed)
-    enforce(table_checks(draft.read(table.name), table))
+    rows = rows.toDF(*table.columns) if by_position else rows
+    with temporary_stages():
+        accepted = _admit(draft, table, rows, links or {}, strict, draft.version if batch is None else batch)
+        draft.append(table.name, arrange(accepted))
     return draft.publish().read(table.name)
+
+
+def _admit(
+    draft: Draft, table: Table, rows: DataFrame, links: Mapping[str, Table], strict: bool, batch: int
+) -> DataFrame:
+    """The rows that may be stored. The others have raised an error or gone to the quarantine."""
+    judged, rules = _judge(draft, table, rows, links)
+    if strict:
+        names = F.array(*(F.when(F.col(rule.flag), rule_name(table, rule.kind, *rule.columns)) for rule in rules))
+        enforce([judged.select(F.explode(F.array_compact(names)).alias("rule"), F.lit(1).alias("violations"))])
+        return table.conform(rows)
+
+    quarantine = refused_rows(table)
+    if quarantine.name not in draft.tables:
+        draft.create(quarantine)
+    faults = {name: " OR ".join(f"`{rule.flag}`" for rule in rules if name in rule.columns) for name in table.columns}
+    broken = F.concat_ws(",", *(F.when(F.expr(fault), name) for name, fault in faults.items()))
+    judged = judged.withColumns({"batch": F.lit(batch), "broken_rules": broken})
+    draft.append(quarantine.name, judged.where("broken_rules != ''"))
+    return judged.where("broken_rules = ''").select(table.columns)
+
+
+def _judge(draft: Draft, table: Table, rows: DataFrame, links: Mapping[str, Table]) -> tuple[DataFrame, list[_Rule]]:
+    """The typed rows with a flag for every rule. Keys are checked on their own, so good rows are not shuffled."""
+    table.require_columns(rows)
+    own = {_Rule("type", (field.name,)): is_misfit(rows, field) for field in table.fields}
+    offered = F.when(F.array_contains(F.array(*own.values()), True), F.to_json(F.struct(*table.columns)))
+    required = table.columns if table.not_null else filter(None, [table.primary_key])
+    own |= {_Rule("not null", (name,)): F.col(name).isNull() for name in required}
+    typed = rows.select(
+        *(F.col(field.name).try_cast(field.type) for field in table.fields),
+        *(test.alias(rule.flag) for rule, test in own.items()),
+        offered.alias("offered"),
+    )
+
+    keys = [_Rule("primary key", (table.primary_key,)), _Rule("unique", table.unique)]
+    offenders = {key: _taken(typed, draft.read(table.name), key.columns) for key in keys if any(key.columns)}
+    parents = {column: draft.read(parent.name).select(parent.primary_key) for column, parent in links.items()}
+    offenders |= {_Rule("foreign key", (column,)): found for column, found in dangling_keys(typed, parents).items()}
+    staged = run_together(rows.sparkSession, [partial(stage, found) for found in offenders.values()])
+    return flag_listed(typed, {rule.flag: df for rule, df in zip(offenders, staged, strict=True)}), [*own, *offenders]
+
+
+def _taken(offered: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The offered keys that come twice or are stored already."""
+    counts = stage(rows_per_key(offered.dropna(subset=list(columns)), columns))
+    known = named_by(counts, stored.select(*columns), columns).join(counts, list(columns), "left_semi")
+    return counts.where("row_count > 1").select(*columns).unionByName(known).distinct()

@@ -6,6 +6,8 @@ newest manifest, so they never see a job that failed, was refused or stopped hal
     target/_published/0000000007.json
     target/0000000007-3f9c1a2b/fact_sales/...
 
+A few rows of a large table are changed by a *patch*, a folder of newer rows that readers put in their place.
+
 Nothing under the target is ever overwritten or removed; ``Store.unused_folders`` lists what may be retired.
 """
 
@@ -13,22 +15,27 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import groupby
 from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystar.operators.frames import small_frame, union_all
+from tallystar.operators.frames import latest_per_key, small_frame, union_all
 from tallystar.runtime import run_together, scratch_folder
 from tallystar.schema import Table
 from tallystar.sources.files import Files
 
+# A table that has gathered more folders than this, by appends or by patches, has some of them merged by ``Draft.tidy``.
+MAX_FOLDERS = 32
+
 _MANIFESTS = "_published"
+_PATCH_VERSION, _IS_REMOVED = "_version", "_is_removed"
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +51,8 @@ class _Entry:
     schema: dict
     folders: list[str]
     partition_by: str | None = None
+    patch_key: str | None = None
+    patches: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -56,7 +65,23 @@ class Snapshot:
     notes: dict = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
-        return self._open(self._entry(name))
+        entry = self._entry(name)
+        rows = self._open(entry)
+        if not entry.patches:
+            return rows
+        newer = self._newest_patches(entry)
+        unchanged = rows.join(newer.select(entry.patch_key), entry.patch_key, "left_anti")
+        return unchanged.select(rows.columns).union(newer.where(~F.col(_IS_REMOVED)).select(rows.columns))
+
+    def is_patched(self, name: str) -> bool:
+        return bool(self._entry(name).patches)
+
+    def folders(self, name: str) -> list[str]:
+        """The full names of the folders that hold a table without patches, for readers other than ``read``."""
+        if self.is_patched(name):
+            raise ValueError(f"{name} has patches, so its folders alone do not show its rows")
+        root = Files(self.store.spark, self.store.root).uri
+        return [f"{root}/{folder}" for folder in self._entry(name).folders]
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -68,6 +93,11 @@ class Snapshot:
             raise NotPublishedError(f"{self.store.root} has no published table {name}")
         return self.tables[name]
 
+    def _newest_patches(self, entry: _Entry) -> DataFrame:
+        schema = StructType.fromJson(entry.schema).add(_PATCH_VERSION, "integer").add(_IS_REMOVED, "boolean")
+        rows = self._open(_Entry(schema.jsonValue(), entry.patches))
+        return latest_per_key(rows, entry.patch_key, [_PATCH_VERSION]) if len(entry.patches) > 1 else rows
+
     def _open(self, entry: _Entry) -> DataFrame:
         spark, schema = self.store.spark, StructType.fromJson(entry.schema)
         folders = sorted(f"{self.store.root}/{folder}" for folder in entry.folders)
@@ -105,8 +135,11 @@ class Draft(Snapshot):
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table, under its stored types."""
         entry = self._entry(name)
-        schema = StructType.fromJson(entry.schema).toNullable()
-        self._extend(name, self._save(name, df.select(schema.names).to(schema), entry.partition_by))
+        if entry.patches:
+            # An earlier patch may have removed one of the keys, and would hide its new row.
+            self.patch(name, entry.patch_key, df)
+        else:
+            self._extend(name, self._save(name, self._as_stored(name, df), entry.partition_by))
 
     def append_routed(self, df: DataFrame, destination: Column, names: Sequence[str]) -> DataFrame:
         """Add each row to the table that ``destination`` names, in one pass, and read all of them back.
@@ -118,12 +151,28 @@ class Draft(Snapshot):
             self._extend(name, [folder for folder in folders if basename(folder) == f"table={name}"])
         return self._open(_Entry(df.schema.jsonValue(), folders))
 
-    def forget_partitions(self, name: str, values: Collection[int]) -> None:
-        """Leave some partitions of a table out of this version. Their files stay for readers of earlier versions."""
-        entry = self._entry(name)
-        gone = {f"{entry.partition_by}={value}" for value in values}
-        kept = [folder for folder in entry.folders if basename(folder) not in gone]
-        self.tables[name] = _Entry(entry.schema, kept, entry.partition_by)
+    def patch(self, name: str, key: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` by their ``key``, and remove the keys in ``removed``, rewriting no stored file.
+
+        Each key may occur once in the two together. Writing the table anew from ``read`` folds its patches in.
+        """
+        entry, changes = self._entry(name), self._as_stored(name, rows).withColumn(_IS_REMOVED, F.lit(False))
+        if removed is not None:
+            changes = union_all([changes, removed.select(key, F.lit(True).alias(_IS_REMOVED))], fill_missing=True)
+        folders = self._save(name, changes.withColumn(_PATCH_VERSION, F.lit(self.version)), None)
+        self.tables[name] = replace(entry, patch_key=key, patches=entry.patches + folders)
+
+    def tidy(self) -> None:
+        """Keep the lists of folders short. Only the smaller half of a table's folders is merged, or else its patches."""
+        for name, entry in self.tables.items():
+            if len(entry.patches) > MAX_FOLDERS:
+                patches = self._save(f"{name}-merged", self._newest_patches(entry), None)
+                self.tables[name] = replace(entry, patches=patches)
+            elif len(entry.folders) > MAX_FOLDERS and entry.partition_by is None:
+                sizes = {path: Files(self.store.spark, f"{self.store.root}/{path}").size() for path in entry.folders}
+                largest_first, kept = sorted(sizes, key=sizes.get, reverse=True), MAX_FOLDERS // 2
+                merged = self._save(f"{name}-merged", self._open(replace(entry, folders=largest_first[kept:])), None)
+                self.tables[name] = replace(entry, folders=largest_first[:kept] + merged)
 
     def publish(self, **notes) -> Snapshot:
         """Show the draft to readers. Raises ``FileExistsError`` if another writer has published since it began."""
@@ -143,7 +192,11 @@ class Draft(Snapshot):
 
     def _extend(self, name: str, folders: list[str]) -> None:
         entry = self._entry(name)
-        self.tables[name] = _Entry(entry.schema, entry.folders + folders, entry.partition_by)
+        self.tables[name] = replace(entry, folders=entry.folders + folders)
+
+    def _as_stored(self, name: str, df: DataFrame) -> DataFrame:
+        schema = StructType.fromJson(self._entry(name).schema).toNullable()
+        return df.select(schema.names).to(schema)
 
 
 class Store:
@@ -153,6 +206,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.manifests = Files(spark, f"{self.root}/{_MANIFESTS}")
+        self._known_version = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
@@ -164,9 +218,15 @@ class Store:
         return Store(self.spark, f"{self.root}/{name}")
 
     def current(self) -> Snapshot:
-        """The newest version; version 0, without tables, if nothing has been published."""
-        newest = self.manifests.last_name("[0-9]*.json")
-        return Snapshot(self) if newest is None else self.at(int(newest.removesuffix(".json")))
+        """The newest version; version 0, without tables, if nothing has been published.
+
+        The manifests are listed only until one is known. After that, only its successors are looked for.
+        """
+        version = self._known_version or int((self.manifests.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        while self.manifests.has(f"{version + 1:010d}.json"):
+            version += 1
+        self._known_version = version
+        return self.at(version) if version else Snapshot(self)
 
     def at(self, version: int) -> Snapshot:
         """An earlier version, as long as its folders have not been retired."""
@@ -196,6 +256,6 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and abandoned drafts, which the newest version does not need."""
         current = self.current()
-        used = {folder.split("/")[0] for entry in current.tables.values() for folder in entry.folders}
+        used = {path.split("/")[0] for entry in current.tables.values() for path in entry.folders + entry.patches}
         written = Files(self.spark, self.root).names("[0-9]" * 10 + "-*")
         return [f"{self.root}/{name}" for name in written if name not in used and int(name[:10]) <= current.version]

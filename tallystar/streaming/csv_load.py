@@ -11,9 +11,15 @@ from tallystar.functions.money import TOTAL, total
 from tallystar.plans.ingest.headers import CsvFormat
 from tallystar.plans.ingest.load import REJECTED_LINES, append_lines
 from tallystar.retail import ORDER_LINES
-from tallystar.runtime import stage
 from tallystar.schema import Field, Table, text
-from tallystar.sources.csv_files import number_lines
+from tallystar.sources.csv_files import (
+    hidden_files,
+    is_header,
+    number_lines,
+    stream_csv_folder,
+    with_headers,
+    with_hidden,
+)
 from tallystar.sources.store import Draft, Store
 from tallystar.streaming.runner import create_missing, publish_batches
 
@@ -28,24 +34,55 @@ LEDGER = Table(
         Field("last_date", DateType()),
     ),
 )
+_TABLES = (ORDER_LINES, REJECTED_LINES, LEDGER)
 
 
-def load_arriving_files(
-    lines: DataFrame, store: Store, every: str | None = None, csv_format: CsvFormat = CsvFormat()
+def watch_csv_folder(
+    folder: str, store: Store, every: str | None = None, csv_format: CsvFormat = CsvFormat(), encoding: str = "UTF-8"
 ) -> StreamingQuery:
-    """Append whole files to the raw table, its quarantine and the ledger.
+    """Load the CSV files of a folder and its subfolders as they land.
 
-    ``lines`` comes from ``stream_csv_folder``, or is a stream of lines that are numbered already.
+    Files that Spark cannot open are reported once each, when the query starts or with the next batch after they land.
     """
 
+    def unreported(draft: Draft) -> DataFrame:
+        return hidden_files(store.spark, folder).join(draft.read(LEDGER.name), "file_name", "left_anti")
+
+    def apply_batch(batch: DataFrame, draft: Draft) -> None:
+        _load(draft, with_hidden(number_lines(batch), unreported(draft)), csv_format)
+
+    create_missing(store, _TABLES)
+    draft = store.revise()
+    if not unreported(draft).isEmpty():
+        _load(draft, unreported(draft), csv_format)
+        draft.publish()
+    return publish_batches(stream_csv_folder(store.spark, folder, encoding), store, apply_batch, every=every)
+
+
+def load_arriving_lines(
+    lines: DataFrame, headers: DataFrame, store: Store, every: str | None = None, csv_format: CsvFormat = CsvFormat()
+) -> StreamingQuery:
+    """Load a stream of lines that are numbered already. Given the files' ``headers``, a file may span batches."""
+
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        numbered = stage(batch) if "line_no" in batch.columns else number_lines(batch)
-        draft.append(LEDGER.name, _ledger(numbered, append_lines(draft, numbered, ORDER_LINES, csv_format)))
+        written = append_lines(draft, with_headers(headers, batch), ORDER_LINES, csv_format)
+        draft.append(LEDGER.name, _ledger(batch, written))
 
-    create_missing(store, [ORDER_LINES, REJECTED_LINES, LEDGER])
+    create_missing(store, _TABLES)
     return publish_batches(lines, store, apply_batch, every=every)
 
 
+def ledger_per_file(store: Store) -> DataFrame:
+    """The ledger with one row per file, however many batches it came in."""
+    counts = [F.sum(name).alias(name) for name in ("loaded_lines", "rejected_lines")]
+    dates = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    return store.read(LEDGER.name).groupBy("file_name").agg(*counts, total("revenue").alias("revenue"), *dates)
+
+
+def _load(draft: Draft, lines: DataFrame, csv_format: CsvFormat) -> None:
+    draft.append(LEDGER.name, _ledger(lines, append_lines(draft, lines, ORDER_LINES, csv_format)))
+
+
 def _ledger(lines: DataFrame, written: DataFrame) -> DataFrame:
     is_loaded = F.col("reason").isNull()
     outcomes = written.groupBy("file_name").agg(
@@ -55,5 +92,5 @@ def _ledger(lines: DataFrame, written: DataFrame) -> DataFrame:
         F.min(F.when(is_loaded, F.col("order_date"))).alias("first_date"),
         F.max(F.when(is_loaded, F.col("order_date"))).alias("last_date"),
     )
-    files = lines.select("file_name").distinct()
-    return files.join(outcomes, "file_name", "left").fillna(0, ["loaded_lines", "rejected_lines"])
+    files = lines.where(is_header(lines)).select("file_name")
+    return files.join(outcomes, "file_name", "full").fillna(0, ["loaded_lines", "rejected_lines"])

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from tallystar.functions.nulls import any_null
-from tallystar.operators.dimensions import one_key_per_member
+from tallystar.operators.dimensions import members_for
 from tallystar.operators.joins import Lookup, lookup_each
+from tallystar.operators.sieve import named_by
 from tallystar.operators.star import Star
 from tallystar.retail import CUSTOMER, FACT, LINE_FEED, RETAIL
-from tallystar.runtime import measured, stage
+from tallystar.runtime import stage
 from tallystar.schema import Field, Table
 from tallystar.sources.store import Draft, Store
 from tallystar.streaming.runner import create_missing, first_sightings, publish_batches
@@ -31,13 +32,17 @@ UNRESOLVED = Table("unresolved_messages", _FIELDS)
 
 
 def look_up_arriving_lines(feed: DataFrame, star: Star, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append every message but cancellations, once, to the resolved or the unresolved table."""
-    customers = star.read(CUSTOMER).select("customer_id", F.lit(True).alias("customer_known"))
-    lookups = [Lookup(measured(one_key_per_member(star.read(t), t)), t.attributes) for t in RETAIL.surrogate]
-    lookups.append(Lookup(customers, ["customer_id"]))
+    """Append every message but cancellations, once, to the resolved or the unresolved table.
+
+    A large dimension is first cut down to the members that the batch names, so it is never shuffled whole.
+    """
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        keyed = lookup_each(stage(batch), lookups).fillna(False, ["customer_known"])
+        lines = stage(batch)
+        customers = named_by(lines, star.read(CUSTOMER).select("customer_id"), ["customer_id"])
+        lookups = [Lookup(members_for(lines, star.read(table), table), table.attributes) for table in RETAIL.surrogate]
+        lookups.append(Lookup(customers.withColumn("customer_known", F.lit(True)), ["customer_id"]))
+        keyed = lookup_each(lines, lookups).fillna(False, ["customer_known"])
         keyed = keyed.withColumn("resolved", F.col("customer_known") & ~any_null(KEYS))
         destination = F.when(F.col("resolved"), RESOLVED.name).otherwise(UNRESOLVED.name)
         draft.append_routed(keyed, destination, [RESOLVED.name, UNRESOLVED.name])

@@ -46,6 +46,7 @@ def alert_on_order_conflicts(feed: DataFrame, store: Store, every: str | None =
     """Keep one row per order whose messages have ever disagreed on date, customer or ship mode.
 
     The state holds each value seen for an order as its own entry, and three counters per order, so no entry grows.
+    A batch writes only the alerts that it raises or changes.
     """
     lines = feed.where("NOT is_cancelled AND order_id IS NOT NULL")
     as_text = lines.select("order_id", *(F.col(c).cast("string").alias(name) for name, c in ORDER_ATTRIBUTES.items()))
@@ -56,7 +57,7 @@ def alert_on_order_conflicts(feed: DataFrame, store: Store, every: str | None =
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         raised = stage(batch)
         if not raised.isEmpty():
-            draft.write(ORDER_ALERTS, draft.read(ORDER_ALERTS).join(raised, "order_id", "left_anti").union(raised))
+            draft.patch(ORDER_ALERTS, "order_id", raised)
 
     create_missing(store, [table_like(ORDER_ALERTS, alerts)])
     return publish_batches(alerts, store, apply_batch, "update", every)

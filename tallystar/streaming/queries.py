@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.retail import LINE_FEED
+from tallystar.runtime import stage
 from tallystar.sources.csv_files import EXPORT_LINES
 from tallystar.sources.store import Store
-from tallystar.sources.tables import read_mart, stream_declared, table_path
+from tallystar.sources.tables import read_declared, read_mart, stream_declared, table_path
 from tallystar.streaming import csv_load, lookup, monitors, revenue
 
 
@@ -16,10 +17,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported files as a stream and return the ledger."""
     store = Store.scratch(spark, "raw")
-    # One CSV file's lines may lie in several Parquet files, so a batch takes all that are waiting.
-    lines = stream_declared(spark, table_path(data_dir, EXPORT_LINES.name), EXPORT_LINES, files_per_batch=None)
-    csv_load.load_arriving_files(lines, store).awaitTermination()
-    return store.read(csv_load.LEDGER.name)
+    # One CSV file's lines may lie in several Parquet files, and so come in other batches than its header.
+    headers = stage(read_declared(spark, data_dir, EXPORT_LINES).where("line_no = 1"))
+    lines = stream_declared(spark, table_path(data_dir, EXPORT_LINES.name), EXPORT_LINES)
+    csv_load.load_arriving_lines(lines, headers, store).awaitTermination()
+    return csv_load.ledger_per_file(store)
 
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

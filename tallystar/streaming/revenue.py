@@ -1,98 +1,117 @@
 """Monthly revenue and profit, kept current as lines are added, corrected, moved between months and cancelled.
 
-The months are added up from the fact once. From then on each batch takes back what its lines contributed so far and
-adds what they contribute now. What a line contributed is its last applied message or, failing that, its fact row, so
-only lines that the feed has touched are stored again.
+What each line contributes is held in the stream's state, which the fact fills once, in the first batch. From then on a
+batch opens only the state of the lines it names, takes back what they contributed and adds what they contribute now.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DateType, LongType
 
 from tallystar.functions.dates import month_start
-from tallystar.functions.money import total
-from tallystar.operators.frames import latest_per_key, union_all
+from tallystar.functions.money import TOTAL, total
 from tallystar.operators.star import Star
-from tallystar.plans.warehouse.feed import (
-    QUARANTINED_MESSAGES,
-    RECENCY,
-    is_incomplete,
-    newer_than,
-    quarantine_incomplete,
-)
-from tallystar.retail import LINE_FEED
-from tallystar.runtime import run_together, stage
-from tallystar.schema import Table
+from tallystar.plans.warehouse.feed import QUARANTINED_MESSAGES, is_incomplete
+from tallystar.runtime import run_together, ship_library, stage
+from tallystar.schema import Field, Table
 from tallystar.sources.store import Draft, Store
-from tallystar.streaming.runner import publish_batches
+from tallystar.sources.tables import stream_declared
+from tallystar.streaming.runner import first_sightings, publish_batches
 
 MONTHLY_REVENUE = "monthly_revenue"
-
-# One row per applied message. A cancellation has no order date, so it contributes to no month.
-LINE_STATES = Table("line_states", LINE_FEED.pick("row_id", *RECENCY, "order_date", "sales", "profit"))
-# Once in this many batches the states are rewritten without the superseded ones, which also merges their small files.
-COMPACT_EVERY = 50
+# Lines with neighbouring ids share an entry of the state, which therefore never holds more than this many.
+LINES_PER_ENTRY = 1024
+
+# In the state, months are days since 1970 and money is a whole number of this unit.
+_MONEY_UNIT = Decimal("0.0001")
+_BEFORE_ANY_MESSAGE = -(2**63)
+_IDENTITY, _AMOUNTS = ["row_id", "changed", "message_id"], ["line_count", "revenue", "profit"]
+_LINES = Table("opening_lines", tuple(Field(name, LongType()) for name in (*_IDENTITY, "month", *_AMOUNTS)))
+_MONTHS = Table(
+    MONTHLY_REVENUE,
+    (Field("month_start", DateType()), Field("line_count", LongType()), Field("revenue", TOTAL), Field("profit", TOTAL)),
+)
 
 
 def keep_monthly_revenue(feed: DataFrame, star: Star, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``monthly_revenue`` equal to the star's lines with the feed applied. Incomplete messages are quarantined.
 
-    ``star`` is the starting point, and must be the same version of it whenever the query is resumed.
+    ``star`` is the starting point. It is read when the query first starts, and not when it is resumed.
     """
-    original = star.lines("row_id", "order_date", "sales", "profit")
     draft = store.revise()
-    if MONTHLY_REVENUE not in draft.tables:
-        draft.write(MONTHLY_REVENUE, _by_month(_contributions(original, 1)))
-        draft.create(LINE_STATES)
+    if _LINES.name not in draft.tables:
+        oldest = F.lit(_BEFORE_ANY_MESSAGE)
+        draft.write(_LINES.name, _contributions(star.lines("row_id", "order_date", "sales", "profit"), oldest, oldest))
+        draft.create(_MONTHS)
         draft.create(QUARANTINED_MESSAGES)
         draft.publish()
-    return publish_batches(feed, store, partial(_apply_batch, original), every=every)
-
-
-def _apply_batch(original: DataFrame, batch: DataFrame, draft: Draft) -> None:
-    states = draft.read(LINE_STATES.name)
-    messages = batch.where(~is_incomplete()).withColumn("order_date", F.expr("IF(is_cancelled, NULL, order_date)"))
-    latest = stage(latest_per_key(messages.select(*LINE_STATES.columns), "row_id", RECENCY))
-
-    # The range of ids reaches the Parquet scans, so a batch of new lines skips the files of old ones.
-    in_range = F.col("row_id").between(*latest.agg(F.min("row_id"), F.max("row_id")).first())
-    known = union_all([states, original], fill_missing=True).where(in_range).join(latest, "row_id", "left_semi")
-    before = stage(latest_per_key(known, "row_id", RECENCY))
-    applied = newer_than(latest, before)
-    replaced = before.join(applied, "row_id", "left_semi")
-
-    months = union_all([draft.read(MONTHLY_REVENUE), _contributions(applied, 1), _contributions(replaced, -1)])
-    run_together(
-        batch.sparkSession,
-        [
-            partial(draft.write, MONTHLY_REVENUE, _by_month(months)),
-            partial(_remember, draft, states, applied),
-            partial(quarantine_incomplete, draft, batch),
-        ],
-    )
-
-
-def _remember(draft: Draft, states: DataFrame, applied: DataFrame) -> None:
-    if draft.version % COMPACT_EVERY:
-        draft.append(LINE_STATES.name, applied)
-    else:
-        draft.write(LINE_STATES.name, latest_per_key(states.unionByName(applied), "row_id", RECENCY))
-
-
-def _contributions(lines: DataFrame, sign: int) -> DataFrame:
-    return lines.dropna(subset=["order_date"]).select(
-        month_start(F.col("order_date")).alias("month_start"),
-        F.lit(sign).alias("line_count"),
-        (F.col("sales") * sign).alias("revenue"),
-        (F.col("profit") * sign).alias("profit"),
+    opening = stream_declared(store.spark, *draft.folders(_LINES.name), _LINES, files_per_batch=None)
+
+    ship_library(store.spark)
+    messages = feed.where(~is_incomplete()).withColumn("order_date", F.expr("IF(is_cancelled, NULL, order_date)"))
+    changed = F.expr("CAST(changed_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(24, 6)) * 1000000")
+    # Superseded messages are dropped where they are read, so a line that changes all the time cannot swamp one task.
+    news = _contributions(messages, changed, F.col("message_id")).mapInPandas(_without_superseded, _LINES.schema)
+    entries = opening.union(news).withColumn("entry", F.expr(f"row_id div {LINES_PER_ENTRY}")).groupBy("entry")
+    differences = entries.applyInPandasWithState(
+        _apply_to_entry, _LINES.schema[len(_IDENTITY) :], "lines binary", "append", GroupStateTimeout.NoTimeout
     )
-
-
-def _by_month(contributions: DataFrame) -> DataFrame:
-    amounts = [total(name).alias(name) for name in ("revenue", "profit")]
-    months = contributions.groupBy("month_start").agg(F.sum("line_count").alias("line_count"), *amounts)
-    return months.where("line_count > 0")
+    incomplete = first_sightings(feed.where(is_incomplete()), ["message_id"]).select(F.struct("*").alias("message"))
+    both = differences.unionByName(incomplete, allowMissingColumns=True)
+    return publish_batches(both, store, _apply_batch, every=every)
+
+
+def _contributions(lines: DataFrame, changed: Column, message_id: Column) -> DataFrame:
+    """Lines as the state holds them. One without an order date, such as a cancelled one, contributes nothing."""
+    month = F.unix_date(month_start(F.col("order_date")))
+    figures = [month, F.lit(1), *(F.col(name) * int(1 / _MONEY_UNIT) for name in ("sales", "profit"))]
+    counted = [F.zeroifnull(F.when(month.isNotNull(), figure)) for figure in figures]
+    return _LINES.conform(lines.select("row_id", changed, message_id, *counted).toDF(*_LINES.columns))
+
+
+def _latest(lines: np.ndarray) -> np.ndarray:
+    """The most recent version of each line."""
+    lines = lines[np.lexsort(lines[:, : len(_IDENTITY)].T[::-1])]
+    return lines[np.append(lines[1:, 0] != lines[:-1, 0], True)[: len(lines)]]
+
+
+def _without_superseded(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for chunk in chunks:
+        yield pd.DataFrame(_latest(chunk.to_numpy()), columns=chunk.columns)
+
+
+def _apply_to_entry(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring the lines of one entry up to date, and yield by how much each month changes."""
+    width = len(_LINES.columns)
+    before = now = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, width)
+    for chunk in chunks:
+        now = _latest(np.vstack([now, chunk.to_numpy()[:, :width]]))
+    state.update((now.astype("<i8").tobytes(),))
+
+    signed = np.vstack([now, before])[:, len(_IDENTITY) :]
+    signed[len(now) :, 1:] *= -1
+    months, places = np.unique(signed[:, 0], return_inverse=True)
+    sums = np.zeros((len(months), len(_AMOUNTS)), np.int64)
+    np.add.at(sums, places, signed[:, 1:])
+    yield pd.DataFrame(np.column_stack([months, sums])[sums.any(axis=1)], columns=["month", *_AMOUNTS])
+
+
+def _apply_batch(batch: DataFrame, draft: Draft) -> None:
+    rows = stage(batch)
+    money = [(F.col(name) * _MONEY_UNIT).cast(TOTAL) for name in ("revenue", "profit")]
+    changes = rows.where("message IS NULL").select(F.date_from_unix_date(F.col("month").cast("int")), "line_count", *money)
+    sums = F.sum("line_count").alias("line_count"), *(total(name).alias(name) for name in ("revenue", "profit"))
+    months = draft.read(MONTHLY_REVENUE).union(changes).groupBy("month_start").agg(*sums).where("line_count > 0")
+    incomplete = rows.where("message IS NOT NULL").select("message.*")
+    writes = [partial(draft.write, MONTHLY_REVENUE, months), partial(draft.append, QUARANTINED_MESSAGES.name, incomplete)]
+    run_together(batch.sparkSession, writes)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.runtime import temporary_stages
@@ -27,6 +27,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The copies of a row in one batch are thinned out in up to this many tasks before they meet in one.
+SALTS = 64
 
 
 def table_like(name: str, df: DataFrame) -> Table:
@@ -61,13 +63,14 @@ def publish_batches(
         raise FileNotFoundError(f"{checkpoint} is gone; without it, new batches would be taken for replays and skipped")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        draft = Store(batch.sparkSession, store.root).revise()
+        draft = store.revise()
         if batch_id <= draft.notes.get("batch_id", -1):
             # Stateful operators commit only when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
         with temporary_stages():
             apply_batch(batch, draft)
+        draft.tidy()
         draft.publish(batch_id=batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
@@ -79,15 +82,12 @@ def publish_batches(
 def first_sightings(stream: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Each distinct row of a stream once, however far apart its copies arrive. A ``key`` of it keeps the state small.
 
-    Streaming deduplication shuffles every copy to one task. Copies are thinned out where they are read first, so a
-    flood of one row cannot swamp that task.
+    Streaming deduplication shuffles every copy to one task, and without a watermark Spark allows no aggregate ahead of
+    another. So a salted round comes first, and a flood of one row cannot swamp that task.
     """
-
-    def thin_out(batches):
-        for batch in batches:
-            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+    key = key or stream.columns
+    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(key)
 
 
 @contextmanager

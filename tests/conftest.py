@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         # Thousands of tiny stages never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[{os.environ.get('TEST_CORES', '*')}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -40,6 +40,8 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -21,6 +21,8 @@ STATEMENTS = {
     queries.loss_drivers: sql.MEANS_AGAINST_OVERALL,
     queries.discount_ceilings: sql.DISCOUNT_CEILINGS,
     queries.loss_drilldown: sql.LOSS_PATHS,
+    queries.revenue_growth_bridge: sql.GROWTH_BRIDGE,
+    queries.margin_outliers: sql.UNUSUAL_MARGINS,
     queries.margin_driver_regression: sql.MARGIN_FITS,
 }
 

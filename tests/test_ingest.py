@@ -14,6 +14,7 @@ from tallystar.retail import ORDER_LINES
 from tallystar.sources.csv_files import EXPORT_LINES, read_csv_folder
 from tallystar.sources.sinks import replace_table
 from tallystar.sources.tables import read_declared
+from tallystar.streaming.csv_load import watch_csv_folder
 from tests.duck import assert_matches
 from tests.made_up import GUESSED_TYPES, HEADER, csv_line, frame, line, numbered
 from tests.settings import configured
@@ -60,7 +61,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"h\na\rb\n"))
     (tmp_path / "notes.txt").write_text("not an export")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        lines = read_csv_folder(spark, str(tmp_path)).collect()
+        lines = read_csv_folder(spark, str(tmp_path)).select(EXPORT_LINES.columns).collect()
     assert sorted(lines) == sorted(tuple(row.values()) for row in numbered(files))
 
 
@@ -72,6 +73,25 @@ def test_another_encoding_date_format_and_header_name(spark, tmp_path):
     assert (row.city, row.ship_date, row.discount) == ("Évora", date(2015, 1, 2), Decimal("0.1"))
 
 
+def test_every_csv_file_in_a_folder_is_loaded_or_reported_whatever_its_name(spark, store, tmp_path):
+    readable = ["a.csv", "b.Csv", "2014/d.csv", "day=1/x.csv", "day=2/x.csv", "_day=3/deep er/x.CSV"]
+    hidden = ["_c.csv", ".d.csv", "_old/2013/e.csv", "2014/_f.csv"]
+    folder = tmp_path / "_exports"
+    for row_id, name in enumerate(readable + hidden):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"{HEADER}\n{csv_line(row_id)}\n")
+
+    with pytest.raises(ConstraintError, match="lines rejected for hidden file: 4"):
+        load_csv(read_csv_folder(spark, str(folder)), ORDER_LINES, store, strict=True)
+    load_csv(read_csv_folder(spark, str(folder)), ORDER_LINES, store)
+    for _ in range(2):
+        watch_csv_folder(str(folder), store.child("watched")).awaitTermination()
+    for target in (store, store.child("watched")):
+        assert sorted(row.row_id for row in target.read(ORDER_LINES.name).collect()) == list(range(len(readable)))
+        reported = target.read(REJECTED_LINES.name).select("file_name", "reason").collect()
+        assert sorted(reported) == [(name, "hidden file") for name in sorted(hidden)]
+
+
 def test_a_folder_without_csv_files_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv_folder(spark, str(tmp_path))

@@ -8,13 +8,14 @@ import pytest
 from tallystar.operators.frames import small_frame
 from tallystar.operators.profiling import compare_schema
 from tallystar.plans.quality import queries, sql
+from tallystar.plans.quality.inventory import DISCOUNTS, audit_layer
 from tallystar.plans.quality.proposal import propose_star
 from tallystar.plans.quality.spelling import repair_spellings, suggest_spellings
 from tallystar.plans.quality.validation import Expectations, ValidationError, require_passed, validate
-from tallystar.retail import CUSTOMER, DECIMAL_COLUMNS, LOCATION, PRODUCT, SHIPPING
+from tallystar.retail import CUSTOMER, DECIMAL_COLUMNS, LOCATION, ORDER_LINES, PRODUCT, SHIPPING
 from tallystar.sources.tables import read_order_lines
 from tests.duck import assert_matches, fetch
-from tests.made_up import frame, line
+from tests.made_up import frame, line, write_folder, write_table
 
 STATEMENTS = {
     queries.validate_raw_load: sql.LOAD_VERDICTS,
@@ -152,3 +153,33 @@ def test_repairing_the_sample_merges_members_and_touches_nothing_else(spark, sam
     assert distinct(after, ["row_id", "customer_id", "sales"]) == distinct(before, ["row_id", "customer_id", "sales"])
     for columns in (CUSTOMER.columns, PRODUCT.attributes, LOCATION.attributes):
         assert len(distinct(after, columns)) < len(distinct(before, columns))
+
+
+def test_the_spelling_with_the_evidence_wins_in_both_queries(spark, tmp_path):
+    rows = [line(n, country="USA") for n in range(1000)] + [line(0, country="Usa")]
+    rows += [line(0, customer_id="C2", customer_name=name) for name in ["Bo Iskzar"] * 9 + ["Bo Iskozar"]]
+    rows += [line(0, customer_id="C3", customer_name="Eva Iskozar")]
+    rows += [line(0, customer_id="C4", city="BRAGA")] * 30 + [line(0, customer_id=f"D{n}", city="Braga") for n in range(3)]
+    data_dir = write_folder(tmp_path, order_lines=rows)
+    suggestions = queries.match_misspelt_members(spark, data_dir).select("spelling", "suggestion").collect()
+    assert sorted(suggestions) == [("BRAGA", "Braga"), ("Bo Iskzar", "Bo Iskozar"), ("Usa", "USA")]
+    repaired = queries.repair_misspelt_lines(spark, data_dir).collect()
+    assert {(row.country, row.city) for row in repaired} == {("USA", "Porto"), ("Lusia", "Porto"), ("Lusia", "Braga")}
+
+
+def test_the_audit_finds_a_stray_table_under_any_name(spark, store, tmp_path):
+    layer = tmp_path / "layer"
+    write_table(layer / "order_lines.parquet", [line(1), line(2, discount="0.25")], ORDER_LINES)
+    write_table(layer / "customers.parquet", [line(1)], CUSTOMER)
+    require_passed(audit_layer(str(layer), store))
+
+    write_table(layer / "Copy of (2).parquet", [line(2), line(3, ship_date=None), line(3)], ORDER_LINES)
+    inventory = audit_layer(str(layer), store, row_count=3)
+    assert sorted(inventory.collect()) == [
+        ("Copy of (2)", "stray", 3, 0, 1, True, False, 1, 1, False),
+        ("customers", "other", 1, *[None] * 6, True),
+        ("order_lines", "expected", 2, 0, 2, False, True, 2, 0, True),
+    ]
+    assert store.read(DISCOUNTS).count() == 3
+    with pytest.raises(ValidationError, match="role=stray"):
+        require_passed(inventory)

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.operators.constraints import ConstraintError
 from tallystar.operators.frames import small_frame
 from tallystar.retail import CUSTOMER, ORDER_LINES
 from tallystar.runtime import run_together, scratch_folder, spread, stage, temporary_stages
-from tallystar.sources.sinks import insert_into, replace_table
+from tallystar.sources.sinks import insert_into, refused_rows, replace_table
 from tallystar.sources.store import NotPublishedError
 from tests.made_up import GUESSED_TYPES, frame, line
 
@@ -74,6 +75,34 @@ def test_an_insert_that_breaks_a_rule_changes_nothing(spark, store, row, rule):
     assert store.read(table.name).collect() == [("C1", "Ana", "Household")]
 
 
+def test_values_that_a_cast_would_change_are_refused_by_name_or_set_aside(spark, store):
+    lines = frame(spark, [line(1), line(2, order_id="A" * 50), line(3), line(4)])
+    loose = {"quantity": F.expr("IF(row_id = 3, 2.9D, 2D)"), "sales": F.expr("float(IF(row_id = 4, 0.00001, 0.1))")}
+    with pytest.raises(ConstraintError) as refusal:
+        replace_table(store, ORDER_LINES, lines.withColumns(loose))
+    assert refusal.value.violations == {f"order_lines type ({name})": 1 for name in ("order_id", "quantity", "sales")}
+
+    assert [row.row_id for row in replace_table(store, ORDER_LINES, lines.withColumns(loose), False).collect()] == [1]
+    refused = store.read(refused_rows(ORDER_LINES).name).orderBy("row_id").collect()
+    assert [row.broken_rules for row in refused] == ["order_id", "quantity", "sales"]
+    assert '"quantity":2.9' in refused[1].offered
+
+
+def test_patches_replace_and_remove_rows_and_leave_the_stored_files(spark, store):
+    def rows(*pairs):
+        return small_frame(spark, pairs, "name string, id long")
+
+    files = set(store.publish({"a": rows(("old", 1), ("old", 2), ("old", 3))}).read("a").inputFiles())
+    for changed, removed in [(rows(("new", 1), ("new", 4)), rows(("", 2), ("", 3))), (rows(("newer", 1)), None)]:
+        draft = store.revise()
+        draft.patch("a", "id", changed, removed)
+        draft.publish()
+    draft = store.revise()
+    draft.append("a", rows(("back", 2)))
+    assert sorted(draft.publish().read("a").collect()) == [("back", 2), ("new", 4), ("newer", 1)]
+    assert files < set(store.read("a").inputFiles()) and not store.unused_folders()
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="customer_name, segment"):
         CUSTOMER.conform(small_frame(spark, [], "customer_id string"))

@@ -13,12 +13,23 @@ from tallystar.plans.ingest.load import REJECTED_LINES
 from tallystar.plans.sql import IS_COMPLETE
 from tallystar.plans.warehouse.feed import QUARANTINED_MESSAGES
 from tallystar.retail import LINE_FEED, ORDER_LINES
-from tallystar.sources.csv_files import stream_csv_folder
+from tallystar.sources import store as stores
+from tallystar.sources.csv_files import EXPORT_LINES
 from tallystar.sources.store import Draft
 from tallystar.sources.tables import read_mart, stream_declared
 from tallystar.streaming import csv_load, lookup, monitors, queries, revenue, sql
 from tests.duck import assert_matches
-from tests.made_up import HEADER, awkward_tables, csv_line, numbered, write_csv_files, write_folder, write_table
+from tests.made_up import (
+    HEADER,
+    awkward_tables,
+    csv_line,
+    frame,
+    message,
+    numbered,
+    write_csv_files,
+    write_folder,
+    write_table,
+)
 from tests.settings import configured
 
 STATEMENTS = {
@@ -79,7 +90,7 @@ def test_csv_files_are_loaded_exactly_once(spark, store, tmp_path, run_with_stop
     names, landing = sorted({row["file_name"] for row in rows}), tmp_path / "landing"
     run_with_stops(
         lambda part: write_csv_files(landing, [row for row in rows if row["file_name"] in names[part::3]]),
-        lambda: csv_load.load_arriving_files(stream_csv_folder(spark, str(landing)), store),
+        lambda: csv_load.watch_csv_folder(str(landing), store),
     )
     data_dir = write_folder(tmp_path / "data", export_lines=rows)
     assert_matches(store.read(csv_load.LEDGER.name), data_dir, sql.FILE_LEDGER)
@@ -91,14 +102,14 @@ def test_a_file_that_lands_with_an_old_timestamp_is_still_loaded(spark, store, t
     for name, modified in (("new.csv", time.time()), ("old.csv", 86400)):
         landing = write_csv_files(tmp_path / "landing", numbered({name: [HEADER, csv_line(1)]}))
         os.utime(Path(landing, name), (modified, modified))
-        csv_load.load_arriving_files(stream_csv_folder(spark, landing), store).awaitTermination()
+        csv_load.watch_csv_folder(landing, store).awaitTermination()
     assert store.read(ORDER_LINES.name).count() == 2
 
 
 def test_a_store_that_has_lost_its_checkpoint_is_refused(spark, store, tmp_path):
     store.revise().publish(batch_id=3)
     with pytest.raises(FileNotFoundError, match="_checkpoint"):
-        csv_load.load_arriving_files(stream_csv_folder(spark, str(tmp_path)), store)
+        csv_load.watch_csv_folder(str(tmp_path), store)
 
 
 def test_each_message_is_resolved_or_held_back_once(spark, store, awkward_dir, feed_with_stops):
@@ -109,8 +120,7 @@ def test_each_message_is_resolved_or_held_back_once(spark, store, awkward_dir, f
         assert_matches(keys, awkward_dir, f"SELECT * FROM ({sql.MESSAGE_KEYS}) WHERE resolved = {resolved}")
 
 
-def test_monthly_revenue_follows_the_latest_state_of_each_line(spark, store, awkward_dir, feed_with_stops, monkeypatch):
-    monkeypatch.setattr(revenue, "COMPACT_EVERY", 3)
+def test_monthly_revenue_follows_the_latest_state_of_each_line(spark, store, awkward_dir, feed_with_stops):
     feed_with_stops(lambda feed: revenue.keep_monthly_revenue(feed, read_mart(spark, awkward_dir), store))
     assert_matches(store.read(revenue.MONTHLY_REVENUE), awkward_dir, sql.CURRENT_MONTHS)
     incomplete = f"SELECT DISTINCT * FROM line_feed WHERE NOT is_cancelled AND NOT ({IS_COMPLETE})"
@@ -123,6 +133,32 @@ def test_daily_checks_count_late_copies_as_deliveries_only(store, awkward_dir, f
     assert "RocksDBStateStoreProvider" in Path(store.root, "_checkpoint", "offsets", "0").read_text()
 
 
-def test_alerts_are_raised_and_updated_across_batches(store, awkward_dir, feed_with_stops):
+def test_alerts_are_raised_and_updated_across_batches(store, awkward_dir, feed_with_stops, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 2)
     feed_with_stops(lambda feed: monitors.alert_on_order_conflicts(feed, store))
     assert_matches(store.read(monitors.ORDER_ALERTS), awkward_dir, sql.ORDER_ALERTS)
+
+
+def test_a_later_batch_of_revenue_reads_and_updates_only_what_it_names(spark, store, sample_dir, tmp_path):
+    mart, folder = read_mart(spark, sample_dir), tmp_path / "feed"
+    for part, row in enumerate(mart.lines("row_id", "order_date").take(2)):
+        write_table(folder / f"{part}.parquet", [message(part, row.row_id, is_cancelled=True)], LINE_FEED)
+        with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+            query = revenue.keep_monthly_revenue(stream_declared(spark, str(folder), LINE_FEED), mart, store)
+        query.awaitTermination()
+    progress = query.lastProgress
+    assert progress.numInputRows <= 2 and sum(state.numRowsUpdated for state in progress.stateOperators) == 1
+    remaining = store.read(revenue.MONTHLY_REVENUE).groupBy().sum("line_count").first()[0]
+    assert remaining == mart.lines("order_date").count() - 2
+
+
+def test_a_file_may_span_batches_and_the_lists_of_folders_stay_short(spark, store, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 2)
+    rows, folder = awkward_tables()["export_lines"], tmp_path / "lines"
+    for part in range(4):
+        write_table(folder / f"{part}.parquet", rows[part::4], EXPORT_LINES)
+    lines = stream_declared(spark, str(folder), EXPORT_LINES, files_per_batch=1)
+    csv_load.load_arriving_lines(lines, frame(spark, rows, EXPORT_LINES).where("line_no = 1"), store).awaitTermination()
+    assert_matches(csv_load.ledger_per_file(store), awkward_dir, sql.FILE_LEDGER)
+    assert_matches(store.read(ORDER_LINES.name), awkward_dir, ingest_sql.LOADED_LINES)
+    assert all(len(store.current().folders(name)) <= 2 for name in store.current().tables)

@@ -1,8 +1,10 @@
 """Building the star and merging changes into it."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
 from tallystar.operators.calendar import CALENDAR
@@ -10,12 +12,16 @@ from tallystar.operators.constraints import ConstraintError, enforce
 from tallystar.operators.dimensions import natural_dimension, number_members, surrogate_dimension
 from tallystar.operators.frames import small_frame
 from tallystar.operators.star import PARTITION_YEAR
-from tallystar.plans.quality import sql as quality_sql
 from tallystar.plans.sql import loadable
 from tallystar.plans.warehouse import build, feed, queries, sql
 from tallystar.plans.warehouse.build import QUARANTINED_LINES, build_star, copy_star, star_checks
+from tallystar.plans.warehouse.catalog import build_and_register, register_star
+from tallystar.plans.warehouse.recovery import RECOVERED_LINES, recover_lines
+from tallystar.plans.warehouse.screening import screen
 from tallystar.retail import CUSTOMER, FACT, LINE_FEED, LOCATION, ORDER_LINES, RETAIL
+from tallystar.runtime import stage
 from tallystar.schema import Field, StarModel, Table, text
+from tallystar.sources.sinks import refused_rows
 from tallystar.sources.tables import read_declared, read_mart, read_order_lines
 from tests.duck import assert_matches
 from tests.made_up import frame, line, message
@@ -23,7 +29,8 @@ from tests.made_up import frame, line, message
 STATEMENTS = {
     queries.build_star_warehouse: sql.LOADABLE_FACT,
     queries.quarantine_impact: sql.COST_PER_REASON,
-    queries.sink_replace_table: quality_sql.COLUMN_DESCRIPTIONS,
+    queries.sink_replace_table: sql.STORED_COLUMNS,
+    queries.recover_quarantined_lines: sql.RECOVERED_LINES,
     queries.sink_insert_select: sql.INSERTED_FACT,
     queries.sink_rebuild_warehouse: sql.REBUILT_MART_SIZES,
     queries.dim_customer: sql.CUSTOMER_DIMENSION,
@@ -163,3 +170,63 @@ def test_merges_one_after_another_into_a_built_star(spark, store, monkeypatch):
     assert sorted(star.lines("row_id", "order_date").collect()) == [(1, date(2012, 1, 1)), (2, date(2015, 1, 1))]
     assert files_of_2012 < set(star.fact.inputFiles())
     enforce(star_checks(star))
+
+
+def test_corrections_in_every_year_leave_the_fact_files_until_they_are_folded_in(spark, store):
+    days = [f"{year}-01-01" for year in range(2011, 2015)]
+    build_and_register(frame(spark, [line(n, order_date=day) for n, day in enumerate(days * 2)]), RETAIL, store, "shop")
+    files = set(store.read(FACT.name).inputFiles())
+    corrections = [message(n, n, order_date=day, sales=1) for n, day in enumerate(days)]
+    feed.merge_feed(frame(spark, corrections, LINE_FEED), store)
+    assert files < set(store.read(FACT.name).inputFiles())
+
+    revenue = "SELECT sum(sales) FROM shop.fact_sales JOIN shop.dim_product USING (product_key)"
+    assert spark.sql(revenue).first()[0] == 800
+    register_star(store, RETAIL, "shop")
+    assert spark.sql(revenue).first()[0] == 404 and not store.current().is_patched(FACT.name)
+    assert spark.sql("SELECT link FROM shop.relationships WHERE NOT is_active").collect() == [("ship_date_key",)]
+
+
+def test_appended_facts_must_have_a_new_key_and_all_their_parents(spark, store):
+    stored = build_star(frame(spark, [line(1)]), RETAIL, store).fact
+    good = stored.withColumn("row_id", F.lit(2))
+    orphan = stored.withColumns({"row_id": F.lit(3), "ship_date_key": F.lit(0), "product_key": F.lit(9)})
+    offered = stored.union(good).union(orphan)
+    with pytest.raises(ConstraintError) as refusal:
+        build.append_facts(offered, RETAIL, store, strict=True)
+    rules = ["foreign key (product_key)", "foreign key (ship_date_key)", "primary key (row_id)"]
+    assert refusal.value.violations == {f"fact_sales {rule}": 1 for rule in rules} and store.current().version == 1
+
+    assert sorted(row.row_id for row in build.append_facts(offered, RETAIL, store, batch=7).fact.collect()) == [1, 2]
+    refused = store.read(refused_rows(FACT).name).select("batch", "row_id", "broken_rules").collect()
+    assert sorted(refused) == [(7, 1, "row_id"), (7, 3, "ship_date_key,product_key")]
+
+
+def test_checking_a_star_scans_its_fact_three_times(spark, store):
+    star, scans = build_star(frame(spark, [line(1)]), RETAIL, store), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scans.add(len(batch))
+            yield batch
+
+    enforce(star_checks(replace(star, fact=star.fact.mapInArrow(counting, star.fact.schema))))
+    for_nulls_for_the_key_and_for_all_links = 3
+    assert scans.value == for_nulls_for_the_key_and_for_all_links
+
+
+def test_good_lines_are_not_shuffled_when_the_bad_keys_cannot_be_broadcast(spark, awkward_dir, as_if_large):
+    loadable_lines = screen(read_order_lines(spark, awkward_dir), RETAIL).loadable
+    assert "Exchange" not in loadable_lines._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_repair_keeps_loadable_lines_and_a_second_one_finds_nothing(spark, store):
+    rows = [line(1), line(2, segment=None), line(3), line(3, category=None), line(4, city=None)]
+    rows += [line(5, order_id="B", ship_mode=mode) for mode in ("Air", "Sea")] + [line(6, order_id="B", ship_mode=None)]
+    repaired = recover_lines(frame(spark, rows), store)
+    recovered = repaired.read(RECOVERED_LINES).select("row_id", "source_lines", "filled_values")
+    assert sorted(recovered.collect()) == [(2, 1, 1), (3, 2, 1)]
+    assert sorted(row.row_id for row in repaired.read(QUARANTINED_LINES).collect()) == [4, 5, 5, 6]
+    earlier = content(store)
+    recover_lines(stage(repaired.read(ORDER_LINES.name)), store)
+    assert content(store) == earlier | {RECOVERED_LINES: []}

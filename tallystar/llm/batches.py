@@ -14,13 +14,23 @@ _BYTES_PER_ROW = 64
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Batches of about ``size`` bytes of ``text``, with null read as empty. A text is never cut."""
+    """Batches of about ``size`` bytes of ``text``, never cut. Null is read as empty, and a stray byte as ``?``."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
         starts = run_starts((np.cumsum(lengths) - lengths) // size)
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):
             part = batch.slice(start, end - start)
-            yield part.set_column(part.schema.get_field_index("text"), "text", part["text"].fill_null(""))
+            yield part.set_column(part.schema.get_field_index("text"), "text", _valid(part["text"].fill_null("")))
+
+
+def _valid(texts: pa.Array) -> pa.Array:
+    """Spark's strings need not be UTF-8. Replacing byte for byte keeps all offsets."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        escaped = (data.decode(errors="surrogateescape") for data in texts.cast(pa.large_binary()).to_pylist())
+        return pa.array([text.encode(errors="replace") for text in escaped], texts.type)
+    return texts
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -106,7 +106,7 @@ def fit_languages(docs: DataFrame, settings: OutputCodes = OutputCodes()) -> Lan
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.9) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, the ``runner_up``, and ``ambiguous`` for scores under ``min_score``.
+    """Add ``lang_pred``, its ``score`` from 0 to 1, the ``runner_up``, and ``ambiguous`` below ``min_score``.
 
     Only the text counts, and all of it, so equal texts get equal results. A text that is null or has no letter is
     ``und`` with a score of 0, and so is every text if the model learnt no language. A tie goes to the language that

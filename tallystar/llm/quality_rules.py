@@ -2,8 +2,8 @@
 
 A document must pass two tests. The base rules reject texts that are too short or too repetitive. Then the text is
 compared with trusted documents: its tokens and token pairs are hashed into buckets, and the mean of
-``log P(bucket | trusted) - log P(bucket | corpus)`` must reach a threshold. This is the importance weight of Xie et al.,
-"Data Selection for Language Models via Importance Resampling" (2023), with a threshold in place of resampling.
+``log P(bucket | trusted) - log P(bucket | corpus)`` must reach a threshold. This is the importance weight of Xie et
+al., "Data Selection for Language Models via Importance Resampling" (2023), with a threshold in place of resampling.
 """
 
 from __future__ import annotations

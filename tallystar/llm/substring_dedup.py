@@ -1,8 +1,8 @@
 """Removing repeated passages by sliding spans of sentences.
 
-Every run of a few consecutive sentences is hashed, and the hashes are joined over the whole corpus. The first occurrence
-of a span stays; the sentences under every later one are cut out. After Raffel et al., "Exploring the Limits of Transfer
-Learning with a Unified Text-to-Text Transformer" (2020).
+Every run of a few consecutive sentences is hashed, and the hashes are joined over the whole corpus. The first
+occurrence of a span stays; the sentences under every later one are cut out. After Raffel et al., "Exploring the Limits
+of Transfer Learning with a Unified Text-to-Text Transformer" (2020).
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Every row of ``docs``, with the sentences of all non-first repeated spans cut from its ``text``.
 
     Adds ``removed_chars`` and ``removed_spans``, the cuts as half-open ranges of the original UTF-8 bytes. A sentence
-    ends at a line break, or at ``.``, ``!`` or ``?`` before white space. Spans are equal if their words are, by a 64-bit
-    hash; punctuation, spacing and the case of ASCII letters are ignored.
+    ends at a line break, or at ``.``, ``!`` or ``?`` before white space. Spans are equal if their words are, by a
+    64-bit hash; punctuation, spacing and the case of ASCII letters are ignored.
 
     The first occurrence is the earliest one in the lowest ``doc_id``; a null id comes last. Rows that share an id count
     as one document: none of them comes before another, so repeated rows get the same result. Null texts stay null, and

@@ -1,7 +1,7 @@
 """Sparse models over the terms of a text, which are its lower-cased words and their stems.
 
-An *example* is a row with a ``text`` and a ``target`` from 0 to 1. Spark counts terms over the examples and reduces them
-to their distinct sets of promising terms; the models are fitted to those sets.
+An *example* is a row with a ``text`` and a ``target`` from 0 to 1. Spark counts terms over the examples and reduces
+them to their distinct sets of promising terms; the models are fitted to those sets.
 """
 
 from __future__ import annotations
@@ -98,7 +98,8 @@ def telling_terms(examples: DataFrame, count: int, error_cost: float) -> np.ndar
                 coded = pa.array(hashes).dictionary_encode()
                 pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + terms.texts)
                 codes, texts = np.divmod(pairs[run_starts(pairs)], len(batch))
-                yield pa.record_batch({"term": coded.dictionary, "gain": np.bincount(codes, gains[texts]).astype(float)})
+                sums = np.bincount(codes, gains[texts]).astype(float)
+                yield pa.record_batch({"term": coded.dictionary, "gain": sums})
 
     tallies = for_workers(examples).mapInArrow(tally, "term long, gain double").where("term != 0")
     totals = tallies.groupBy("term").agg(F.round(F.sum("gain"), 6).alias("gain")).where("gain > 1")

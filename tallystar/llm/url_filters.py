@@ -1,8 +1,9 @@
 """Filtering web captures by the block and allow lists that held when they were fetched, in Spark's built-in functions.
 
 A list entry says that from some moment on a list blocks a pattern, allows it, or no longer names it. A pattern is a
-domain, which covers its subdomains, and perhaps the first segments of a path, as in ``example.com/forum``. Entries become
-validity intervals, and each capture is joined, as of its fetch time, to the intervals of all patterns that cover it.
+domain, which covers its subdomains, and perhaps the first segments of a path, as in ``example.com/forum``. Entries
+become validity intervals, and each capture is joined, as of its fetch time, to the intervals of all patterns that cover
+it.
 """
 
 from __future__ import annotations
@@ -104,9 +105,10 @@ def _covering_patterns(moments: DataFrame, listed: DataFrame) -> DataFrame:
     sizes = (F.coalesce(F.max(F.size(part(F.col("pattern")))), F.lit(1)) for part in (_labels, _segments))
     most_labels, most_segments = listed.agg(*sizes).first()
     parts = moments.withColumns({"labels": _labels(F.col("url")), "segments": _segments(F.col("url"))})
-    parts = parts.where(F.size("labels") > 0)
-    parts = parts.withColumn("width", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels)))))
-    parts = parts.withColumn("depth", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments)))))
+    widths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels)))
+    depths = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments)))
+    parts = parts.where("size(labels) > 0").withColumn("width", F.explode(widths))
+    parts = parts.withColumn("depth", F.explode(depths))
     pattern = _pattern(F.slice("labels", -F.col("width"), F.col("width")), F.slice("segments", 1, F.col("depth")))
     return parts.select(*_MOMENT, pattern.alias("pattern"))
 

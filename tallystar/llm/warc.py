@@ -98,7 +98,8 @@ def read_warc(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     A row has ``path``, ``offset``, ``record_type``, ``record_id``, ``url``, ``date``, ``refers_to``, ``stated_digest``,
     and the ``payload`` with its measured ``payload_digest`` and ``payload_bytes``. A revisit has no payload, and gives
     the stated digest and size of the one it refers to. Where a chain breaks before the end of its file, the records up
-    to there are followed by one row of type ``damaged``. Empty files give no rows, and a file listed twice is read once.
+    to there are followed by one row of type ``damaged``. Empty files give no rows, and a file listed twice is read
+    once.
     """
     ship_library(archives.sparkSession)
     files = stage(archives.select("path", "size").where("size > 0").distinct())

@@ -59,11 +59,12 @@ class Stretch:
         return record._replace(successor=offset - len(inflater.unused_data)) if is_whole else None
 
     def _plain_record_at(self, offset: int) -> Record | None:
-        length = _FIRST_READ
-        while _VERSION_LINE.match(head := self._read(offset, length)) and BLANK_LINE not in head and len(head) == length:
-            length *= 2
+        if not _VERSION_LINE.match(head := self._read(offset, _FIRST_READ)):
+            return None
+        while BLANK_LINE not in head and offset + len(head) < self._size:
+            head = self._read(offset, 2 * len(head))
         head, blank, _ = head.partition(BLANK_LINE)
-        fields = parse_fields(head) if blank and _VERSION_LINE.match(head) else {}
+        fields = parse_fields(head) if blank else {}
         if (size := content_length(fields)) is None:
             return None
         start = offset + len(head) + len(BLANK_LINE)

@@ -43,7 +43,8 @@ def odd_rows(first_id: int = 10_000) -> list[tuple]:
     texts = [None, "", " \t\n\x0b\x0c\r", "x", "¿Qué? Ñandú — «ça» İ ß 🙂\x00", "你好。世界！", "y" * 100_000]
     rows = list(enumerate([*texts, prose("long", 7000)], first_id))
     twice, shared_id = (first_id + 20, prose("twice")), first_id + 21
-    return [*rows, twice, twice, (shared_id, prose("one")), (shared_id, prose("two")), (None, prose("no id")), (None, None)]
+    rows += [twice, twice, (shared_id, prose("one")), (shared_id, prose("two"))]
+    return [*rows, (None, prose("no id")), (None, None)]
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:

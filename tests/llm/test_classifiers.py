@@ -53,7 +53,8 @@ def test_the_classifier_learns_words_beyond_the_voters_from_no_labels_at_all(spa
     toxic = [f"{prose(n)} {' '.join(rng.sample(insults, rng.randint(1, 3)))} zorblax" for n in range(60)]
     docs = documents(spark, [*enumerate([*toxic, *map(prose, range(60, 400))]), *odd_rows()])
     model = fit_toxicity(with_clashing_columns(docs), labels(spark, []))
-    new = documents(spark, [(1, f"{prose('long', 7000)} ZORBLAX, idiot!"), (2, "zorblax"), (3, prose(900)), *odd_rows()])
+    late_insult = f"{prose('long', 7000)} ZORBLAX, idiot!"
+    new = documents(spark, [(1, late_insult), (2, "zorblax"), (3, prose(900)), *odd_rows()])
     scored = score_toxicity(with_clashing_columns(new), model).collect()
     scores, harmless = {row.doc_id: row.score for row in scored}, [row for row in scored if row.doc_id not in (1, 2)]
     assert scores[1] >= 0.3 and scores[2] > 5 * max(row.score for row in harmless) and len(scored) == new.count()

@@ -51,7 +51,8 @@ def test_every_capture_gets_the_verdict_of_its_moment_also_on_a_hot_pattern(spar
 def test_entries_become_half_open_intervals_and_broken_ones_are_ignored(spark):
     rows = [("p", "HTTP://A.test./x/", "Block", 1), ("p", "a.test/x", "remove", 5), ("p", "a.test/x", "allow", 9)]
     rows += [("p", "a.test/x", "remove", 9), (None, "a.test", "block", 2), (None, "a.test", "block", 2)]
-    rows += [("p", None, "block", 3), ("p", "/x", "block", 3), ("p", "a.test/x", "?", 3), ("p", "a.test", "block", None)]
+    rows += [("p", None, "block", 3), ("p", "/x", "block", 3)]
+    rows += [("p", "a.test/x", "?", 3), ("p", "a.test", "block", None)]
     seconds = [F.unix_seconds(name) for name in ("valid_from", "valid_to")]
     assert in_order(validity_intervals(entries(spark, rows)).select("pattern", "action", *seconds).collect()) == [
         ("a.test", "block", 2, None),

@@ -35,6 +35,13 @@ def test_small_batches_keep_every_row_and_cut_no_text():
     assert len(parts) > 3 and [text for part in parts for text in part["text"].to_pylist()] == [t or "" for t in texts]
 
 
+def test_bytes_that_are_not_utf8_become_question_marks():
+    # The damaged text is made up for the test.
+    texts = pa.array([b"caf\xe9 \xe3\x80", "é".encode()]).view(pa.string())
+    (batch,) = small_batches([pa.record_batch({"text": texts})])
+    assert batch["text"].to_pylist() == ["caf? ??", "é"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=30), st.integers(1, 7))
 def test_no_group_continues_in_the_next_table(keys, size):

@@ -63,10 +63,8 @@ def suggest_spellings(lines: DataFrame, scopes: Scopes = NAME_SCOPES, typos: boo
     """
     counted = stage(_count_spellings(lines, scopes))
     spellings = stage(_contested(counted))
-    doubt = F.round(log(UNTIDINESS_ODDS) * _untidiness() - F.log("support"), 6)
-    best = F.min_by("spelling", F.struct(doubt, _untidiness(), "spelling")).alias("best")
     usage = F.sum("line_count").alias("form_lines"), F.max("support").alias("form_support")
-    forms = stage(spellings.groupBy(*_FORM).agg(*usage, best))
+    forms = stage(spellings.groupBy(*_FORM).agg(*usage, _best_spelling(scopes).alias("best")))
     meant = forms.join(_typos(forms, counted), _FORM, "left") if typos else forms.withColumn("meant", F.lit(None))
     return (
         spellings.join(meant, _FORM)
@@ -122,6 +120,15 @@ def _contested(counted: DataFrame) -> DataFrame:
     return lookup(counted, contested, _SCOPE, "left_semi").withColumn("form", form)
 
 
+def _best_spelling(scopes: Scopes) -> Column:
+    """Aggregate: the spelling that the others of its form should become. Stray spaces never win."""
+    # All lines with a customer's name come from that one customer, so their number says nothing.
+    is_one_voice = F.col("column_name").isin([name for name, columns in scopes.items() if "customer_id" in columns])
+    doubt = log(UNTIDINESS_ODDS) * _untidiness() - F.when(is_one_voice, 0).otherwise(F.log("support"))
+    best = F.min_by("spelling", F.struct(F.round(doubt, 6), _untidiness(), -F.col("line_count"), "spelling"))
+    return F.when(F.count("*") > 1, text.single_spaced(best)).otherwise(best)
+
+
 def _untidiness() -> Column:
     """The number of signs of careless typing."""
     spelling = F.col("spelling")

@@ -159,10 +159,19 @@ def test_the_spelling_with_the_evidence_wins_in_both_queries(spark, tmp_path):
     rows = [line(n, country="USA") for n in range(1000)] + [line(0, country="Usa")]
     rows += [line(0, customer_id="C2", customer_name=name) for name in ["Bo Iskzar"] * 9 + ["Bo Iskozar"]]
     rows += [line(0, customer_id="C3", customer_name="Eva Iskozar")]
-    rows += [line(0, customer_id="C4", city="BRAGA")] * 30 + [line(0, customer_id=f"D{n}", city="Braga") for n in range(3)]
+    rows += [line(0, customer_id="C4", city="BRAGA")] * 30
+    rows += [line(0, customer_id=f"D{n}", city="Braga") for n in range(3)]
+    rows += [line(0, customer_id="C5", customer_name=name) for name in ["RUI MATOS"] * 40 + ["Rui Matos"]]
+    rows += [line(0, product_id="P2", product_name=name) for name in ["Oak  Desk"] * 40 + ["Oak Desk"]]
     data_dir = write_folder(tmp_path, order_lines=rows)
     suggestions = queries.match_misspelt_members(spark, data_dir).select("spelling", "suggestion").collect()
-    assert sorted(suggestions) == [("BRAGA", "Braga"), ("Bo Iskzar", "Bo Iskozar"), ("Usa", "USA")]
+    assert sorted(suggestions) == [
+        ("BRAGA", "Braga"),
+        ("Bo Iskzar", "Bo Iskozar"),
+        ("Oak  Desk", "Oak Desk"),
+        ("RUI MATOS", "Rui Matos"),
+        ("Usa", "USA"),
+    ]
     repaired = queries.repair_misspelt_lines(spark, data_dir).collect()
     assert {(row.country, row.city) for row in repaired} == {("USA", "Porto"), ("Lusia", "Porto"), ("Lusia", "Braga")}
 

@@ -7,7 +7,7 @@ table rows of those few keys are repeated to meet them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,10 +47,10 @@ def lookup_each(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
 
     Filter and narrow ``rows`` first: a salt reads every column, and later filters are not pushed below it.
     """
-    joined = rows
-    for step in lookups:
-        hot_keys = [] if fits_broadcast(step.table) else _hot_keys(rows, step.on)
-        joined = _salted(joined, step, hot_keys) if hot_keys else _join(joined, step)
+    joined, steps = rows, dict(enumerate(lookups))
+    hot_keys = _hot_keys(rows, {number: step.on for number, step in steps.items() if not fits_broadcast(step.table)})
+    for number, step in steps.items():
+        joined = _salted(joined, step, hot_keys[number]) if hot_keys.get(number) else _join(joined, step)
         if step.replaces:
             joined = joined.drop(*step.on)
     return joined
@@ -64,11 +64,19 @@ def _join(rows: DataFrame, step: Lookup) -> DataFrame:
     return rows.join(step.table.withColumnsRenamed(theirs), matches, step.how).drop(*theirs.values())
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill half a shuffle partition or more. Their share bounds their number."""
-    most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    counts = rows.select(*on).sample(fraction=PROBED_SHARE, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
-    return [row.key for row in counts.where(F.col("count") * most >= counts.agg(F.sum("count")).scalar()).collect()]
+def _hot_keys(rows: DataFrame, joins: Mapping[int, Sequence[str]]) -> dict[int, list[int]]:
+    """Per join, hashes of the keys that would fill half a shuffle partition or more. Their share bounds their number.
+
+    One scan serves all the joins.
+    """
+    if not joins:
+        return {}
+    most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS) * len(joins)
+    keys = [F.struct(F.lit(number).alias("number"), F.xxhash64(*on).alias("key")) for number, on in joins.items()]
+    probed = rows.select(*sorted({name for on in joins.values() for name in on})).sample(fraction=PROBED_SHARE, seed=0)
+    counts = probed.select(F.inline(F.array(*keys))).groupBy("number", "key").count()
+    hot = counts.where(F.col("count") * most >= counts.agg(F.sum("count")).scalar()).collect()
+    return {number: [row.key for row in hot if row.number == number] for number in joins}
 
 
 def _salted(rows: DataFrame, step: Lookup, hot_keys: list[int]) -> DataFrame:

@@ -7,10 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.constraints import null_counts
 from tallystar.operators.dependencies import conflict_counts, conflicting_keys, keys_with_several
 from tallystar.operators.frames import union_all
-from tallystar.operators.profiling import compare_schema, grain
+from tallystar.operators.profiling import compare_schema
 from tallystar.retail import ORDER_LINES
 from tallystar.runtime import run_together
 from tallystar.sources.store import Snapshot, Store
@@ -64,19 +63,30 @@ def diagnose(lines: DataFrame, store: Store) -> Snapshot:
 
     found = F.col("found")
     findings = [
-        grain(lines, "row_id")
-        .selectExpr("row_count", "distinct_keys AS distinct_row_ids", "row_count = distinct_keys AS as_expected")
-        .unpivot(["as_expected"], None, "finding", "found"),
+        _grain_and_nulls(lines),
         *(_counted(draft.read(name), name, found == 0) for name in conflicts),
         _counted(multi_location_customers(lines), "multi_location_customers", found > 0),
-        null_counts(lines, LOOKUP_COLUMNS).selectExpr(
-            "'null_' || column_name AS finding", "violations AS found", "violations = 0 AS as_expected"
-        ),
     ]
     draft.write("findings", union_all(findings).select("finding", "found", "as_expected"))
     return draft.publish()
 
 
+def _grain_and_nulls(lines: DataFrame) -> DataFrame:
+    """Both kinds of findings from one scan, in which a line is counted under its row id and under its set of nulls."""
+    nulls = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(LOOKUP_COLUMNS))
+    counted = lines.select("row_id", nulls.alias("nulls")).groupingSets([["row_id"], ["nulls"]], "row_id", "nulls")
+    rows, ids = F.expr("zeroifnull(sum(IF(nulls IS NULL, 0, lines)))"), F.count("row_id")
+    findings = {"row_count": (rows, rows == ids), "distinct_row_ids": (ids, rows == ids)}
+    for bit, name in enumerate(LOOKUP_COLUMNS):
+        found = F.expr(f"zeroifnull(sum(getbit(nulls, {bit}) * lines))")
+        findings[f"null_{name}"] = (found, found == 0)
+    described = [
+        F.struct(F.lit(name).alias("finding"), found.alias("found"), as_expected.alias("as_expected"))
+        for name, (found, as_expected) in findings.items()
+    ]
+    return counted.agg(F.count("*").alias("lines")).select(F.inline(F.array(*described)))
+
+
 def _counted(offenders: DataFrame, finding: str, as_expected: Column) -> DataFrame:
     count = offenders.agg(F.lit(finding).alias("finding"), F.count("*").alias("found"))
     return count.withColumn("as_expected", as_expected)

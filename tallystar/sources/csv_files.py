@@ -71,7 +71,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     placed = lines.withColumn("position", F.monotonically_increasing_id())
     split = ["file_name", "split_start"]
-    figures = F.max("position").alias("last"), F.count("*").alias("size"), F.min_by("line_text", "position").alias("top")
+    # With a collecting function among them, Spark hashes these aggregates. Otherwise it would sort all the text.
+    top = F.when(F.array_contains(F.collect_set("split_start"), 0), F.min_by("line_text", "position")).alias("top")
+    figures = F.max("position").alias("last"), F.count("*").alias("size"), top
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     splits = stage(placed.groupBy(*split).agg(*figures).withColumn("shift", lines_so_far - F.col("last")))
 

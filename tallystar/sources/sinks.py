@@ -8,7 +8,8 @@ changes. Otherwise the good rows are added and the others go to the table's quar
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -81,6 +82,8 @@ def _admit(
 ) -> DataFrame:
     """The rows that may be stored. The others have raised an error or gone to the quarantine."""
     judged, rules = _judge(draft, table, rows, links)
+    if not rules:
+        return table.conform(rows)
     if strict:
         names = F.array(*(F.when(F.col(rule.flag), rule_name(table, rule.kind, *rule.columns)) for rule in rules))
         enforce([judged.select(F.explode(F.array_compact(names)).alias("rule"), F.lit(1).alias("violations"))])
@@ -90,7 +93,7 @@ def _admit(
     if quarantine.name not in draft.tables:
         draft.create(quarantine)
     faults = {name: " OR ".join(f"`{rule.flag}`" for rule in rules if name in rule.columns) for name in table.columns}
-    broken = F.concat_ws(",", *(F.when(F.expr(fault), name) for name, fault in faults.items()))
+    broken = F.concat_ws(",", *(F.when(F.expr(fault), name) for name, fault in faults.items() if fault))
     judged = judged.withColumns({"batch": F.lit(batch), "broken_rules": broken})
     draft.append(quarantine.name, judged.where("broken_rules != ''"))
     return judged.where("broken_rules = ''").select(table.columns)
@@ -99,8 +102,9 @@ def _admit(
 def _judge(draft: Draft, table: Table, rows: DataFrame, links: Mapping[str, Table]) -> tuple[DataFrame, list[_Rule]]:
     """The typed rows with a flag for every rule. Keys are checked on their own, so good rows are not shuffled."""
     table.require_columns(rows)
-    own = {_Rule("type", (field.name,)): is_misfit(rows, field) for field in table.fields}
-    offered = F.when(F.array_contains(F.array(*own.values()), True), F.to_json(F.struct(*table.columns)))
+    doubtful = [field for field in table.fields if field.max_length or rows.schema[field.name].dataType != field.type]
+    own = {_Rule("type", (field.name,)): is_misfit(rows, field) for field in doubtful}
+    offered = F.when(reduce(or_, own.values(), F.lit(False)), F.to_json(F.struct(*table.columns)))
     required = table.columns if table.not_null else filter(None, [table.primary_key])
     own |= {_Rule("not null", (name,)): F.col(name).isNull() for name in required}
     typed = rows.select(

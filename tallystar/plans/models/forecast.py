@@ -1,8 +1,8 @@
 """Next year's monthly revenue per market, as its level times its growth times the season.
 
-Each market has a growth rate and a season of its own. They are drawn towards those of all markets as far as the market's
-own history is noisy, so a small market borrows from the large ones and a steady one is left alone. Everything is a median
-of logarithms, so a bulk order or a stray date moves nothing and no figure has to be clipped.
+Each market has a growth rate and a season of its own. They are drawn towards those of all markets as far as the
+market's own history is noisy, so a small market borrows from the large ones and a steady one is left alone. Everything
+is a median of logarithms, so a bulk order or a stray date moves nothing and no figure has to be clipped.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def _predict(months: DataFrame, history: DataFrame) -> DataFrame:
     group = Window.partitionBy("group")
     grown = history.join(_trends(history), "group").withColumn("grown", F.expr("log_revenue + growth * years_back"))
     grown = stage(grown.withColumn("usual", F.median("grown").over(group)))
-    yearly = grown.groupBy("month", "years_back").agg(F.expr("ln(try_divide(sum(exp(grown)), sum(exp(usual)))) AS lift"))
+    lift = F.log(F.try_divide(F.sum(F.exp("grown")), F.sum(F.exp("usual"))))
+    yearly = grown.groupBy("month", "years_back").agg(lift.alias("lift"))
     shared = dict(yearly.groupBy("month").agg(F.median("lift")).collect())
     season = F.lit([shared.get(month) or 0.0 for month in range(1, 13)])[F.col("month") - 1]
 

@@ -50,7 +50,8 @@ DECLARED_TYPES = ", ".join(f"('{field.name}', '{field.type.simpleString()}')" fo
 STORED_AND_DECLARED_TYPES = union(
     f"""SELECT '{name}' AS table_name, ordinal_position, column_name, data_type, declared_type,
                data_type = declared_type AS passed
-        FROM ({stored_types(name)}) JOIN (VALUES {DECLARED_TYPES}) AS d(column_name, declared_type) USING (column_name)"""
+        FROM ({stored_types(name)})
+        JOIN (VALUES {DECLARED_TYPES}) AS d(column_name, declared_type) USING (column_name)"""
     for name in IMPORTS
 )
 

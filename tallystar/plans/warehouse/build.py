@@ -94,7 +94,7 @@ def copy_dimensions(star: Star, store: Store) -> Star:
 
 
 def fold_changes(store: Store, model: StarModel) -> None:
-    """Rewrite the fact with the changes that merges have laid beside it, so that readers no longer have to apply them."""
+    """Rewrite the fact with the changes that merges have laid beside it, so that readers need not apply them."""
     draft = store.revise()
     if draft.is_patched(model.fact.name):
         draft.write(model.fact.name, laid_out(draft.read(model.fact.name), model), PARTITION_YEAR)

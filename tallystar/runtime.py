@@ -38,7 +38,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallystar-"))
+    context.setCheckpointDir(ScratchFolder(spark, f"file:{tempfile.gettempdir()}").path)
     return context.getCheckpointDir()
 
 

@@ -163,7 +163,7 @@ class Draft(Snapshot):
         self.tables[name] = replace(entry, patch_key=key, patches=entry.patches + folders)
 
     def tidy(self) -> None:
-        """Keep the lists of folders short. Only the smaller half of a table's folders is merged, or else its patches."""
+        """Keep the lists of folders short, by merging a table's patches or the smaller half of its folders."""
         for name, entry in self.tables.items():
             if len(entry.patches) > MAX_FOLDERS:
                 patches = self._save(f"{name}-merged", self._newest_patches(entry), None)

@@ -37,10 +37,8 @@ _MONEY_UNIT = Decimal("0.0001")
 _BEFORE_ANY_MESSAGE = -(2**63)
 _IDENTITY, _AMOUNTS = ["row_id", "changed", "message_id"], ["line_count", "revenue", "profit"]
 _LINES = Table("opening_lines", tuple(Field(name, LongType()) for name in (*_IDENTITY, "month", *_AMOUNTS)))
-_MONTHS = Table(
-    MONTHLY_REVENUE,
-    (Field("month_start", DateType()), Field("line_count", LongType()), Field("revenue", TOTAL), Field("profit", TOTAL)),
-)
+_MONEY = (Field("revenue", TOTAL), Field("profit", TOTAL))
+_MONTHS = Table(MONTHLY_REVENUE, (Field("month_start", DateType()), Field("line_count", LongType()), *_MONEY))
 
 
 def keep_monthly_revenue(feed: DataFrame, star: Star, store: Store, every: str | None = None) -> StreamingQuery:
@@ -108,10 +106,14 @@ def _apply_to_entry(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
 
 def _apply_batch(batch: DataFrame, draft: Draft) -> None:
     rows = stage(batch)
-    money = [(F.col(name) * _MONEY_UNIT).cast(TOTAL) for name in ("revenue", "profit")]
-    changes = rows.where("message IS NULL").select(F.date_from_unix_date(F.col("month").cast("int")), "line_count", *money)
-    sums = F.sum("line_count").alias("line_count"), *(total(name).alias(name) for name in ("revenue", "profit"))
-    months = draft.read(MONTHLY_REVENUE).union(changes).groupBy("month_start").agg(*sums).where("line_count > 0")
-    incomplete = rows.where("message IS NOT NULL").select("message.*")
-    writes = [partial(draft.write, MONTHLY_REVENUE, months), partial(draft.append, QUARANTINED_MESSAGES.name, incomplete)]
-    run_together(batch.sparkSession, writes)
+    month = F.date_from_unix_date(F.col("month").cast("int"))
+    money = [(F.col(field.name) * _MONEY_UNIT).cast(field.type) for field in _MONEY]
+    months = draft.read(MONTHLY_REVENUE).union(rows.where("message IS NULL").select(month, "line_count", *money))
+    sums = F.sum("line_count").alias("line_count"), *(total(field.name).alias(field.name) for field in _MONEY)
+    run_together(
+        batch.sparkSession,
+        [
+            partial(draft.write, MONTHLY_REVENUE, months.groupBy("month_start").agg(*sums).where("line_count > 0")),
+            partial(draft.append, QUARANTINED_MESSAGES.name, rows.where("message IS NOT NULL").select("message.*")),
+        ],
+    )

@@ -83,7 +83,7 @@ def first_sightings(stream: DataFrame, key: list[str] | None = None) -> DataFram
     """Each distinct row of a stream once, however far apart its copies arrive. A ``key`` of it keeps the state small.
 
     Streaming deduplication shuffles every copy to one task, and without a watermark Spark allows no aggregate ahead of
-    another. So a salted round comes first, and a flood of one row cannot swamp that task.
+    another. So a salted pass comes first, and a flood of one row cannot swamp that task.
     """
     key = key or stream.columns
     salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)

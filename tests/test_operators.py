@@ -155,7 +155,8 @@ def test_sieved_joins_are_exact_however_full_the_bitmap_is(spark, as_if_large, m
 def test_hopeless_pairs_of_large_baskets_that_barely_overlap_are_never_stored(spark, monkeypatch):
     side, stored = 31, []
     # The items are the points of a plane and the baskets its lines in three directions, so two meet once at most.
-    rows = [(slope * side + (y + slope * x) % side, x * side + y) for slope, x, y in product(range(3), *[range(side)] * 2)]
+    places = product(range(3), range(side), range(side))
+    rows = [(slope * side + (y + slope * x) % side, x * side + y) for slope, x, y in places]
     rows += [(basket, item) for basket in (0, 40, 80) for item in (-1, -2)]
     monkeypatch.setattr(cooccurrence, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
     pairs = cooccurrence.frequent_pairs(small_frame(spark, rows, "basket int, item int"), "basket", "item", 3).collect()

@@ -64,7 +64,7 @@ LOAD_VERDICTS = f"""
     SELECT table_name, row_count, types_ok, decimals_ok, first_date, last_date, period_ok, rows_missing_dates,
            types_ok AND decimals_ok AND period_ok AND rows_missing_dates = 0 AS passed
     FROM types NATURAL JOIN fractions
-    NATURAL JOIN ({ROW_COUNTS}) NATURAL JOIN ({DATE_RANGES}) NATURAL JOIN ({MISSING_DATES})"""
+    NATURAL JOIN ({ROW_COUNTS}) NATURAL JOIN ({DATE_RANGES}) JOIN ({MISSING_DATES}) USING (table_name)"""
 
 DISCOUNT_DOMAINS = (
     union(

@@ -52,7 +52,7 @@ class QualityRules:
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Judge every row of ``docs`` against the texts of ``trusted``. Only bucket counts are shuffled.
+    """Compare every row of ``docs`` with the texts of ``trusted``. Only bucket counts are shuffled.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept`` and
     ``log_ratio``. A null or empty text has zero counts and a ratio of 0, and fails the base rules. Long texts are read

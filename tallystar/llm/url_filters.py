@@ -46,7 +46,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Judge every row of ``captures``, by its ``url`` and ``fetched_at``, against dated list ``entries``.
+    """Check every row of ``captures``, by its ``url`` and ``fetched_at``, against dated list ``entries``.
 
     Adds ``kept``, ``verdict`` (``block``, ``allow`` or ``unlisted``), the number of ``active_entries``, and the
     ``list_name``, ``pattern`` and ``valid_from`` of the one that decided. That is the one with the longest path, then

@@ -110,7 +110,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
 
     Only the text counts, and all of it, so equal texts get equal results. A text that is null or has no letter is
     ``und`` with a score of 0, and so is every text if the model learnt no language. A tie goes to the language that
-    sorts first, and is ambiguous. An empty corpus gives no rows.
+    sorts first, and is ambiguous. An empty corpus gives no rows. Other columns are carried along, unless a result
+    replaces them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -102,7 +102,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: KernelRidge = Kern
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``ridge_score`` and the calibrated ``score``, from 0 to 1. They depend on the whole text and nothing else.
 
-    A null text is scored like an empty one, by its statistics. An empty corpus gives no rows.
+    A null text is scored like an empty one, by its statistics. Equal texts get equal scores, and an empty corpus gives
+    no rows. Other columns are carried along, unless a result replaces them.
     """
 
     def describe(texts: pa.Array) -> dict:

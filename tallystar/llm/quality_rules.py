@@ -57,7 +57,8 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, rules: QualityRules
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept`` and
     ``log_ratio``. A null or empty text has zero counts and a ratio of 0, and fails the base rules. Long texts are read
     whole. Repeated rows each count and each get their verdict. A ratio equal to the threshold is kept. Without any
-    trusted text every ratio is 0, so the base rules decide alone. An empty corpus gives no rows.
+    trusted text every ratio is 0, so the base rules decide alone. An empty corpus gives no rows. Other columns are
+    carried along, unless a result replaces them.
     """
     weights = fit_log_ratios(docs, trusted, rules)
     text = F.coalesce("text", F.lit(""))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.batches import small_batches
+from tallystar.llm.batches import run_starts, small_batches
 from tallystar.llm.corpus import for_workers, ranked_id, whole_row
 from tallystar.llm.words import Words, hash_runs, split_words
 from tallystar.operators.frames import unused_name
@@ -29,21 +29,25 @@ _SPANS = "span long, rank long, version int, start int, end int, is_echo boolean
 _CUTS = "array<struct<start:int,end:int>>"
 # Full stops, exclamation marks and question marks that no space follows.
 _WIDE_STOPS = "。！？"
+_WORDS_PER_DIVISION = 3
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How far the span that starts at a sentence reaches.
+    """How far the spans reach that start and end at each sentence.
 
     Attributes:
         sentences: the usual length of a span.
         min_words: a span takes in further sentences until it has this many words, as short ones repeat by chance.
         enough_words: a span ends early once it has this many words, so that passages of few long sentences are found.
+        run_on_words: a longer sentence counts as several, divided after words that are chosen by their own spelling. A
+            passage is thus also found where it starts inside a run-on sentence, or has no punctuation at all.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    run_on_words: int = 30
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -56,7 +60,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     The first occurrence is the earliest one in the lowest ``doc_id``; a null id comes last. Rows that share an id count
     as one document: none of them comes before another, so repeated rows get the same result. Null texts stay null, and
     empty texts and those too short for a span stay as they are. Long texts are read whole. A later copy of a whole text
-    becomes empty. An empty corpus gives no rows.
+    becomes empty. An empty corpus gives no rows. Other columns are carried along, unless a result replaces them.
     """
     # The hash of the text tells apart different texts under one id, whose cuts must not be mixed.
     key = [ranked_id().alias("rank"), F.hash("text").alias("version")]
@@ -105,14 +109,11 @@ def _spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.Rec
     """One row per span. ``is_echo`` marks a span that came earlier in the same text."""
     for batch in small_batches(batches):
         words = split_words(pc.ascii_lower(batch["text"]))
-        first_words, first_bytes = _sentences(words)
-        text = np.searchsorted(words.bounds, first_words, "right") - 1
+        first_words, first_bytes = _sentences(words, rule.run_on_words)
+        sentence_texts = np.searchsorted(words.bounds, first_words, "right") - 1
         bounds = np.append(first_words, len(words.starts))
-        start = np.arange(len(first_words))
-        end = np.minimum(start + rule.sentences, np.searchsorted(bounds, first_words + rule.enough_words))
-        end = np.maximum(end, np.searchsorted(bounds, first_words + rule.min_words))
-        fits = end <= np.searchsorted(first_words, words.bounds[text + 1])
-        text, start, end = text[fits], start[fits], end[fits]
+        start, end = _runs(bounds, sentence_texts, rule)
+        text = sentence_texts[start]
 
         hashes = hash_runs(words.hashes(), bounds[start], bounds[end]).view(np.int64)
         order = np.argsort(hashes, kind="stable")
@@ -131,7 +132,19 @@ def _spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.Rec
         )
 
 
-def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _runs(bounds: np.ndarray, texts: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest span from and up to each sentence, as sorted half-open ranges of sentences within one text."""
+    size, edges = len(bounds), np.arange(len(bounds))
+    ahead = np.minimum(edges + rule.sentences, np.searchsorted(bounds, bounds + rule.enough_words))
+    ahead = np.maximum(ahead, np.searchsorted(bounds, bounds + rule.min_words))
+    start, end = np.append(edges, np.searchsorted(ahead, edges, "right") - 1), np.append(ahead, edges)
+    runs = np.sort((start * size + end)[(start >= 0) & (end < size)])
+    start, end = np.divmod(runs[run_starts(runs)], size)
+    is_inside = texts[start] == texts[end - 1]
+    return start[is_inside], end[is_inside]
+
+
+def _sentences(words: Words, run_on_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the first byte of every sentence. White space belongs to the sentence before it."""
     data, begins = words.data, np.full(len(words.starts) + 1, -1)
     marks = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")) | (data == ord("\n")))
@@ -148,5 +161,11 @@ def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
     has_words = np.diff(words.bounds) > 0
     begins[words.bounds[:-1][has_words]] = words.offsets[:-1][has_words]
+
+    sizes = np.diff(np.flatnonzero(begins[:-1] >= 0), append=len(words.starts))
+    inner = np.flatnonzero(np.repeat(sizes > run_on_words, sizes) & (begins[:-1] < 0))
+    starts, ends = words.starts[inner - 1], words.ends[inner - 1]
+    divided = inner[(ends - starts + data[starts] + data[ends - 1]) % _WORDS_PER_DIVISION == 0]
+    begins[divided] = words.starts[divided]
     first_words = np.flatnonzero(begins[:-1] >= 0)
     return first_words, begins[first_words]

@@ -147,7 +147,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: WeakSupervision =
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, to every row. It depends on the whole text and on nothing else.
 
-    Null and empty texts get the score of a text without any telling term, and equal texts get equal scores.
+    Null and empty texts get the score of a text without any telling term, and equal texts get equal scores. An empty
+    corpus gives no rows. Other columns are carried along, unless a result replaces them.
     """
     classifier = model.classifier
     return with_fields(for_workers(docs), per_text(lambda texts: {"score": classifier.score(texts)}, "score double"))

@@ -54,7 +54,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Hosts are compared in lower case and paths exactly, at any length. A capture without a host or a time gets the
     verdict ``unknown`` and is kept. Repeated rows are each judged. Without entries all captures are unlisted, and
-    without captures there are no rows.
+    without captures there are no rows. Other columns are carried along, unless a result replaces them.
     """
     moment = F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("moment")
     active = _as_of(captures.select("url", moment), stage(validity_intervals(entries)))

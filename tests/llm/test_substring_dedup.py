@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import islice
 
 from tallystar.llm import queries
 from tallystar.llm.substring_dedup import remove_repeated_spans
@@ -9,26 +10,43 @@ from tests.duck import fetch
 from tests.llm.made_up import documents, in_order, odd_rows, prose, with_clashing_columns
 
 
+def divided(sentence: str) -> list[str]:
+    words, cuts = list(re.finditer(r"[^\W_]+", sentence)), [0]
+    for word, following in zip(words, words[1:]):
+        spelling = word[0].encode().lower()
+        if len(words) > 30 and (len(spelling) + spelling[0] + spelling[-1]) % 3 == 0:
+            cuts.append(following.start())
+    return [sentence[start:end] for start, end in zip(cuts, [*cuts[1:], None])]
+
+
 def sentences_of(text: str) -> list[tuple[str, list[str]]]:
     words = list(re.finditer(r"[^\W_]+", text))
     stops = (re.match(r"(?s).*(?:[.!?].*\s|\n.*\s|\n)", text[a.end() : b.start()]) for a, b in zip(words, words[1:]))
     cuts = [0, *(word.end() + stop.end() for word, stop in zip(words, stops) if stop), len(text)]
-    pieces = [text[start:end] for start, end in zip(cuts, cuts[1:])]
+    pieces = [piece for start, end in zip(cuts, cuts[1:]) for piece in divided(text[start:end])]
     return [(piece, re.findall(r"[^\W_]+", piece.encode().lower().decode())) for piece in pieces]
 
 
+def spans_of(sizes: list[int]) -> list[tuple[int, int]]:
+    def is_span(start: int, end: int) -> bool:
+        return sum(sizes[start:end]) >= (20 if end - start >= 3 else 30)
+
+    spans = set()
+    for edge in range(len(sizes) + 1):
+        spans.update(islice(((edge, end) for end in range(edge, len(sizes) + 1) if is_span(edge, end)), 1))
+        spans.update(islice(((start, edge) for start in range(edge, -1, -1) if is_span(start, edge)), 1))
+    return sorted(spans)
+
+
 def plain_dedup(rows: list[tuple]) -> list[tuple]:
     first_ids, results = {}, []
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         sentences, own, cut = sentences_of(text or ""), set(), set()
-        for start in range(len(sentences)):
-            span, end = (), start
-            while end < len(sentences) and (len(span) < 20 or (end - start < 3 and len(span) < 30)):
-                span, end = (*span, *sentences[end][1]), end + 1
-            if len(span) >= 30 or (len(span) >= 20 and end - start >= 3):
-                if first_ids.setdefault(span, doc_id) != doc_id or span in own:
-                    cut.update(range(start, end))
-                own.add(span)
+        for start, end in spans_of([len(words) for _, words in sentences]):
+            span = tuple(word for _, words in sentences[start:end] for word in words)
+            if first_ids.setdefault(span, doc_id) != doc_id or span in own:
+                cut.update(range(start, end))
+            own.add(span)
         results.append((doc_id, text and "".join(piece for i, (piece, _) in enumerate(sentences) if i not in cut)))
     return results
 
@@ -40,7 +58,7 @@ def test_the_sample(spark, sample_dir):
 
 
 def test_a_passage_stays_once_and_short_or_unique_sentences_stay_everywhere(spark):
-    passage, rambling, footer = prose("passage", 6), prose("rambling", 2, length=35), "Yes. No. Share this page."
+    passage, rambling, footer = prose("passage", 6), prose("rambling", 1, length=70), "Yes. No. Share this page."
     chinese = "".join(chr(0x4E00 + n) + "。" * (n % 12 == 11) for n in range(36))
     texts = [
         f"{prose(0)} {passage} {rambling}\n{chinese}{footer}",
@@ -48,14 +66,17 @@ def test_a_passage_stays_once_and_short_or_unique_sentences_stay_everywhere(spar
         f"It went on and {rambling} {prose(2)}",
         f"{prose(3, 3)} {prose(4)} {prose(3, 3)}",
         f"前言。{chinese}结束。",
+        *[f"{prose(5, 2, length=25)} The. End."] * 2,
     ]
     found = remove_repeated_spans(documents(spark, reversed(list(enumerate(texts))))).orderBy("doc_id").collect()
     assert [row.text for row in found] == [
         texts[0],
         f"Été. {prose(1)} {footer}",
-        f"It went on and {rambling.split('. ')[0]}. {prose(2)}",
+        f"{divided(f'It went on and {rambling}')[0]}{prose(2)}",
         f"{prose(3, 3)} {prose(4)} ",
         "前言。结束。",
+        texts[5],
+        "",
     ]
     assert (found[1].removed_chars, found[1].removed_spans) == (len(passage) + 1, [(7, 8 + len(passage))])
 

@@ -43,9 +43,15 @@ def may_be_listed(keys: DataFrame) -> Column:
 
 
 def keep_listed(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key is among the distinct ``keys``: a semi-join."""
+    """The rows whose key is among the distinct ``keys``: a semi-join, which leaves the listed rows in place as well.
+
+    A pass over the key columns finds the few keys that the bitmap lets through wrongly, and those are then dropped.
+    """
     keys = _typed_like(rows, keys, on)
-    return lookup(rows if fits_broadcast(keys) else rows.where(may_be_listed(keys)), keys, on, "left_semi")
+    if fits_broadcast(keys):
+        return lookup(rows, keys, on, "left_semi").to(rows.schema)
+    suspects = rows.dropna(subset=list(on)).where(may_be_listed(keys))
+    return drop_listed(suspects, suspects.select(*on).distinct().join(keys, list(on), "left_anti"), on)
 
 
 def drop_listed(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -20,7 +20,9 @@ from tallystar.operators.frames import column, unused_name
 from tallystar.runtime import ship_library, spread, stage
 
 LAST_ID = 2**63 - 1
+ARROW_BATCH_BYTES = 4 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAWS = 2**40
 
 
@@ -30,8 +32,13 @@ def ranked_id() -> Column:
 
 
 def for_workers(df: DataFrame) -> DataFrame:
-    """``df``, ready for Python code that is heavy per row."""
+    """``df``, ready for Python code that is heavy per row.
+
+    Unless the session has chosen a size for Arrow batches, it gets one that suits long texts.
+    """
     ship_library(df.sparkSession)
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spread(df)
 
 

@@ -2,7 +2,8 @@
 
 After Halko et al., "Finding Structure with Randomness" (2011). The passage matrix ``A`` is never formed. In each step
 every partition multiplies its own passages by a thin matrix ``Q`` and Spark adds up the shares of ``A'AQ``, whose size
-depends only on the number of buckets and on the rank.
+depends only on the number of buckets and on the rank. These tall matrices stay in Spark, as slices of their rows, and
+are made orthonormal through their small Gram matrix.
 """
 
 from __future__ import annotations
@@ -14,21 +15,28 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.llm.batches import owners, ranges, run_starts, small_batches
 from tallystar.llm.corpus import for_workers, summed
 from tallystar.llm.words import Words, lower_words
+from tallystar.operators.frames import small_frame
+from tallystar.runtime import ship_library, stage, temporary_stages
 
 _PASSAGES_PER_STEP = 1024
 _PASSAGES_PER_DENSE_BLOCK = 64
 _SLICES = 128
+_TALL = "slice long, values binary"
+# The entries of an orthonormal basis lie between -1 and 1, and three digits of them are enough for a cosine.
+_BASIS_TYPE = np.float16
 
 
 @dataclass(frozen=True)
 class LatentSpace:
     """A passage starts every ``stride`` words and is twice that long. Words are hashed into ``buckets``.
 
-    The SVD keeps ``rank`` directions. It works with ``oversampling`` more, and refines them ``power_steps`` times.
+    The SVD keeps ``rank`` directions. It works with ``oversampling`` more, and refines them ``power_steps`` times,
+    but at least once.
     """
 
     stride: int = 12
@@ -38,6 +46,11 @@ class LatentSpace:
     power_steps: int = 1
     seed: int = 0
 
+    @property
+    def width(self) -> int:
+        """How many directions the SVD works with."""
+        return min(self.rank + self.oversampling, self.buckets)
+
 
 class Passages(NamedTuple):
     """Passage ``i`` begins at word ``starts[i]`` of text ``texts[i]``.
@@ -99,48 +112,69 @@ def inverse_frequencies(docs: DataFrame, space: LatentSpace) -> np.ndarray:
     return np.log((counts[-1] + 2) / (counts[:-1] + 1))
 
 
-def bucket_vectors(texts: DataFrame, idf: np.ndarray, space: LatentSpace) -> np.ndarray:
+def bucket_vectors(texts: DataFrame, idf: np.ndarray, space: LatentSpace, tasks: int) -> np.ndarray:
     """The table for ``Passages.embed``, from the passages of rows with a ``text`` and a ``weight``."""
-    directions, _ = randomised_svd(texts, idf, space)
-    return np.pad(directions * idf[:, None].astype(np.float32), ((0, 1), (0, 0)))
+    directions, _ = randomised_svd(texts, idf, space, tasks)
+    table = np.zeros((space.buckets + 1, directions.shape[1]), np.float32)
+    np.multiply(directions, idf[:, None], out=table[:-1])
+    return table
 
 
-def randomised_svd(texts: DataFrame, idf: np.ndarray, space: LatentSpace) -> tuple[np.ndarray, np.ndarray]:
+def randomised_svd(
+    texts: DataFrame, idf: np.ndarray, space: LatentSpace, tasks: int = 4
+) -> tuple[np.ndarray, np.ndarray]:
     """The leading right singular vectors, as columns, and singular values of the passages' TF-IDF matrix.
 
-    A passage's squared length is the ``weight`` of its text. ``texts`` is read ``power_steps + 2`` times.
+    A passage's squared length is the ``weight`` of its text. ``texts`` is dealt out to ``tasks`` once for the random
+    start and once per power step. Only the finished vectors are collected.
+    """
+    ship_library(texts.sparkSession)
+    dealt = texts.select("text", "weight", F.pmod(F.hash("text"), F.lit(tasks)).alias("task"))
+    basis = small_frame(texts.sparkSession, [], _TALL)
+    with temporary_stages():
+        for _ in range(1 + max(space.power_steps, 1)):
+            basis, lengths = _orthonormal(stage(_times_gram(dealt, tasks, idf, basis, space)), space.width)
+        slices = sorted(basis.collect())
+    directions = np.concatenate([_rows(values, _BASIS_TYPE, space.width)[:, : space.rank] for _, values in slices])
+    return directions, np.sqrt(lengths[: space.rank])
+
+
+def _orthonormal(tall: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+    """The left singular vectors and the singular values of a tall matrix, largest first, from its small Gram matrix.
+
+    Spare columns become zero.
     """
-    width = min(space.rank + space.oversampling, space.buckets)
-    product = np.random.default_rng(space.seed).standard_normal((space.buckets, width), np.float32)
-    for _ in range(space.power_steps + 2):
-        basis = _orthonormal(product)
-        product = _times_gram(texts, idf, basis, space)
-    squares, rotation = np.linalg.eigh(basis.T @ product)
-    leading = np.argsort(-squares)[: space.rank]
-    return basis @ rotation[:, leading], np.sqrt(np.maximum(squares[leading], 0))
-
-
-def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the span of tall columns, from their small Gram matrix. Spare columns become zero."""
-    gram = sum(block.T @ block for block in (part.astype(float) for part in np.array_split(columns, _SLICES)))
-    squares, rotation = np.linalg.eigh(gram)
+
+    def add_gram(gram: np.ndarray, batch: pa.RecordBatch) -> None:
+        for values in batch["values"]:
+            rows = _rows(values.as_buffer(), np.float32, width).astype(float)
+            gram += rows.T @ rows
+
+    squares, rotation = np.linalg.eigh(summed(tall, add_gram, (width, width)))
     is_real = squares > 1e-10 * squares[-1]
-    return columns @ (rotation * is_real / np.sqrt(np.where(is_real, squares, 1))).astype(np.float32)
+    whitening = np.fliplr(rotation * is_real / np.sqrt(np.where(is_real, squares, 1)))
+
+    def whitened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = (_rows(values.as_buffer(), np.float32, width) @ whitening for values in batch["values"])
+            yield pa.record_batch({"slice": batch["slice"], "values": [p.astype(_BASIS_TYPE).tobytes() for p in parts]})
 
+    return tall.mapInArrow(whitened, _TALL), np.sqrt(np.maximum(squares[::-1], 0))
 
-def _times_gram(texts: DataFrame, idf: np.ndarray, basis: np.ndarray, space: LatentSpace) -> np.ndarray:
-    """``A'A`` times ``basis``. Each partition's share is cut into slices, and each slice is summed by one task."""
-    shared = texts.sparkSession.sparkContext.broadcast(basis)
+
+def _times_gram(texts: DataFrame, tasks: int, idf: np.ndarray, basis: DataFrame, space: LatentSpace) -> DataFrame:
+    """``A'A`` times ``basis``, or times a Gaussian matrix that every task draws alike if ``basis`` is empty.
+
+    A task receives the slices of the basis ahead of its texts. Each slice of the product is summed by one task.
+    """
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        basis, total = shared.value, np.zeros_like(shared.value)
-        for batch, passages in _all_passages(batches, space, _PASSAGES_PER_DENSE_BLOCK):
-            buckets, rows, counts = passages.terms(space)
-            values, used = counts * idf[buckets], buckets[run_starts(buckets)]
-            scales = np.sqrt(batch["weight"].to_numpy()[passages.texts] / np.bincount(rows, values**2))
-            block = np.zeros((len(scales), len(used)), np.float32)
-            block[rows, np.searchsorted(used, buckets)] = values * scales[rows]
-            total[used] += block.T @ (block @ basis[used])
+        factor = np.random.default_rng(space.seed).standard_normal((space.buckets, space.width), np.float32)
+        slices, total = np.array_split(factor, _SLICES), np.zeros_like(factor)
+        for batch in batches:
+            for row in batch.filter(batch["slice"].is_valid()).to_pylist():
+                slices[row["slice"]][:] = _rows(row["values"], _BASIS_TYPE, space.width)
+            _add_share(total, batch.filter(batch["slice"].is_null()), idf, factor, space)
         for number, part in enumerate(np.array_split(total, _SLICES)):
             yield pa.record_batch({"slice": [number], "values": [part.tobytes()]})
 
@@ -148,10 +182,27 @@ def _times_gram(texts: DataFrame, idf: np.ndarray, basis: np.ndarray, space: Lat
         total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["values"])
         return pa.table({"slice": parts["slice"][:1], "values": [total.tobytes()]})
 
-    schema = "slice long, values binary"
-    slices = sorted(texts.mapInArrow(shares, schema).groupBy("slice").applyInArrow(add_up, schema).collect())
-    shared.unpersist()
-    return np.frombuffer(b"".join(values for _, values in slices), np.float32).reshape(basis.shape)
+    copies = basis.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    work = texts.unionByName(copies, allowMissingColumns=True).repartitionById(tasks, "task")
+    parts = work.sortWithinPartitions(F.asc_nulls_last("slice")).mapInArrow(shares, _TALL)
+    return parts.groupBy("slice").applyInArrow(add_up, _TALL)
+
+
+def _add_share(
+    total: np.ndarray, texts: pa.RecordBatch, idf: np.ndarray, factor: np.ndarray, space: LatentSpace
+) -> None:
+    """Add ``B'B`` times ``factor`` to ``total``, where ``B`` holds the passages of these texts."""
+    for batch, passages in _all_passages([texts], space, _PASSAGES_PER_DENSE_BLOCK):
+        buckets, rows, counts = passages.terms(space)
+        values, used = counts * idf[buckets], buckets[run_starts(buckets)]
+        scales = np.sqrt(batch["weight"].to_numpy()[passages.texts] / np.bincount(rows, values**2))
+        block = np.zeros((len(scales), len(used)), np.float32)
+        block[rows, np.searchsorted(used, buckets)] = values * scales[rows]
+        total[used] += block.T @ (block @ factor[used])
+
+
+def _rows(values: bytes | pa.Buffer, kind: type, width: int) -> np.ndarray:
+    return np.frombuffer(values, kind).reshape(-1, width)
 
 
 def _all_passages(

@@ -27,7 +27,8 @@ class Lookup(NamedTuple):
     """A table and the columns, named and typed alike on both sides, to join on.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, null matches null. With
-    ``replaces``, the table's columns take the place of those joined on.
+    ``replaces``, the table's columns take the place of those joined on. ``hot_keys`` is what ``find_hot_keys`` gave for
+    these rows, or for more that include them; without it the rows are probed.
     """
 
     table: DataFrame
@@ -35,6 +36,7 @@ class Lookup(NamedTuple):
     how: str = "left"
     null_safe: bool = False
     replaces: bool = False
+    hot_keys: Sequence[int] | None = None
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -47,15 +49,21 @@ def lookup_each(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
 
     Filter and narrow ``rows`` first: a salt reads every column, and later filters are not pushed below it.
     """
-    joined, steps = rows, dict(enumerate(lookups))
-    hot_keys = _hot_keys(rows, {number: step.on for number, step in steps.items() if not fits_broadcast(step.table)})
-    for number, step in steps.items():
-        joined = _salted(joined, step, hot_keys[number]) if hot_keys.get(number) else _join(joined, step)
+    joined, steps = rows, list(lookups)
+    for step, hot_keys in zip(steps, find_hot_keys(rows, steps), strict=True):
+        joined = _salted(joined, step, hot_keys) if hot_keys else _join(joined, step)
         if step.replaces:
             joined = joined.drop(*step.on)
     return joined
 
 
+def find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
+    """Per lookup, the hashes of the keys to salt, from one scan at most. A table that is broadcast needs none."""
+    known = [[] if fits_broadcast(step.table) else step.hot_keys for step in lookups]
+    probed = _hot_keys(rows, {number: step.on for number, step in enumerate(lookups) if known[number] is None})
+    return [list(probed.get(number, keys)) for number, keys in enumerate(known)]
+
+
 def _join(rows: DataFrame, step: Lookup) -> DataFrame:
     if not step.null_safe:
         return rows.join(step.table, list(step.on), step.how)

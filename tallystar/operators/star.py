@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import day_of_key, is_day_key
-from tallystar.operators.joins import Lookup, lookup_each
+from tallystar.operators.joins import Lookup, find_hot_keys, lookup_each
 from tallystar.runtime import fits_broadcast
 from tallystar.schema import StarModel, Table
 
@@ -29,6 +29,9 @@ _TRIAL_FACTOR = 10
 class LineSource(Protocol):
     """Lines with the columns of a flat table, however they are stored."""
 
+    def prepared(self) -> Self:
+        """The same lines, after doing once what each of several reports on them would otherwise do again."""
+
     def where(self, condition: Column) -> Self:
         """Keep the lines that meet a condition on their own figures, such as sales or discount."""
 
@@ -55,6 +58,9 @@ class Flat:
 
     table: DataFrame
 
+    def prepared(self) -> Flat:
+        return self
+
     def where(self, condition: Column) -> Flat:
         return Flat(self.table.where(condition))
 
@@ -81,6 +87,7 @@ class Star:
         has_calendar: whether date keys are looked up in a stored calendar, or else read as the day they spell.
         keep_unmatched: whether a fact row without a match in a needed dimension stays, with nulls, or is left out.
         slices: for some dimension attributes, the values to keep.
+        hot_keys: for the key columns of the fact that were probed already, the hashes of their frequent values.
     """
 
     model: StarModel
@@ -89,6 +96,14 @@ class Star:
     has_calendar: bool = True
     keep_unmatched: bool = False
     slices: Mapping[str, Collection] = field(default_factory=dict)
+    hot_keys: Mapping[str, Sequence[int]] = field(default_factory=dict)
+
+    def prepared(self) -> Star:
+        """Probe all keys in one scan. That holds under any filter, which can only take rows away from a key."""
+        attributes = [name for table in self.model.dimensions for name in table.attributes]
+        steps = self._lookups([*attributes, *self.model.date_keys])
+        found = zip(steps, find_hot_keys(self.fact, steps), strict=True)
+        return replace(self, hot_keys={step.on[0]: keys for step, keys in found})
 
     def with_unmatched(self) -> Star:
         return replace(self, keep_unmatched=True)
@@ -159,7 +174,7 @@ class Star:
             if self.has_calendar and date in columns:
                 days = self.read(self.model.calendar).select("date_key", "calendar_date")
                 describing.append(Lookup(days.toDF(key, date), [key], how))
-        return slicing + describing
+        return [step._replace(hot_keys=self.hot_keys.get(step.on[0])) for step in slicing + describing]
 
     def _joined(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Plain joins, for rows among which no key can be hot."""

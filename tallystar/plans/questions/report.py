@@ -19,7 +19,7 @@ from tallystar.sources.store import Snapshot, Store
 
 def publish_answers(source: LineSource, store: Store) -> Snapshot:
     """Write each answer as a table named after its question. Together they replace the earlier report."""
-    draft = store.rebuild()
+    draft, source = store.rebuild(), source.prepared()
 
     def write(name: str) -> None:
         draft.write(name, QUESTIONS[name].answer(source))
@@ -41,6 +41,7 @@ def control_totals(report: Snapshot) -> DataFrame:
 
 def compare_answers(baselines: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """Per baseline of flat lines and per question, the rows of either answer that the other one lacks."""
+    star = star.prepared()
 
     def compare(name: str) -> DataFrame:
         answer = QUESTIONS[name].answer

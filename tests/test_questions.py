@@ -13,6 +13,7 @@ from tallystar.plans.questions.report import publish_answers
 from tallystar.sources.tables import read_mart
 from tests.duck import assert_matches
 from tests.made_up import frame, line, write_folder
+from tests.scans import with_scan_count
 from tests.settings import AS_IF_LARGE, configured
 
 STATEMENTS = {
@@ -138,3 +139,16 @@ def test_the_top_lines_are_the_same_with_and_without_broadcasts_null_sales_inclu
     with configured(spark, AS_IF_LARGE):
         assert answers.top_lines(star).collect() == small
     assert {row.sales is None for row in small} == {True, False}
+
+
+def test_a_prepared_star_is_probed_once_and_still_salts_its_hot_keys(spark, sample_dir, as_if_large):
+    mart = read_mart(spark, sample_dir)
+    key, hashed = mart.fact.select("product_key", F.xxhash64("product_key")).first()
+    hot = F.when(F.col("row_id") % 3 == 0, key).otherwise(F.col("product_key"))
+    fact, scans = with_scan_count(mart.fact.withColumn("product_key", hot))
+    star = replace(mart, fact=fact).prepared()
+    reports = [star.in_years("order_date", [2014]).lines("row_id", name) for name in ("category", "segment", "country")]
+    assert scans() == 1 and hashed in star.hot_keys["product_key"]
+    assert "_salt" in reports[0]._jdf.queryExecution().optimizedPlan().toString()
+    unsalted = replace(star, hot_keys={"product_key": []}).in_years("order_date", [2014]).lines("row_id", "category")
+    assert sorted(reports[0].collect()) == sorted(unsalted.collect())

@@ -25,6 +25,7 @@ from tallystar.sources.sinks import refused_rows
 from tallystar.sources.tables import read_declared, read_mart, read_order_lines
 from tests.duck import assert_matches
 from tests.made_up import frame, line, message
+from tests.scans import with_scan_count
 
 STATEMENTS = {
     queries.build_star_warehouse: sql.LOADABLE_FACT,
@@ -203,16 +204,11 @@ def test_appended_facts_must_have_a_new_key_and_all_their_parents(spark, store):
 
 
 def test_checking_a_star_scans_its_fact_three_times(spark, store):
-    star, scans = build_star(frame(spark, [line(1)]), RETAIL, store), spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            scans.add(len(batch))
-            yield batch
-
-    enforce(star_checks(replace(star, fact=star.fact.mapInArrow(counting, star.fact.schema))))
+    star = build_star(frame(spark, [line(1)]), RETAIL, store)
+    fact, scans = with_scan_count(star.fact)
+    enforce(star_checks(replace(star, fact=fact)))
     for_nulls_for_the_key_and_for_all_links = 3
-    assert scans.value == for_nulls_for_the_key_and_for_all_links
+    assert scans() == for_nulls_for_the_key_and_for_all_links
 
 
 def test_good_lines_are_not_shuffled_when_the_bad_keys_cannot_be_broadcast(spark, awkward_dir, as_if_large):

@@ -11,7 +11,7 @@ from tallystar.operators.dependencies import conflict_counts, conflicting_keys,
 from tallystar.operators.frames import union_all
 from tallystar.operators.profiling import compare_schema
 from tallystar.retail import ORDER_LINES
-from tallystar.runtime import run_together
+from tallystar.runtime import run_together, stage, temporary_stages
 from tallystar.sources.store import Snapshot, Store
 
 # The columns by which a line finds its dimensions. A null in one of them matches nothing.
@@ -29,13 +29,15 @@ LOOKUP_COLUMNS = (
     "ship_date",
 )
 
-# What all lines of an order should agree on, under the names their distinct values are counted as.
+# What all lines of an order or a customer should agree on, under the names their distinct values are counted as.
 ORDER_ATTRIBUTES = {"order_dates": "order_date", "customers": "customer_id", "ship_modes": "ship_mode"}
+CUSTOMER_ATTRIBUTES = {"names": "customer_name", "segments": "segment"}
+PLACE = ("country", "state", "city")
 
 
 def customer_conflicts(lines: DataFrame) -> DataFrame:
     """Customer ids with several names or segments. Each one keeps the id from being a primary key."""
-    return conflict_counts(lines, "customer_id", {"names": "customer_name", "segments": "segment"})
+    return conflict_counts(lines, "customer_id", CUSTOMER_ATTRIBUTES)
 
 
 def product_conflicts(lines: DataFrame) -> DataFrame:
@@ -51,26 +53,39 @@ def order_conflicts(lines: DataFrame) -> DataFrame:
 
 def multi_location_customers(lines: DataFrame) -> DataFrame:
     """Customer ids with several delivery places. They are why geography is no attribute of a customer."""
-    return keys_with_several(lines, "customer_id", ["country", "state", "city"])
+    return keys_with_several(lines, "customer_id", PLACE)
 
 
 def diagnose(lines: DataFrame, store: Store) -> Snapshot:
     """Publish the table's ``columns``, the three lists of conflicts, and the ``findings`` that sum everything up."""
-    draft = store.rebuild()
-    conflicts = {check.__name__: check(lines) for check in (customer_conflicts, product_conflicts, order_conflicts)}
+    draft, found = store.rebuild(), F.col("found")
+    conflicts = {check.__name__: check(lines) for check in (product_conflicts, order_conflicts)}
     details = {"columns": compare_schema(lines, ORDER_LINES), **conflicts}
-    run_together(store.spark, [partial(draft.write, name, df) for name, df in details.items()])
 
-    found = F.col("found")
-    findings = [
-        _grain_and_nulls(lines),
-        *(_counted(draft.read(name), name, found == 0) for name in conflicts),
-        _counted(multi_location_customers(lines), "multi_location_customers", found > 0),
-    ]
-    draft.write("findings", union_all(findings).select("finding", "found", "as_expected"))
+    def check_customers() -> DataFrame:
+        witnesses = stage(_customer_witnesses(lines))
+        draft.write("customer_conflicts", customer_conflicts(witnesses))
+        return multi_location_customers(witnesses)
+
+    with temporary_stages():
+        writes = [partial(draft.write, name, df) for name, df in details.items()]
+        in_several_places, *_ = run_together(store.spark, [check_customers, *writes])
+        findings = [
+            _grain_and_nulls(lines),
+            *(_counted(draft.read(name), name, found == 0) for name in ("customer_conflicts", *conflicts)),
+            _counted(in_several_places, "multi_location_customers", found > 0),
+        ]
+        draft.write("findings", union_all(findings).select("finding", "found", "as_expected"))
     return draft.publish()
 
 
+def _customer_witnesses(lines: DataFrame) -> DataFrame:
+    """Two rows per version of a customer, with its least and greatest place. They settle both checks on customers."""
+    version, place = ["customer_id", *CUSTOMER_ATTRIBUTES.values()], F.struct(*PLACE)
+    extremes = lines.groupBy(*version).agg(F.array(F.min(place), F.max(place)).alias("places"))
+    return extremes.select(*version, F.inline("places"))
+
+
 def _grain_and_nulls(lines: DataFrame) -> DataFrame:
     """Both kinds of findings from one scan, in which a line is counted under its row id and under its set of nulls."""
     nulls = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(LOOKUP_COLUMNS))

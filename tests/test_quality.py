@@ -8,6 +8,7 @@ import pytest
 from tallystar.operators.frames import small_frame
 from tallystar.operators.profiling import compare_schema
 from tallystar.plans.quality import queries, sql
+from tallystar.plans.quality.diagnostics import diagnose
 from tallystar.plans.quality.inventory import DISCOUNTS, audit_layer
 from tallystar.plans.quality.proposal import propose_star
 from tallystar.plans.quality.spelling import repair_spellings, suggest_spellings
@@ -16,6 +17,7 @@ from tallystar.retail import CUSTOMER, DECIMAL_COLUMNS, LOCATION, ORDER_LINES, P
 from tallystar.sources.tables import read_order_lines
 from tests.duck import assert_matches, fetch
 from tests.made_up import frame, line, write_folder, write_table
+from tests.scans import with_scan_count
 
 STATEMENTS = {
     queries.validate_raw_load: sql.LOAD_VERDICTS,
@@ -192,3 +194,11 @@ def test_the_audit_finds_a_stray_table_under_any_name(spark, store, tmp_path):
     assert store.read(DISCOUNTS).count() == 3
     with pytest.raises(ValidationError, match="role=stray"):
         require_passed(inventory)
+
+
+def test_the_diagnosis_scans_the_lines_once_per_key(spark, store):
+    rows = [line(1), line(2, segment="Other", city=None), line(3, customer_id="X"), line(4, customer_id="X")]
+    lines, scans = with_scan_count(frame(spark, rows))
+    found = dict(diagnose(lines, store).read("findings").select("finding", "found").collect())
+    assert (found["customer_conflicts"], found["multi_location_customers"]) == (1, 1)
+    assert scans() == len(["row_id", "customer_id", "product_id", "order_id"])

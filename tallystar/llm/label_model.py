@@ -2,8 +2,9 @@
 
 After Ratner et al., "Data Programming" (2016). A hidden label decides how likely each voter is to fire. Voters that
 repeat each other must not count twice, so each may also depend on one other voter: the dependencies form the tree of
-highest conditional mutual information (Friedman et al., "Bayesian Network Classifiers", 1997). Expectation maximisation
-fits the tree and the rates to the counts of the vote patterns, of which there are at most two to the number of voters.
+highest mutual information under label 1 (Friedman et al., "Bayesian Network Classifiers", 1997). Expectation
+maximisation fits the tree and the rates to the counts of the vote patterns, of which there are at most two to the
+number of voters.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ MAX_STEPS = 200
 # Imagined firings and silences per label. They make a voter that was hardly ever seen a mild vote for label 1.
 _PRIOR_COUNTS = np.array([[9.9, 0.1], [9.0, 1.0]])
 _PRIOR_LABELS = np.array([9.0, 1.0])
+# The model's opinion of a vote pattern weighs as much as this many labelled rows that show it.
+_OPINION_ROWS = 1.0
+# Only voters this alike under label 1 stay dependent under label 0, which could otherwise explain away true agreement.
+_MIN_REPEAT_CORRELATION = 0.8
 
 
 class LabelModel(NamedTuple):
@@ -43,12 +48,19 @@ class LabelModel(NamedTuple):
 def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray) -> LabelModel:
     """Fit to distinct rows of ``votes``, given how many unlabelled rows show each, and how many of label 0 and 1.
 
-    ``labelled`` has a line per label and may be all zero. Labelled rows keep their label and so anchor the model.
+    ``labelled`` has a line per label and may be all zero. Labelled rows keep their label, and where some voter fired
+    they also speak for the unlabelled rows with the same votes. Otherwise a large corpus would drown them out, and the
+    hidden label could drift to another split of the rows, such as their language.
     """
-    belief = 1 - 0.99 * 0.3 ** votes.sum(axis=1)
+    witnesses = labelled * votes.any(axis=1)
+
+    def anchored(opinion: np.ndarray) -> np.ndarray:
+        return (witnesses[1] + _OPINION_ROWS * opinion) / (witnesses.sum(axis=0) + _OPINION_ROWS)
+
+    belief = anchored(1 - 0.99 * 0.3 ** votes.sum(axis=1))
     for _ in range(MAX_STEPS):
         model = _most_likely(votes, labelled + unlabelled * np.stack([1 - belief, belief]))
-        earlier, belief = belief, model.posterior(votes)
+        earlier, belief = belief, anchored(model.posterior(votes))
         if np.abs(belief - earlier).max(initial=0) < 1e-4:
             break
     return model
@@ -62,20 +74,26 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     singles, totals = pairs[:, voters, voters].sum(axis=2), weights.sum(axis=1)
 
     expected = np.einsum("yia,yjb,y->yijab", singles, singles, 1 / np.maximum(totals, 1e-9))
-    gains = (pairs * np.log((pairs + 1e-9) / (expected + 1e-9))).sum(axis=(0, 3, 4))
+    surplus = (pairs - expected)[..., 1, 1]
+    gains = (pairs[1] * np.log((pairs[1] + 1e-9) / (expected[1] + 1e-9))).sum(axis=(2, 3))
     parents = _strongest_tree(gains)
     # A dependency costs two more rates, and is kept only if the Bayesian information criterion says that it pays.
     parents = np.where(gains[parents, voters] > np.log1p(totals.sum()), parents, voters)
-    covariances = (pairs - expected)[..., 1, 1].sum(axis=0)
-    spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-9))
+    repeats = _correlations(surplus[1])[parents, voters] > _MIN_REPEAT_CORRELATION
+    is_dependent = (parents != voters) & np.stack([repeats, np.ones_like(repeats)])
 
     # A rate under a rarely seen vote of the parent falls back on the voter's own rate.
     own_rates = _shares(singles + _PRIOR_COUNTS[:, None])
     rates = _shares(pairs[:, parents, voters] + 2 * own_rates[:, :, None])
-    rates = np.where((parents == voters)[:, None, None], own_rates[:, :, None], rates)
+    rates = np.where(is_dependent[..., None, None], rates, own_rates[:, :, None])
     priors = _shares(totals + _PRIOR_LABELS)
     accuracies = _shares(own_rates[..., 1].T * priors)[:, 1]
-    return LabelModel(priors, parents, rates, accuracies, covariances / np.outer(spreads, spreads))
+    return LabelModel(priors, parents, rates, accuracies, _correlations(surplus.sum(axis=0)))
+
+
+def _correlations(covariances: np.ndarray) -> np.ndarray:
+    spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-9))
+    return covariances / np.outer(spreads, spreads)
 
 
 def _strongest_tree(strengths: np.ndarray) -> np.ndarray:

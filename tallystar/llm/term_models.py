@@ -94,17 +94,42 @@ def telling_terms(examples: DataFrame, count: int, error_cost: float) -> np.ndar
         for batch in small_batches(batches, _COUNTING_BYTES):
             terms, targets = Terms.of(batch["text"]), batch["target"].to_numpy()
             gains = targets - error_cost * (1 - targets)
-            for hashes in terms.hashes.view(np.int64):
-                coded = pa.array(hashes).dictionary_encode()
-                pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + terms.texts)
-                codes, texts = np.divmod(pairs[run_starts(pairs)], len(batch))
-                sums = np.bincount(codes, gains[texts]).astype(float)
-                yield pa.record_batch({"term": coded.dictionary, "gain": sums})
+            for hashes in terms.hashes:
+                distinct, codes, texts = _occurrences(hashes, terms.texts, len(batch))
+                yield pa.record_batch({"term": distinct, "gain": np.bincount(codes, gains[texts]).astype(float)})
 
     tallies = for_workers(examples).mapInArrow(tally, "term long, gain double").where("term != 0")
     totals = tallies.groupBy("term").agg(F.round(F.sum("gain"), 6).alias("gain")).where("gain > 1")
-    best = totals.orderBy(F.desc("gain"), "term").limit(count)
-    return np.sort(np.array([row.term for row in best.collect()], np.int64).view(np.uint64))
+    return _best_terms(totals, count)
+
+
+def companion_words(
+    examples: DataFrame, known: np.ndarray, base_rate: float, min_nats: float, count: int
+) -> np.ndarray:
+    """Up to ``count`` words that mostly stand in positive examples, beside many different sets of ``known`` terms.
+
+    Positive examples with the same known terms count as one, so the copies of a text lend its other words no support.
+    A word's share of positives must beat ``base_rate`` by a log-likelihood ratio of ``min_nats``.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _COUNTING_BYTES):
+            terms, contexts = Terms.of(batch["text"]), np.zeros(len(batch), np.int64)
+            rows, places = terms.held(known)
+            np.bitwise_xor.at(contexts, rows, known.view(np.int64)[places])
+            words, codes, texts = _occurrences(terms.hashes[0], terms.texts, len(batch))
+            is_positive = batch["target"].to_numpy()[texts] > 0.5
+            against, beside = np.bincount(codes[~is_positive], minlength=len(words)), contexts[texts[is_positive]]
+            yield pa.record_batch({"term": words, "context": pa.nulls(len(words), pa.int64()), "against": against})
+            yield pa.record_batch({"term": words.take(codes[is_positive]), "context": beside, "against": 0 * beside})
+
+    tallies = for_workers(examples).mapInArrow(tally, "term long, context long, against long")
+    totals = tallies.groupBy("term").agg(F.count_distinct("context"), F.sum("against"))
+    totals = totals.toDF("term", "support", "against")
+    support, against = F.col("support"), F.col("against")
+    share = support / (support + against)
+    nats = support * F.log(share / base_rate) + F.zeroifnull(against * F.log((1 - share) / (1 - base_rate)))
+    return _best_terms(totals.where((share > max(base_rate, 0.5)) & (nats >= min_nats)).withColumn("gain", nats), count)
 
 
 def term_sets(examples: DataFrame, vocabulary: np.ndarray) -> TermSets:
@@ -155,5 +180,17 @@ def fit_linear(data: TermSets, base_rate: float, l1: float = 0.1, l2: float = 0.
     return LinearModel(data.vocabulary, weights[1:], prior + weights[0])
 
 
+def _occurrences(hashes: np.ndarray, texts: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of ``size`` texts, and each distinct ``(place among those terms, text)``."""
+    coded = pa.array(hashes.view(np.int64)).dictionary_encode()
+    pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * size + texts)
+    return coded.dictionary, *np.divmod(pairs[run_starts(pairs)], size)
+
+
+def _best_terms(totals: DataFrame, count: int) -> np.ndarray:
+    best = totals.orderBy(F.desc("gain"), "term").limit(count)
+    return np.sort(np.array([row.term for row in best.collect()], np.int64).view(np.uint64))
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)

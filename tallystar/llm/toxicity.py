@@ -3,7 +3,9 @@
 Lexicons and patterns vote on every document. A generative model learns from the whole corpus how accurate each voter is
 and which voters repeat each other, and turns the votes into soft labels. A linear classifier is trained on those, and
 so also learns words that no voter knows. The built-in voters are English; any hand-labelled documents are used to mine
-further lexicons in the corpus's own languages, and to anchor the generative model.
+further lexicons in the corpus's own languages, and to anchor the generative model. The mined lexicons then grow by the
+words that keep company with known ones in unlabelled text (Riloff and Jones, "Learning Dictionaries for Information
+Extraction by Multi-Level Bootstrapping", 1999).
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from tallystar.llm.label_model import LabelModel, fit_label_model
 from tallystar.llm.term_models import (
     LinearModel,
     Terms,
+    companion_words,
     explaining_terms,
     find,
     fit_linear,
@@ -64,10 +67,11 @@ class WeakSupervision:
         lexicons: name -> words, separated by spaces. A lexicon fires if a text has any of them.
         patterns: name -> RE2 pattern.
         max_labelled: about this many hand-labelled documents at most are used for mining and anchoring.
-        max_examples: the classifier is trained on about this many softly labelled documents at most.
-        max_terms: how many terms are considered for mining, and how many more for the classifier.
+        max_examples: about this many softly labelled documents at most grow the lexicons and train the classifier.
+        max_terms: how many terms are considered for mining, for growing the lexicons, and for the classifier.
         error_cost: how many toxic documents must hold a term to make up for one harmless document that does.
         min_gain: how many otherwise unexplained toxic documents a mined term must account for.
+        min_nats: the log-likelihood ratio by which a companion word must be more toxic than the corpus.
     """
 
     lexicons: Mapping[str, str] = field(default_factory=LEXICONS.copy)
@@ -77,6 +81,7 @@ class WeakSupervision:
     max_terms: int = 1000
     error_cost: float = 4.0
     min_gain: float = 2.0
+    min_nats: float = 10.0
 
 
 class Voters(NamedTuple):
@@ -91,6 +96,11 @@ class Voters(NamedTuple):
         words = [f"mined_words_{i}" for i in range(MINED_WORD_VOTERS)]
         return [*self.lexicons, *self.patterns, *words, *(f"mined_stems_{i}" for i in range(MINED_STEM_VOTERS))]
 
+    @property
+    def terms(self) -> np.ndarray:
+        """Every term that some voter knows."""
+        return np.unique(np.concatenate([self.mined, *self.lexicons.values()]))
+
     def vote(self, texts: pa.Array) -> np.ndarray:
         terms = Terms.of(texts)
         words, votes = terms.hashes[0], np.zeros((len(texts), len(self.names)), bool)
@@ -132,15 +142,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: WeakSupervision =
         labelled = stage(suspects.join(targets, "doc_id").select("text", "target"))
         candidates = term_sets(labelled, telling_terms(labelled, settings.max_terms, settings.error_cost))
         voters = voters._replace(mined=explaining_terms(candidates, settings.error_cost, settings.min_gain))
+        sample = stage(for_workers(draw(texts, F.xxhash64("doc_id", "text"), settings.max_examples).select("text")))
+        voters = _with_companions(voters, sample, labelled, settings)
         label_model = _fit_to_votes(voters, texts, labelled)
-
-        def soft_label(some: pa.Array) -> dict:
-            return {"target": label_model.posterior(voters.vote(some))}
-
-        drawn = draw(texts, F.xxhash64("doc_id", "text"), settings.max_examples).select("text")
-        examples = stage(with_fields(for_workers(drawn), per_text(soft_label, "target double")))
-        found = telling_terms(examples, settings.max_terms, settings.error_cost)
-        vocabulary = np.unique(np.concatenate([found, voters.mined, *lexicons.values()]))
+        examples = _softly_labelled(sample, voters, label_model)
+        vocabulary = np.union1d(telling_terms(examples, settings.max_terms, settings.error_cost), voters.terms)
         return ToxicityModel(voters, label_model, fit_linear(term_sets(examples, vocabulary), label_model.priors[1]))
 
 
@@ -154,8 +160,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(for_workers(docs), per_text(lambda texts: {"score": classifier.score(texts)}, "score double"))
 
 
+def _with_companions(voters: Voters, sample: DataFrame, labelled: DataFrame, settings: WeakSupervision) -> Voters:
+    """Add the words that mostly stand in texts which a first label model finds toxic."""
+    model = _fit_to_votes(voters, sample.union(labelled.select("text")), labelled)
+    examples = _softly_labelled(sample, voters, model)
+    found = companion_words(examples, voters.terms, float(model.priors[1]), settings.min_nats, settings.max_terms)
+    return voters._replace(mined=np.union1d(voters.mined, np.setdiff1d(found, voters.terms)))
+
+
+def _softly_labelled(texts: DataFrame, voters: Voters, model: LabelModel) -> DataFrame:
+    return with_fields(texts, per_text(lambda some: {"target": model.posterior(voters.vote(some))}, "target double"))
+
+
 def _fit_to_votes(voters: Voters, texts: DataFrame, labelled: DataFrame) -> LabelModel:
-    """Count the vote patterns of the whole corpus, and those of its labelled part."""
+    """Count the vote patterns of all ``texts``, and those of their labelled part."""
     values = 1 << np.arange(len(voters.names))
     pattern = per_text(lambda some: {"votes": voters.vote(some) @ values}, "votes long")["votes"].alias("votes")
     both = for_workers(texts.select("text")).unionByName(labelled, allowMissingColumns=True).select(pattern, "target")

@@ -48,6 +48,30 @@ def test_the_label_model_finds_accuracies_and_a_copying_voter_without_labels():
     assert model.posterior(only_the_twins[None]) == pytest.approx(expected, abs=0.03)
 
 
+def test_a_few_labels_keep_two_kinds_of_abuse_together_in_a_huge_corpus():
+    rng = np.random.default_rng(0)
+    kinds = rng.choice(3, 3000, p=[0.9, 0.05, 0.05])
+    rates = np.array([[0.0] * 8, [1.0] * 2 + [0.0] * 6, [0.0] * 2 + [0.8] * 6])
+    votes = rng.random((len(kinds), 8)) < rates[kinds]
+    patterns, shown = np.unique(votes, axis=0, return_inverse=True)
+    labelled = np.stack([np.bincount(shown, kinds == 0), np.bincount(shown, kinds > 0)])
+    model = fit_label_model(patterns, 10**6 * labelled.sum(axis=0), labelled)
+    assert ((model.posterior(votes) > 0.5) == (kinds > 0)).all()
+
+
+def test_many_copies_with_two_votes_are_not_explained_away_without_labels():
+    patterns = (np.arange(16)[:, None] >> np.arange(4) & 1).astype(bool)
+    counts = np.array([1000, 4, 4, 64, *[3] * 12])
+    model = fit_label_model(patterns, counts, np.zeros((2, 16)))
+    assert model.posterior(patterns[patterns.sum(axis=1) > 1]).min() > 0.5
+
+
+def test_labels_can_overrule_voters_that_fire_together_on_harmless_texts():
+    patterns = np.array([[0, 0, 0, 0, 0], [1, 1, 1, 0, 0], [0, 0, 0, 1, 1]], bool)
+    model = fit_label_model(patterns, np.array([9e8, 5e7, 5e7]), np.array([[90, 0, 5], [0, 5, 0]]))
+    assert (model.posterior(patterns) > 0.5).tolist() == [False, True, False]
+
+
 def test_the_classifier_learns_words_beyond_the_voters_from_no_labels_at_all(spark):
     rng, insults = random.Random(1), ["idiot", "pathetic", "scum", "crap"]
     toxic = [f"{prose(n)} {' '.join(rng.sample(insults, rng.randint(1, 3)))} zorblax" for n in range(60)]
@@ -69,6 +93,18 @@ def test_labels_teach_the_abuse_of_another_language_and_its_inflections(spark):
     assert {row.doc_id for row in scored.where("score >= 0.3").collect()} == set(range(-1, 60))
 
 
+def test_a_companion_of_insults_is_learnt_but_not_the_words_of_a_much_copied_text(spark):
+    rng, insults = random.Random(3), ["idiot", "pathetic", "scum", "crap", "moron"]
+    toxic = [f"{prose(n)} {' '.join(rng.sample(insults, rng.randint(1, 3)))} zorblax" for n in range(50)]
+    toxic += [f"{prose(n)} zorblax" for n in range(50, 60)]
+    toxic += [f"{prose('copied')} Copy {n} of quenwick, idiot, scum." for n in range(60)]
+    harmless = [prose(n) + " quenwick" * (n < 110) for n in range(100, 1100)]
+    docs = documents(spark, enumerate([*toxic, *harmless]))
+    too_few_to_mine = labels(spark, [(50, 1)])
+    scored = score_toxicity(docs, fit_toxicity(docs, too_few_to_mine))
+    assert {row.doc_id for row in scored.where("score >= 0.3").collect()} == set(range(len(toxic)))
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(0).normal(size=(20, 5))
     mapped = FourierFeatures.draw(np.ones(5), KernelRidge(features=20_000, bandwidth=2)).of(points)

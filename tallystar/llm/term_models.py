@@ -1,7 +1,7 @@
 """Sparse models over the terms of a text, which are its lower-cased words and their stems.
 
-An *example* is a row with a ``text`` and a ``target`` from 0 to 1. Spark counts terms over the examples and reduces
-them to their distinct sets of promising terms; the models are fitted to those sets.
+An *example* is a row with a ``text``, a ``target`` from 0 to 1 and a ``weight``. Spark counts terms over the examples
+and reduces them to their distinct sets of promising terms; the models are fitted to those sets.
 """
 
 from __future__ import annotations
@@ -12,18 +12,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import owners, run_starts, small_batches
-from tallystar.llm.corpus import for_workers, per_text
-from tallystar.llm.words import hash_bytes, lower_words
+from tallystar.llm.corpus import for_workers, per_text, with_fields
+from tallystar.llm.words import hash_bytes, hash_runs, lower_words, mix
+from tallystar.runtime import stage
 
 # A stem is the start of a word, of this many bytes. It stands in for inflected and compound forms in any language.
 STEM_BYTES = (4, 5, 7)
 
 _FILTER_BITS = 20
 _COUNTING_BYTES = 2**21
+# Texts that share four fifths of their shingles nearly always agree in a band, and with one fifth hardly ever.
+_SHINGLE_WORDS, _BANDS, _HASHES_PER_BAND = 3, 8, 4
 
 
 class Terms(NamedTuple):
@@ -51,7 +54,7 @@ class Terms(NamedTuple):
 
 
 class TermSets(NamedTuple):
-    """Distinct sets of terms, as ``(sets, terms)`` pairs, with the summed targets and complements of their examples."""
+    """Distinct sets of terms, as ``(sets, terms)`` pairs, with their examples' weighted targets and complements."""
 
     vocabulary: np.ndarray
     sets: np.ndarray
@@ -60,6 +63,13 @@ class TermSets(NamedTuple):
     negatives: np.ndarray
 
 
+class Explanation(NamedTuple):
+    """The terms that were ``picked`` to explain the positive examples, and all ``candidates`` they were picked from."""
+
+    picked: np.ndarray
+    candidates: np.ndarray
+
+
 class LinearModel(NamedTuple):
     """Logistic regression on the presence of terms."""
 
@@ -87,20 +97,39 @@ def find(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nda
     return suspects[is_found], places[is_found]
 
 
-def telling_terms(examples: DataFrame, count: int, error_cost: float) -> np.ndarray:
-    """The ``count`` terms that are in most positive examples, less ``error_cost`` for every negative one."""
+def copy_bands(texts: pa.Array, count: int) -> np.ndarray:
+    """``count`` MinHash bands per text. Exact copies agree in all of them, and near copies in most."""
+    words = lower_words(texts)
+    starts, has_words = np.arange(len(words.starts)), np.diff(words.bounds) > 0
+    shingles = hash_runs(words.hashes(), starts, np.minimum(starts + _SHINGLE_WORDS, words.bounds[1:][words.texts]))
+    bands = np.zeros((len(texts), count), np.uint64)
+    for number, factor in enumerate(mix(np.arange(1, 1 + count * _HASHES_PER_BAND, dtype=np.uint64)) | 1):
+        least = np.full(len(texts), factor)
+        least[has_words] = np.minimum.reduceat(shingles * factor, words.bounds[:-1][has_words])
+        bands[:, number % count] = mix(bands[:, number % count] + least)
+    return bands.view(np.int64)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _COUNTING_BYTES):
-            terms, targets = Terms.of(batch["text"]), batch["target"].to_numpy()
-            gains = targets - error_cost * (1 - targets)
-            for hashes in terms.hashes:
-                distinct, codes, texts = _occurrences(hashes, terms.texts, len(batch))
-                yield pa.record_batch({"term": distinct, "gain": np.bincount(codes, gains[texts]).astype(float)})
 
-    tallies = for_workers(examples).mapInArrow(tally, "term long, gain double").where("term != 0")
-    totals = tallies.groupBy("term").agg(F.round(F.sum("gain"), 6).alias("gain")).where("gain > 1")
-    return _best_terms(totals, count)
+def copy_weight(copies: Column) -> Column:
+    """The weight of each of ``n`` copies, which together weigh ``1 + log2(n)``."""
+    return ((1 + F.log2(copies)) / copies).alias("weight")
+
+
+def discount_copies(rows: DataFrame) -> DataFrame:
+    """Make examples of a bounded number of stored rows with ``text`` and ``target``. No row is dropped.
+
+    Texts are weighed as copies if they agree in a band and their targets lie on the same side of one half.
+    """
+
+    def describe(texts: pa.Array) -> dict:
+        return {"bands": copy_bands(texts, _BANDS).tolist()}
+
+    marked = rows.withColumn("version", F.xxhash64("text", "target"))
+    banded = with_fields(for_workers(marked), per_text(describe, "bands array<long>"))
+    buckets = banded.select("version", (F.col("target") > 0.5).alias("side"), F.explode("bands").alias("band"))
+    sizes = buckets.withColumn("copies", F.count("*").over(Window.partitionBy("side", "band")))
+    weights = stage(sizes.groupBy("version").agg(copy_weight(F.max("copies"))))
+    return marked.join(F.broadcast(weights), "version").select("text", "target", "weight")
 
 
 def companion_words(
@@ -140,26 +169,31 @@ def term_sets(examples: DataFrame, vocabulary: np.ndarray) -> TermSets:
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         return {"terms": pa.ListArray.from_arrays(bounds.astype(np.int32), terms.astype(np.int32))}
 
-    held = for_workers(examples).select(per_text(describe, "terms array<int>")["terms"].alias("terms"), "target")
-    table = held.groupBy("terms").agg(F.sum("target").alias("positives"), F.count("*").alias("size")).toArrow()
+    held = for_workers(examples).withColumn("terms", per_text(describe, "terms array<int>")["terms"])
+    sums = F.expr("sum(weight * target) AS positives"), F.expr("sum(weight * (1 - target)) AS negatives")
+    table = held.groupBy("terms").agg(*sums).toArrow()
     bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(table["terms"]).to_numpy())])
     positives, terms = table["positives"].to_numpy(), pc.list_flatten(table["terms"]).to_numpy()
-    return TermSets(vocabulary, owners(bounds), terms, positives, table["size"].to_numpy() - positives)
+    return TermSets(vocabulary, owners(bounds), terms, positives, table["negatives"].to_numpy())
 
 
-def explaining_terms(data: TermSets, error_cost: float, min_gain: float) -> np.ndarray:
-    """Greedily pick the terms that explain the positive examples.
+def explaining_terms(examples: DataFrame, terms_per_pass: int, error_cost: float, min_gain: float) -> Explanation:
+    """Greedily pick the terms that explain the positive examples, until no term of any example reaches ``min_gain``.
 
     An example counts half as much each time that one of its terms is picked. So the words that merely stand beside a
-    telling word, as in the many copies of one text, run out of support.
+    telling word, as in the many copies of one text, run out of support. Spark hands over the best ``terms_per_pass``
+    candidates at a time, and then ranks all terms again by what is still unexplained.
     """
-    size, unexplained = len(data.vocabulary), data.positives.copy()
-    costs = error_cost * np.bincount(data.terms, data.negatives[data.sets], size)
-    while (gains := np.bincount(data.terms, unexplained[data.sets], size) - costs).max(initial=0) >= min_gain:
-        best = gains.round(6).argmax()
-        unexplained[data.sets[data.terms == best]] /= 2
-        costs[best] = np.inf
-    return data.vocabulary[np.isinf(costs)]
+    picked = candidates = word_hashes([])
+    is_enough = F.col("gain") >= min_gain
+    is_wanted = is_enough | (F.col("gain") > 1)
+    while len(best := _best_terms(_gains(examples, picked, error_cost).where(is_wanted), terms_per_pass)):
+        earlier, candidates, is_wanted = picked, np.union1d(candidates, best), is_enough
+        picked = _pick_more(term_sets(examples, np.union1d(best, picked)), picked, error_cost, min_gain)
+        # Gains only fall, so a pass that had room to spare has seen every term that could be picked.
+        if len(best) < terms_per_pass or len(picked) == len(earlier):
+            break
+    return Explanation(picked, candidates)
 
 
 def fit_linear(data: TermSets, base_rate: float, l1: float = 0.1, l2: float = 0.05, sweeps: int = 60) -> LinearModel:
@@ -180,6 +214,35 @@ def fit_linear(data: TermSets, base_rate: float, l1: float = 0.1, l2: float = 0.
     return LinearModel(data.vocabulary, weights[1:], prior + weights[0])
 
 
+def _gains(examples: DataFrame, picked: np.ndarray, error_cost: float) -> DataFrame:
+    """For each term not yet picked, its unexplained positive examples, less ``error_cost`` for every negative one."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _COUNTING_BYTES):
+            terms, targets = Terms.of(batch["text"]), batch["target"].to_numpy()
+            unexplained = targets * 0.5 ** np.bincount(terms.held(picked)[0], minlength=len(batch))
+            gains = batch["weight"].to_numpy() * (unexplained - error_cost * (1 - targets))
+            for hashes in terms.hashes:
+                distinct, codes, texts = _occurrences(hashes, terms.texts, len(batch))
+                sums = pa.record_batch({"term": distinct, "gain": np.bincount(codes, gains[texts]).astype(float)})
+                yield sums.filter(~np.isin(distinct.to_numpy(), picked.view(np.int64)))
+
+    tallies = for_workers(examples).mapInArrow(tally, "term long, gain double").where("term != 0")
+    return tallies.groupBy("term").agg(F.round(F.sum("gain"), 6).alias("gain"))
+
+
+def _pick_more(data: TermSets, picked: np.ndarray, error_cost: float, min_gain: float) -> np.ndarray:
+    """Go on from the terms already ``picked`` until no other term of the vocabulary reaches ``min_gain``."""
+    size, is_picked = len(data.vocabulary), np.isin(data.vocabulary, picked)
+    unexplained = data.positives * 0.5 ** np.bincount(data.sets[is_picked[data.terms]], minlength=len(data.positives))
+    costs = np.where(is_picked, np.inf, error_cost * np.bincount(data.terms, data.negatives[data.sets], size))
+    while (gains := (np.bincount(data.terms, unexplained[data.sets], size) - costs).round(6)).max() >= min_gain:
+        best = gains.argmax()
+        unexplained[data.sets[data.terms == best]] /= 2
+        costs[best] = np.inf
+    return data.vocabulary[np.isinf(costs)]
+
+
 def _occurrences(hashes: np.ndarray, texts: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct terms of ``size`` texts, and each distinct ``(place among those terms, text)``."""
     coded = pa.array(hashes.view(np.int64)).dictionary_encode()

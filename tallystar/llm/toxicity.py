@@ -26,10 +26,12 @@ from tallystar.llm.term_models import (
     LinearModel,
     Terms,
     companion_words,
+    copy_bands,
+    copy_weight,
+    discount_copies,
     explaining_terms,
     find,
     fit_linear,
-    telling_terms,
     term_sets,
     word_hashes,
 )
@@ -68,7 +70,8 @@ class WeakSupervision:
         patterns: name -> RE2 pattern.
         max_labelled: about this many hand-labelled documents at most are used for mining and anchoring.
         max_examples: about this many softly labelled documents at most grow the lexicons and train the classifier.
-        max_terms: how many terms are considered for mining, for growing the lexicons, and for the classifier.
+        max_terms: how many candidate terms one pass fetches, for mining and for the classifier. Further passes follow
+            until no term reaches ``min_gain``. The lexicons grow by at most as many companion words.
         error_cost: how many toxic documents must hold a term to make up for one harmless document that does.
         min_gain: how many otherwise unexplained toxic documents a mined term must account for.
         min_nats: the log-likelihood ratio by which a companion word must be more toxic than the corpus.
@@ -128,7 +131,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: WeakSupervision =
     """Learn from a corpus and from ``labels``, which has ``doc_id`` and ``label`` (1: toxic) and may be empty.
 
     Labels that are null or name no document are ignored, and repeated ones are averaged. Null texts count as empty, and
-    repeated rows count each time. With an empty corpus the model gives every text the same low score.
+    exact and near copies are discounted. With an empty corpus the model gives every text the same low score.
     """
     lexicons = {name: word_hashes(words.split()) for name, words in settings.lexicons.items()}
     voters = Voters(lexicons, dict(settings.patterns), word_hashes([]))
@@ -140,13 +143,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: WeakSupervision =
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         suspects = texts.where(may_be_listed(targets.select("doc_id")))
         labelled = stage(suspects.join(targets, "doc_id").select("text", "target"))
-        candidates = term_sets(labelled, telling_terms(labelled, settings.max_terms, settings.error_cost))
-        voters = voters._replace(mined=explaining_terms(candidates, settings.error_cost, settings.min_gain))
+        search = settings.max_terms, settings.error_cost, settings.min_gain
+        voters = voters._replace(mined=explaining_terms(discount_copies(labelled), *search).picked)
         sample = stage(for_workers(draw(texts, F.xxhash64("doc_id", "text"), settings.max_examples).select("text")))
         voters = _with_companions(voters, sample, labelled, settings)
         label_model = _fit_to_votes(voters, texts, labelled)
-        examples = _softly_labelled(sample, voters, label_model)
-        vocabulary = np.union1d(telling_terms(examples, settings.max_terms, settings.error_cost), voters.terms)
+        examples = discount_copies(_softly_labelled(sample, voters, label_model))
+        vocabulary = np.union1d(explaining_terms(examples, *search).candidates, voters.terms)
         return ToxicityModel(voters, label_model, fit_linear(term_sets(examples, vocabulary), label_model.priors[1]))
 
 
@@ -173,10 +176,16 @@ def _softly_labelled(texts: DataFrame, voters: Voters, model: LabelModel) -> Dat
 
 
 def _fit_to_votes(voters: Voters, texts: DataFrame, labelled: DataFrame) -> LabelModel:
-    """Count the vote patterns of all ``texts``, and those of their labelled part."""
+    """Count the vote patterns of all ``texts``, and those of their labelled part. Copies are discounted."""
     values = 1 << np.arange(len(voters.names))
-    pattern = per_text(lambda some: {"votes": voters.vote(some) @ values}, "votes long")["votes"].alias("votes")
-    both = for_workers(texts.select("text")).unionByName(labelled, allowMissingColumns=True).select(pattern, "target")
-    counts = both.groupBy("votes").agg(F.count("*"), F.count("target"), F.zeroifnull(F.sum("target")))
+
+    def describe(some: pa.Array) -> dict:
+        return {"votes": voters.vote(some) @ values, "band": copy_bands(some, 1)[:, 0]}
+
+    both = for_workers(texts.select("text")).unionByName(labelled, allowMissingColumns=True)
+    sums = F.count("*").alias("rows"), F.count("target").alias("known"), F.zeroifnull(F.sum("target")).alias("toxic")
+    groups = with_fields(both, per_text(describe, "votes long, band long")).groupBy("votes", "band").agg(*sums)
+    weight = copy_weight(F.greatest(F.col("rows") - F.col("known"), F.lit(1)))
+    counts = groups.groupBy("votes").agg(*(F.sum(weight * F.col(name)) for name in ("rows", "known", "toxic")))
     patterns, rows, known, toxic = (column.to_numpy() for column in counts.toArrow().sort_by("votes").columns)
     return fit_label_model(patterns[:, None] & values > 0, rows - 2 * known, np.stack([known - toxic, toxic]))

@@ -10,7 +10,7 @@ from tallystar.llm import queries
 from tallystar.llm.label_model import fit_label_model
 from tallystar.llm.language_id import LanguageModel, OutputCodes, codewords, fit_languages, identify_languages
 from tallystar.llm.quality_classifier import FourierFeatures, KernelRidge, fit_quality, isotonic, score_quality
-from tallystar.llm.toxicity import fit_toxicity, score_toxicity
+from tallystar.llm.toxicity import WeakSupervision, fit_toxicity, score_toxicity
 from tallystar.operators.frames import small_frame
 from tests.duck import fetch
 from tests.llm.made_up import documents, labels, odd_rows, prose, vocabulary, with_clashing_columns
@@ -105,6 +105,29 @@ def test_a_companion_of_insults_is_learnt_but_not_the_words_of_a_much_copied_tex
     assert {row.doc_id for row in scored.where("score >= 0.3").collect()} == set(range(len(toxic)))
 
 
+@pytest.mark.parametrize("changed_words", [0, 10])
+def test_a_long_toxic_text_copied_over_a_third_of_the_rows_hides_no_other_abuse(spark, changed_words):
+    # The insults and the copied text are made up for the test.
+    rng, insults = random.Random(4), ["gruzvy", "zorblax", "quenwick", "phlargh"]
+    toxic = [f"{prose(n)} {' '.join(rng.sample(insults, 2))}" for n in range(60)]
+    long_text = vocabulary("cfghjpqvwxyz", 2000, seed=4)
+    for _ in range(200):
+        changed = rng.sample(range(len(long_text)), changed_words)
+        toxic.append(" ".join("and" if n in changed else word for n, word in enumerate(long_text)) + " idiot scum")
+    docs = documents(spark, enumerate([*toxic, *map(prose, range(260, 600))]))
+    known = labels(spark, [(n, int(n < len(toxic))) for n in range(0, 600, 2)])
+    scored = score_toxicity(docs, fit_toxicity(docs, known))
+    assert {row.doc_id for row in scored.where("score >= 0.3").collect()} == set(range(len(toxic)))
+
+
+def test_abuse_that_finds_no_room_in_one_pass_is_mined_in_the_next(spark):
+    insults = ["gruzvy", "zorblax", "quenwick", "phlargh"]
+    docs = documents(spark, [(n, prose(n) + f" {insults[n % 4]}" * (n < 60)) for n in range(400)])
+    known = labels(spark, [(n, int(n < 60)) for n in range(0, 400, 3)])
+    scored = score_toxicity(docs, fit_toxicity(docs, known, WeakSupervision(max_terms=3)))
+    assert {row.doc_id for row in scored.where("score >= 0.3").collect()} == set(range(60))
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(0).normal(size=(20, 5))
     mapped = FourierFeatures.draw(np.ones(5), KernelRidge(features=20_000, bandwidth=2)).of(points)

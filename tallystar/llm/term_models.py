@@ -6,7 +6,7 @@ and reduces them to their distinct sets of promising terms; the models are fitte
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -133,11 +133,12 @@ def discount_copies(rows: DataFrame) -> DataFrame:
 
 
 def companion_words(
-    examples: DataFrame, known: np.ndarray, base_rate: float, min_nats: float, count: int
-) -> np.ndarray:
-    """Up to ``count`` words that mostly stand in positive examples, beside many different sets of ``known`` terms.
+    docs: DataFrame, target: Callable[[pa.Array], np.ndarray], known: np.ndarray, base_rate: float, min_nats: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """All words that mostly stand in positive texts, beside many different sets of ``known`` terms.
 
-    Positive examples with the same known terms count as one, so the copies of a text lend its other words no support.
+    ``target`` judges the texts of ``docs``. The result is the sorted words, and the number of texts that hold each.
+    Positive texts with the same known terms count as one, so the copies of a text lend its other words no support.
     A word's share of positives must beat ``base_rate`` by a log-likelihood ratio of ``min_nats``.
     """
 
@@ -147,18 +148,21 @@ def companion_words(
             rows, places = terms.held(known)
             np.bitwise_xor.at(contexts, rows, known.view(np.int64)[places])
             words, codes, texts = _occurrences(terms.hashes[0], terms.texts, len(batch))
-            is_positive = batch["target"].to_numpy()[texts] > 0.5
+            is_positive = target(batch["text"])[texts] > 0.5
             against, beside = np.bincount(codes[~is_positive], minlength=len(words)), contexts[texts[is_positive]]
             yield pa.record_batch({"term": words, "context": pa.nulls(len(words), pa.int64()), "against": against})
             yield pa.record_batch({"term": words.take(codes[is_positive]), "context": beside, "against": 0 * beside})
 
-    tallies = for_workers(examples).mapInArrow(tally, "term long, context long, against long")
-    totals = tallies.groupBy("term").agg(F.count_distinct("context"), F.sum("against"))
-    totals = totals.toDF("term", "support", "against")
+    tallies = for_workers(docs.select("text")).mapInArrow(tally, "term long, context long, against long")
+    totals = tallies.groupBy("term").agg(F.count_distinct("context"), F.sum("against"), F.count("context"))
+    totals = totals.toDF("term", "support", "against", "positives")
     support, against = F.col("support"), F.col("against")
     share = support / (support + against)
     nats = support * F.log(share / base_rate) + F.zeroifnull(against * F.log((1 - share) / (1 - base_rate)))
-    return _best_terms(totals.where((share > max(base_rate, 0.5)) & (nats >= min_nats)).withColumn("gain", nats), count)
+    found = totals.where((share > max(base_rate, 0.5)) & (nats >= min_nats))
+    words, counts = (part.to_numpy() for part in found.select("term", against + F.col("positives")).toArrow().columns)
+    order = np.argsort(words.view(np.uint64))
+    return words.view(np.uint64)[order], counts[order]
 
 
 def term_sets(examples: DataFrame, vocabulary: np.ndarray) -> TermSets:

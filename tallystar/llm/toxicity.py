@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.corpus import draw, for_workers, mean_labels, per_text, with_fields
+from tallystar.llm.corpus import draw, for_workers, is_drawn, mean_labels, per_text, with_fields
 from tallystar.llm.label_model import LabelModel, fit_label_model
 from tallystar.llm.term_models import (
     LinearModel,
@@ -59,6 +59,8 @@ MINED_WORD_VOTERS = 6
 MINED_STEM_VOTERS = 3
 # The counts of all vote patterns come together in one place, and each voter may double their number.
 MAX_VOTERS = 22
+# The classifier gives no weight to a word that it never saw, so it is shown about this many texts of a rare companion.
+EXAMPLES_PER_COMPANION = 20
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,10 @@ class WeakSupervision:
         lexicons: name -> words, separated by spaces. A lexicon fires if a text has any of them.
         patterns: name -> RE2 pattern.
         max_labelled: about this many hand-labelled documents at most are used for mining and anchoring.
-        max_examples: about this many softly labelled documents at most grow the lexicons and train the classifier.
+        max_examples: about this many softly labelled documents train the classifier, and a few more for each rare
+            companion word. Votes and companion words are counted over every document.
         max_terms: how many candidate terms one pass fetches, for mining and for the classifier. Further passes follow
-            until no term reaches ``min_gain``. The lexicons grow by at most as many companion words.
+            until no term reaches ``min_gain``.
         error_cost: how many toxic documents must hold a term to make up for one harmless document that does.
         min_gain: how many otherwise unexplained toxic documents a mined term must account for.
         min_nats: the log-likelihood ratio by which a companion word must be more toxic than the corpus.
@@ -145,10 +148,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: WeakSupervision =
         labelled = stage(suspects.join(targets, "doc_id").select("text", "target"))
         search = settings.max_terms, settings.error_cost, settings.min_gain
         voters = voters._replace(mined=explaining_terms(discount_copies(labelled), *search).picked)
-        sample = stage(for_workers(draw(texts, F.xxhash64("doc_id", "text"), settings.max_examples).select("text")))
-        voters = _with_companions(voters, sample, labelled, settings)
+        companions, counts = _companions(voters, texts, labelled, settings.min_nats)
+        voters = voters._replace(mined=np.union1d(voters.mined, np.setdiff1d(companions, voters.terms)))
         label_model = _fit_to_votes(voters, texts, labelled)
-        examples = discount_copies(_softly_labelled(sample, voters, label_model))
+        sample = _training_texts(texts, companions, counts, settings.max_examples)
+        examples = discount_copies(stage(_softly_labelled(sample, voters, label_model)))
         vocabulary = np.union1d(explaining_terms(examples, *search).candidates, voters.terms)
         return ToxicityModel(voters, label_model, fit_linear(term_sets(examples, vocabulary), label_model.priors[1]))
 
@@ -163,12 +167,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(for_workers(docs), per_text(lambda texts: {"score": classifier.score(texts)}, "score double"))
 
 
-def _with_companions(voters: Voters, sample: DataFrame, labelled: DataFrame, settings: WeakSupervision) -> Voters:
-    """Add the words that mostly stand in texts which a first label model finds toxic."""
-    model = _fit_to_votes(voters, sample.union(labelled.select("text")), labelled)
-    examples = _softly_labelled(sample, voters, model)
-    found = companion_words(examples, voters.terms, float(model.priors[1]), settings.min_nats, settings.max_terms)
-    return voters._replace(mined=np.union1d(voters.mined, np.setdiff1d(found, voters.terms)))
+def _companions(voters: Voters, texts: DataFrame, labelled: DataFrame, min_nats: float) -> tuple[np.ndarray, ...]:
+    """The words that mostly stand in texts which a first label model finds toxic, and how many texts hold each."""
+    model = _fit_to_votes(voters, texts, labelled)
+    base_rate = float(model.priors[1])
+    return companion_words(texts, lambda some: model.posterior(voters.vote(some)), voters.terms, base_rate, min_nats)
+
+
+def _training_texts(texts: DataFrame, companions: np.ndarray, counts: np.ndarray, size: int) -> DataFrame:
+    """About ``size`` texts, and more of those with a companion word that would otherwise hardly be among them."""
+    even = size / max(texts.count(), 1)
+    needed = np.minimum(EXAMPLES_PER_COMPANION / counts, 1)
+
+    def describe(some: pa.Array) -> dict:
+        (rows, places), shares = Terms.of(some).held(companions), np.full(len(some), even)
+        np.maximum.at(shares, rows, needed[places])
+        return {"share": shares}
+
+    share = per_text(describe, "share double")["share"] if (needed > even).any() else F.lit(even)
+    return for_workers(texts.where(is_drawn(F.xxhash64("doc_id", "text"), share)).select("text"))
 
 
 def _softly_labelled(texts: DataFrame, voters: Voters, model: LabelModel) -> DataFrame:

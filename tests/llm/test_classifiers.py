@@ -10,6 +10,7 @@ from tallystar.llm import queries
 from tallystar.llm.label_model import fit_label_model
 from tallystar.llm.language_id import LanguageModel, OutputCodes, codewords, fit_languages, identify_languages
 from tallystar.llm.quality_classifier import FourierFeatures, KernelRidge, fit_quality, isotonic, score_quality
+from tallystar.llm.term_models import word_hashes
 from tallystar.llm.toxicity import WeakSupervision, fit_toxicity, score_toxicity
 from tallystar.operators.frames import small_frame
 from tests.duck import fetch
@@ -128,6 +129,18 @@ def test_abuse_that_finds_no_room_in_one_pass_is_mined_in_the_next(spark):
     assert {row.doc_id for row in scored.where("score >= 0.3").collect()} == set(range(60))
 
 
+def test_rare_abuse_is_learnt_from_a_corpus_far_larger_than_the_training_sample(spark):
+    # The insults are made up for the test.
+    rng, insults = random.Random(5), ["idiot", "pathetic", "scum", "crap", "loathe", "moron", "vile"]
+    toxic = [f"{prose(n)} {' '.join(rng.sample(insults, 3))}" + " zorblax" * (n < 10) for n in range(200)]
+    toxic += [f"{prose(200)} zorblax"]
+    docs = documents(spark, enumerate([*toxic, *map(prose, range(201, 4000))]))
+    model = fit_toxicity(docs, labels(spark, []), WeakSupervision(max_examples=200))
+    new = documents(spark, [(1, "zorblax"), (2, "quenwick")])
+    scores = {row.doc_id: row.score for row in score_toxicity(new, model).collect()}
+    assert word_hashes(["zorblax"])[0] in model.voters.mined and scores[1] > 5 * scores[2]
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(0).normal(size=(20, 5))
     mapped = FourierFeatures.draw(np.ones(5), KernelRidge(features=20_000, bandwidth=2)).of(points)

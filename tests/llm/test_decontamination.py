@@ -2,7 +2,6 @@
 
 import random
 import re
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -85,10 +84,23 @@ def test_an_answer_or_a_long_quotation_makes_a_partial_match_a_leak(spark):
     texts = [f"{loose}? Forty two.", f"{loose}? Nobody knows.", " ".join(words[5:19]), " ".join(words[5:15])]
     items = small_frame(spark, [(1, " ".join(words), "forty-two")], "item_id long, text string, answer string")
     docs = documents(spark, enumerate(f"{prose(n)} {text} {prose(n + 9)}" for n, text in enumerate(texts)))
-    found = find_leaks(docs, items, replace(SMALL, min_cosine=0.5)).select("doc_id", "longest_run", "answer_found")
+    found = find_leaks(docs, items, SMALL).select("doc_id", "longest_run", "answer_found")
     assert sorted(found.collect()) == [(0, 3, True), (2, 14, False)]
 
 
+def test_every_short_item_with_half_its_words_and_its_answer_is_found(spark):
+    rng, items, texts = random.Random(2), [prose(f"item {n}", 2) for n in range(100)], []
+    for n, item in enumerate(items):
+        words = item.split()
+        for place in rng.sample(range(len(words) - 4), len(words) // 2):
+            words[place] = rng.choice(WORDS)
+        texts.append(f"{prose(n, 3)[: rng.randrange(150)]} {' '.join(words)} {prose(n + 500)}")
+    docs = documents(spark, enumerate([*texts, *(prose(n, 30) for n in range(1000, 1200))]))
+    found = find_leaks(docs, benchmark(spark, enumerate(items))).collect()
+    assert sorted(row[:2] for row in found) == [(n, n) for n in range(100)]
+    assert all(row.answer_found and -1 <= row.cosine <= 1 for row in found)
+
+
 def test_only_the_contaminated_among_odd_rows_are_dropped(spark, as_if_large):
     item = prose("item", 3)
     leaks = [(1, item), (1, item), (None, item.upper()), (10_021, item), (2, f"{prose('long', 7000)} {item}")]

@@ -67,7 +67,7 @@ def suggest_spellings(lines: DataFrame, scopes: Scopes = NAME_SCOPES, typos: boo
     forms = stage(spellings.groupBy(*_FORM).agg(*usage, _best_spelling(scopes).alias("best")))
     meant = forms.join(_typos(forms, counted), _FORM, "left") if typos else forms.withColumn("meant", F.lit(None))
     return (
-        spellings.join(meant, _FORM)
+        spellings.join(_shuffled(meant), _FORM)
         .select(
             *_SCOPE,
             "spelling",
@@ -91,6 +91,15 @@ def repair_spellings(lines: DataFrame, suggestions: DataFrame, scopes: Scopes =
     return lookup_each(scoped, lookups).withColumns(repaired).select(*lines.columns)
 
 
+def _shuffled(names: DataFrame) -> DataFrame:
+    """``names`` for a join in which neither side is broadcast.
+
+    Spark sizes names by their compressed files, and takes their many edits for no more than the names themselves. It
+    would collect gigabytes on the driver for what it believes to be a small table.
+    """
+    return names.hint("merge")
+
+
 def _scope(columns: Sequence[str]) -> Column:
     """The scope as text, or null if part of it is unknown. Ids count exactly, place names however they were typed."""
     parts = [text.ignoring_case_and_spacing(F.col(name)) if name in PLACE_COLUMNS else F.col(name) for name in columns]
@@ -148,8 +157,8 @@ def _typos(forms: DataFrame, counted: DataFrame) -> DataFrame:
     neighbours = _best_neighbours(stage(_with_credit(forms, counted)))
     typos = stage(neighbours.where((target > own) & (target["form_lines"] >= own["form_lines"] * rarity)))
     # A form whose target is itself a typo is two edits from any trusted name, and is left alone.
-    direct = typos.join(typos.select(*_SCOPE, own.alias("target")), [*_SCOPE, "target"], "left_anti")
-    return direct.select(*_SCOPE, "own.form", target["best"].alias("meant"))
+    direct = typos.join(_shuffled(typos.select(*_SCOPE, own.alias("target"))), [*_SCOPE, "target"], "left_anti")
+    return _shuffled(direct.select(*_SCOPE, "own.form", target["best"].alias("meant")))
 
 
 def _with_credit(forms: DataFrame, counted: DataFrame) -> DataFrame:
@@ -192,4 +201,4 @@ def _best_neighbours(forms: DataFrame) -> DataFrame:
 
     slot = [*_SCOPE, "kind", "hash"]
     best = stage(offered.groupBy(*slot).agg(F.max("own").alias("target")))
-    return lookup(sought, best, slot, "inner").groupBy(*_SCOPE, "own").agg(F.max("target").alias("target"))
+    return lookup(sought, _shuffled(best), slot, "inner").groupBy(*_SCOPE, "own").agg(F.max("target").alias("target"))

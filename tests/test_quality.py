@@ -7,13 +7,14 @@ import pytest
 
 from tallystar.operators.frames import small_frame
 from tallystar.operators.profiling import compare_schema
-from tallystar.plans.quality import queries, sql
+from tallystar.plans.quality import queries, spelling, sql
 from tallystar.plans.quality.diagnostics import diagnose
 from tallystar.plans.quality.inventory import DISCOUNTS, audit_layer
 from tallystar.plans.quality.proposal import propose_star
 from tallystar.plans.quality.spelling import repair_spellings, suggest_spellings
 from tallystar.plans.quality.validation import Expectations, ValidationError, require_passed, validate
 from tallystar.retail import CUSTOMER, DECIMAL_COLUMNS, LOCATION, ORDER_LINES, PRODUCT, SHIPPING
+from tallystar.runtime import stage
 from tallystar.sources.tables import read_order_lines
 from tests.duck import assert_matches, fetch
 from tests.made_up import frame, line, write_folder, write_table
@@ -144,6 +145,22 @@ def test_misspellings_are_matched_within_their_scope_and_can_be_repaired(spark):
     assert [row.state for row in repaired if row.city == "Prto"] == ["South"]
 
 
+def test_the_edits_of_names_never_pass_through_a_broadcast(spark, monkeypatch):
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df)
+
+    monkeypatch.setattr(spelling, "stage", planned)
+    names = ["Oak Desk", "Oak Desk", "Oak Dsk"]
+    lines = frame(spark, [line(0, product_id=f"P{n}", product_name=name) for n in range(20) for name in names])
+    suggestions = planned(suggest_spellings(lines))
+    assert suggestions.select("spelling", "suggestion").collect() == [("Oak Dsk", "Oak Desk")] * 20
+    neighbours, result = plans[-2:]
+    assert "Generate" in neighbours and "Join" in neighbours and "Broadcast" not in neighbours + result
+
+
 def test_repairing_the_sample_merges_members_and_touches_nothing_else(spark, sample_dir):
     before = read_order_lines(spark, sample_dir).collect()
     after = queries.repair_misspelt_lines(spark, sample_dir).collect()

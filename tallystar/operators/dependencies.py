@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.nulls import hash_or_null
+from tallystar.operators import codes
 from tallystar.operators.frames import small_frame
 from tallystar.runtime import shuffle_partitions, spread, stage
 
+_KEY = ["column", "key"]
+
 
 def conflict_counts(df: DataFrame, key: str, counts: Mapping[str, str]) -> DataFrame:
     """The keys with several values of some attribute. ``counts`` maps each result column to the attribute it counts.
@@ -62,7 +65,10 @@ def measure_dependencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
     Per pair: ``row_count``; ``key_count``, the determinant's distinct values; ``violating_keys``, those with several
     dependent values; ``rows_to_fix``, the rows that do not carry their key's most frequent value; and ``holds``.
     """
-    per_key = _agreement_per_key(df, pairs)
+    names = sorted({name for pair in pairs for name in pair})
+    values = df.select(*(F.col(name).cast("string").cast("binary").alias(f"_{n}") for n, name in enumerate(names)))
+    numbers = [(names.index(determinant), names.index(dependent)) for determinant, dependent in pairs]
+    per_key = _agreement_per_key(values, numbers)
     figures = {
         "row_count": F.sum("rows"),
         "key_count": F.count("*"),
@@ -70,7 +76,7 @@ def measure_dependencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
         "rows_to_fix": F.sum(F.col("rows") - F.col("agreeing")),
     }
     per_pair = per_key.groupBy("pair").agg(*(figure.alias(name) for name, figure in figures.items()))
-    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    numbered = [(a * len(names) + b, names[a], names[b]) for a, b in numbers]
     return (
         small_frame(df.sparkSession, numbered, "pair int, determinant string, dependent string")
         .join(per_pair, "pair", "left")
@@ -79,32 +85,62 @@ def measure_dependencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
     )
 
 
-def _agreement_per_key(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each numbered ``pair`` and value of its determinant: the ``rows``, and those ``agreeing`` with the most.
+def _agreement_per_key(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """For each ``pair`` and value of its determinant: the ``rows``, and those ``agreeing`` with the most.
 
-    A row is shuffled once per determinant, and taken apart into its dependents only where it arrives. Keys too frequent
-    for that are taken apart and counted where they are read, which is also where counting shrinks them most.
+    The pair of the columns numbered ``a`` and ``b`` is ``a * columns + b``. A key whose counts lie in one task is
+    finished there. Of any other, each task passes on only the sum and the largest count.
     """
-    columns, determinants = sorted({name for pair in pairs for name in pair}), sorted({key for key, _ in pairs})
-    values = F.array(*(F.col(name).cast("string") for name in columns))
-    keys = F.array(*(F.col("values")[columns.index(name)] for name in determinants))
-    # Picking values by number keeps the generated code small enough to be compiled, however many pairs there are.
-    pairs_of = F.lit([[number for number, pair in enumerate(pairs) if pair[0] == name] for name in determinants])
-    dependent_of = F.lit([columns.index(dependent) for _, dependent in pairs])
-    key = ["determinant", "key"]
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.select(values.alias("values")).select(F.posexplode(keys).alias(*key), "values").dropna()
-
-    def agreement(rows: DataFrame) -> DataFrame:
-        tested = rows.withColumn("pair", F.explode(pairs_of[F.col("determinant")]))
-        counts = tested.select(*key, "pair", F.col("values")[dependent_of[F.col("pair")]].alias("value")).dropna()
-        counts = counts.groupBy(counts.columns).count().groupBy(*key, "pair")
-        return counts.agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
-
-    sizes = df.select(F.posexplode(F.array(*(F.col(name).cast("string") for name in determinants))).alias(*key))
-    # A crowded key would fill half a partition, so no determinant has more of them than twice the partitions.
-    is_crowded = F.col("count") * 2 * shuffle_partitions(df.sparkSession) > df.count()
-    crowded = F.broadcast(stage(sizes.dropna().groupBy(*key).count().where(is_crowded)))
-    ordinary = keyed(df).join(crowded, key, "left_anti").repartition(shuffle_partitions(df.sparkSession), *key)
-    return agreement(ordinary).union(agreement(keyed(df).join(crowded, key, "left_semi")))
+    width, column, partner = len(values.columns), F.col("column"), F.col("partner")
+    forth = (column * width + partner).alias("pair"), F.col("key")
+    back = F.when(column != partner, partner * width + column).alias("pair"), F.col("value").alias("key")
+    is_asked = F.col("pair").isin([a * width + b for a, b in pairs])
+    figures = F.sum("count").alias("rows"), F.max("count").alias("agreeing")
+
+    ordinary, crowded = _combination_counts(values, pairs)
+    finished = ordinary.groupBy(*_KEY, "partner").agg(*figures).select(*forth, "rows", "agreeing")
+    both_ways = crowded.select(F.inline(F.array(F.struct(*forth), F.struct(*back))), "count")
+    scattered = ordinary.select(*back, "count").union(both_ways).groupBy("pair", "key").agg(*figures)
+    return finished.union(scattered).where(is_asked)
+
+
+def _combination_counts(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
+    """How often each ordinary, and each crowded, ``key`` of a ``column`` meets each ``value`` of a ``partner``.
+
+    The partner is that column of a pair which has fewer values. A row is shuffled once per column, with the codes of
+    its partners alone, and taken apart only where it arrives. Keys too frequent for that are taken apart and counted
+    where they are read, which is also where counting shrinks them most.
+    """
+    cells = values.select(F.posexplode(F.array(*values.columns)).alias("column", "value")).dropna()
+    sizes = stage(cells.groupBy("column", "value").count())
+    rows, found = values.count(), dict(sizes.groupBy("column").count().collect())
+    distinct = [found.get(number, 0) for number in range(len(values.columns))]
+    links = {tuple(sorted(pair, key=lambda number: (-distinct[number], number))) for pair in pairs}
+    partners = [sorted(b for a, b in links if a == number) for number in range(len(distinct))]
+    tasks = shuffle_partitions(values.sparkSession)
+
+    ranges = codes.hash_ranges(distinct)
+    # A crowded key would fill half a task, so no column has more of them than twice the tasks.
+    marks = {"crowded": F.col("count") * 2 * tasks > rows, "collides": codes.collides(ranges)}
+    unusual = stage(sizes.withColumns(marks).where("crowded OR collides"))
+    fields = codes.lay_out(ranges, unusual.where("collides"))
+    column, words = F.col("column"), F.col("words")
+    own_code = F.array(*(field.code(F.col("value")) for field in fields))[column]
+    crowded = F.broadcast(unusual.where("crowded").select(column, own_code.alias("key")))
+
+    keyed = (
+        values.withColumns({name: field.code(F.col(name)) for name, field in zip(values.columns, fields, strict=True)})
+        .select(codes.packed(fields, values.columns).alias("words"))
+        .withColumn("column", F.explode(F.lit(sorted({a for a, _ in links}))))
+        .withColumn("key", codes.unpacked(fields, words, column))
+        .withColumn("words", codes.narrowed(fields, words, partners, column))
+        .where(F.col("key") != codes.NULL_CODE)
+    )
+
+    def counted(some: DataFrame) -> DataFrame:
+        met = some.withColumn("partner", F.explode(F.lit(partners)[column]))
+        met = met.select(*_KEY, "partner", codes.unpacked(fields, words, F.col("partner")).alias("value"))
+        return met.where(F.col("value") != codes.NULL_CODE).groupBy(met.columns).count()
+
+    ordinary = keyed.join(crowded, _KEY, "left_anti").repartition(tasks, *_KEY)
+    return counted(ordinary), counted(keyed.join(crowded, _KEY, "left_semi"))

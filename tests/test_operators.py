@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.functions.nulls import ascending
-from tallystar.operators import cooccurrence, sieve
+from tallystar.operators import codes, cooccurrence, dependencies, sieve
 from tallystar.operators.compare import table_inventory
 from tallystar.operators.components import connected_components
 from tallystar.operators.frames import small_frame
@@ -162,3 +162,42 @@ def test_hopeless_pairs_of_large_baskets_that_barely_overlap_are_never_stored(sp
     pairs = cooccurrence.frequent_pairs(small_frame(spark, rows, "basket int, item int"), "basket", "item", 3).collect()
     assert (-2, -1, 3) in [row[:3] for row in pairs] and len(pairs) <= 3
     assert max(df.count() for df in stored) < 20
+
+
+@pytest.mark.parametrize("hashes", [codes.MAX_HASHES, 2])
+def test_dependencies_are_exact_even_where_hashes_collide(spark, monkeypatch, hashes):
+    monkeypatch.setattr(codes, "MAX_HASHES", hashes)
+    rng, sizes = random.Random(3), {"a": 400, "b": 300, "c": 200, "d": 150, "e": 3}
+    rows = [[rng.choice([None, "", *map(str, rng.sample(range(n), 3))]) for n in sizes.values()] for _ in range(600)]
+    rows = [dict(zip("abcdef", [*row, None], strict=True)) for row in rows + rows[:50]]
+    pairs, expected = [*product("abcdef", "abcf"), ("a", "b")], []
+    for a, b in pairs:
+        per_key = defaultdict(Counter)
+        for row in rows:
+            if None not in (row[a], row[b]):
+                per_key[row[a]][row[b]] += 1
+        total, broken = sum(seen.total() for seen in per_key.values()), sum(len(seen) > 1 for seen in per_key.values())
+        agreeing = sum(max(seen.values()) for seen in per_key.values())
+        expected.append((a, b, total, len(per_key), broken, total - agreeing, not broken))
+    df = small_frame(spark, [row.values() for row in rows], ", ".join(f"{name} string" for name in "abcdef"))
+    assert sorted(dependencies.measure_dependencies(df, pairs).collect()) == sorted(expected)
+
+
+def dealt_rows(df, pairs, monkeypatch):
+    """The rows that ``measure_dependencies`` deals out to its tasks."""
+    dealt, repartition = [], type(df).repartition
+
+    def recording(rows, *arguments):
+        dealt.append(repartition(rows, *arguments))
+        return dealt[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(df), "repartition", recording)
+        dependencies.measure_dependencies(df, pairs)
+    return dealt[-1]
+
+
+def test_mutual_dependencies_move_each_row_once_and_without_its_text(spark, monkeypatch):
+    df = spark.range(1000).selectExpr("repeat(md5(string(id)), 9) AS a", "repeat(md5(string(id % 200)), 9) AS b")
+    dealt = dealt_rows(df, [("a", "b"), ("b", "a")], monkeypatch).collect()
+    assert len(dealt) == 1000 and max(len(repr(tuple(row))) for row in dealt) < 50

@@ -12,6 +12,9 @@ from tallystar.operators import codes
 from tallystar.operators.frames import small_frame
 from tallystar.runtime import shuffle_partitions, spread, stage
 
+# The tasks grow in number with the table, so that each counts about this many combinations of two values at most.
+COMBINATIONS_PER_TASK = 2_000_000
+
 _KEY = ["column", "key"]
 
 
@@ -117,7 +120,7 @@ def _combination_counts(values: DataFrame, pairs: Sequence[tuple[int, int]]) ->
     distinct = [found.get(number, 0) for number in range(len(values.columns))]
     links = {tuple(sorted(pair, key=lambda number: (-distinct[number], number))) for pair in pairs}
     partners = [sorted(b for a, b in links if a == number) for number in range(len(distinct))]
-    tasks = shuffle_partitions(values.sparkSession)
+    tasks = max(shuffle_partitions(values.sparkSession), rows * len(links) // COMBINATIONS_PER_TASK)
 
     ranges = codes.hash_ranges(distinct)
     # A crowded key would fill half a task, so no column has more of them than twice the tasks.

@@ -201,3 +201,11 @@ def test_mutual_dependencies_move_each_row_once_and_without_its_text(spark, monk
     df = spark.range(1000).selectExpr("repeat(md5(string(id)), 9) AS a", "repeat(md5(string(id % 200)), 9) AS b")
     dealt = dealt_rows(df, [("a", "b"), ("b", "a")], monkeypatch).collect()
     assert len(dealt) == 1000 and max(len(repr(tuple(row))) for row in dealt) < 50
+
+
+def test_a_task_counts_no_more_dependencies_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "COMBINATIONS_PER_TASK", 500)
+    for size in (4000, 16_000):
+        df = spark.range(size).selectExpr("IF(id % 4 = 0, 0, id) AS a", "id % 100 AS b")
+        dealt = dealt_rows(df, [("a", "b")], monkeypatch)
+        assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 500

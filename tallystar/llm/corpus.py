@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallystar.llm.batches import small_batches
 from tallystar.operators.frames import column, unused_name
+from tallystar.operators.sieve import may_be_listed
 from tallystar.runtime import ship_library, spread, stage
 
 LAST_ID = 2**63 - 1
@@ -70,6 +71,14 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*map(column, df.columns)).alias("row")
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Every ``text`` once. Those whose hash shows that they have no copy stay where they are read."""
+    hashed = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    is_suspect = may_be_listed(stage(hashed.groupBy("text_hash").count().where("count > 1").drop("count")))
+    merged = stage(hashed.where(is_suspect).select("text").distinct())
+    return spread(hashed.where(~is_suspect).select("text")).union(merged)
+
+
 def mean_labels(labels: DataFrame) -> DataFrame:
     """``(doc_id, target)`` with the mean ``label`` of each document. Rows with a null in either are left out."""
     known = labels.dropna(subset=["doc_id", "label"])

@@ -3,8 +3,8 @@
 Every passage of the corpus is mapped into a latent semantic space and compared, by cosine, with the passages of the
 benchmark. Around each close passage the exact words are then checked: how many of the item's words follow each other in
 the same order (the longest common subsequence), and whether the item's answer stands there. A loose rewording can lie
-far off in the space, so the words around every occurrence of an answer are checked as well. Only the texts that the
-space is fitted to are shuffled.
+far off in the space, so the words around every occurrence of an answer are checked as well. The space is fitted to
+the whole corpus, and texts are shuffled only to merge their copies.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallystar.llm.batches import small_batches
-from tallystar.llm.corpus import draw, for_workers, ranked_id, whole_row
+from tallystar.llm.corpus import distinct_texts, for_workers, ranked_id, whole_row
 from tallystar.llm.latent_space import LatentSpace, bucket_vectors, inverse_frequencies, passages_of
 from tallystar.llm.term_models import find
 from tallystar.llm.words import Words, hash_runs, lower_words
@@ -30,7 +30,6 @@ from tallystar.operators.frames import union_all
 from tallystar.operators.sieve import drop_listed
 from tallystar.runtime import stage, temporary_stages
 
-_DOCS_PER_SVD_TASK = 250
 _ITEM_PASSAGES_PER_STEP = 1024
 _ANSWER_KEY_WORDS = 4
 _LEAKS = pa.schema(
@@ -44,14 +43,14 @@ class LeakSearch:
     """What counts as a leak, and the bounds of the search.
 
     Attributes:
+        space: is fitted to the benchmark and to every distinct text, which together weigh at most as much as it does.
         min_cosine: passages this close in the latent space are checked word by word, as are all beside an answer.
         min_share: an item has leaked if this share of its words is found in order,
         min_share_with_answer: or this share and its answer,
         min_run: or this many of its words without a gap.
         min_words: fewer words in common happen by chance, so they are never a leak.
         closing_words: where an item has no answer, this many of its last words stand for it.
-        max_fitting_docs: the space is fitted to the benchmark and to about this many documents, which together weigh as
-            much as the benchmark. Word frequencies and the search cover every document.
+        max_fitting_docs: has no effect, and is accepted so that existing settings stay valid.
         block_chars: the benchmark is cut into blocks of about this size, each with a space of its own. A space tells
             apart some five passages per direction, so recall would fall if this grew without the rank.
         blocks_per_pass: how many blocks a task holds at once. Further blocks take further passes over the corpus.
@@ -64,7 +63,7 @@ class LeakSearch:
     min_run: int = 13
     min_words: int = 8
     closing_words: int = 4
-    max_fitting_docs: int = 1000
+    max_fitting_docs: int | None = None
     block_chars: int = 60_000
     blocks_per_pass: int = 6
 
@@ -147,15 +146,14 @@ def _characters(df: DataFrame, *columns: str) -> int:
 
 def _indexes(texts: DataFrame, items: DataFrame, search: LeakSearch) -> Iterator[_Index]:
     idf = inverse_frequencies(texts, search.space)
-    sample = stage(draw(texts, F.xxhash64("doc_id", "text"), search.max_fitting_docs).select("text").distinct())
-    tasks = max(math.ceil(search.max_fitting_docs / _DOCS_PER_SVD_TASK), 1)
-    sample_chars = max(_characters(sample, "text"), 1)
+    corpus = distinct_texts(texts)
+    corpus_chars = max(_characters(corpus, "text"), 1)
     blocks = max(math.ceil(_characters(items, "text", "answer") / search.block_chars), 1)
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        weight = min(_characters(block, "text") / sample_chars, 1.0)
-        rows = sample.withColumn("weight", F.lit(weight)).union(block.select("text", F.lit(1.0)))
-        yield _index(block.toArrow(), bucket_vectors(rows, idf, search.space, tasks), search)
+        weight = min(_characters(block, "text") / corpus_chars, 1.0)
+        rows = corpus.withColumn("weight", F.lit(weight)).union(block.select("text", F.lit(1.0)))
+        yield _index(block.toArrow(), bucket_vectors(rows, idf, search.space), search)
 
 
 def _index(block: pa.Table, table: np.ndarray, search: LeakSearch) -> _Index:

@@ -2,8 +2,8 @@
 
 After Halko et al., "Finding Structure with Randomness" (2011). The passage matrix ``A`` is never formed. In each step
 every partition multiplies its own passages by a thin matrix ``Q`` and Spark adds up the shares of ``A'AQ``, whose size
-depends only on the number of buckets and on the rank. These tall matrices stay in Spark, as slices of their rows, and
-are made orthonormal through their small Gram matrix.
+depends only on the number of buckets and on the rank. These tall matrices are summed in slices of their rows, and
+made orthonormal through their small Gram matrix. The texts stay where they are read.
 """
 
 from __future__ import annotations
@@ -14,17 +14,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import owners, ranges, run_starts, small_batches
 from tallystar.llm.corpus import for_workers, summed
 from tallystar.llm.words import Words, lower_words
-from tallystar.operators.frames import small_frame
-from tallystar.runtime import ship_library, stage, temporary_stages
+from tallystar.runtime import estimated_bytes, stage, temporary_stages
 
 _PASSAGES_PER_STEP = 1024
-_PASSAGES_PER_DENSE_BLOCK = 64
+# A product updates each bucket once per step, so its steps are long enough for most buckets to recur.
+_PASSAGES_PER_PRODUCT = 2**14
+_BYTES_PER_PRODUCT = 2**20
+# This many rows of a thin matrix stay in the CPU's cache while they are added up.
+_ROWS_PER_SUM = 768
+# A task's share is a whole tall matrix, which should be small beside the texts that it comes from.
+_BYTES_PER_SHARE = 2**27
 _SLICES = 128
 _TALL = "slice long, values binary"
 # The entries of an orthonormal basis lie between -1 and 1, and three digits of them are enough for a cosine.
@@ -74,9 +80,7 @@ class Passages(NamedTuple):
 
     def embed(self, table: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space, given the vector of each bucket. Shared halves are added up only once."""
-        sums = np.zeros((len(self.halves), table.shape[1]), np.float32)
-        for buckets in self.halves.T:
-            sums += table.take(buckets, axis=0)
+        sums = _row_sums(table, self.halves)
         vectors = sums[self.first] + sums[self.first + 1]
         vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
         return vectors
@@ -104,7 +108,7 @@ def inverse_frequencies(docs: DataFrame, space: LatentSpace) -> np.ndarray:
     """Per bucket, the log of all passages of ``docs`` over those that hold it."""
 
     def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, passages in _all_passages([batch], space):
+        for _, passages in _all_passages(small_batches([batch]), space):
             np.add.at(counts, passages.terms(space)[0], 1.0)
             counts[-1] += len(passages.first)
 
@@ -112,31 +116,30 @@ def inverse_frequencies(docs: DataFrame, space: LatentSpace) -> np.ndarray:
     return np.log((counts[-1] + 2) / (counts[:-1] + 1))
 
 
-def bucket_vectors(texts: DataFrame, idf: np.ndarray, space: LatentSpace, tasks: int) -> np.ndarray:
+def bucket_vectors(texts: DataFrame, idf: np.ndarray, space: LatentSpace) -> np.ndarray:
     """The table for ``Passages.embed``, from the passages of rows with a ``text`` and a ``weight``."""
-    directions, _ = randomised_svd(texts, idf, space, tasks)
+    directions, _ = randomised_svd(texts, idf, space)
     table = np.zeros((space.buckets + 1, directions.shape[1]), np.float32)
     np.multiply(directions, idf[:, None], out=table[:-1])
     return table
 
 
-def randomised_svd(
-    texts: DataFrame, idf: np.ndarray, space: LatentSpace, tasks: int = 4
-) -> tuple[np.ndarray, np.ndarray]:
+def randomised_svd(texts: DataFrame, idf: np.ndarray, space: LatentSpace) -> tuple[np.ndarray, np.ndarray]:
     """The leading right singular vectors, as columns, and singular values of the passages' TF-IDF matrix.
 
-    A passage's squared length is the ``weight`` of its text. ``texts`` is dealt out to ``tasks`` once for the random
-    start and once per power step. Only the finished vectors are collected.
+    A passage's squared length is the ``weight`` of its text. All ``texts`` are read once for the random start and once
+    per power step. Only the basis of each step is collected.
     """
-    ship_library(texts.sparkSession)
-    dealt = texts.select("text", "weight", F.pmod(F.hash("text"), F.lit(tasks)).alias("task"))
-    basis = small_frame(texts.sparkSession, [], _TALL)
-    with temporary_stages():
-        for _ in range(1 + max(space.power_steps, 1)):
-            basis, lengths = _orthonormal(stage(_times_gram(dealt, tasks, idf, basis, space)), space.width)
-        slices = sorted(basis.collect())
-    directions = np.concatenate([_rows(values, _BASIS_TYPE, space.width)[:, : space.rank] for _, values in slices])
-    return directions, np.sqrt(lengths[: space.rank])
+    context, rows = texts.sparkSession.sparkContext, texts.select("text", "weight")
+    tasks = min(max(context.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_SHARE), 2**31 - 1)
+    rows, basis = for_workers(rows).coalesce(tasks), None
+    for _ in range(1 + max(space.power_steps, 1)):
+        shared = context.broadcast(basis)
+        with temporary_stages():
+            slices, lengths = _orthonormal(stage(_times_gram(rows, idf, shared, space)), space.width)
+            basis = np.concatenate([_rows(values, _BASIS_TYPE, space.width) for _, values in sorted(slices.collect())])
+        shared.destroy()
+    return basis[:, : space.rank], np.sqrt(lengths[: space.rank])
 
 
 def _orthonormal(tall: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
@@ -162,43 +165,67 @@ def _orthonormal(tall: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     return tall.mapInArrow(whitened, _TALL), np.sqrt(np.maximum(squares[::-1], 0))
 
 
-def _times_gram(texts: DataFrame, tasks: int, idf: np.ndarray, basis: DataFrame, space: LatentSpace) -> DataFrame:
-    """``A'A`` times ``basis``, or times a Gaussian matrix that every task draws alike if ``basis`` is empty.
+def _times_gram(texts: DataFrame, idf: np.ndarray, basis: Broadcast, space: LatentSpace) -> DataFrame:
+    """``A'A`` times ``basis``, or times a Gaussian matrix that every task draws alike if ``basis`` holds ``None``.
 
-    A task receives the slices of the basis ahead of its texts. Each slice of the product is summed by one task.
+    Each slice of the product is summed by one task.
     """
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factor = np.random.default_rng(space.seed).standard_normal((space.buckets, space.width), np.float32)
-        slices, total = np.array_split(factor, _SLICES), np.zeros_like(factor)
-        for batch in batches:
-            for row in batch.filter(batch["slice"].is_valid()).to_pylist():
-                slices[row["slice"]][:] = _rows(row["values"], _BASIS_TYPE, space.width)
-            _add_share(total, batch.filter(batch["slice"].is_null()), idf, factor, space)
-        for number, part in enumerate(np.array_split(total, _SLICES)):
+        factor, total = np.zeros((2, space.buckets + 1, space.width), np.float32)
+        if basis.value is None:
+            np.random.default_rng(space.seed).standard_normal(dtype=np.float32, out=factor[:-1])
+        else:
+            factor[:-1] = basis.value
+        factor[:-1] *= idf[:, None]
+        for batch, passages in _all_passages(small_batches(batches, _BYTES_PER_PRODUCT), space, _PASSAGES_PER_PRODUCT):
+            buckets, rows, counts = passages.terms(space)
+            weights = batch["weight"].to_numpy()[passages.texts] / np.bincount(rows, (counts * idf[buckets]) ** 2)
+            _add_share(total, passages, weights, factor)
+        total[:-1] *= idf[:, None]
+        for number, part in enumerate(np.array_split(total[:-1], _SLICES)):
             yield pa.record_batch({"slice": [number], "values": [part.tobytes()]})
 
     def add_up(parts):
         total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["values"])
         return pa.table({"slice": parts["slice"][:1], "values": [total.tobytes()]})
 
-    copies = basis.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    work = texts.unionByName(copies, allowMissingColumns=True).repartitionById(tasks, "task")
-    parts = work.sortWithinPartitions(F.asc_nulls_last("slice")).mapInArrow(shares, _TALL)
-    return parts.groupBy("slice").applyInArrow(add_up, _TALL)
-
-
-def _add_share(
-    total: np.ndarray, texts: pa.RecordBatch, idf: np.ndarray, factor: np.ndarray, space: LatentSpace
-) -> None:
-    """Add ``B'B`` times ``factor`` to ``total``, where ``B`` holds the passages of these texts."""
-    for batch, passages in _all_passages([texts], space, _PASSAGES_PER_DENSE_BLOCK):
-        buckets, rows, counts = passages.terms(space)
-        values, used = counts * idf[buckets], buckets[run_starts(buckets)]
-        scales = np.sqrt(batch["weight"].to_numpy()[passages.texts] / np.bincount(rows, values**2))
-        block = np.zeros((len(scales), len(used)), np.float32)
-        block[rows, np.searchsorted(used, buckets)] = values * scales[rows]
-        total[used] += block.T @ (block @ factor[used])
+    return texts.mapInArrow(shares, _TALL).groupBy("slice").applyInArrow(add_up, _TALL)
+
+
+def _add_share(total: np.ndarray, passages: Passages, weights: np.ndarray, factor: np.ndarray) -> None:
+    """Add ``C'WC`` times ``factor`` to ``total``, for the passages' term counts ``C`` and diagonal ``weights``."""
+    count, stride = passages.halves.shape
+    scales = np.zeros((count - 1, 1), np.float32)
+    scales[passages.first, 0] = weights
+    # A half gets the vectors of both passages that it lies in. The last row stays zero, for padding.
+    per_half = np.zeros((count + 1, factor.shape[1]), np.float32)
+    for low in range(0, count - 1, _ROWS_PER_SUM):
+        high = min(low + _ROWS_PER_SUM, count - 1)
+        sums = _row_sums(factor, passages.halves[low : high + 1])
+        vectors = (sums[:-1] + sums[1:]) * scales[low:high]
+        per_half[low:high] += vectors
+        per_half[low + 1 : high + 1] += vectors
+
+    cells = np.sort(passages.halves << 32 | np.arange(count)[:, None], axis=None)
+    buckets, halves = cells >> 32, np.append(cells & (2**32 - 1), count)
+    starts = run_starts(buckets)
+    sizes = np.diff(starts, append=count * stride)
+    # Buckets whose numbers of words round up to the same power of two are added up side by side.
+    padded = 2 ** np.frexp(sizes - 1)[1]
+    for size in np.unique(padded):
+        alike, places, step = padded == size, np.arange(size), max(_ROWS_PER_SUM // size, 1)
+        picks, used = halves[np.where(places < sizes[alike, None], starts[alike, None] + places, -1)], starts[alike]
+        for low in range(0, len(used), step):
+            total[buckets[used[low : low + step]]] += per_half.take(picks[low : low + step].T, axis=0).sum(axis=0)
+
+
+def _row_sums(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of ``picks``, the sum of the rows of ``table`` that it names."""
+    sums, step = np.empty((len(picks), table.shape[1]), np.float32), max(_ROWS_PER_SUM // picks.shape[1], 1)
+    for low in range(0, len(picks), step):
+        table.take(picks[low : low + step].T, axis=0).sum(axis=0, out=sums[low : low + step])
+    return sums
 
 
 def _rows(values: bytes | pa.Buffer, kind: type, width: int) -> np.ndarray:
@@ -208,7 +235,7 @@ def _rows(values: bytes | pa.Buffer, kind: type, width: int) -> np.ndarray:
 def _all_passages(
     batches: Iterator[pa.RecordBatch], space: LatentSpace, portion: int = _PASSAGES_PER_STEP
 ) -> Iterator[tuple[pa.RecordBatch, Passages]]:
-    for batch in small_batches(batches):
+    for batch in batches:
         words = lower_words(batch["text"])
         for passages in passages_of(words, words.hashes(), space, portion):
             yield batch, passages

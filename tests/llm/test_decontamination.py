@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallystar.llm import queries
+from tallystar.llm import decontamination, queries
 from tallystar.llm.decontamination import (
     LeakSearch,
     common_run,
@@ -19,7 +19,7 @@ from tallystar.llm.decontamination import (
     find_leaks,
     word_places,
 )
-from tallystar.llm.latent_space import LatentSpace, inverse_frequencies, randomised_svd
+from tallystar.llm.latent_space import LatentSpace, bucket_vectors, inverse_frequencies, randomised_svd
 from tallystar.llm.words import lower_words
 from tallystar.operators.frames import small_frame
 from tests.duck import fetch
@@ -56,6 +56,31 @@ def test_the_distributed_svd_finds_the_leading_directions_of_the_exact_one(spark
     assert np.linalg.norm(exact[:4] @ directions, axis=1) == pytest.approx(1, abs=0.01)
 
 
+def test_long_and_weighted_texts_give_the_singular_values_of_their_passages(spark):
+    space = LatentSpace(buckets=128, rank=128)
+    rows = [(prose(n, n * n), 1.0 + n % 3) for n in range(14)]
+    idf, matrix = np.linspace(1, 2, 128), []
+    for text, weight in rows[1:]:
+        buckets = (lower_words(pa.array([text])).hashes() % 128).astype(int)
+        for start in range(0, max(len(buckets) - space.stride, 1), space.stride):
+            vector = np.bincount(buckets[start : start + 2 * space.stride], minlength=128) * idf
+            matrix.append(vector * np.sqrt(weight) / np.linalg.norm(vector))
+    _, values = randomised_svd(small_frame(spark, rows, "text string, weight double"), idf, space)
+    assert values == pytest.approx(np.linalg.svd(matrix, compute_uv=False), rel=0.002)
+
+
+def test_the_space_is_fitted_to_every_distinct_text(spark, monkeypatch):
+    texts, item, fitted = [prose(n, 2) for n in range(2500)], prose("item", 3), []
+
+    def recording(rows, *settings):
+        fitted.extend(row.text for row in rows.where("weight > 0").collect())
+        return bucket_vectors(rows, *settings)
+
+    monkeypatch.setattr(decontamination, "bucket_vectors", recording)
+    find_leaks(documents(spark, enumerate(texts + texts[:5] * 20)), benchmark(spark, [(1, item)]), SMALL)
+    assert sorted(fitted) == sorted([*texts, item])
+
+
 def test_the_leaks_of_the_sample_are_those_of_a_plain_search(spark, sample_dir):
     def flattened(statement: str) -> list[tuple]:
         return [(i, f" {' '.join(re.findall(r'\w+', text.lower()))} ") for i, text in fetch(sample_dir, statement)]

@@ -19,8 +19,6 @@ from tallystar.runtime import fits_broadcast, shuffle_partitions
 # At most this many keys are salted, each this many ways. Milder skew is left to adaptive execution.
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 2000
-# The share of keys counted to spot the hot ones. It decides only where rows meet; every row is joined either way.
-PROBED_SHARE = 0.01
 
 
 class Lookup(NamedTuple):
@@ -75,14 +73,13 @@ def _join(rows: DataFrame, step: Lookup) -> DataFrame:
 def _hot_keys(rows: DataFrame, joins: Mapping[int, Sequence[str]]) -> dict[int, list[int]]:
     """Per join, hashes of the keys that would fill half a shuffle partition or more. Their share bounds their number.
 
-    One scan serves all the joins.
+    Every row is counted, in one scan for all the joins. Only hashes and their counts are shuffled.
     """
     if not joins:
         return {}
     most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS) * len(joins)
     keys = [F.struct(F.lit(number).alias("number"), F.xxhash64(*on).alias("key")) for number, on in joins.items()]
-    probed = rows.select(*sorted({name for on in joins.values() for name in on})).sample(fraction=PROBED_SHARE, seed=0)
-    counts = probed.select(F.inline(F.array(*keys))).groupBy("number", "key").count()
+    counts = rows.select(F.inline(F.array(*keys))).groupBy("number", "key").count()
     hot = counts.where(F.col("count") * most >= counts.agg(F.sum("count")).scalar()).collect()
     return {number: [row.key for row in hot if row.number == number] for number in joins}
 

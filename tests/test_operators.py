@@ -12,10 +12,10 @@ from tallystar.operators import codes, cooccurrence, dependencies, sieve
 from tallystar.operators.compare import table_inventory
 from tallystar.operators.components import connected_components
 from tallystar.operators.frames import small_frame
-from tallystar.operators.joins import Lookup, lookup, lookup_each
+from tallystar.operators.joins import Lookup, find_hot_keys, lookup, lookup_each
 from tallystar.operators.levels import totals_by_level
 from tallystar.operators.ordering import dense_keys, running
-from tallystar.runtime import checkpoint
+from tallystar.runtime import checkpoint, shuffle_partitions
 
 
 def largest_share(df) -> float:
@@ -45,6 +45,17 @@ def test_a_hot_key_is_spread_over_the_join_tasks(spark, as_if_large):
     assert largest_share(lookup(rows, table, ["key"], "inner")) < 0.25
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_key_is_hot_from_exactly_half_a_partition_however_the_input_is_split(spark, as_if_large, partitions):
+    half_a_partition = 100
+    keys = [None, -1, -2, -3] * half_a_partition + [-4, -5, -6, -7] * (half_a_partition - 1)
+    keys += range(2 * half_a_partition * shuffle_partitions(spark) - len(keys))
+    rows = small_frame(spark, enumerate(keys), "id int, key int").repartition(partitions)
+    by_key, by_id = find_hot_keys(rows, [Lookup(rows.select(name).distinct(), [name]) for name in ("key", "id")])
+    expected = small_frame(spark, [(key,) for key in keys[:4]], "key int").select(F.xxhash64("key")).collect()
+    assert (sorted(by_key), by_id) == (sorted(hashed for (hashed,) in expected), [])
+
+
 def test_a_small_table_is_broadcast_and_the_rows_stay_put(spark):
     joined = lookup(spark.range(10**9), spark.range(10).withColumn("name", F.lit("x")), ["id"])
     plan = joined._jdf.queryExecution().executedPlan().toString()

@@ -3,16 +3,17 @@
 Every passage of the corpus is mapped into a latent semantic space and compared, by cosine, with the passages of the
 benchmark. Around each close passage the exact words are then checked: how many of the item's words follow each other in
 the same order (the longest common subsequence), and whether the item's answer stands there. A loose rewording can lie
-far off in the space, so the words around every occurrence of an answer are checked as well. The space is fitted to
-the whole corpus, and texts are shuffled only to merge their copies.
+far off in the space, so the words around every occurrence of an answer are checked as well. Counting the shared words
+settles most places before their order is looked at. The space is fitted to the whole corpus, and texts are shuffled
+only to merge their copies.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallystar.llm.batches import small_batches
+from tallystar.llm.batches import ranges, run_starts, small_batches
 from tallystar.llm.corpus import distinct_texts, for_workers, ranked_id, whole_row
 from tallystar.llm.latent_space import LatentSpace, bucket_vectors, inverse_frequencies, passages_of
 from tallystar.llm.term_models import find
-from tallystar.llm.words import Words, hash_runs, lower_words
+from tallystar.llm.words import Words, lower_words, mix
 from tallystar.operators.frames import union_all
 from tallystar.operators.sieve import drop_listed
 from tallystar.runtime import stage, temporary_stages
 
 _ITEM_PASSAGES_PER_STEP = 1024
+_PLACES_PER_STEP = 4096
+_REGION_WORDS_PER_STEP = 2**15
+_SLOT_BITS = 18
+_LAST_SLOT = 2**_SLOT_BITS - 1
 _ANSWER_KEY_WORDS = 4
 _LEAKS = pa.schema(
     [("doc_id", pa.int64()), ("item_id", pa.int64()), ("cosine", pa.float64()), ("common_share", pa.float64())]
@@ -81,6 +86,7 @@ class _Index(NamedTuple):
     """A block of the benchmark: its items, and the vector, item number and first word of each of their passages.
 
     ``answers`` maps the count and then the hash of an answer's first words to the numbers of its items.
+    ``slot_counts`` says how many words of the items fall into each of the ``_slots``.
     """
 
     table: np.ndarray
@@ -89,6 +95,7 @@ class _Index(NamedTuple):
     numbers: np.ndarray
     starts: np.ndarray
     answers: dict[int, dict[int, list[int]]]
+    slot_counts: np.ndarray
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -134,9 +141,15 @@ def common_subsequence(places: dict[int, int], words: Sequence[int]) -> int:
 
 def common_run(places: dict[int, int], words: Sequence[int]) -> int:
     """The length of the longest run of words that both sequences share without a gap."""
-    ends, length = [places.get(word, 0) for word in words], 0
-    while any(ends):
-        ends, length = [before << 1 & here for before, here in zip(ends, ends[1:], strict=False)], length + 1
+    ends = [places.get(word, 0) for word in words]
+    length = step = int(any(ends))
+    # Two runs that begin ``step`` words apart, and are at least that long, make one that is ``step`` words longer.
+    while step:
+        longer = [before << step & here for before, here in zip(ends, ends[step:], strict=False)]
+        if any(longer):
+            ends, length, step = longer, length + step, 2 * step
+        else:
+            step //= 2
     return length
 
 
@@ -169,7 +182,14 @@ def _index(block: pa.Table, table: np.ndarray, search: LeakSearch) -> _Index:
     # A small benchmark leaves directions unused. Along those, the words around a leak would only dilute its cosine.
     squares, axes = np.linalg.eigh(vectors.T.astype(float) @ vectors)
     used = axes[:, squares > 1e-6].astype(np.float32)
-    return _Index(table @ used, items, vectors @ used, numbers, starts, _answer_keys(items))
+    slot_counts = np.bincount(_slots(hashes, words.texts), minlength=_LAST_SLOT + 1)
+    slot_counts = slot_counts.astype(np.min_scalar_type(slot_counts.max()))
+    return _Index(table @ used, items, vectors @ used, numbers, starts, _answer_keys(items), slot_counts)
+
+
+def _slots(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """A short hash of each pair of a word and an item number."""
+    return (hashes.view(np.int64) + numbers) & _LAST_SLOT
 
 
 def _answer_keys(items: Sequence[_Item]) -> dict[int, dict[int, list[int]]]:
@@ -182,8 +202,10 @@ def _answer_keys(items: Sequence[_Item]) -> dict[int, dict[int, list[int]]]:
 
 
 def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
-    starts = np.arange(len(hashes) - size + 1)
-    return hash_runs(hashes, starts, starts + size)
+    runs = hashes
+    for skipped in range(1, size):
+        runs = mix(runs[:-1]) + hashes[skipped:]
+    return runs
 
 
 def _search(texts: DataFrame, indexes: Sequence[_Index], search: LeakSearch) -> DataFrame:
@@ -203,13 +225,15 @@ def _search(texts: DataFrame, indexes: Sequence[_Index], search: LeakSearch) ->
 def _leaks(words: Words, hashes: np.ndarray, index: _Index, search: LeakSearch) -> Iterator[tuple]:
     """``(text, item id, cosine, *evidence)`` at the best place of each item in each text that it has leaked into."""
     best: dict[tuple, tuple] = {}
-    for (text, number, start), cosine in _candidates(words, hashes, index, search).items():
+    cosines = _candidates(words, hashes, index, search)
+    for text, number, start in _possible(cosines, words, hashes, index, search):
         if evidence := _check(_of_text(words, hashes, text), start, index.items[number], search):
-            best[text, number] = max((*evidence, cosine), best.get((text, number), ()))
+            best[text, number] = max((*evidence, cosines[text, number, start]), best.get((text, number), ()))
     close = set(best)
-    for text, number, start in _beside_answers(words, hashes, index):
+    others = (place for place in _beside_answers(words, hashes, index) if place[:2] not in close)
+    for text, number, start in _possible(others, words, hashes, index, search):
         own = _of_text(words, hashes, text)
-        if (text, number) not in close and (evidence := _check(own, start, index.items[number], search)):
+        if evidence := _check(own, start, index.items[number], search):
             cosine = _cosine_at(own, start, number, index, search.space)
             best[text, number] = max((*evidence, cosine), best.get((text, number), ()))
     for (text, number), (*evidence, cosine) in best.items():
@@ -223,11 +247,15 @@ def _candidates(words: Words, hashes: np.ndarray, index: _Index, search: LeakSea
         vectors = passages.embed(index.table)
         for first in range(0, len(index.vectors), _ITEM_PASSAGES_PER_STEP):
             cosines = vectors @ index.vectors[first : first + _ITEM_PASSAGES_PER_STEP].T
-            close = np.flatnonzero(cosines >= search.min_cosine)
-            ours, theirs = close // cosines.shape[1], first + close % cosines.shape[1]
+            is_close = cosines >= search.min_cosine
+            rows = np.flatnonzero(is_close.any(axis=1))
+            picks, columns = np.divmod(np.flatnonzero(is_close[rows]), cosines.shape[1])
+            ours, theirs = rows[picks], first + columns
             keys = passages.texts[ours], index.numbers[theirs], passages.starts[ours] - index.starts[theirs]
-            for *key, cosine in zip(*(part.tolist() for part in (*keys, cosines.flat[close])), strict=True):
-                found[*key] = max(cosine, found.get(tuple(key), cosine))
+            places = zip(*(part.tolist() for part in keys), strict=True)
+            for place, cosine in zip(places, cosines[ours, columns].tolist(), strict=True):
+                if cosine > found.setdefault(place, cosine):
+                    found[place] = cosine
     return found
 
 
@@ -244,6 +272,43 @@ def _beside_answers(words: Words, hashes: np.ndarray, index: _Index) -> Iterator
                 yield text, number, place
 
 
+def _possible(
+    places: Iterable[tuple], words: Words, hashes: np.ndarray, index: _Index, search: LeakSearch
+) -> Iterator[tuple]:
+    """Each ``(text, item number, start)`` with enough of the item's words around it. ``_check`` accepts no other."""
+    slack, lowest_share = 2 * search.space.stride, min(search.min_share, search.min_share_with_answer)
+    for some in batched(places, _PLACES_PER_STEP):
+        texts, numbers, starts = np.fromiter(chain.from_iterable(some), np.int64).reshape(-1, 3).T
+        sizes = np.array([index.items[number].size for _, number, _ in some])
+        lows = words.bounds[texts] + np.maximum(starts - slack, 0)
+        lengths = np.minimum(words.bounds[texts] + starts + sizes + slack, words.bounds[texts + 1]) - lows
+        steps = np.split(np.arange(len(some)), run_starts(np.cumsum(lengths) // _REGION_WORDS_PER_STEP)[1:])
+        common, run = np.hstack([_upper_bounds(hashes, lows[i], lengths[i], numbers[i], index) for i in steps])
+        is_possible = (common >= search.min_words) & ((common / sizes >= lowest_share) | (run >= search.min_run))
+        yield from compress(some, is_possible.tolist())
+
+
+def _upper_bounds(
+    hashes: np.ndarray, lows: np.ndarray, lengths: np.ndarray, numbers: np.ndarray, index: _Index
+) -> np.ndarray:
+    """Two rows: the most that ``common_subsequence`` and ``common_run`` can be for each region and its item.
+
+    The first is the number of shared words in any order, and the second the longest stretch of words that the item
+    holds anywhere. Words that happen to share a slot can only raise them.
+    """
+    regions = np.repeat(np.arange(len(lows)), lengths)
+    slots = _slots(hashes[ranges(lows, lengths)], numbers[regions])
+    held = np.flatnonzero(index.slot_counts.take(slots) > 0)
+    regions, bounds = regions[held], np.zeros((2, len(lows)), np.int64)
+    cells = np.sort(regions << _SLOT_BITS | slots[held])
+    firsts = run_starts(cells)
+    shared = np.minimum(np.diff(firsts, append=len(held)), index.slot_counts[cells[firsts] & _LAST_SLOT])
+    np.add.at(bounds[0], regions[firsts], shared)
+    stretches = run_starts(held - np.arange(len(held)) + regions)
+    np.maximum.at(bounds[1], regions[stretches], np.diff(stretches, append=len(held)))
+    return bounds
+
+
 def _cosine_at(text: np.ndarray, start: int, number: int, index: _Index, space: LatentSpace) -> float:
     """The best cosine between the passages of an item and those of a text that lie where the item would."""
     end = min(max(start + index.items[number].size, 1), len(text))

@@ -71,12 +71,17 @@ class Passages(NamedTuple):
     halves: np.ndarray
 
     def terms(self, space: LatentSpace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse term frequencies as ``(bucket, passage, count)``, sorted by bucket."""
-        count = len(self.first)
-        buckets = np.hstack([self.halves[self.first], self.halves[self.first + 1]])
-        cells = np.sort((buckets * count + np.arange(count)[:, None])[buckets < space.buckets])
-        starts = run_starts(cells)
-        return *np.divmod(cells[starts], count), np.diff(starts, append=len(cells))
+        """The sparse term frequencies as ``(bucket, passage, count)``, sorted by passage and then by bucket."""
+        buckets = self.halves.astype(np.uint32).take(self.first[:, None] + [0, 1], axis=0).reshape(-1, 2 * space.stride)
+        buckets.sort()
+        is_new = np.ones(buckets.shape, bool)
+        np.not_equal(buckets.ravel()[1:], buckets.ravel()[:-1], out=is_new.ravel()[1:])
+        is_new[:, 0] = True
+        is_word = buckets < space.buckets
+        starts, repeats = np.flatnonzero(is_word & is_new), np.flatnonzero(~is_new[is_word])
+        # A repeat belongs to the last term that began before it.
+        counts = np.bincount(repeats - np.arange(1, len(repeats) + 1), minlength=len(starts)) + 1
+        return buckets.take(starts).astype(np.int64), starts // buckets.shape[1], counts
 
     def embed(self, table: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space, given the vector of each bucket. Shared halves are added up only once."""
@@ -211,13 +216,16 @@ def _add_share(total: np.ndarray, passages: Passages, weights: np.ndarray, facto
     buckets, halves = cells >> 32, np.append(cells & (2**32 - 1), count)
     starts = run_starts(buckets)
     sizes = np.diff(starts, append=count * stride)
-    # Buckets whose numbers of words round up to the same power of two are added up side by side.
-    padded = 2 ** np.frexp(sizes - 1)[1]
+    # Buckets whose numbers of words round up to the same three binary digits are added up side by side.
+    padded = sizes + -sizes % 2 ** np.maximum(np.frexp(sizes)[1] - 3, 0)
     for size in np.unique(padded):
-        alike, places, step = padded == size, np.arange(size), max(_ROWS_PER_SUM // size, 1)
-        picks, used = halves[np.where(places < sizes[alike, None], starts[alike, None] + places, -1)], starts[alike]
+        alike, places, step = np.flatnonzero(padded == size), np.arange(size), max(_ROWS_PER_SUM // size, 1)
+        picks = halves[np.where(places < sizes[alike, None], starts[alike, None] + places, -1)]
+        used = buckets[starts[alike]]
         for low in range(0, len(used), step):
-            total[buckets[used[low : low + step]]] += per_half.take(picks[low : low + step].T, axis=0).sum(axis=0)
+            sums = per_half.take(picks[low : low + step].T, axis=0).sum(axis=0)
+            sums += total.take(used[low : low + step], axis=0)
+            total[used[low : low + step]] = sums
 
 
 def _row_sums(table: np.ndarray, picks: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,11 @@ from tallystar.llm.decontamination import (
     find_leaks,
     word_places,
 )
-from tallystar.llm.latent_space import LatentSpace, bucket_vectors, inverse_frequencies, randomised_svd
+from tallystar.llm.latent_space import LatentSpace, bucket_vectors, inverse_frequencies, passages_of, randomised_svd
 from tallystar.llm.words import lower_words
 from tallystar.operators.frames import small_frame
 from tests.duck import fetch
-from tests.llm.made_up import WORDS, documents, in_order, odd_rows, prose, with_clashing_columns
+from tests.llm.made_up import WORDS, documents, in_order, odd_rows, prose, vocabulary, with_clashing_columns
 
 SMALL = LeakSearch(LatentSpace(buckets=2**12, rank=48), max_fitting_docs=200)
 
@@ -32,6 +34,12 @@ def benchmark(spark, rows):
     return small_frame(spark, rows, "item_id long, text string")
 
 
+def flat_index(items, answer, search):
+    """An index with one direction, in which every passage is close to every item."""
+    block = pa.table({"item_id": range(len(items)), "text": items, "answer": [answer] * len(items)})
+    return decontamination._index(block, np.ones((search.space.buckets + 1, 1), np.float32), search)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=80), st.lists(st.integers(0, 4), max_size=40))
 def test_the_bit_parallel_comparisons_equal_the_textbook_tables(one, other):
@@ -43,6 +51,48 @@ def test_the_bit_parallel_comparisons_equal_the_textbook_tables(one, other):
     assert (common_subsequence(places, other), common_run(places, other)) == (common.max(), run.max())
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abc", max_size=30).map(" ".join), min_size=1, max_size=5), st.integers(1, 4))
+def test_the_terms_of_a_passage_are_the_counts_of_its_words(texts, stride):
+    space, words = LatentSpace(stride=stride), lower_words(pa.array(texts))
+    own = np.split(words.hashes() % space.buckets, words.bounds[1:-1])
+    for passages in passages_of(words, words.hashes(), space, 7):
+        places = enumerate(zip(passages.texts, passages.starts, strict=True))
+        counts = Counter((bucket, i) for i, (text, start) in places for bucket in own[text][start : start + 2 * stride])
+        assert sorted(zip(*passages.terms(space), strict=True)) == sorted((*cell, n) for cell, n in counts.items())
+
+
+def test_places_with_too_few_of_an_items_words_are_not_compared_word_by_word(monkeypatch):
+    items, compare = [prose(f"item {n}", 4) for n in range(10)], Mock(wraps=common_subsequence)
+    index, few_shared = flat_index(items, WORDS[0], SMALL), WORDS[:3] + vocabulary("cfghpqvwxyz")
+    clean = lower_words(pa.array([prose(n, 30, few_shared) for n in range(20)]))
+    leaked = lower_words(pa.array([f"{prose('before')} {items[3]}"]))
+    monkeypatch.setattr(decontamination, "common_subsequence", compare)
+    assert list(decontamination._leaks(clean, clean.hashes(), index, SMALL)) == []
+    assert compare.call_count == 0
+    assert list(decontamination._leaks(leaked, leaked.hashes(), index, SMALL)) == [(0, 3, 1.0, 1.0, 40, True)]
+    assert compare.called
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_counting_shared_words_loses_no_leak_and_no_evidence(monkeypatch, seed):
+    rng = random.Random(seed)
+    limits = {"min_share": rng.choice([0.4, 1.0]), "min_share_with_answer": rng.choice([0.5, 0.9])}
+    search = LeakSearch(LatentSpace(stride=1 + seed % 3, buckets=64), min_run=seed, min_words=seed // 2, **limits)
+    items = [rng.choices(WORDS[: 4 + 10 * seed], k=size) for size in (0, 1, 4, 10, 70)]
+    texts = ["", WORDS[0], *(" ".join(item) for item in items), " ".join(items[-1][30 : 30 + seed])]
+    for item in items * 4:
+        kept = rng.random()
+        changed = " ".join(word if rng.random() < kept else rng.choice(WORDS) for word in item)
+        texts.append(f"{prose(kept, rng.randrange(2))} {changed} {prose(-kept, rng.randrange(2))}")
+    words, index = lower_words(pa.array(texts)), flat_index(list(map(" ".join, items)), WORDS[0], search)
+    monkeypatch.setattr(decontamination, "_PLACES_PER_STEP", 97)
+    monkeypatch.setattr(decontamination, "_REGION_WORDS_PER_STEP", 64)
+    found = sorted(decontamination._leaks(words, words.hashes(), index, search))
+    monkeypatch.setattr(decontamination, "_possible", lambda places, *_: places)
+    assert found and found == sorted(decontamination._leaks(words, words.hashes(), index, search))
+
+
 def test_the_distributed_svd_finds_the_leading_directions_of_the_exact_one(spark):
     space = LatentSpace(buckets=256, rank=4, power_steps=2)
     texts = [prose(n, 2, WORDS[10 * (n % 4) : 10 * (n % 4) + 10]) for n in range(120)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import day_of_key, is_day_key
 from tallystar.operators.joins import Lookup, find_hot_keys, lookup_each
-from tallystar.runtime import fits_broadcast
+from tallystar.runtime import fits_broadcast, stage
 from tallystar.schema import StarModel, Table
 
 # The column by which a stored fact is partitioned.
@@ -47,11 +47,38 @@ class LineSource(Protocol):
     def contenders(self, columns: Sequence[str], highest: str, n: int) -> DataFrame:
         """Lines that include all which rank or tie among the ``n`` with the ``highest`` figure, and all without one."""
 
+    def summaries(self, groups: Sequence[Sequence[str]], **amounts: Column) -> list[Summary]:
+        """The ``amounts`` added up by each group of columns, all from one scan."""
+
+
+@dataclass(frozen=True)
+class Summary:
+    """Sums by a group of columns. They stand in for the lines in a report that only takes subtotals by those."""
+
+    sums: LineSource
+
+    def in_years(self, date: str, years: Collection[int]) -> Summary:
+        return Summary(self.sums.in_years(date, years))
+
+    def subtotals(self, by: Sequence[str], **amounts: Column) -> DataFrame:
+        """As in ``LineSource``, for amounts that were added up under the same names."""
+        return self.sums.subtotals(by, **{name: F.col(name) for name in amounts})
+
 
 def _any_of(conditions: list[Column]) -> Column:
     return reduce(or_, conditions) if conditions else F.lit(False)
 
 
+def _sums_per_group(rows: DataFrame, groups: Sequence[Sequence[str]], amounts: Mapping[str, Column]) -> list[DataFrame]:
+    keys = list(dict.fromkeys(name for group in groups for name in group))
+    # Spark's id of a grouping set has a bit for each key, which is 1 where the set leaves that key out.
+    ids = [int("".join("0" if key in group else "1" for key in keys), 2) for group in groups]
+    distinct_groups = list(dict(zip(ids, groups, strict=True)).values())
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    staged = stage(rows.groupingSets(distinct_groups, *keys).agg(F.grouping_id().alias("_set"), *sums))
+    return [staged.where(F.col("_set") == n).select(*group, *amounts) for n, group in zip(ids, groups, strict=True)]
+
+
 @dataclass(frozen=True)
 class Flat:
     """A flat table as a ``LineSource``."""
@@ -77,6 +104,9 @@ class Flat:
     def contenders(self, columns: Sequence[str], highest: str, n: int) -> DataFrame:
         return self.lines(*columns)
 
+    def summaries(self, groups: Sequence[Sequence[str]], **amounts: Column) -> list[Summary]:
+        return [Summary(Flat(sums)) for sums in _sums_per_group(self.table, groups, amounts)]
+
 
 @dataclass(frozen=True)
 class Star:
@@ -151,6 +181,11 @@ class Star:
         may_rank = F.col(highest).isNull() | (F.col(highest) >= lowest)
         return (self.where(may_rank) if found == n else self).lines(*columns)
 
+    def summaries(self, groups: Sequence[Sequence[str]], **amounts: Column) -> list[Summary]:
+        """The sums are taken per key, so each report still joins its own dimensions and meets only their orphans."""
+        keys = [self._fact_columns(group) for group in groups]
+        return [Summary(replace(self, fact=sums)) for sums in _sums_per_group(self.fact, keys, amounts)]
+
     def _fact_columns(self, columns: Sequence[str]) -> list[str]:
         """The columns of the fact that lead to the wanted ones and to the sliced attributes."""
         key_of = {name: table.primary_key for table in self.model.dimensions for name in table.attributes}

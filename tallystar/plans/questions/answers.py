@@ -2,6 +2,7 @@
 
 A row is an order line, so figures per order add up the order's lines first. Rankings use the rounded figure that is
 shown, put a missing figure above every number, and break ties by the remaining columns, so they are repeatable.
+An answer that is sorted only to be shown takes ``ordered=False``, which saves the sort its sampling pass and shuffle.
 """
 
 from __future__ import annotations
@@ -16,9 +17,26 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import month_start
 from tallystar.functions.money import rounded_ratio, to_cents, total
 from tallystar.functions.nulls import ascending
-from tallystar.operators.star import LineSource
+from tallystar.operators.star import LineSource, Summary
 from tallystar.retail import PROPORTION
 
+# What a line adds to each subtotal.
+_AMOUNTS = {
+    "sales": "sales",
+    "profit": "profit",
+    "discount": "discount",
+    "discounts": "int(discount IS NOT NULL)",
+    "lines": "1",
+}
+
+
+def _amounts(*names: str) -> dict[str, Column]:
+    return {name: F.expr(_AMOUNTS[name]) for name in names}
+
+
+def _sorted_if(answer: DataFrame, ordered: bool, *keys: Column | str) -> DataFrame:
+    return answer.orderBy(*keys) if ordered else answer
+
 
 def _revenue() -> Column:
     return to_cents(F.sum("sales")).alias("revenue")
@@ -52,38 +70,37 @@ def order_count(source: LineSource) -> DataFrame:
     return source.lines("order_id").agg(F.count_distinct("order_id").alias("order_count"))
 
 
-def discounted_losses(source: LineSource, above_discount: Decimal = Decimal("0.5")) -> DataFrame:
+def discounted_losses(source: LineSource, above_discount: Decimal = Decimal("0.5"), ordered: bool = True) -> DataFrame:
     """Every line sold at a loss with more than the given discount, worst first."""
     losses = source.where((F.col("profit") < 0) & (F.col("discount") > above_discount))
-    return losses.lines("order_id", "product_name", "sub_category", "discount", "sales", "profit").orderBy("profit")
+    lines = losses.lines("order_id", "product_name", "sub_category", "discount", "sales", "profit")
+    return _sorted_if(lines, ordered, "profit")
 
 
-def category_margin(source: LineSource) -> DataFrame:
+def category_margin(source: LineSource | Summary, ordered: bool = True) -> DataFrame:
     """Revenue, profit and margin per category. The margin comes from the unrounded sums, and is null without sales."""
     return (
-        source.subtotals(["category"], sales=F.col("sales"), profit=F.col("profit"))
+        source.subtotals(["category"], **_amounts("sales", "profit"))
         .groupBy("category")
         .agg(_revenue(), _profit(), rounded_ratio(total("profit") * 100, total("sales"), 2).alias("margin_pct"))
-        .orderBy(F.desc_nulls_first("profit"), *ascending("category"))
+        .transform(_sorted_if, ordered, F.desc_nulls_first("profit"), *ascending("category"))
     )
 
 
-def losing_subcategories(source: LineSource) -> DataFrame:
+def losing_subcategories(source: LineSource | Summary, ordered: bool = True) -> DataFrame:
     """The sub-categories that lose money overall, however little, with their mean discount per line."""
-    discount = F.col("discount")
     mean_discount = rounded_ratio(total("discount"), F.sum("discounts"), 4).cast(PROPORTION)
-    amounts = {"profit": F.col("profit"), "discount": discount, "discounts": discount.isNotNull().cast("int")}
     return (
-        source.subtotals(["sub_category"], **amounts)
+        source.subtotals(["sub_category"], **_amounts("profit", "discount", "discounts"))
         .groupBy("sub_category")
         .agg((F.sum("profit") < 0).alias("is_loss"), _profit(), mean_discount.alias("avg_discount"))
         .where("is_loss")
         .drop("is_loss")
-        .orderBy(*ascending("profit", "sub_category"))
+        .transform(_sorted_if, ordered, *ascending("profit", "sub_category"))
     )
 
 
-def segment_order_value(source: LineSource) -> DataFrame:
+def segment_order_value(source: LineSource, ordered: bool = True) -> DataFrame:
     """The mean value of an order, not of a line, per customer segment."""
     order = ["segment", "order_id"]
     orders = source.lines(*order, "sales").groupBy(*order).agg(total("sales").alias("value"))
@@ -91,7 +108,7 @@ def segment_order_value(source: LineSource) -> DataFrame:
     return (
         orders.groupBy("segment")
         .agg(F.count("*").alias("order_count"), mean_value.alias("avg_order_value"))
-        .orderBy(F.desc_nulls_first("avg_order_value"), *ascending("segment"))
+        .transform(_sorted_if, ordered, F.desc_nulls_first("avg_order_value"), *ascending("segment"))
     )
 
 
@@ -107,55 +124,74 @@ def top_countries(source: LineSource, n: int = 5, above_orders: int = 100) -> Da
     )
 
 
-def yearly_revenue(source: LineSource) -> DataFrame:
+def yearly_revenue(source: LineSource | Summary, ordered: bool = True) -> DataFrame:
     """Revenue and profit per year of the order date."""
     return (
-        source.subtotals(["order_date"], sales=F.col("sales"), profit=F.col("profit"))
+        source.subtotals(["order_date"], **_amounts("sales", "profit"))
         .groupBy(F.year("order_date").alias("year"))
         .agg(_revenue(), _profit())
-        .orderBy(*ascending("year"))
+        .transform(_sorted_if, ordered, *ascending("year"))
     )
 
 
-def monthly_revenue(source: LineSource, year: int = 2014) -> DataFrame:
+def monthly_revenue(source: LineSource | Summary, year: int = 2014, ordered: bool = True) -> DataFrame:
     """Revenue per month of one year. Months without orders are absent."""
     return (
         source.in_years("order_date", [year])
-        .subtotals(["order_date"], sales=F.col("sales"))
+        .subtotals(["order_date"], **_amounts("sales"))
         .groupBy(month_start(F.col("order_date")).alias("month_start"))
         .agg(_revenue())
-        .orderBy("month_start")
+        .transform(_sorted_if, ordered, "month_start")
     )
 
 
-def shipping_lag(source: LineSource) -> DataFrame:
+def shipping_lag(source: LineSource | Summary, ordered: bool = True) -> DataFrame:
     """Mean days from order to shipment per line, by ship mode. A line lacking a date is counted but not averaged."""
-    days = F.datediff("ship_date", "order_date")
+    days, lines = F.datediff("ship_date", "order_date"), F.col("lines")
+    mean_days = rounded_ratio(F.sum(days * lines), F.sum(F.when(days.isNotNull(), lines)), 2)
     return (
-        source.lines("ship_mode", "order_date", "ship_date")
+        source.subtotals(["ship_mode", "order_date", "ship_date"], **_amounts("lines"))
         .groupBy("ship_mode")
-        .agg(rounded_ratio(F.sum(days), F.count(days), 2).alias("avg_days"), F.count("*").alias("line_count"))
-        .orderBy(*ascending("avg_days", "ship_mode"))
+        .agg(mean_days.alias("avg_days"), F.zeroifnull(F.sum(lines)).alias("line_count"))
+        .transform(_sorted_if, ordered, *ascending("avg_days", "ship_mode"))
     )
 
 
 class Question(NamedTuple):
-    """A question, and the column of its answer whose sum serves as a control total."""
+    """A question, and the column of its answer whose sum serves as a control total.
 
-    answer: Callable[[LineSource], DataFrame]
+    ``can_skip_sort`` says that the answer takes ``ordered``. With ``summed_by``, sums by those columns suffice for it.
+    """
+
+    answer: Callable[..., DataFrame]
     control_column: str
+    can_skip_sort: bool = False
+    summed_by: tuple[str, ...] = ()
+
+    def answer_in_any_order(self, source: LineSource | Summary) -> DataFrame:
+        return self.answer(source, ordered=False) if self.can_skip_sort else self.answer(source)
+
 
+_BY_PRODUCT = ("category", "sub_category")
+_BY_DELIVERY = ("order_date", "ship_date", "ship_mode")
 
 QUESTIONS = {
     "top_lines": Question(top_lines, "sales"),
     "top_orders": Question(top_orders, "revenue"),
     "order_count": Question(order_count, "order_count"),
-    "discounted_losses": Question(discounted_losses, "profit"),
-    "category_margin": Question(category_margin, "revenue"),
-    "losing_subcategories": Question(losing_subcategories, "profit"),
-    "segment_order_value": Question(segment_order_value, "avg_order_value"),
+    "discounted_losses": Question(discounted_losses, "profit", can_skip_sort=True),
+    "category_margin": Question(category_margin, "revenue", can_skip_sort=True, summed_by=_BY_PRODUCT),
+    "losing_subcategories": Question(losing_subcategories, "profit", can_skip_sort=True, summed_by=_BY_PRODUCT),
+    "segment_order_value": Question(segment_order_value, "avg_order_value", can_skip_sort=True),
     "top_countries": Question(top_countries, "revenue"),
-    "yearly_revenue": Question(yearly_revenue, "revenue"),
-    "monthly_revenue": Question(monthly_revenue, "revenue"),
-    "shipping_lag": Question(shipping_lag, "avg_days"),
+    "yearly_revenue": Question(yearly_revenue, "revenue", can_skip_sort=True, summed_by=_BY_DELIVERY),
+    "monthly_revenue": Question(monthly_revenue, "revenue", can_skip_sort=True, summed_by=_BY_DELIVERY),
+    "shipping_lag": Question(shipping_lag, "avg_days", can_skip_sort=True, summed_by=_BY_DELIVERY),
 }
+
+
+def source_per_question(source: LineSource) -> dict[str, LineSource | Summary]:
+    """What to put each of the ``QUESTIONS`` to, so that those which only add up share one scan of the lines."""
+    groups = list(dict.fromkeys(question.summed_by for question in QUESTIONS.values() if question.summed_by))
+    summaries = dict(zip(groups, source.summaries(groups, **_amounts(*_AMOUNTS)), strict=True))
+    return {name: summaries.get(question.summed_by, source) for name, question in QUESTIONS.items()}

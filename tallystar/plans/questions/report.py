@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,13 @@ from tallystar.functions.money import TOTAL, total
 from tallystar.operators.compare import bag_differences
 from tallystar.operators.frames import for_every_name, stack
 from tallystar.operators.star import Flat, LineSource, Star
-from tallystar.plans.questions.answers import QUESTIONS
-from tallystar.runtime import checkpoint, run_together
+from tallystar.plans.questions.answers import QUESTIONS, source_per_question
+from tallystar.runtime import checkpoint, run_together, stage
 from tallystar.sources.store import Snapshot, Store
 
+# A comparison already runs all its sources side by side. More of them at once would only pile up plans and broadcasts.
+COMPARISONS_AT_ONCE = 3
+
 
 def publish_answers(source: LineSource, store: Store) -> Snapshot:
     """Write each answer as a table named after its question. Together they replace the earlier report."""
@@ -41,14 +45,21 @@ def control_totals(report: Snapshot) -> DataFrame:
 
 def compare_answers(baselines: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """Per baseline of flat lines and per question, the rows of either answer that the other one lacks."""
-    star = star.prepared()
+    spark, sources = star.fact.sparkSession, [star.prepared(), *map(Flat, baselines.values())]
+    on_star, *on_flat = run_together(spark, [partial(source_per_question, source) for source in sources])
 
     def compare(name: str) -> DataFrame:
-        answer = QUESTIONS[name].answer
-        flat_answers = {baseline: answer(Flat(lines)) for baseline, lines in baselines.items()}
-        return checkpoint(bag_differences(flat_answers, answer(star)))
+        answer = QUESTIONS[name].answer_in_any_order
+        flat_answers = {baseline: answer(flat[name]) for baseline, flat in zip(baselines, on_flat, strict=True)}
+        star_answer = answer(on_star[name])
+        if QUESTIONS[name].can_skip_sort:
+            # Unsorted answers are partitioned alike, so each task would otherwise hold the sums of all the sources.
+            star_answer = stage(star_answer)
+        return checkpoint(bag_differences(flat_answers, star_answer))
 
-    differences = run_together(star.fact.sparkSession, [partial(compare, name) for name in QUESTIONS])
+    differences = []
+    for names in batched(QUESTIONS, COMPARISONS_AT_ONCE):
+        differences += run_together(spark, [partial(compare, name) for name in names])
     return stack(dict(zip(QUESTIONS, differences, strict=True)), "question").selectExpr(
         "baseline",
         "question",

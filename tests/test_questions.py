@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.star import Flat
 from tallystar.plans.questions import answers, queries, sql
-from tallystar.plans.questions.report import publish_answers
-from tallystar.sources.tables import read_mart
+from tallystar.plans.questions.report import compare_answers, publish_answers
+from tallystar.sources.tables import read_mart, read_order_lines
 from tests.duck import assert_matches
 from tests.made_up import frame, line, write_folder
 from tests.scans import with_scan_count
@@ -152,3 +152,22 @@ def test_a_prepared_star_is_probed_once_and_still_salts_its_hot_keys(spark, samp
     assert "_salt" in reports[0]._jdf.queryExecution().optimizedPlan().toString()
     unsalted = replace(star, hot_keys={"product_key": []}).in_years("order_date", [2014]).lines("row_id", "category")
     assert sorted(reports[0].collect()) == sorted(unsalted.collect())
+
+
+def test_a_comparison_adds_the_lines_up_once_and_sorts_no_answer(spark, awkward_dir):
+    lines, scans = with_scan_count(read_order_lines(spark, awkward_dir))
+    compare_answers({"all": lines}, read_mart(spark, awkward_dir)).collect()
+    for_all_sums, for_questions_on_lines_and_orders = 1, 6
+    assert scans() == for_all_sums + for_questions_on_lines_and_orders
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("on", ["flat", "star"])
+def test_summaries_answer_like_lines_with_nulls_repeats_and_orphans(spark, request, folder, on):
+    folder = request.getfixturevalue(folder)
+    source = read_mart(spark, folder) if on == "star" else Flat(read_order_lines(spark, folder))
+    summaries = answers.source_per_question(source)
+    for name, question in answers.QUESTIONS.items():
+        if question.summed_by:
+            from_sums, from_lines = question.answer(summaries[name]), question.answer(source)
+            assert from_sums.dtypes == from_lines.dtypes and from_sums.collect() == from_lines.collect()

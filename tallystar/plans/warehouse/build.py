publish_star_catalog: stop repeating the screening and link scans

Symptom: Publishing two stars under catalog names read 27.9 million rows for 1.1 million order lines.
Evidence: The lines were screened three times, once over all 23 columns of lines already known to be loadable, and the link figures reread their staged sums for each of six joins.
Fix: A build accepts the bad keys that screening has already found, and the link figures come from one shuffle of members and fact keys. Every star is still checked in full before the names show it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1912 -> 1191 s, shuffle 3.75 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.48 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 5781 -> 4543 s, shuffle 24.07 -> 21.14 GB, spill 0.39 -> 0.46 GB, read 33.56 -> 21.04 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1012 -> 818 s, shuffle 0.67 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.69 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 325 -> 325 MB.

@@ -17,7 +17,7 @@ from tallystar.operators.constraints import enforce, link_checks, table_checks
 from tallystar.operators.dimensions import number_members, to_fact
 from tallystar.operators.frames import for_every_name, stack
 from tallystar.operators.star import PARTITION_YEAR, Star
-from tallystar.plans.warehouse.screening import Screening, screen
+from tallystar.plans.warehouse.screening import BadKeys, Screening, screen
 from tallystar.runtime import run_together, stage, temporary_stages
 from tallystar.schema import StarModel, Table
 from tallystar.sources.sinks import insert_into
@@ -30,15 +30,22 @@ Progress = Callable[[str], None]
 
 @temporary_stages()
 def build_star(
-    lines: DataFrame, model: StarModel, store: Store, strict: bool = False, progress: Progress | None = None
+    lines: DataFrame,
+    model: StarModel,
+    store: Store,
+    strict: bool = False,
+    progress: Progress | None = None,
+    bad_keys: BadKeys | None = None,
 ) -> Star:
     """Replace the star in ``store`` by that of the loadable lines, and quarantine the others with their reasons.
 
     With ``strict``, any line that is not loadable raises a ``ConstraintError`` naming each broken rule. A build that is
     refused, fails or is stopped leaves the earlier star in place and can simply be run again. ``progress`` is told of
     each finished step: ``dimensions``, ``fact`` and ``checks``.
+
+    Lines that were screened before can bring their ``bad_keys``, as in ``screen``. The star is checked in full even so.
     """
-    screening = screen(lines, model)
+    screening = screen(lines, model, bad_keys)
     if strict:
         enforce(screening.checks())
     return publish_star(screening, store, progress)

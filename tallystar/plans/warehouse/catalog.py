@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tallystar.functions.money import TOTAL, total
-from tallystar.operators.frames import quoted, small_frame, union_all
+from tallystar.functions.money import total
+from tallystar.operators.frames import quoted, small_frame, stack, union_all
 from tallystar.plans.warehouse.build import build_star, fold_changes
-from tallystar.runtime import stage
+from tallystar.plans.warehouse.screening import BadKeys
 from tallystar.schema import Field, StarModel, Table, text
 from tallystar.sources.catalog import register_views
 from tallystar.sources.store import Store
@@ -21,9 +23,11 @@ RELATIONSHIPS = Table(
 )
 
 
-def build_and_register(lines: DataFrame, model: StarModel, store: Store, schema: str = SCHEMA) -> None:
-    """Rebuild the star, and let the names show it once it is checked and written."""
-    build_star(lines, model, store)
+def build_and_register(
+    lines: DataFrame, model: StarModel, store: Store, schema: str = SCHEMA, bad_keys: BadKeys | None = None
+) -> None:
+    """Rebuild the star as ``build_star`` does, and let the names show it once it is checked and written."""
+    build_star(lines, model, store, bad_keys=bad_keys)
     register_star(store, model, schema)
 
 
@@ -40,21 +44,25 @@ def register_star(store: Store, model: StarModel, schema: str = SCHEMA) -> None:
 def link_figures(spark: SparkSession, model: StarModel, schema: str = SCHEMA) -> DataFrame:
     """What a reader of the names finds along each link now: members in all and in use, and fact rows and revenue."""
 
+    @cache
     def named(table: Table) -> DataFrame:
         return spark.table(f"{quoted(schema)}.{table.name}")
 
-    amounts = F.count("*").alias("lines"), total("sales").alias("sales")
-    per_key = stage(named(model.fact).groupingSets([[key] for key in model.links], *model.links).agg(*amounts))
-
-    def along(key: str, dimension: Table) -> DataFrame:
-        members = named(dimension).select(F.col(dimension.primary_key).alias(key))
-        return members.join(per_key.select(key, "lines", "sales"), key, "left").agg(
-            F.lit(key).alias("link"),
-            F.count("*").alias("dimension_rows"),
-            F.count("lines").alias("used_rows"),
-            F.zeroifnull(F.sum("lines")).alias("fact_rows"),
-            F.zeroifnull(total("sales")).cast(TOTAL).alias("revenue"),
-        )
-
-    figures = union_all(along(key, dimension) for key, dimension in model.links.items())
-    return named(RELATIONSHIPS).drop("dimension_key").join(figures, "link", "left")
+    # As text, the keys of all links fit one column, so a single shuffle brings every member and its fact rows together.
+    keys = {link: named(to).select(F.col(to.primary_key).cast("string")) for link, to in model.links.items()}
+    listed = stack({link: df.toDF("key") for link, df in keys.items()}, "link").withColumn("member", F.lit(1))
+    links = [F.col(link).cast("string").alias(link) for link in model.links]
+    used = named(model.fact).unpivot("sales", links, "link", "key").dropna(subset="key").withColumn("line", F.lit(1))
+    per_key = (
+        union_all([listed, used], fill_missing=True)
+        .groupBy("link", "key")
+        .agg(F.sum("member").alias("members"), F.sum("line").alias("lines"), total("sales").alias("sales"))
+    )
+    members, lines = F.col("members"), F.col("lines")
+    figures = per_key.groupBy("link").agg(
+        F.sum(members).alias("dimension_rows"),
+        F.sum(F.when(lines > 0, members)).alias("used_rows"),
+        F.sum(members * lines).alias("fact_rows"),
+        total(members * F.col("sales")).alias("revenue"),
+    )
+    return named(RELATIONSHIPS).drop("dimension_key").join(figures, "link", "left").fillna(0)

@@ -20,6 +20,8 @@ from tallystar.operators.sieve import flag_listed
 from tallystar.runtime import run_together, stage
 from tallystar.schema import StarModel, Table
 
+BadKeys = dict[Table, DataFrame]
+
 
 @dataclass(frozen=True)
 class Screening:
@@ -27,13 +29,13 @@ class Screening:
 
     lines: DataFrame
     model: StarModel
-    bad_keys: dict[Table, DataFrame]
+    bad_keys: BadKeys
 
     @cached_property
     def _marked(self) -> DataFrame:
         """The lines with ``_is_loadable`` and, in a column named after each table, whether its key is at fault."""
         flagged = flag_listed(self.lines, {table.name: keys for table, keys in self.bad_keys.items()})
-        has_bad_key = F.expr(" OR ".join(table.name for table in self.bad_keys))
+        has_bad_key = F.expr(" OR ".join(table.name for table in self.bad_keys) or "false")
         return flagged.withColumn("_is_loadable", ~any_null(self.lines.columns) & ~has_bad_key)
 
     @property
@@ -60,9 +62,14 @@ class Screening:
         return [incomplete, *(as_check(keys, primary_key_rule(table)) for table, keys in self.bad_keys.items())]
 
 
-def screen(lines: DataFrame, model: StarModel) -> Screening:
-    """Find the offending keys. Only key columns are shuffled, and the offenders are staged to learn their size."""
+def screen(lines: DataFrame, model: StarModel, bad_keys: BadKeys | None = None) -> Screening:
+    """Find the offending keys. Only key columns are shuffled, and the offenders are staged to learn their size.
+
+    Given the ``bad_keys`` that these lines are known to have, it reads nothing. For loadable lines they are ``{}``.
+    """
     lines = model.source.conform(lines)
+    if bad_keys is not None:
+        return Screening(lines, model, bad_keys)
     row_key = model.fact.primary_key
     offenders = {model.fact: unique_violations(lines, [row_key]).select(row_key)}
     for table in model.natural:

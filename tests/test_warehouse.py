@@ -15,7 +15,7 @@ from tallystar.operators.star import PARTITION_YEAR
 from tallystar.plans.sql import loadable
 from tallystar.plans.warehouse import build, feed, queries, sql
 from tallystar.plans.warehouse.build import QUARANTINED_LINES, build_star, copy_star, star_checks
-from tallystar.plans.warehouse.catalog import build_and_register, register_star
+from tallystar.plans.warehouse.catalog import build_and_register, link_figures, register_star
 from tallystar.plans.warehouse.recovery import RECOVERED_LINES, recover_lines
 from tallystar.plans.warehouse.screening import screen
 from tallystar.retail import CUSTOMER, FACT, LINE_FEED, LOCATION, ORDER_LINES, RETAIL
@@ -226,3 +226,44 @@ def test_a_repair_keeps_loadable_lines_and_a_second_one_finds_nothing(spark, sto
     earlier = content(store)
     recover_lines(stage(repaired.read(ORDER_LINES.name)), store)
     assert content(store) == earlier | {RECOVERED_LINES: []}
+
+
+def test_known_bad_keys_give_the_same_star_and_quarantine_without_screening_again(spark, store):
+    rows = [line(1), line(2), line(2), line(None), line(3, customer_id=None), line(4, customer_id="C2")]
+    lines, scans = with_scan_count(frame(spark, [*rows, line(5, customer_id="C2", segment="Other")]))
+    screening = screen(lines, RETAIL)
+    for_screening = scans()
+    build_star(lines, RETAIL, store)
+    expected, so_far = content(store), scans()
+    for_a_whole_build = so_far - for_screening
+    build_star(lines, RETAIL, store, bad_keys=screening.bad_keys)
+    assert content(store) == expected and scans() - so_far == for_a_whole_build - for_screening
+
+    build_star(screening.loadable, RETAIL, store, bad_keys={})
+    with pytest.raises(ConstraintError, match=r"fact_sales primary key \(row_id\): 1"):
+        build_star(lines, RETAIL, store, bad_keys={})
+    assert content(store) == expected | {QUARANTINED_LINES: []}
+
+
+def test_link_figures_count_as_joins_would_with_null_repeated_and_missing_keys(spark, store):
+    def figures() -> dict[str, tuple]:
+        return {row.link: row[3:] for row in link_figures(spark, RETAIL, "odd").collect()}
+
+    draft = store.rebuild()
+    for table in RETAIL.tables:
+        draft.create(table)
+    draft.publish()
+    register_star(store, RETAIL, "odd")
+    nothing = dict.fromkeys(RETAIL.links, (0, 0, 0, 0))
+    assert figures() == nothing
+
+    sold = [("C1", 10), ("C1", None), ("C2", 1), ("C9", 100), (None, 1000)]
+    facts = [dict.fromkeys(FACT.columns) | {"customer_id": key, "sales": sales} for key, sales in sold]
+    draft = store.revise()
+    draft.write(FACT.name, small_frame(spark, [row.values() for row in facts], FACT.schema))
+    draft.write(CUSTOMER.name, frame(spark, [line(1, customer_id=c) for c in ("C1", "C2", "C2", "C3", None)], CUSTOMER))
+    draft.publish()
+    register_star(store, RETAIL, "odd")
+    assert figures() == nothing | {"customer_id": (5, 3, 4, 12)}
+    plan = link_figures(spark, RETAIL, "odd")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1

@@ -18,6 +18,8 @@ from tallystar.operators.sieve import named_by
 from tallystar.runtime import checkpoint, estimated_bytes, measured, run_together
 from tallystar.schema import StarModel, Table
 
+HotKeys = Mapping[Table, Sequence[int]]
+
 
 class Dimension(NamedTuple):
     """A dimension's ``members``, and the combinations ``left_out`` of it, each with its ``line_count``."""
@@ -91,17 +93,28 @@ def own_dimensions(lines: DataFrame, tables: Sequence[Table]) -> dict[Table, Dat
     return dict(zip(tables, run_together(lines.sparkSession, [partial(members, t) for t in tables]), strict=True))
 
 
-def with_keys(lines: DataFrame, dimensions: Mapping[Table, DataFrame], null_safe: bool = False) -> DataFrame:
+def with_keys(
+    lines: DataFrame, dimensions: Mapping[Table, DataFrame], null_safe: bool = False, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Replace each dimension's attributes by its key. A missed lookup leaves a null key; it never drops the line.
 
-    Small dimensions go first, so that the lines are narrow by the time a large one makes them shuffle.
+    Small dimensions go first, so that the lines are narrow by the time a large one makes them shuffle. The lines are
+    probed for the frequent members of each large dimension, unless its ``hot_keys`` are given.
     """
     tables = sorted(dimensions, key=lambda table: estimated_bytes(dimensions[table]))
-    return lookup_each(lines, [Lookup(dimensions[t], t.attributes, null_safe=null_safe, replaces=True) for t in tables])
+    hot_keys = hot_keys or {}
+    steps = [
+        Lookup(dimensions[table], table.attributes, null_safe=null_safe, replaces=True, hot_keys=hot_keys.get(table))
+        for table in tables
+    ]
+    return lookup_each(lines, steps)
 
 
-def to_fact(lines: DataFrame, dimensions: Mapping[Table, DataFrame], model: StarModel) -> DataFrame:
+def to_fact(
+    lines: DataFrame, dimensions: Mapping[Table, DataFrame], model: StarModel, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """One fact row per line. Date keys are computed, so the calendar needs no join."""
     dated = lines.withColumns({key: date_key(F.col(date)) for date, key in model.date_keys.items()})
     needed = {*model.fact.columns, *(name for table in dimensions for name in table.attributes)}
-    return model.fact.conform(with_keys(dated.select(*(name for name in dated.columns if name in needed)), dimensions))
+    narrow = dated.select(*(name for name in dated.columns if name in needed))
+    return model.fact.conform(with_keys(narrow, dimensions, hot_keys=hot_keys))

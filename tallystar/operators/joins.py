@@ -62,6 +62,15 @@ def find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]
     return [list(probed.get(number, keys)) for number, keys in enumerate(known)]
 
 
+def hot_keys_from_counts(counts: DataFrame, step: Lookup, count: str) -> list[int]:
+    """What ``find_hot_keys`` gives for one lookup, from a table with one row per key and the ``count`` of its rows."""
+    if fits_broadcast(step.table):
+        return []
+    most = min(2 * shuffle_partitions(counts.sparkSession), MAX_HOT_KEYS)
+    hot = counts.where(F.col(count) * most >= counts.agg(F.sum(count)).scalar())
+    return [row.key for row in hot.select(F.xxhash64(*step.on).alias("key")).collect()]
+
+
 def _join(rows: DataFrame, step: Lookup) -> DataFrame:
     if not step.null_safe:
         return rows.join(step.table, list(step.on), step.how)

@@ -16,6 +16,7 @@ from tallystar.operators.calendar import build_calendar
 from tallystar.operators.constraints import enforce, link_checks, table_checks
 from tallystar.operators.dimensions import number_members, to_fact
 from tallystar.operators.frames import for_every_name, stack
+from tallystar.operators.joins import Lookup, hot_keys_from_counts
 from tallystar.operators.star import PARTITION_YEAR, Star
 from tallystar.plans.warehouse.screening import BadKeys, Screening, screen
 from tallystar.runtime import run_together, stage, temporary_stages
@@ -53,9 +54,14 @@ def build_star(
 
 def publish_star(screening: Screening, store: Store, progress: Progress | None = None) -> Star:
     """``build_star`` for lines that have been screened already."""
-    draft = store.rebuild()
-    for name, step in (("dimensions", _write_dimensions), ("fact", _write_fact), ("checks", _check)):
-        step(draft, screening)
+    draft, members = store.rebuild(), _count_members(screening)
+    steps = {
+        "dimensions": partial(_write_dimensions, draft, screening.model, members),
+        "fact": partial(_write_fact, draft, screening, members),
+        "checks": partial(_check, draft, screening),
+    }
+    for name, step in steps.items():
+        step()
         if progress:
             progress(name)
     return open_star(draft.publish(), screening.model)
@@ -136,16 +142,19 @@ def star_checks(star: Star) -> list[DataFrame]:
     return checks + link_checks(star.fact, model.fact, parents)
 
 
-def _write_dimensions(draft: Draft, screening: Screening) -> None:
+def _count_members(screening: Screening) -> DataFrame:
+    """The loadable ``_lines`` of each member and each set of dates. A row is null in the other dimensions' columns."""
     model, dates = screening.model, list(screening.model.date_keys)
     # Deciding whether a line is loadable reads all its columns, so one scan gathers the members of every dimension.
     sets = [*(table.columns for table in model.natural), *(table.attributes for table in model.surrogate), dates]
     columns = [name for names in sets for name in names]
-    members = stage(screening.loadable.groupingSets(sets, *columns).agg(F.count("*").alias("_lines")))
+    return stage(screening.loadable.groupingSets(sets, *columns).agg(F.count("*").alias("_lines")))
 
+
+def _write_dimensions(draft: Draft, model: StarModel, members: DataFrame) -> None:
     def write(table: Table) -> None:
         if table == model.calendar:
-            rows = build_calendar(members, dates)
+            rows = build_calendar(members, list(model.date_keys))
         elif table in model.natural:
             rows = members.select(*table.columns).dropna()
         else:
@@ -155,11 +164,15 @@ def _write_dimensions(draft: Draft, screening: Screening) -> None:
     run_together(draft.store.spark, [partial(write, table) for table in (*model.dimensions, model.calendar)])
 
 
-def _write_fact(draft: Draft, screening: Screening) -> None:
+def _write_fact(draft: Draft, screening: Screening, members: DataFrame) -> None:
     model = screening.model
 
     def write_fact() -> None:
-        fact = to_fact(screening.loadable, {table: draft.read(table.name) for table in model.surrogate}, model)
+        dimensions, hot_keys = {table: draft.read(table.name) for table in model.surrogate}, {}
+        for table, stored in dimensions.items():
+            counts = members.dropna(subset=table.attributes)
+            hot_keys[table] = hot_keys_from_counts(counts, Lookup(stored, table.attributes), "_lines")
+        fact = to_fact(screening.loadable, dimensions, model, hot_keys)
         draft.write(model.fact.name, laid_out(fact, model), PARTITION_YEAR)
 
     run_together(draft.store.spark, [write_fact, lambda: draft.write(QUARANTINED_LINES, screening.set_aside)])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
+from tallystar.operators import joins
 from tallystar.operators.calendar import CALENDAR
 from tallystar.operators.constraints import ConstraintError, enforce
 from tallystar.operators.dimensions import natural_dimension, number_members, surrogate_dimension
@@ -18,7 +19,7 @@ from tallystar.plans.warehouse.build import QUARANTINED_LINES, build_star, copy_
 from tallystar.plans.warehouse.catalog import build_and_register, link_figures, register_star
 from tallystar.plans.warehouse.recovery import RECOVERED_LINES, recover_lines
 from tallystar.plans.warehouse.screening import screen
-from tallystar.retail import CUSTOMER, FACT, LINE_FEED, LOCATION, ORDER_LINES, RETAIL
+from tallystar.retail import CUSTOMER, FACT, LINE_FEED, LOCATION, ORDER_LINES, PRODUCT, RETAIL
 from tallystar.runtime import stage
 from tallystar.schema import Field, StarModel, Table, text
 from tallystar.sources.sinks import refused_rows
@@ -267,3 +268,26 @@ def test_link_figures_count_as_joins_would_with_null_repeated_and_missing_keys(s
     assert figures() == nothing | {"customer_id": (5, 3, 4, 12)}
     plan = link_figures(spark, RETAIL, "odd")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+@pytest.mark.parametrize("size", [0, 80])
+def test_a_build_salts_the_keys_that_a_probe_would_find_without_a_scan_for_them(
+    spark, store, as_if_large, monkeypatch, size
+):
+    products = ["hot"] * 16 + ["just hot"] * 5 + ["not quite"] * 4 + [f"P{n}" for n in range(55)]
+    good = [line(n, product_id=product) for n, product in enumerate(products[:size])]
+    incomplete = [line(n, product_id=None) for n in range(100, 120)] + [line(None, product_id="not quite")] * 2
+    lines, scans = with_scan_count(frame(spark, good + incomplete))
+    salted, salt = {}, joins._salted
+
+    def recording(rows, step, hot_keys):
+        salted[step.on[0]] = sorted(hot_keys)
+        return salt(rows, step, hot_keys)
+
+    monkeypatch.setattr(joins, "_salted", recording)
+    star = build_star(lines, RETAIL, store, bad_keys={})
+    for_the_members_the_fact_and_the_quarantine = 3
+    assert scans() <= for_the_members_the_fact_and_the_quarantine
+    assert (star.fact.count(), store.read(QUARANTINED_LINES).count()) == (size, len(incomplete))
+    (probed,) = joins.find_hot_keys(frame(spark, good), [joins.Lookup(star.read(PRODUCT), PRODUCT.attributes)])
+    assert salted.get("product_id", []) == sorted(probed) and len(probed) == (2 if size else 0)
